@@ -16,7 +16,7 @@ from footfall.operators.joins import join_matching_nulls
 from footfall.session import ROWS_PER_TASK, size_limit
 from footfall.sources.scratch import materialize
 
-_MAX_SLICES = 100_000
+_SLICES_PER_SHUFFLE_PARTITION = 4
 
 
 def running_totals(
@@ -32,8 +32,9 @@ def running_totals(
         return _windowed_totals(frame, keys, order, weights)
 
     frame = materialize(frame)
-    cuts = cut_points(frame, order, min(math.ceil(frame.count() / rows_per_task), _MAX_SLICES))
-    sliced = with_slice(frame, order, cuts)
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(math.ceil(frame.count() / rows_per_task), _SLICES_PER_SHUFFLE_PARTITION * partitions)
+    sliced = with_slice(frame, order, cut_points(frame, order, slices))
     slice_keys = [*keys, "slice"]
     slice_sums = sliced.groupBy(*slice_keys).agg(*[F.sum(weight).alias(f"slice_{weight}") for weight in weights])
     across = _windowed_totals(slice_sums, keys, "slice", [f"slice_{weight}" for weight in weights])
@@ -106,7 +107,7 @@ def cut_points(frame: DataFrame, column: str, slices: int) -> list[float]:
     if slices < 2:
         return []
     shares = [index / slices for index in range(1, slices)]
-    return sorted(set(frame.approxQuantile(column, shares, 0.1 / slices)))
+    return sorted(set(frame.approxQuantile(column, shares, 0.25 / slices)))
 
 
 def with_slice(frame: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:

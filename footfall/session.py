@@ -13,7 +13,7 @@ Result = TypeVar("Result")
 ROWS_PER_TASK = "spark.footfall.rowsPerTask"
 POINTS_PER_CELL = "spark.footfall.pointsPerCell"
 
-_LIMITS = {ROWS_PER_TASK: 2_000_000, POINTS_PER_CELL: 256}
+_LIMITS = {ROWS_PER_TASK: 200_000, POINTS_PER_CELL: 256}
 
 _SESSION_SETTINGS = {
     # Split the join partitions of a busy sensor even where that costs the next step a shuffle.
