@@ -74,15 +74,19 @@ def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return frame.withColumn("position", position).where(F.col("position") <= rows)
 
 
+def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The ``frequency`` of every value in every group."""
+    return rows.groupBy(*keys, value).agg(F.count("*").alias("frequency"))
+
+
 def exact_quantiles(
-    histogram: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], group_rows: int
+    frequencies: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], group_rows: int
 ) -> DataFrame:
     """Per group, ``readings`` and the named quantiles, interpolated linearly between neighbouring values.
 
-    ``histogram`` tells in ``frequency`` how often each value occurs. Working from it, a group costs as much as it has
-    different values, however many rows it has.
+    ``frequencies`` is a ``histogram``, so a group costs as much as it has different values, however many rows it has.
     """
-    counted = running_totals(histogram, keys, value, ["frequency"], group_rows)
+    counted = running_totals(frequencies, keys, value, ["frequency"], group_rows)
 
     def value_at(index: Column) -> Column:
         return F.min(F.when(F.col("frequency_upto") > index, F.col(value).cast("double")))
