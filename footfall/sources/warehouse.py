@@ -1,0 +1,58 @@
+"""A SQL database as the warehouse, reached through JDBC."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import urlparse
+
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.session import is_single_machine
+from footfall.sources.scratch import scratch_folder
+from footfall.sources.staging import WriteMode, save_mode, table_name
+
+_DERBY_LOG = "derby.stream.error.file"
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """A JDBC URL, Spark's JDBC ``options`` such as ``user``, and the most ``connections`` that a job may open."""
+
+    url: str = field(repr=False)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 32
+
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> Warehouse:
+        """A new Derby database in scratch space. It runs inside this process, so it is for trials on one machine."""
+        if not is_single_machine(spark):
+            raise RuntimeError("executors cannot reach an embedded database; pass a Warehouse with a JDBC URL")
+        folder = urlparse(str(scratch_folder(spark))).path
+        system = spark._jvm.System
+        if system.getProperty(_DERBY_LOG) is None:
+            system.setProperty(_DERBY_LOG, f"{folder}/derby.log")
+        # Derby's writers queue for one log, so a second connection only slows it down.
+        return cls(f"jdbc:derby:{folder}/warehouse;create=true", connections=1)
+
+    def write(self, name: str, rows: DataFrame, mode: WriteMode = "fail") -> None:
+        """Store the rows in a table defined from their schema. Every task inserts its share in one transaction."""
+        writer = rows.write.format("jdbc").options(**self._options(), numPartitions=self.connections)
+        writer.save(dbtable=table_name(name), mode=save_mode(mode))
+
+    def read(self, spark: SparkSession, name: str, split_by: str | None = None) -> DataFrame:
+        """A table, read over all connections in ranges of the integer column ``split_by``, or else over one."""
+        reader = spark.read.format("jdbc").options(**self._options(), dbtable=table_name(name))
+        if split_by and self.connections > 1:
+            column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(split_by)
+            low, high = self.query(spark, f"SELECT MIN({column}) lowest, MAX({column}) highest FROM {name}").first()
+            if low is not None:
+                reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections)
+        return reader.load()
+
+    def query(self, spark: SparkSession, text: str) -> DataFrame:
+        """The result of a query in the database's own SQL, computed there."""
+        return spark.read.format("jdbc").options(**self._options(), query=text).load()
+
+    def _options(self) -> dict[str, str]:
+        return {"fetchsize": "10000", **self.options, "url": self.url}
