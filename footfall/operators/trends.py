@@ -10,7 +10,7 @@ from pyspark.sql.window import WindowSpec
 
 from footfall.functions.arithmetic import percent
 from footfall.functions.dates import date_key, day_name, day_type, month_name, month_number
-from footfall.functions.literals import number_array
+from footfall.functions.literals import number_lookup
 from footfall.functions.periods import DateRanges
 from footfall.functions.sketches import distinct_sketch
 from footfall.operators.joins import listed_only
@@ -170,10 +170,7 @@ def _refit_month_factors(sensors: DataFrame, factors: dict[int, float]) -> dict[
 
 def _factor_of(month: Column, factors: dict[int, float]) -> Column:
     """The factor of a month number; 1 before any has been fitted."""
-    if not factors:
-        return F.lit(1.0)
-    first, last = min(factors), max(factors)
-    return number_array([factors.get(number, 0.0) for number in range(first, last + 1)])[month - first]
+    return number_lookup(factors, month) if factors else F.lit(1.0)
 
 
 def _with_month(readings: DataFrame) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from footfall.operators import records
 from footfall.operators.joins import union_all
@@ -19,18 +18,6 @@ from footfall.sources.merge_table import MergeTable
 from footfall.sources.scratch import materialize
 from footfall.sources.staging import StagingArea
 
-_RECORD_ID_BITS_PER_PART = 24
-_RECORD_PARTS = 4096
-
-
-def record_part() -> Column:
-    """The part of a merge table that a record lives in.
-
-    Ids rise with publication, so new records and recent corrections fall into a few runs of consecutive ids and leave
-    the parts of older ones alone.
-    """
-    return F.pmod(F.shiftright("record_id", _RECORD_ID_BITS_PER_PART), _RECORD_PARTS)
-
 
 def append_new_records(area: StagingArea, deliveries: DataFrame) -> DataFrame:
     """Append the current version of each record past the mark to the fact table, and return those records as stored.
@@ -67,8 +54,8 @@ class HourlyPattern:
     _TALLY = "sensor_id long, day string, time int, row_count long, readings long, total_counts long"
 
     def __init__(self, area: StagingArea):
-        self._versions = MergeTable(area, "hourly_pattern_records", self._VERSION, record_part())
-        self._tally = MergeTable(area, "hourly_pattern", StructType.fromDDL(self._TALLY))
+        self._versions = MergeTable(area, "hourly_pattern_records", self._VERSION, records.record_part())
+        self._tally = MergeTable(area, "hourly_pattern", self._TALLY)
 
     def rebuild(self, readings: DataFrame) -> None:
         """Start afresh from a full load."""
@@ -111,7 +98,7 @@ def audit_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_readings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage the full load as ``current_readings``, merge new, late and corrected records into it, and return it."""
-    table = MergeTable(StagingArea(spark, target), "current_readings", DELIVERY, record_part())
+    table = MergeTable(StagingArea(spark, target), "current_readings", DELIVERY, records.record_part())
     table.replace(records.loaded_versions(read_readings(spark, data_dir)))
     table.merge(read_landed(spark, data_dir, "reading_updates"), records.merge_versions)
     return table.read().select(*RECORD.names, "delivery_id")

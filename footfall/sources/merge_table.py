@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.session import cached
 from footfall.sources.journal import Journal
 from footfall.sources.staging import StagingArea
 
@@ -21,11 +22,11 @@ class MergeTable:
     none of it, and untouched parts are neither read nor rewritten. Nothing is ever deleted; see ``unused_folders``.
     """
 
-    def __init__(self, area: StagingArea, name: str, schema: StructType, part_of: Column | None = None):
+    def __init__(self, area: StagingArea, name: str, schema: StructType | str, part_of: Column | None = None):
         self._spark = area.spark
         self._data = area.path(name) / "data"
         self._journal = Journal(area.path(name) / "journal")
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._part_of = part_of
 
     def last_batch(self) -> str | None:
@@ -64,12 +65,9 @@ class MergeTable:
         """
         if batch is not None and batch == self.last_batch():
             return
-        changes.persist()
-        try:
+        with cached(changes):
             parts = set(self.parts_of(changes))
             self.replace(combine(self.read(parts), changes), parts, batch)
-        finally:
-            changes.unpersist()
 
     def unused_folders(self) -> Sequence[str]:
         """The folders of replaced parts and unfinished writes. They may be removed while no job uses the table."""

@@ -1,0 +1,5 @@
+"""Structured Streaming jobs that keep staged tables current as files arrive in an inbox folder.
+
+The source sends records months late, so no job uses a watermark: nothing is dropped, and the final result is the same
+for any arrival order and batching, and after any restart.
+"""
