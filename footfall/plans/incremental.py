@@ -9,13 +9,12 @@ from footfall.operators import records
 from footfall.operators.joins import union_all
 from footfall.operators.prepare import enrich_counts
 from footfall.operators.tallies import tally
-from footfall.plans.inputs import read_readings
-from footfall.plans.staging import FACT_TABLE
+from footfall.plans.inputs import FACT_TABLE, read_readings
 from footfall.schemas import DELIVERY, RECORD, only
+from footfall.session import cached
 from footfall.sources.journal import Journal
 from footfall.sources.landed import read_landed
 from footfall.sources.merge_table import MergeTable
-from footfall.sources.scratch import materialize
 from footfall.sources.staging import StagingArea
 
 
@@ -43,45 +42,44 @@ def append_new_records(area: StagingArea, deliveries: DataFrame) -> DataFrame:
 class HourlyPattern:
     """The tally of current records per sensor, weekday and hour, kept up to date batch by batch.
 
-    A batch withdraws the stored versions of its records from the tally and adds their current ones. To know the
-    stored versions, a narrow copy of the records is kept beside the tally.
+    A batch withdraws the versions that its records had from the tally and adds their current ones. Those earlier
+    versions are looked up in the full load, which never changes, and in a table of the records delivered since.
     """
 
-    KEYS = ["sensor_id", "day", "time"]
+    _KEYS = ["sensor_id", "day", "time"]
     _SUMS = ["row_count", "readings", "total_counts"]
-    _RECORD = ["record_id", *KEYS, "hourly_counts"]
-    _VERSION = only(DELIVERY, *_RECORD, "received_at", "delivery_id")
+    _RECORD = ["record_id", *_KEYS, "hourly_counts"]
+    _DELIVERY = only(DELIVERY, *_RECORD, "received_at", "delivery_id")
     _TALLY = "sensor_id long, day string, time int, row_count long, readings long, total_counts long"
 
-    def __init__(self, area: StagingArea):
-        self._versions = MergeTable(area, "hourly_pattern_records", self._VERSION, records.record_part())
+    def __init__(self, area: StagingArea, full_load: DataFrame):
+        self._full_load = full_load.select(*self._RECORD)
+        self._delivered = MergeTable(area, "hourly_pattern_deliveries", self._DELIVERY)
         self._tally = MergeTable(area, "hourly_pattern", self._TALLY)
 
-    def rebuild(self, readings: DataFrame) -> None:
-        """Start afresh from a full load."""
-        self._versions.replace(records.loaded_versions(readings.select(*self._RECORD)))
-        self._tally.replace(tally(self._versions.read(), *self.KEYS))
+    def rebuild(self) -> None:
+        """Start afresh from the full load, forgetting all deliveries."""
+        self._delivered.clear()
+        self._tally.replace(tally(self._full_load.distinct(), *self._KEYS))
 
     def apply(self, deliveries: DataFrame, batch: str) -> None:
         """Apply a batch of deliveries under a name of its own. Applying one again changes nothing."""
-        if self._tally.last_batch() not in (self._versions.last_batch(), batch):
+        if self._tally.last_batch() not in (self._delivered.last_batch(), batch):
             raise RuntimeError(f"batch {self._tally.last_batch()} was interrupted and must be applied again first")
-
-        def update_tally_and_merge(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-            old = materialize(stored.join(delivered, "record_id", "left_semi"))
-            new = records.current_versions(old.unionByName(delivered))
-            withdrawn = tally(old, *self.KEYS).withColumns({name: -F.col(name) for name in self._SUMS})
-            self._tally.merge(withdrawn.unionByName(tally(new, *self.KEYS)), self._add_up, batch)
-            return stored.join(delivered, "record_id", "left_anti").unionByName(new)
-
-        self._versions.merge(deliveries.select(*self._VERSION.names), update_tally_and_merge, batch)
+        deliveries = deliveries.select(*self._DELIVERY.names)
+        known = union_all([self._full_load, self._delivered.read()]).join(deliveries, "record_id", "left_semi")
+        with cached(records.current_versions(known)) as old:
+            new = records.current_versions(old.unionByName(deliveries))
+            withdrawn = tally(old, *self._KEYS).withColumns({name: -F.col(name) for name in self._SUMS})
+            self._tally.merge(withdrawn.unionByName(tally(new, *self._KEYS)), self._add_up, batch)
+        self._delivered.merge(deliveries, records.merge_versions, batch)
 
     def read(self) -> DataFrame:
         stored = self._tally.read().withColumnRenamed("row_count", "records")
         return stored.withColumn("avg_hourly_counts", F.try_divide("total_counts", "readings"))
 
     def _add_up(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return tally(union_all([stored, changes]), *self.KEYS).where(F.col("row_count") > 0)
+        return tally(union_all([stored, changes]), *self._KEYS).where(F.col("row_count") > 0)
 
 
 def incremental_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -108,8 +106,8 @@ def maintain_hourly_pattern(
     spark: SparkSession, data_dir: str, target: str | None = None, second_batch_from: date = date(2022, 12, 1)
 ) -> DataFrame:
     """Summarise the full load by sensor, weekday and hour, then keep that current through two batches of deliveries."""
-    pattern = HourlyPattern(StagingArea(spark, target))
-    pattern.rebuild(read_readings(spark, data_dir))
+    pattern = HourlyPattern(StagingArea(spark, target), read_readings(spark, data_dir))
+    pattern.rebuild()
     deliveries = read_landed(spark, data_dir, "reading_updates")
     is_early = F.col("received_at").cast("date") < second_batch_from
     pattern.apply(deliveries.where(is_early), batch=f"before {second_batch_from}")

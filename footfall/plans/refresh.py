@@ -25,12 +25,13 @@ from footfall.operators.pages import last_per_key
 from footfall.operators.prepare import cleanse_sensors, enrich_counts
 from footfall.operators.summaries import hourly_pattern, rank_locations
 from footfall.operators.tallies import tally
+from footfall.plans.inputs import FACT_TABLE, SENSOR_TABLE
 from footfall.plans.loading import load_pages
 from footfall.plans.profiles import write_report
-from footfall.plans.staging import FACT_TABLE, SENSOR_TABLE
 from footfall.schemas import RECORD, SENSOR
 from footfall.session import side_by_side
 from footfall.sources.landed import check_landed, read_landed
+from footfall.sources.paged_endpoint import PAGE_SIZE, Endpoint, download
 from footfall.sources.scratch import materialize
 from footfall.sources.staging import StagingArea
 
@@ -200,6 +201,23 @@ def full_refresh(
     return refresh.figures()
 
 
+def refresh_from_endpoints(
+    spark: SparkSession,
+    counts_endpoint: Endpoint,
+    sensors_endpoint: Endpoint,
+    target: str,
+    ranges: Ranges = LOCKDOWNS,
+    run_id: str | None = None,
+    page_size: int = PAGE_SIZE,
+) -> DataFrame:
+    """Like ``full_refresh``, but downloads the pages itself."""
+    counts = PagedSource(lambda: download(spark, counts_endpoint, page_size), RECORD, "raw_counts")
+    sensors = PagedSource(lambda: download(spark, sensors_endpoint, page_size), SENSOR, "raw_sensors")
+    refresh = Refresh(StagingArea(spark, target), counts, sensors, ranges, run_id)
+    refresh.run()
+    return refresh.figures()
+
+
 def refresh_with_restart(
     spark: SparkSession, data_dir: str, target: str | None = None, ranges: Ranges = LOCKDOWNS, run_id: str | None = None
 ) -> DataFrame:

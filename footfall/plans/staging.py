@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from footfall.functions.arithmetic import total
 from footfall.operators.joins import union_all
 from footfall.operators.prepare import enrich_counts
-from footfall.plans.inputs import read_readings, read_sensors
+from footfall.plans.inputs import FACT_TABLE, SENSOR_TABLE, prepared_tables, read_readings, read_sensors
 from footfall.schemas import RECORD
 from footfall.sources.landed import read_landed
 from footfall.sources.scratch import materialize
 from footfall.sources.staging import StagingArea, TableExistsError, WriteMode
 
-FACT_TABLE = "pedestrian_per_hour"
-SENSOR_TABLE = "sensor"
-
 TRAFFIC_BY_STATUS = """
 SELECT status, day_type, count(DISTINCT sensor_id) AS sensors, count(*) AS row_count,
        avg(hourly_counts) AS avg_hourly_counts
@@ -28,11 +25,6 @@ GROUP BY status, day_type
 FIRST_HALF_OF_2022 = {"first_day": "20220101", "last_day": "20220630"}
 
 
-def prepared_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The enriched counts and the cleansed register, by the names they are staged under."""
-    return {FACT_TABLE: enrich_counts(read_readings(spark, data_dir)), SENSOR_TABLE: read_sensors(spark, data_dir)}
-
-
 def stage_hourly_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace ``pedestrian_per_hour`` with every hourly count plus its date key and day type, and return it."""
     return StagingArea(spark, target).write(FACT_TABLE, enrich_counts(read_readings(spark, data_dir)), "replace")

@@ -19,6 +19,11 @@ _LIMITS = {ROWS_PER_TASK: 200_000, POINTS_PER_CELL: 256}
 _SESSION_SETTINGS = {
     # Split the join partitions of a busy sensor even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let the batches of a stream and the passes of a loop reuse the code that Spark has already generated.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Noting the Python call site of every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

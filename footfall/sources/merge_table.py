@@ -1,18 +1,20 @@
 """A Parquet table that batches of changes can be merged into safely."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.session import cached
 from footfall.sources.journal import Journal
 from footfall.sources.staging import StagingArea
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+_EMPTY = {"batch": None, "folders": {}}
+_FILES_PER_TASK = 8
+
 
 class MergeTable:
     """A table split into parts by ``part_of``, a non-null whole number that follows from a row's key.
@@ -33,15 +35,15 @@ class MergeTable:
         """The name of the batch that was merged last."""
         return self._state()["batch"]
 
-    def parts(self) -> list[int]:
+    def parts(self) -> set[int]:
         """The parts that hold rows."""
-        return sorted(map(int, self._state()["folders"]))
+        return set(map(int, self._state()["folders"]))
 
-    def parts_of(self, rows: DataFrame) -> list[int]:
+    def parts_of(self, rows: DataFrame) -> set[int]:
         """The parts that these rows belong to."""
         if self._part_of is None:
-            return [0]
-        return [part for (part,) in rows.select(self._part_of).distinct().collect()]
+            return {0}
+        return {part for (part,) in rows.select(self._part_of).distinct().collect()}
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The stored rows, or only those of the given parts."""
@@ -53,7 +55,7 @@ class MergeTable:
         """Put ``rows`` in the place of the whole table, or of the given parts."""
         stored = self._state()["folders"]
         kept = {part: folder for part, folder in stored.items() if parts is not None and int(part) not in parts}
-        written = self._write(rows.select(*self._schema.names))
+        written = self._write(rows.select(*self._schema.names), self.parts_of(rows) if parts is None else parts)
         if kept.keys() & written.keys():
             raise ValueError("some rows belong to parts that are not being replaced")
         self._journal.append({"batch": batch, "folders": kept | written})
@@ -65,26 +67,31 @@ class MergeTable:
         """
         if batch is not None and batch == self.last_batch():
             return
-        with cached(changes):
-            parts = set(self.parts_of(changes))
-            self.replace(combine(self.read(parts), changes), parts, batch)
+        parts = self.parts_of(changes)
+        self.replace(combine(self.read(parts), changes), parts, batch)
+
+    def clear(self) -> None:
+        """Make the table empty."""
+        self._journal.append(_EMPTY)
 
-    def unused_folders(self) -> Sequence[str]:
+    def unused_folders(self) -> list[str]:
         """The folders of replaced parts and unfinished writes. They may be removed while no job uses the table."""
         in_use = set(self._state()["folders"].values())
         folders = [f"{write}/{part}" for write in self._data.names() for part in (self._data / write).names()]
         return [str(self._data / folder) for folder in folders if folder not in in_use]
 
     def _state(self) -> dict:
-        return self._journal.latest() or {"batch": None, "folders": {}}
+        return self._journal.latest() or _EMPTY
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, parts: Collection[int]) -> dict[str, str]:
         """Write the rows to a new folder and tell where each of their parts went."""
         write = uuid4().hex
         if self._part_of is None:
             rows.write.parquet(str(self._data / write / "part=0"))
         else:
-            # Rebalancing gathers a small part in one file and spreads a large one over many tasks.
-            by_part = rows.withColumn("part", self._part_of).hint("rebalance", F.col("part"))
+            by_part = rows.withColumn("part", self._part_of)
+            if len(parts) > _FILES_PER_TASK:
+                # Rebalancing gathers a small part in one file and still spreads a large one over many tasks.
+                by_part = by_part.hint("rebalance", F.col("part"))
             by_part.write.partitionBy("part").parquet(str(self._data / write))
         return {name.removeprefix("part="): f"{write}/{name}" for name in (self._data / write).names()}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from threading import Lock
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ WriteMode = Literal["fail", "replace", "append"]
 
 _SAVE_MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "append"}
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
+# All areas share the session's view names, so one at a time binds them and resolves its query.
+_VIEW_NAMES = Lock()
 
 
 class TableExistsError(ValueError):
@@ -92,6 +95,7 @@ class StagingArea:
 
         Values for ``:name`` or ``?`` markers travel apart from the text, so they need no quoting.
         """
-        for name in self.tables():
-            self.read(name).createOrReplaceTempView(name)
-        return self.spark.sql(text, args=parameters)
+        with _VIEW_NAMES:
+            for name in self.tables():
+                self.read(name).createOrReplaceTempView(name)
+            return self.spark.sql(text, args=parameters)

@@ -34,10 +34,7 @@ class PagesToStaging(StreamJob):
         self._table = MergeTable(area, "page_records", stored, F.shiftright("page_offset", _OFFSET_BITS_PER_PART))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        def merge(fetches: DataFrame, batch: str) -> None:
-            self._table.merge(self._parse(fetches), self._keep_latest_answers, batch)
-
-        return {"page_records": for_each_batch(stream, merge)}
+        return {"page_records": for_each_batch(stream, lambda rows, batch: self._table.merge(rows, self._combine, batch))}
 
     def result(self) -> DataFrame:
         return pages.accepted(self._table.read())
@@ -47,14 +44,14 @@ class PagesToStaging(StreamJob):
         return pages.rejected(self._table.read())
 
     @staticmethod
-    def _parse(fetches: DataFrame) -> DataFrame:
-        return enrich_counts(pages.parse_pages(pages.latest_pages(fetches), RECORD))
-
-    @staticmethod
-    def _keep_latest_answers(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        unseen = arrived.join(stored.select("fetch_id").distinct(), "fetch_id", "left_anti")
-        both = stored.unionByName(unseen)
-        return both.join(both.groupBy(*PAGE_KEY).agg(F.max("fetch_id").alias("fetch_id")), "fetch_id", "left_semi")
+    def _parse(answers: DataFrame) -> DataFrame:
+        return enrich_counts(pages.parse_pages(answers, RECORD))
+
+    def _combine(self, stored: DataFrame, fetches: DataFrame) -> DataFrame:
+        staged = stored.groupBy(*PAGE_KEY).agg(F.max("fetch_id").alias("staged_id"))
+        answers = pages.latest_pages(fetches).join(staged, PAGE_KEY, "left")
+        newer = answers.where(F.isnull("staged_id") | (F.col("fetch_id") > F.col("staged_id")))
+        return stored.join(newer, PAGE_KEY, "left_anti").unionByName(self._parse(newer))
 
 
 class LatestRecords(StreamJob):

@@ -66,7 +66,7 @@ class ReportingSessions(StreamJob):
     schema = DELIVERY
 
     _SESSIONS = "sensor_id long, first_hour long, last_hour long, hours array<long>, deliveries long"
-    _HOURS_PER_PART = 2048
+    _HOURS_PER_PART = 8192
 
     def __init__(self, area: StagingArea, max_step: int = 3):
         super().__init__(area)
@@ -89,11 +89,11 @@ class ReportingSessions(StreamJob):
         )
 
     def _extend(self, hours: DataFrame, batch: str) -> None:
-        earliest = hours.agg(F.min("first_hour")).first()[0]
-        if earliest is None or batch == self._sessions.last_batch():
+        reachable = F.explode(F.array(F.col("first_hour") - self._max_step, "first_hour")).alias("last_hour")
+        parts = self._sessions.parts_of(hours.select(reachable))
+        if not parts or batch == self._sessions.last_batch():
             return
-        first_part = (earliest - self._max_step) // self._HOURS_PER_PART
-        parts = {part for part in self._sessions.parts() if part >= first_part}
+        parts |= {part for part in self._sessions.parts() if part > min(parts)}
         single_hours = (
             hours.groupBy("sensor_id", "first_hour")
             .agg(F.count("*").alias("deliveries"))

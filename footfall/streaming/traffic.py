@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.functions.dates import month_number
+from footfall.operators.joins import union_all
 from footfall.operators.prepare import dated, having
 from footfall.operators.records import record_part
 from footfall.operators.summaries import top_locations
@@ -34,23 +35,23 @@ class DailyTotals(StreamJob):
         self._totals = MergeTable(area, "daily_totals", self._TOTALS, month_number("calendar_date"))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        usable = dated(having(stream, "sensor_id", "hourly_counts")).drop("date_time")
-        return {"daily_totals": for_each_batch(usable, self._count)}
+        return {"daily_totals": for_each_batch(stream, self._count)}
 
     def result(self) -> DataFrame:
         return self._totals.read()
 
     def _count(self, arrived: DataFrame, batch: str) -> None:
-        def add_to_totals_and_remember(counted: DataFrame, records: DataFrame) -> DataFrame:
-            new, count = records.join(counted, "record_id", "left_anti"), F.col("hourly_counts")
-            as_totals = new.withColumns({"readings": F.lit(1), "total_counts": count, "max_count": count})
-            self._totals.merge(self._per_day(as_totals), lambda old, add: self._per_day(old.unionByName(add)), batch)
-            return counted.union(new.select("record_id"))
-
-        self._counted.merge(arrived.distinct(), add_to_totals_and_remember, batch)
+        counted = self._counted.read(self._counted.parts_of(arrived))
+        usable = dated(having(arrived, "sensor_id", "hourly_counts")).drop("date_time")
+        with cached(usable.distinct().join(counted, "record_id", "left_anti")) as new:
+            # Totals come first: a batch that is replayed between the two steps still finds its records new.
+            self._totals.merge(new, self._add_up, batch)
+            self._counted.merge(new.select("record_id"), lambda old, ids: old.union(ids), batch)
 
     @staticmethod
-    def _per_day(totals: DataFrame) -> DataFrame:
+    def _add_up(stored: DataFrame, records: DataFrame) -> DataFrame:
+        count = F.col("hourly_counts")
+        totals = union_all([stored, records.withColumns({"readings": F.lit(1), "total_counts": count, "max_count": count})])
         return totals.groupBy("sensor_id", "calendar_date").agg(
             F.sum("readings").alias("readings"),
             F.sum("total_counts").alias("total_counts"),
