@@ -37,10 +37,9 @@ def histograms(table: DataFrame, bins: int = 50) -> DataFrame:
 def interactions(table: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:
     """For each pair of the numeric columns, the rows in every occupied cell of a ``bins`` by ``bins`` grid."""
     plain = plain_values(table)
-    bounds = _bounds(plain, columns)
-    pairs = pair_values(_binned(plain, bounds, bins), list(bounds), lambda x, y: {"bin_x": F.col(x), "bin_y": F.col(y)})
-    grid = pairs.groupBy("pair", "bin_x", "bin_y").agg(F.count("*").alias("row_count"))
-    return pair_names(grid, list(bounds))
+    binned = _binned(plain, _bounds(plain, columns), bins)
+    pairs = pair_values(binned, columns, lambda x, y: {"bin_x": F.col(x).cast("int"), "bin_y": F.col(y).cast("int")})
+    return pair_names(pairs.groupBy("pair", "bin_x", "bin_y").agg(F.count("*").alias("row_count")), columns)
 
 
 def _bounds(plain: DataFrame, columns: Sequence[str]) -> Bounds:
@@ -57,6 +56,6 @@ def _binned(plain: DataFrame, bounds: Bounds, bins: int) -> DataFrame:
     def bin_of(name: str) -> Column:
         low, high = bounds[name]
         number = 1 + F.floor(bins * (F.col(name).cast("double") - low) / (high - low)) if high > low else F.lit(1)
-        return F.when(F.isnotnull(name), F.least(number, F.lit(bins))).cast("int").alias(name)
+        return F.when(F.isnotnull(name), F.least(number, F.lit(bins)))
 
-    return plain.select(*map(bin_of, bounds))
+    return plain.withColumns({name: bin_of(name) for name in bounds})

@@ -33,11 +33,15 @@ def daily_shapes(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 
 
 def with_cluster(shapes: DataFrame, clusters: int = 4, restarts: int = 3) -> DataFrame:
-    """Add ``cluster``, numbered from 0, from the best of several k-means runs with fixed seeds."""
+    """Add ``cluster``, numbered from 0, from the best of several k-means runs with fixed seeds.
+
+    There are fewer clusters only if there are fewer different profiles.
+    """
     spark = shapes.sparkSession
     shapes = materialize(shapes)
-    locations = shapes.count()
-    if locations == 0:
+    locations, different = shapes.agg(F.count("*"), F.count_distinct(F.xxhash64("profile"))).first()
+    clusters = min(clusters, different)
+    if clusters < 2:
         return shapes.withColumn("cluster", F.lit(0))
 
     # The first centres are drawn by position, so a rerun finds the same groups only if the layout is the same.

@@ -8,11 +8,13 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.functions.arithmetic import finite
 from footfall.session import is_single_machine
 from footfall.sources.scratch import scratch_folder
 from footfall.sources.staging import WriteMode, save_mode, table_name
 
 _DERBY_LOG = "derby.stream.error.file"
+_FLOATS = ("float", "double")
 
 
 @dataclass(frozen=True)
@@ -36,10 +38,28 @@ class Warehouse:
         return cls(f"jdbc:derby:{folder}/warehouse;create=true", connections=1)
 
     def write(self, name: str, rows: DataFrame, mode: WriteMode = "fail") -> None:
-        """Store the rows in a table defined from their schema. Every task inserts its share in one transaction."""
-        writer = rows.write.format("jdbc").options(**self._options(), numPartitions=self.connections)
+        """Store the rows in a table defined from their schema. NaN and infinities, which SQL lacks, become null.
+
+        Every task inserts its share in one transaction, so a task that fails leaves nothing behind.
+        """
+        storable = rows.withColumns({name: finite(rows[name]) for name, kind in rows.dtypes if kind in _FLOATS})
+        writer = storable.write.format("jdbc").options(**self._options(), numPartitions=self.connections)
         writer.save(dbtable=table_name(name), mode=save_mode(mode))
 
+    def publish(self, name: str, rows: DataFrame, attempts: int = 3) -> None:
+        """Replace a table and make sure that it holds each row once.
+
+        A task whose executor is lost just after its commit runs again and inserts its share twice. The row count shows
+        that, and the table is then written anew.
+        """
+        expected = rows.count()
+        for _ in range(attempts):
+            self.write(name, rows, "replace")
+            stored = self.query(rows.sparkSession, f"SELECT COUNT(*) row_count FROM {table_name(name)}").first()[0]
+            if stored == expected:
+                return
+        raise RuntimeError(f"table {name} holds {stored} rows instead of {expected}")
+
     def read(self, spark: SparkSession, name: str, split_by: str | None = None) -> DataFrame:
         """A table, read over all connections in ranges of the integer column ``split_by``, or else over one."""
         reader = spark.read.format("jdbc").options(**self._options(), dbtable=table_name(name))
