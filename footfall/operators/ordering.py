@@ -87,18 +87,22 @@ def exact_quantiles(
     ``frequencies`` is a ``histogram``, so a group costs as much as it has different values, however many rows it has.
     """
     counted = running_totals(frequencies, keys, value, ["frequency"], group_rows)
+    return counted.groupBy(*keys).agg(
+        F.sum("frequency").alias("readings"),
+        *[_interpolate(*_quantile_neighbours(value, share)).alias(name) for name, share in quantiles.items()],
+    )
 
-    def value_at(index: Column) -> Column:
-        return F.min(F.when(F.col("frequency_upto") > index, F.col(value).cast("double")))
 
-    def quantile(share: float) -> Column:
-        index = (F.col("frequency_total") - 1) * share
-        lower, upper = value_at(F.floor(index)), value_at(F.ceil(index))
-        return lower + (upper - lower) * F.max(index - F.floor(index))
+def with_median(frequencies: DataFrame, keys: Sequence[str], value: str, group_rows: int) -> DataFrame:
+    """Add the group's exact ``median`` to every row of a ``histogram``."""
+    if group_rows > size_limit(frequencies.sparkSession, ROWS_PER_TASK):
+        frequencies = materialize(frequencies)
+        medians = materialize(exact_quantiles(frequencies, keys, value, {"median": 0.5}, group_rows))
+        return join_matching_nulls(frequencies, medians.drop("readings"), keys)
 
-    return counted.groupBy(*keys).agg(
-        F.max("frequency_total").alias("readings"), *[quantile(share).alias(name) for name, share in quantiles.items()]
-    )
+    neighbours = [part.over(Window.partitionBy(*keys)) for part in _quantile_neighbours(value, 0.5)]
+    counted = _windowed_totals(frequencies, keys, value, ["frequency"])
+    return counted.select(*frequencies.columns, _interpolate(*neighbours).alias("median"))
 
 
 def distinct_values(frame: DataFrame, column: str) -> int:
@@ -130,6 +134,20 @@ def _dense_rank(keys: Sequence[str], value: str) -> Column:
     return F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.desc_nulls_last(value)))
 
 
+def _quantile_neighbours(value: str, share: float) -> tuple[Column, Column, Column]:
+    """Aggregates: the values just below and just above a quantile, and how far between the two it lies."""
+    index = (F.col("frequency_total") - 1) * share
+    lower, upper = (
+        F.min(F.when(F.col("frequency_upto") > whole, F.col(value).cast("double")))
+        for whole in (F.floor(index), F.ceil(index))
+    )
+    return lower, upper, F.max(index - F.floor(index))
+
+
+def _interpolate(lower: Column, upper: Column, fraction: Column) -> Column:
+    return lower + (upper - lower) * fraction
+
+
 def _windowed_totals(frame: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str]) -> DataFrame:
     ordered = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(order))
     ends = {"upto": Window.currentRow, "total": Window.unboundedFollowing}

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import day_type
 from footfall.operators.joins import look_up
-from footfall.operators.ordering import distinct_values, exact_quantiles, histogram
+from footfall.operators.ordering import distinct_values, exact_quantiles, histogram, with_median
 from footfall.operators.prepare import having
-from footfall.sources.scratch import materialize
 
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -69,12 +68,11 @@ def unusual_for_the_hour(readings: DataFrame, threshold: float = 8, min_records:
     rows = usable.select("record_id", "sensor_id", day_type("day").alias("day_type"), "time", count)
     group_rows = distinct_values(readings, "hourly_counts")
 
-    counts = materialize(histogram(rows.distinct(), group, "hourly_counts"))
-    medians = exact_quantiles(counts, group, "hourly_counts", {"median": 0.5}, group_rows)
-    centred = counts.join(medians.where(F.col("readings") >= min_records).drop("readings"), group)
+    centred = with_median(histogram(rows.distinct(), group, "hourly_counts"), group, "hourly_counts", group_rows)
     deviations = centred.withColumn("deviation", F.abs(count - F.col("median")))
     usual = exact_quantiles(deviations, [*group, "median"], "deviation", {"mad": 0.5}, group_rows)
+    usual = usual.where(F.col("readings") >= min_records).drop("readings")
 
     score = (count - F.col("median")) / F.greatest("mad", F.lit(1.0))
-    scored = look_up(rows, usual.drop("readings"), group).select(*rows.columns, "median", "mad", score.alias("score"))
+    scored = look_up(rows, usual, group).select(*rows.columns, "median", "mad", score.alias("score"))
     return scored.where(F.abs("score") > threshold).distinct()

@@ -7,7 +7,7 @@ its sensors, however many they are, and only links between cells have to be foun
 from functools import reduce
 from operator import add
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,7 +96,7 @@ def _contract(links: DataFrame, tile_m: float) -> list[DataFrame]:
     the borders inside its tile, which no number of sensors can raise.
     """
 
-    def label_tile(tile: pd.DataFrame) -> pd.DataFrame:
+    def label_tile(tile: pa.Table) -> pa.Table:
         parent: dict[int, int] = {}
 
         def root(node: int) -> int:
@@ -105,17 +105,20 @@ def _contract(links: DataFrame, tile_m: float) -> list[DataFrame]:
                 node = parent[node]
             return node
 
-        for link in zip(tile["node"].tolist(), tile["other"].tolist()):
+        first_row: dict[int, int] = {}
+        for row, link in enumerate(zip(tile["node"].to_pylist(), tile["other"].to_pylist())):
             lower, higher = sorted(map(root, link))
             parent[higher] = lower
-        ends = pd.concat([tile, tile.assign(node=tile["other"])]).drop_duplicates("node").drop(columns="other")
-        return ends.assign(label=ends["node"].map(root))
+            for node in link:
+                first_row.setdefault(node, row)
+        positions = tile.select(AXES).take(list(first_row.values()))
+        return pa.table([list(first_row), list(map(root, first_row)), *positions.columns], ["node", "label", *AXES])
 
     relabellings = []
     while True:
         tile = [F.floor((F.col(axis) + 2 * EARTH_RADIUS_M) / tile_m) for axis in AXES]
         labelled = materialize(
-            links.groupBy(*tile).applyInPandas(label_tile, "node long, label long, x double, y double, z double")
+            links.groupBy(*tile).applyInArrow(label_tile, "node long, label long, x double, y double, z double")
         )
         lowest = labelled.groupBy("node").agg(F.min("label").alias("label"))
         relabellings.append(lowest)

@@ -1,4 +1,4 @@
-"""What a raw table looks like, column by column. Works on any flat table and never judges what it finds.
+"""What a raw table looks like, column by column. Works on any flat table and never raises over what it finds.
 
 Columns of a numeric type are *numeric*; all others are *categorical* and are read as text. A cell is *missing* if it
 is null, NaN or infinite. Empty text is a value, text is compared exactly, and repeated rows count.
@@ -216,6 +216,20 @@ class Profile:
         return union_all([counts, self.table.sparkSession.range(1, numPartitions=1).select(names)])
 
 
+def findings(column_summary: DataFrame, special_characters: DataFrame) -> DataFrame:
+    """What deserves a look in those two sections: one row per column and ``finding``, with the rows concerned."""
+    figures = union_all([column_summary, special_characters]).select(
+        "column_name",
+        F.col("missing_count").alias("missing_values"),
+        F.col("negative_count").alias("negative_values"),
+        F.when(F.col("distinct_count") == 1, F.col("row_count") - F.col("missing_count")).alias("constant"),
+        F.col("control_rows").alias("control_characters"),
+        F.col("padded_rows").alias("padded_text"),
+        F.col("empty_rows").alias("empty_text"),
+    )
+    return figures.unpivot("column_name", None, "finding", "row_count").where(F.col("row_count") > 0)
+
+
 def approximate_distinct_counts(table: DataFrame) -> DataFrame:
     """Per column, the exact numbers of values and missing cells and an estimate of its different values.
 

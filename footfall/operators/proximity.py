@@ -1,5 +1,7 @@
 """Finding nearby places through an equi-join on grid cells, so that distant places are never compared."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +36,11 @@ def pair_distance() -> Column:
     return distance_m(*[F.col(f"{side}.{coordinate}") for side in "ab" for coordinate in COORDINATES])
 
 
-def candidate_pairs(left: DataFrame, right: DataFrame, reach_m: float) -> DataFrame:
+def candidate_pairs(left: DataFrame, right: DataFrame, reach_m: float, same: Sequence[str] = ()) -> DataFrame:
     """Rows of ``left`` as struct ``a`` and of ``right`` as ``b``: all pairs within reach, and some a little further.
 
-    Cells are twice the reach wide, so the reach of a position touches two of them along each axis.
+    Both rows must agree in the columns ``same``. Cells are twice the reach wide, so the reach of a position touches
+    two of them along each axis.
     """
     side = _cell_side(reach_m)
     corner = F.col("corner")
@@ -45,15 +48,15 @@ def candidate_pairs(left: DataFrame, right: DataFrame, reach_m: float) -> DataFr
         (F.floor(F.col(axis) / side - 0.5) + F.getbit(corner, F.lit(bit))).alias(axis) for bit, axis in enumerate(AXES)
     ]
     probes = left.withColumn("corner", F.explode(F.sequence(F.lit(0), F.lit(7)))).select(
-        F.struct(*left.columns).alias("a"), *touched
+        F.struct(*left.columns).alias("a"), *same, *touched
     )
-    homes = right.select(F.struct(*right.columns).alias("b"), cell_of(side).alias("cell")).select("b", "cell.*")
-    return probes.join(homes, list(AXES)).select("a", "b")
+    homes = right.select(F.struct(*right.columns).alias("b"), *same, *[cell_of(side)[axis].alias(axis) for axis in AXES])
+    return probes.join(homes, [*same, *AXES]).select("a", "b")
 
 
-def pairs_within(left: DataFrame, right: DataFrame, radius_m: float) -> DataFrame:
+def pairs_within(left: DataFrame, right: DataFrame, radius_m: float, same: Sequence[str] = ()) -> DataFrame:
     """The pairs of places ``a`` and ``b`` that are at most ``radius_m`` apart, with their ``distance_m``."""
-    measured = candidate_pairs(left, right, radius_m).withColumn("distance_m", pair_distance())
+    measured = candidate_pairs(left, right, radius_m, same).withColumn("distance_m", pair_distance())
     return measured.where(F.col("distance_m") <= radius_m)
 
 

@@ -50,22 +50,20 @@ def correlate_neighbours(
 ) -> DataFrame:
     """The correlation of the hourly counts of every two sensors within the radius that share ``min_hours`` hours.
 
-    Pairs are found on the register alone. Counts are then matched a day at a time, never a whole series at once.
+    Sensors are paired by map cell and day together. Two that never reported on the same day thus never meet, and a
+    crowded cell is spread over as many tasks as there are days.
     """
-    places = located(sensors)
-    pairs = pairs_within(places, places, radius_m).select(
-        F.col("a.sensor_id").alias("sensor_a"), F.col("b.sensor_id").alias("sensor_b"), "distance_m"
+    days = materialize(sensor_days(readings, F.max).join(located(sensors), "sensor_id"))
+    shared_days = pairs_within(days, days, radius_m, same=["calendar_date"]).where("a.sensor_id < b.sensor_id")
+    hours = shared_days.select(
+        F.col("a.sensor_id").alias("sensor_a"),
+        F.col("b.sensor_id").alias("sensor_b"),
+        "distance_m",
+        F.inline(F.arrays_zip("a.hours", "b.hours")).alias("count_a", "count_b"),
     )
-    days = materialize(sensor_days(readings, F.max))
-    shared_days = (
-        pairs.where(F.col("sensor_a") < F.col("sensor_b"))
-        .join(days.toDF("sensor_a", "calendar_date", "count_a"), "sensor_a")
-        .join(days.toDF("sensor_b", "calendar_date", "count_b"), ["sensor_b", "calendar_date"])
-    )
-    hours = shared_days.select(*pairs.columns, F.inline(F.arrays_zip("count_a", "count_b")))
     return (
         having(hours, "count_a", "count_b")
-        .groupBy(*pairs.columns)
+        .groupBy("sensor_a", "sensor_b", "distance_m")
         .agg(F.count("*").alias("shared_hours"), correlation("count_a", "count_b").alias("correlation"))
         .where(F.col("shared_hours") >= min_hours)
     )

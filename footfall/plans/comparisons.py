@@ -49,6 +49,14 @@ def compare_location_averages(
     return comparison.largest_first(compared)
 
 
+def period_averages(spark: SparkSession, data_dir: str, ranges: Ranges = LOCKDOWNS) -> DataFrame:
+    """Give each location's mean traffic before, during, between and after the lockdowns, and the readings behind it.
+
+    Unlike the comparisons, this also shows locations that reported in only some of the periods.
+    """
+    return comparisons.per_period(read_readings(spark, data_dir), read_sensors(spark, data_dir), DateRanges(ranges))
+
+
 def top_lockdown_movers(spark: SparkSession, data_dir: str, ranges: Ranges = LOCKDOWNS, places: int = 5) -> DataFrame:
     """Report the locations with the largest lockdown decline and those with the largest growth afterwards."""
     readings, sensors = read_readings(spark, data_dir), read_sensors(spark, data_dir)

@@ -48,6 +48,12 @@ JOIN {SENSORS} USING (sensor_id)
 ORDER BY difference DESC NULLS LAST, sensor_id
 """
 
+PERIOD_AVERAGES = f"""
+SELECT sensor_id, period, count(hourly_counts) AS readings, avg(hourly_counts) AS avg_hourly_counts, {LOCATION}
+FROM {DATED_READINGS} JOIN {SENSORS} USING (sensor_id)
+GROUP BY ALL
+"""
+
 TOP_LOCKDOWN_MOVERS = f"""
 SELECT movement, CAST(row_number() OVER (PARTITION BY movement ORDER BY difference DESC, sensor_id) AS INT) AS position,
        sensor_id, sensor_description, difference, "percent"

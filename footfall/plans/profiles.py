@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import associations, binning
 from footfall.operators.joins import union_labelled
-from footfall.operators.profiling import Profile, approximate_distinct_counts, numeric_columns
+from footfall.operators.profiling import Profile, approximate_distinct_counts, findings, numeric_columns
 from footfall.plans.inputs import read_readings
 from footfall.session import side_by_side
 from footfall.sources.landed import read_landed
@@ -87,6 +87,16 @@ def profile_special_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_raw_table(spark, data_dir, lambda table: Profile.of(table).special_characters())
 
 
+def profile_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what a reader of the reports should not miss: gaps, negatives, constants and stray characters by column."""
+
+    def findings_of(table: DataFrame) -> DataFrame:
+        profile = Profile.of(table)
+        return findings(profile.column_summary(), profile.special_characters())
+
+    return _per_raw_table(spark, data_dir, findings_of)
+
+
 def profile_missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which columns are missing together, and in how many rows."""
     return _per_raw_table(spark, data_dir, lambda table: Profile.of(table).missing_patterns())

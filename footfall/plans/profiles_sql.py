@@ -133,6 +133,20 @@ PROFILE_SPECIAL_CHARACTERS = _union(
     for table, column in _columns(StringType)
 )
 
+PROFILE_FINDINGS = f"""
+SELECT * FROM (
+    SELECT table_name, column_name,
+           unnest(['missing_values', 'negative_values', 'constant', 'control_characters', 'padded_text', 'empty_text'])
+           AS finding,
+           unnest([missing_count, negative_count, CASE WHEN distinct_count = 1 THEN row_count - missing_count END,
+                   control_rows, padded_rows, empty_rows]) AS row_count
+    FROM (SELECT 'hourly_readings' AS table_name, * FROM ({PROFILE_COUNTS_REPORT})
+          UNION ALL
+          SELECT 'sensor_locations', * FROM ({PROFILE_SENSORS_REPORT}))
+    LEFT JOIN ({PROFILE_SPECIAL_CHARACTERS}) USING (table_name, column_name))
+WHERE row_count > 0
+"""
+
 PROFILE_MISSING_PATTERNS = _union(map(_missing_patterns, RAW_TABLES))
 
 _MISSING_DISTANCES = _union(

@@ -19,6 +19,9 @@ _LIMITS = {ROWS_PER_TASK: 200_000, POINTS_PER_CELL: 256}
 _SESSION_SETTINGS = {
     # Split the join partitions of a busy sensor even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Counts compress to about four bytes a row, so Spark's smallest split of 4 MB would leave most cores idle.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.maxPartitionBytes": "64m",
     # Let the batches of a stream and the passes of a loop reuse the code that Spark has already generated.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",

@@ -1,10 +1,8 @@
-"""The staging area, merge tables, scratch space, CSV folders and the warehouse."""
+"""The staging area, merge tables, scratch space and CSV folders."""
 
-import math
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from footfall.schemas import SENSOR, SchemaError
@@ -13,10 +11,7 @@ from footfall.sources.csv_files import read_csv, write_csv
 from footfall.sources.journal import Journal
 from footfall.sources.merge_table import MergeTable
 from footfall.sources.staging import TableExistsError
-from footfall.sources.warehouse import Warehouse
-from tests.building import frame, sensor, tuples
-
-AWKWARD_TEXTS = ['a "b", c', "back\\slash\\", '\\"', " padded ", "line\nfeed", "cr\rand\r\nlf", "#hash", "Zoë \U0001f6b6"]
+from tests.building import AWKWARD_TEXTS, frame, sensor, tuples
 
 
 def ids(rows) -> list[int]:
@@ -121,37 +116,3 @@ def test_csv_types_can_be_inferred(spark, tmp_path):
     stored = read_csv(spark, str(tmp_path / "sensors.csv"))
     assert stored.dtypes == [("id", "int"), ("share", "double"), ("note", "string")]
     assert tuples(stored) == [(1, 0.5, "a,\nb"), (2, None, None)]
-
-
-@pytest.fixture(scope="module")
-def warehouse(spark) -> Warehouse:
-    return Warehouse.embedded(spark)
-
-
-def test_warehouse_keeps_nulls_large_ids_and_long_text(spark, warehouse):
-    rows = [sensor(2**62 + n, note=text) for n, text in enumerate([*AWKWARD_TEXTS, None, "", "x" * 50_000])]
-    for _ in range(2):
-        warehouse.publish("sensor", frame(spark, [*rows, sensor(1, math.nan, math.inf)], SENSOR))
-    stored = Warehouse(warehouse.url, connections=3).read(spark, "sensor", split_by="sensor_id")
-    unlocated, *others = stored.orderBy("sensor_id").collect()
-    assert [row.asDict() for row in others] == rows
-    assert (unlocated.latitude, unlocated.longitude, stored.rdd.getNumPartitions()) == (None, None, 3)
-
-
-def test_warehouse_write_modes_and_queries(spark, warehouse):
-    warehouse.write("numbers", spark.range(2))
-    with pytest.raises(AnalysisException, match="already exists"):
-        warehouse.write("numbers", spark.range(2))
-    warehouse.write("numbers", spark.range(3), "append")
-    assert ids(warehouse.query(spark, 'SELECT * FROM numbers WHERE "id" > 0')) == [1, 1, 2]
-
-
-def test_publishing_starts_over_when_a_task_committed_twice(spark, warehouse, monkeypatch):
-    write, repeats = Warehouse.write, [spark.range(1)]
-
-    def write_with_a_repeat(self, name, rows, mode):
-        write(self, name, rows.union(repeats.pop()) if repeats else rows, mode)
-
-    monkeypatch.setattr(Warehouse, "write", write_with_a_repeat)
-    warehouse.publish("repeated", spark.range(3))
-    assert ids(warehouse.read(spark, "repeated")) == [0, 1, 2]
