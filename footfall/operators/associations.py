@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.arithmetic import correlation, total
-from footfall.operators.joins import union_all
-from footfall.operators.ordering import running_totals
+from footfall.operators.joins import join_crowded, union_all
+from footfall.operators.ordering import distinct_values, running_totals
 from footfall.operators.prepare import having
 from footfall.operators.profiling import plain_values
 from footfall.session import side_by_side
@@ -34,10 +34,9 @@ def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         return _numbers(x, y) | ranks
 
     rows = plain_values(table).select(*columns)
-    row_count = rows.count()
-    rank_tables = side_by_side(table.sparkSession, lambda name: materialize(_ranks(rows, name, row_count)), columns)
+    rank_tables = side_by_side(table.sparkSession, lambda name: materialize(_ranks(rows, name)), columns)
     for name, ranks in zip(columns, rank_tables):
-        rows = rows.join(ranks, name, "left")
+        rows = join_crowded(rows, ranks, [name], "left")
     return _per_pair(
         pair_values(rows, columns, numbers_and_ranks),
         columns,
@@ -61,8 +60,8 @@ def category_associations(table: DataFrame, columns: Sequence[str]) -> DataFrame
         return materialize(seen.groupBy("pair", side).agg(F.sum("observed").alias(f"rows_{side}")))
 
     margin_x, margin_y = side_by_side(table.sparkSession, margin, ["x", "y"])
-    one_row_per_pair = seen.groupBy("pair").agg(F.sum("observed").alias("all_rows"))
-    joined = seen.join(margin_x, ["pair", "x"]).join(margin_y, ["pair", "y"]).join(F.broadcast(one_row_per_pair), "pair")
+    one_row_per_pair = F.broadcast(margin_x.groupBy("pair").agg(F.sum("rows_x").alias("all_rows")))
+    with_margins = join_crowded(join_crowded(seen, margin_x, ["x", "pair"]), margin_y, ["y", "pair"])
 
     exact = "decimal(18, 0)"
     margins = F.col("rows_x").cast(exact) * F.col("rows_y").cast(exact)
@@ -70,7 +69,7 @@ def category_associations(table: DataFrame, columns: Sequence[str]) -> DataFrame
     rows = total("observed")
     unseen = F.try_divide((rows.cast(exact) * rows.cast(exact) - F.sum(margins)).cast("double"), rows)
     summed = _per_pair(
-        joined,
+        with_margins.join(one_row_per_pair, "pair"),
         columns,
         rows.alias("pair_rows"),
         F.count_distinct("x").alias("levels_x"),
@@ -112,7 +111,7 @@ def _numbers(x: str, y: str) -> dict[str, Column]:
     return {"x": F.col(x).cast("double"), "y": F.col(y).cast("double")}
 
 
-def _ranks(rows: DataFrame, name: str, row_count: int) -> DataFrame:
+def _ranks(rows: DataFrame, name: str) -> DataFrame:
     """For each value of a column, its mean rank among the rows that the column shares with each of the others."""
     partners = [other for other in rows.columns if other != name]
     shared = having(rows, name).groupBy(name).agg(*[F.count(other).alias(other) for other in partners])
@@ -120,7 +119,7 @@ def _ranks(rows: DataFrame, name: str, row_count: int) -> DataFrame:
         (F.col(f"{other}_upto") - (F.col(other) - 1) / 2).alias(_rank_name(rows.columns, name, other))
         for other in partners
     ]
-    return running_totals(shared, [], name, partners, row_count).select(name, *ranks)
+    return running_totals(shared, [], name, partners, distinct_values(rows, name)).select(name, *ranks)
 
 
 def _rank_name(columns: Sequence[str], name: str, partner: str) -> str:

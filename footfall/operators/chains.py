@@ -18,16 +18,7 @@ def final_successors(sensors: DataFrame) -> DataFrame:
     over the open walks only. While a chain with an end is left, a pass finishes at least one walk; one that finishes
     none proves that only loops remain.
     """
-    named = sensors.select("sensor_id", F.regexp_extract("note", _SUCCESSOR, 1).try_cast("long").alias("named"))
-    listed = sensors.select(F.col("sensor_id").alias("successor"))
-    walks = materialize(
-        named.join(listed, F.coalesce("named", "sensor_id") == F.col("successor"), "left").select(
-            "sensor_id",
-            F.coalesce("successor", "sensor_id").alias("target"),
-            (F.isnotnull("named") & F.isnotnull("successor")).cast("long").alias("hops"),
-        ).withColumn("finished", F.col("hops") == 0)
-    )
-    finished = []
+    walks, finished = materialize(_first_steps(sensors)), []
     while not walks.where("finished").isEmpty():
         finished.append(walks.where("finished"))
         unfinished = walks.where(~F.col("finished"))
@@ -37,6 +28,20 @@ def final_successors(sensors: DataFrame) -> DataFrame:
     )
 
 
+def _first_steps(sensors: DataFrame) -> DataFrame:
+    """Every sensor's walk to its successor; that of a sensor without one is finished where it stands."""
+    named = F.regexp_extract("note", _SUCCESSOR, 1).try_cast("long")
+    listed = sensors.select(F.col("sensor_id").alias("successor"))
+    notes = sensors.where(F.col("note").rlike(_SUCCESSOR)).select("sensor_id", named.alias("successor"))
+    moves = notes.join(listed, "successor", "left_semi")
+    return sensors.join(moves, "sensor_id", "left").select(
+        "sensor_id",
+        F.coalesce("successor", "sensor_id").alias("target"),
+        F.isnotnull("successor").cast("long").alias("hops"),
+        F.isnull("successor").alias("finished"),
+    )
+
+
 def _jump(walks: DataFrame, all_walks: DataFrame) -> DataFrame:
     started = walks.select("sensor_id", F.col("target").alias("via"), F.col("hops").alias("hops_before"))
     onward = all_walks.withColumnRenamed("sensor_id", "via")

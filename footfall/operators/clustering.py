@@ -24,12 +24,14 @@ def daily_shapes(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     slot = F.col("time") + F.when(day_type("day") == "Weekend", HOURS_PER_DAY).otherwise(0)
     keys = ["sensor_id", "slot"]
     counts = histogram(usable.withColumn("slot", slot), keys, "hourly_counts")
-    medians = exact_quantiles(counts, keys, "hourly_counts", {"median": 0.5}, distinct_values(readings, "hourly_counts"))
+    group_rows = distinct_values(readings, "hourly_counts")
+    medians = exact_quantiles(counts, keys, "hourly_counts", {"median": 0.5}, group_rows)
     shapes = medians.groupBy("sensor_id").agg(
         F.sort_array(F.collect_list(F.struct("slot", "median"))).alias("slots"), F.sum("median").alias("summed")
     )
     whole = listed_only(shapes.where((F.size("slots") == _SLOTS) & (F.col("summed") > 0)), sensors)
-    return whole.select("sensor_id", F.transform("slots.median", lambda median: median / F.col("summed")).alias("profile"))
+    shares = F.transform("slots.median", lambda median: median / F.col("summed"))
+    return whole.select("sensor_id", shares.alias("profile"))
 
 
 def with_cluster(shapes: DataFrame, clusters: int = 4, restarts: int = 3) -> DataFrame:

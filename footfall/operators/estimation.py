@@ -16,7 +16,7 @@ from footfall.functions.arithmetic import percent
 from footfall.functions.dates import HOURS_PER_DAY, month_number
 from footfall.functions.literals import number_lookup
 from footfall.functions.periods import DateRanges
-from footfall.operators.joins import look_up, with_location
+from footfall.operators.joins import join_crowded, look_up, with_location
 from footfall.operators.prepare import on_the_hour
 from footfall.sources.scratch import materialize
 
@@ -63,7 +63,7 @@ def impute(readings: DataFrame, is_holdout: Column) -> DataFrame:
     role = F.when(~F.coalesce(F.col("hourly_counts") >= 0, F.lit(False)), "faulty").when(is_holdout, "holdout")
     records = _records(readings).withColumns({"role": role, "calendar_date": F.to_date("hour_start")})
     profiles = materialize(_profiles(records.where(F.isnull("role")), offset=F.lit(0.0), weight=F.lit(1.0)))
-    expected = records.join(profiles, "sensor_id").withColumn("usual", _profile_value())
+    expected = join_crowded(records, profiles, ["sensor_id"]).withColumn("usual", _profile_value())
 
     # Busy hours tell more about a day than quiet ones, whose logarithms are mostly noise.
     weight = F.exp(F.col("usual") / 2)

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.prepare import with_computed_once
 from footfall.sources.scratch import materialize
 
 LOCATION_COLUMNS = ("sensor_description", "latitude", "longitude", "location")
@@ -41,12 +42,18 @@ def natural_join(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows that are not aggregated, and so may crowd on one key, to a computed table with one row per key.
+    """Store a computed table that has one row per key, and join the rows to it with ``join_crowded``."""
+    return join_crowded(rows, materialize(table), keys, how)
 
-    The table is stored first. A small one is then broadcast and the rows are never shuffled. A large one arrives
-    through a shuffle of its own, the only shape in which adaptive execution splits a crowded key over many tasks.
+
+def join_crowded(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that are not aggregated, and so may crowd on one key, to a stored table with one row per key.
+
+    A small table is broadcast and the rows are never shuffled. With a large one, adaptive execution splits a crowded
+    key over many tasks. It does so only if each side has a shuffle of its own, which is why the table must be a stored
+    one, and only if no later step relies on the join's partitioning, which is why the key is made anew.
     """
-    return rows.join(materialize(table), list(keys), how)
+    return with_computed_once(rows.join(stored, list(keys), how), keys[0], F.col(keys[0]))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

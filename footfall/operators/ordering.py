@@ -5,7 +5,6 @@ A window sorts each group in one task, and a ranking per weekday has only seven
 Beyond it they cut the value range into slices, sort every slice on its own and add the totals of the slices below.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,13 +26,11 @@ def running_totals(
     The first sums the group's rows up to and including this one, by ascending numeric ``order`` with nulls last. The
     second sums the whole group. Rows of equal order cannot be split, so aggregate them into one beforehand.
     """
-    rows_per_task = size_limit(frame.sparkSession, ROWS_PER_TASK)
-    if group_rows <= rows_per_task:
+    if _fits_one_task(frame, group_rows):
         return _windowed_totals(frame, keys, order, weights)
 
     frame = materialize(frame)
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(math.ceil(frame.count() / rows_per_task), _SLICES_PER_SHUFFLE_PARTITION * partitions)
+    slices = _SLICES_PER_SHUFFLE_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = with_slice(frame, order, cut_points(frame, order, slices))
     slice_keys = [*keys, "slice"]
     slice_sums = sliced.groupBy(*slice_keys).agg(*[F.sum(weight).alias(f"slice_{weight}") for weight in weights])
@@ -50,7 +47,7 @@ def running_totals(
 
 def with_dense_rank(frame: DataFrame, keys: Sequence[str], value: str, group_rows: int) -> DataFrame:
     """Add ``rank``: 1 for the group's highest value, shared by equal values, without holes, and nulls last."""
-    if group_rows <= size_limit(frame.sparkSession, ROWS_PER_TASK):
+    if _fits_one_task(frame, group_rows):
         return frame.withColumn("rank", _dense_rank(keys, value))
 
     frame = materialize(frame)
@@ -95,7 +92,7 @@ def exact_quantiles(
 
 def with_median(frequencies: DataFrame, keys: Sequence[str], value: str, group_rows: int) -> DataFrame:
     """Add the group's exact ``median`` to every row of a ``histogram``."""
-    if group_rows > size_limit(frequencies.sparkSession, ROWS_PER_TASK):
+    if not _fits_one_task(frequencies, group_rows):
         frequencies = materialize(frequencies)
         medians = materialize(exact_quantiles(frequencies, keys, value, {"median": 0.5}, group_rows))
         return join_matching_nulls(frequencies, medians.drop("readings"), keys)
@@ -130,6 +127,10 @@ def with_slice(frame: DataFrame, column: str, cuts: Sequence[float]) -> DataFram
     return frame
 
 
+def _fits_one_task(frame: DataFrame, group_rows: int) -> bool:
+    return group_rows <= size_limit(frame.sparkSession, ROWS_PER_TASK)
+
+
 def _dense_rank(keys: Sequence[str], value: str) -> Column:
     return F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.desc_nulls_last(value)))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import day_type
-from footfall.operators.joins import look_up
+from footfall.operators.joins import join_crowded, look_up
 from footfall.operators.ordering import distinct_values, exact_quantiles, histogram, with_median
 from footfall.operators.prepare import having
 
@@ -29,7 +29,7 @@ def beyond_fences(readings: DataFrame, plots: DataFrame) -> DataFrame:
     """The readings strictly outside the fences of their sensor's stored box plot, with the ``side`` they lie on."""
     count = F.col("hourly_counts")
     side = F.when(count < F.col("lower_fence"), "low").when(count > F.col("upper_fence"), "high")
-    return having(readings.join(plots, "sensor_id").select(*readings.columns, side.alias("side")), "side")
+    return having(join_crowded(readings, plots, ["sensor_id"]).select(*readings.columns, side.alias("side")), "side")
 
 
 def with_outlier_counts(plots: DataFrame, outliers: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def approximate_box_plots(readings: DataFrame, accuracy: int = 2000) -> DataFram
 
 
 def unusual_for_the_hour(readings: DataFrame, threshold: float = 8, min_records: int = 10) -> DataFrame:
-    """The records more than ``threshold`` median absolute deviations from the median of their sensor, day type and hour.
+    """The records over ``threshold`` median absolute deviations from the median of their sensor, day type and hour.
 
     Medians shrug off the very spikes that are sought. The deviation is taken as at least 1, so that a quiet and steady
     hour does not flag every passer-by, and groups of fewer than ``min_records`` records are not judged.

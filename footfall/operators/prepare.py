@@ -19,12 +19,12 @@ def cleanse_sensors(raw_sensors: DataFrame) -> DataFrame:
 
 def dated(readings: DataFrame) -> DataFrame:
     """The readings whose ``date_time`` starts with a real date, with that date as ``calendar_date``."""
-    return having(with_costly_column(readings, "calendar_date", leading_date("date_time")), "calendar_date")
+    return having(with_computed_once(readings, "calendar_date", leading_date("date_time")), "calendar_date")
 
 
 def on_the_hour(readings: DataFrame) -> DataFrame:
     """The readings that have a sensor and whose ``date_time`` is a whole hour, with that hour as ``hour_start``."""
-    return having(with_costly_column(readings, "hour_start", whole_hour("date_time")), "sensor_id", "hour_start")
+    return having(with_computed_once(readings, "hour_start", whole_hour("date_time")), "sensor_id", "hour_start")
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
@@ -34,9 +34,9 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
-def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like ``withColumn``, but a later filter on the column does not compute it a second time.
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but later steps see only the column and not the expression behind it.
 
-    Spark copies a projected expression into the filters that use it; it cannot do so through a generator.
+    Spark copies a projected expression into every filter that uses it; it cannot do so through a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -51,7 +51,7 @@ def plain_values(table: DataFrame) -> DataFrame:
 def cells(table: DataFrame, columns: Sequence[str], value_type: str) -> DataFrame:
     """The non-null cells of the columns as rows of ``column_name`` and ``value``, from one scan."""
     if not columns:
-        return table.sparkSession.range(0).select(F.lit("").alias("column_name"), F.lit(None).cast(value_type).alias("value"))
+        return table.limit(0).select(F.lit("").alias("column_name"), F.lit(None).cast(value_type).alias("value"))
     typed = table.select(*[F.col(name).cast(value_type) for name in columns])
     return having(typed.unpivot([], list(columns), "column_name", "value"), "value")
 

@@ -50,7 +50,8 @@ def candidate_pairs(left: DataFrame, right: DataFrame, reach_m: float, same: Seq
     probes = left.withColumn("corner", F.explode(F.sequence(F.lit(0), F.lit(7)))).select(
         F.struct(*left.columns).alias("a"), *same, *touched
     )
-    homes = right.select(F.struct(*right.columns).alias("b"), *same, *[cell_of(side)[axis].alias(axis) for axis in AXES])
+    home = [cell_of(side)[axis].alias(axis) for axis in AXES]
+    homes = right.select(F.struct(*right.columns).alias("b"), *same, *home)
     return probes.join(homes, [*same, *AXES]).select("a", "b")
 
 

@@ -18,7 +18,7 @@ Aggregate = Callable[[Column], Column]
 
 
 def sensor_days(readings: DataFrame, combine: Aggregate) -> DataFrame:
-    """Per ``sensor_id`` and ``calendar_date``, the array ``hours`` of its 24 combined counts, null where none is usable.
+    """Per ``sensor_id`` and ``calendar_date``, the array ``hours`` of 24 combined counts, null where none is usable.
 
     A day travels through shuffles and joins as one row instead of 24.
     """

@@ -70,7 +70,7 @@ def correlate_neighbours(
 
 
 def with_group_traffic(members: DataFrame, readings: DataFrame, group: str, size: str, mean: str) -> DataFrame:
-    """Add to each sensor of ``members`` the ``size`` of its ``group`` and the ``mean`` over all the group's readings."""
+    """Add to each sensor of ``members`` the ``size`` of its ``group`` and the ``mean`` of the group's readings."""
     members = materialize(members)
     groups = (
         members.join(tally(readings, "sensor_id"), "sensor_id", "left")

@@ -12,7 +12,7 @@ from footfall.functions.csv_text import DECIMAL_NUMBER
 from footfall.functions.dates import day_name, leading_date, month_name, whole_hour
 from footfall.functions.text import names_where
 from footfall.operators.joins import look_up
-from footfall.operators.prepare import having, with_costly_column
+from footfall.operators.prepare import having, with_computed_once
 from footfall.operators.tallies import tally
 from footfall.schemas import RECORD, require_columns
 
@@ -61,7 +61,7 @@ def with_reasons(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         "missing_sensor": F.isnull("sensor_id"),
         "unknown_sensor": F.col("unlisted"),
     }
-    parsed = with_costly_column(flagged, "hour_start", whole_hour("date_time"))
+    parsed = with_computed_once(flagged, "hour_start", whole_hour("date_time"))
     return parsed.select(*readings.columns, names_where(rules).alias("reasons"))
 
 

@@ -11,7 +11,6 @@ from footfall.operators.prepare import enrich_counts
 from footfall.operators.tallies import tally
 from footfall.plans.inputs import FACT_TABLE, read_readings
 from footfall.schemas import DELIVERY, RECORD, only
-from footfall.session import cached
 from footfall.sources.journal import Journal
 from footfall.sources.landed import read_landed
 from footfall.sources.merge_table import MergeTable
@@ -47,7 +46,6 @@ class HourlyPattern:
     """
 
     _KEYS = ["sensor_id", "day", "time"]
-    _SUMS = ["row_count", "readings", "total_counts"]
     _RECORD = ["record_id", *_KEYS, "hourly_counts"]
     _DELIVERY = only(DELIVERY, *_RECORD, "received_at", "delivery_id")
     _TALLY = "sensor_id long, day string, time int, row_count long, readings long, total_counts long"
@@ -67,11 +65,8 @@ class HourlyPattern:
         if self._tally.last_batch() not in (self._delivered.last_batch(), batch):
             raise RuntimeError(f"batch {self._tally.last_batch()} was interrupted and must be applied again first")
         deliveries = deliveries.select(*self._DELIVERY.names)
-        known = union_all([self._full_load, self._delivered.read()]).join(deliveries, "record_id", "left_semi")
-        with cached(records.current_versions(known)) as old:
-            new = records.current_versions(old.unionByName(deliveries))
-            withdrawn = tally(old, *self._KEYS).withColumns({name: -F.col(name) for name in self._SUMS})
-            self._tally.merge(withdrawn.unionByName(tally(new, *self._KEYS)), self._add_up, batch)
+        known = union_all([self._full_load, self._delivered.read()])
+        self._tally.merge(records.signed_changes(known, deliveries), self._add_up, batch)
         self._delivered.merge(deliveries, records.merge_versions, batch)
 
     def read(self) -> DataFrame:
@@ -79,7 +74,14 @@ class HourlyPattern:
         return stored.withColumn("avg_hourly_counts", F.try_divide("total_counts", "readings"))
 
     def _add_up(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return tally(union_all([stored, changes]), *self._KEYS).where(F.col("row_count") > 0)
+        sign, count = F.col("sign"), F.col("hourly_counts")
+        as_tallies = changes.select(
+            *self._KEYS,
+            sign.alias("row_count"),
+            F.when(count.isNotNull(), sign).alias("readings"),
+            (sign * count).alias("total_counts"),
+        )
+        return tally(stored.unionByName(as_tallies), *self._KEYS).where(F.col("row_count") > 0)
 
 
 def incremental_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ from footfall.schemas import LANDED_TABLES
 
 
 def _columns(kind: type = object) -> list[tuple[str, str]]:
-    return [(table, field.name) for table in RAW_TABLES for field in LANDED_TABLES[table] if isinstance(field.dataType, kind)]
+    fields = [(table, field) for table in RAW_TABLES for field in LANDED_TABLES[table]]
+    return [(table, field.name) for table, field in fields if isinstance(field.dataType, kind)]
 
 
 def _value(table: str, column: str) -> str:
@@ -60,8 +61,8 @@ def _bin(value: str, bins: int) -> str:
 def _missing_patterns(table: str) -> str:
     names = ", ".join(f"CASE WHEN {flag} THEN '{column}' END" for column, flag in _missing(table).items())
     return f"""
-    SELECT '{table}' AS table_name, concat_ws(',', {names}) AS missing_columns, {_missing_cells(table)} AS missing_count,
-           count(*) AS row_count, {_pct(table)}
+    SELECT '{table}' AS table_name, concat_ws(',', {names}) AS missing_columns,
+           {_missing_cells(table)} AS missing_count, count(*) AS row_count, {_pct(table)}
     FROM {table} GROUP BY 2, 3"""
 
 

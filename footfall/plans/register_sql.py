@@ -14,7 +14,8 @@ steps AS (
     SELECT pulled_on, lag(pulled_on) OVER (ORDER BY pulled_on) AS previous_pull FROM snapshots GROUP BY pulled_on
     QUALIFY previous_pull IS NOT NULL),
 later AS (SELECT * FROM snapshots JOIN steps USING (pulled_on)),
-earlier AS (SELECT * FROM (SELECT * RENAME (pulled_on AS previous_pull) FROM snapshots) JOIN steps USING (previous_pull))
+earlier AS (
+    SELECT * FROM (SELECT * RENAME (pulled_on AS previous_pull) FROM snapshots) JOIN steps USING (previous_pull))
 SELECT sensor_id, pulled_on, previous_pull,
        CASE WHEN earlier.sensor_id IS NULL THEN 'added' WHEN later.sensor_id IS NULL THEN 'dropped'
             ELSE 'changed' END AS change_type,
@@ -25,7 +26,8 @@ WHERE changed_columns IS DISTINCT FROM ''
 
 SENSOR_HISTORY = f"""
 SELECT sensor_id, CAST(row_number() OVER pulls AS INT) AS version_no, pulled_on AS valid_from,
-       lead(pulled_on) OVER pulls AS valid_to, * EXCLUDE (sensor_id, pulled_on) REPLACE (substr(location, 6) AS location)
+       lead(pulled_on) OVER pulls AS valid_to,
+       * EXCLUDE (sensor_id, pulled_on) REPLACE (substr(location, 6) AS location)
 FROM (SELECT * FROM (SELECT DISTINCT * FROM sensor_snapshots)
       QUALIFY row({_STATE}) IS DISTINCT FROM lag(row({_STATE})) OVER (PARTITION BY sensor_id ORDER BY pulled_on))
 WINDOW pulls AS (PARTITION BY sensor_id ORDER BY pulled_on)

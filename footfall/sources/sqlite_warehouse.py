@@ -69,7 +69,7 @@ class SqliteWarehouse:
         """A table or some of its columns, read by many tasks in ranges of rows."""
         connect, table = self._connect, _quoted(table_name(name))
         with closing(connect()) as database:
-            first, last = database.execute(f"SELECT ifnull(min(rowid), 1), ifnull(max(rowid), 0) FROM {table}").fetchone()
+            (last_row,) = database.execute(f"SELECT ifnull(max(rowid), 0) FROM {table}").fetchone()
             declared = _declared_columns(database, name)
         schema = StructType([StructField(column, _SPARK_TYPES[declared[column]]) for column in columns or declared])
         select = f"SELECT {', '.join(map(_quoted, schema.names))} FROM {table} WHERE rowid >= ? AND rowid < ?"
@@ -81,7 +81,7 @@ class SqliteWarehouse:
                     found = database.execute(select, (start, start + _ROWS_PER_READ)).fetchall()
                     yield pa.RecordBatch.from_struct_array(pa.array(found, row_type))
 
-        return self._spark.range(first, last + 1, _ROWS_PER_READ).mapInArrow(read_ranges, schema)
+        return self._spark.range(1, last_row + 1, _ROWS_PER_READ).mapInArrow(read_ranges, schema)
 
     def _load(self, rows: DataFrame, loading: str) -> DataFrame:
         """Insert the rows into the loading table, giving the number of each task attempt that Spark accepted."""

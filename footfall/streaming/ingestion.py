@@ -16,7 +16,9 @@ from footfall.sources.merge_table import MergeTable
 from footfall.sources.staging import StagingArea
 from footfall.streaming.job import StreamJob, for_each_batch
 
+_FEED_BITS_PER_PART = 5
 _OFFSET_BITS_PER_PART = 22
+_PAGE_PARTS = 4096
 
 
 class PagesToStaging(StreamJob):
@@ -31,10 +33,15 @@ class PagesToStaging(StreamJob):
     def __init__(self, area: StagingArea):
         super().__init__(area)
         stored = self._parse(area.spark.createDataFrame([], FETCH)).schema
-        self._table = MergeTable(area, "page_records", stored, F.shiftright("page_offset", _OFFSET_BITS_PER_PART))
+        # Feeds are fetched in turn and their pages in order, so a batch touches few such blocks.
+        block = F.hash(F.shiftright("feed_id", _FEED_BITS_PER_PART), F.shiftright("page_offset", _OFFSET_BITS_PER_PART))
+        self._table = MergeTable(area, "page_records", stored, F.pmod(block, _PAGE_PARTS))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"page_records": for_each_batch(stream, lambda rows, batch: self._table.merge(rows, self._combine, batch))}
+        def merge(fetches: DataFrame, batch: str) -> None:
+            self._table.merge(fetches, self._combine, batch)
+
+        return {"page_records": for_each_batch(stream, merge)}
 
     def result(self) -> DataFrame:
         return pages.accepted(self._table.read())

@@ -51,7 +51,8 @@ class DailyTotals(StreamJob):
     @staticmethod
     def _add_up(stored: DataFrame, records: DataFrame) -> DataFrame:
         count = F.col("hourly_counts")
-        totals = union_all([stored, records.withColumns({"readings": F.lit(1), "total_counts": count, "max_count": count})])
+        singles = records.withColumns({"readings": F.lit(1), "total_counts": count, "max_count": count})
+        totals = union_all([stored, singles])
         return totals.groupBy("sensor_id", "calendar_date").agg(
             F.sum("readings").alias("readings"),
             F.sum("total_counts").alias("total_counts"),

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from footfall.schemas import LANDED_TABLES
 
 STRAY_CHARACTERS = "\n,  \n"
-AWKWARD_TEXTS = ['a "b", c', "back\\slash\\", '\\"', " padded ", "line\nfeed", "cr\rand\r\nlf", "#hash", "Zoë \U0001f6b6"]
+AWKWARD_TEXTS = ['a "b", c', "back\\slash\\", '\\"', " padded ", "line\nfeed", "cr\r, \r\n", "#1", "Zoë \U0001f6b6"]
 
 _record_ids = count(3_000_000_000, 100)
 

@@ -1,4 +1,4 @@
-"""A small network in which nearly everything goes wrong. All of it is made up for the tests, the broken text included."""
+"""A small network in which nearly everything goes wrong. It is all made up for the tests, broken text included."""
 
 import csv
 import math
@@ -11,7 +11,7 @@ from tests.building import STRAY_CHARACTERS, csv_page, delivery, fetch, reading,
 BIG_ID = 2**53 + 1
 
 # Stretches around the edges of the lockdowns, a change to daylight saving, a new year and a leap day.
-_FIRST_DAYS = ["2019-10-05", "2019-12-30", "2020-02-28", "2020-03-29", "2020-10-03", "2021-07-15", "2021-10-20", "2022-06-29"]
+_FIRST_DAYS = "2019-10-05 2019-12-30 2020-02-28 2020-03-29 2020-10-03 2021-07-15 2021-10-20 2022-06-29".split()
 
 _ODD_TIMES = [
     None,

@@ -86,7 +86,8 @@ def test_unusable_ranges_are_refused(ranges):
 def test_whatever_a_csv_writer_writes_is_split_into_the_same_fields(spark, rows, line_end, quoting):
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end, quoting=quoting).writerows(rows)
-    records = spark.createDataFrame([(text.getvalue(),)], "body string").select(F.explode(csv_text.records(F.col("body"))))
+    page = spark.createDataFrame([(text.getvalue(),)], "body string")
+    records = page.select(F.explode(csv_text.records(F.col("body"))))
     fields = records.select(F.transform(csv_text.fields(F.col("col")), csv_text.unquoted))
     assert [row for (row,) in tuples(fields)] == rows
 
@@ -111,7 +112,8 @@ def test_a_field_of_a_million_quotes_needs_no_deep_stack(spark):
 @pytest.mark.parametrize(
     "data_type, cases",
     [
-        (IntegerType(), {"12.0": 12, "-007": -7, "2147483648": None, "12.00": None, "+1": None, " 1": None, "1\n": None}),
+        (IntegerType(), {"12.0": 12, "-007": -7, "2147483648": None, "12.00": None}),
+        (IntegerType(), {"+1": None, " 1": None, "1\n": None}),
         (LongType(), {"-9223372036854775808.0": -(2**63), "9223372036854775808": None, "fault": None}),
         (DoubleType(), {"-42.5": -42.5, "7": 7.0, "1e3": None, "NaN": None, "1d": None}),
         (StringType(), {" a ": " a ", "": None}),

@@ -21,16 +21,17 @@ def rows_per_task(request, configure):
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     chance = random.Random(3)
-    return [(chance.choice(["a", "a", "b", None]), chance.choice([0, None, chance.randint(-40, 40)])) for _ in range(400)]
+    keys = ["a", "a", "b", None]
+    return [(chance.choice(keys), chance.choice([0, None, chance.randint(-40, 40)])) for _ in range(400)]
 
 
 def test_dense_rank(spark, rows):
-    ranked = ordering.with_dense_rank(spark.createDataFrame(rows, "key string, value long"), ["key"], "value", len(rows))
-    result = tuples(ranked)
+    table = spark.createDataFrame(rows, "key string, value long")
+    result = tuples(ordering.with_dense_rank(table, ["key"], "value", len(rows)))
     assert len(result) == len(rows)
     for key, value, rank in result:
-        higher = {other for group, other in rows if group == key and other is not None and (value is None or other > value)}
-        assert rank == len(higher) + 1
+        values = {other for group, other in rows if group == key and other is not None}
+        assert rank == 1 + sum(value is None or other > value for other in values)
 
 
 def test_running_totals_tell_apart_ids_that_one_double_stands_for(spark):

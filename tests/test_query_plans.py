@@ -81,7 +81,7 @@ def test_a_look_up_splits_a_key_that_holds_a_third_of_the_rows(spark, configure,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         }
     )
-    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS load")
-    joined = look_up(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("load"), F.count("*"))
-    assert joined.collect()[0][1] == 90_000
+    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) key", "xxhash64(id) load")
+    joined = look_up(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("load"), F.count("*"))
+    assert sum(matched for *_, matched in joined.collect()) == 90_000
     assert "skew=true" in plan_of(joined)
