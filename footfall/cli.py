@@ -13,7 +13,7 @@ from footfall.sources.csv_files import write_csv
 from footfall.sources.paged_endpoint import PAGE_SIZE, http_endpoint
 from footfall.sources.staging import StagingArea
 
-_JOB_OPTIONS = ("target", "ranges", "run_id")
+_JOB_OPTIONS = ("target", "ranges", "run_id", "partition_by")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -59,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
         "--range", dest="ranges", nargs=2, action="append", metavar=("FIRST", "LAST"), help="replaces the lockdowns"
     )
     options.add_argument("--run-id", help="a refresh that is started again under its id does only what is left")
+    options.add_argument("--partition-by", action="append", metavar="COLUMN", help="splits the fact table")
 
     parser = argparse.ArgumentParser(prog="footfall", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

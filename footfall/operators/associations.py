@@ -4,12 +4,13 @@ The work grows with the square of the number of columns, so the caller names the
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.arithmetic import correlation, total
+from footfall.functions.arithmetic import total
 from footfall.operators.joins import join_crowded, union_all
 from footfall.operators.ordering import distinct_values, running_totals
 from footfall.operators.prepare import having
@@ -17,33 +18,26 @@ from footfall.operators.profiling import plain_values
 from footfall.session import side_by_side
 from footfall.sources.scratch import materialize
 
+Pair = tuple[str, str]
 PairFields = Callable[[str, str], Mapping[str, Column]]
 
 
 def linear_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's correlation for each pair of two or more numeric columns, from one scan."""
-    pairs = pair_values(plain_values(table), columns, _numbers)
-    return _per_pair(pairs, columns, F.count("x").alias("pair_rows"), correlation("x", "y").alias("pearson"))
+    """Pearson's correlation for each pair of two or more numeric columns; null where one of the two is constant."""
+    rows = plain_values(table)
+    return _correlate(rows, _overlaps(rows, columns), "pearson", lambda column, partner: column)
 
 
 def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's and Spearman's correlation for each pair of two or more numeric columns. Ties share their mean rank."""
-
-    def numbers_and_ranks(x: str, y: str) -> dict[str, Column]:
-        ranks = {"rank_x": F.col(_rank_name(columns, x, y)), "rank_y": F.col(_rank_name(columns, y, x))}
-        return _numbers(x, y) | ranks
-
-    rows = plain_values(table).select(*columns)
+    """Like ``linear_correlations``, with Spearman's as well. Tied values share the mean of their ranks."""
+    rows = ranked = plain_values(table).select(*columns)
     rank_tables = side_by_side(table.sparkSession, lambda name: materialize(_ranks(rows, name)), columns)
     for name, ranks in zip(columns, rank_tables):
-        rows = join_crowded(rows, ranks, [name], "left")
-    return _per_pair(
-        pair_values(rows, columns, numbers_and_ranks),
-        columns,
-        F.count("x").alias("pair_rows"),
-        correlation("x", "y").alias("pearson"),
-        correlation("rank_x", "rank_y").alias("spearman"),
-    )
+        ranked = join_crowded(ranked, ranks, [name], "left")
+    overlaps = _overlaps(rows, columns)
+    pearson = _correlate(rows, overlaps, "pearson", lambda column, partner: column)
+    spearman = _correlate(ranked, overlaps, "spearman", partial(_rank_name, columns))
+    return pearson.join(spearman, ["column_x", "column_y", "pair_rows"])
 
 
 def category_associations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -68,25 +62,27 @@ def category_associations(table: DataFrame, columns: Sequence[str]) -> DataFrame
     expected = margins.cast("double") / F.col("all_rows")
     rows = total("observed")
     unseen = F.try_divide((rows.cast(exact) * rows.cast(exact) - F.sum(margins)).cast("double"), rows)
-    summed = _per_pair(
-        with_margins.join(one_row_per_pair, "pair"),
-        columns,
-        rows.alias("pair_rows"),
-        F.count_distinct("x").alias("levels_x"),
-        F.count_distinct("y").alias("levels_y"),
-        (F.sum((F.col("observed") - expected) ** 2 / expected) + unseen).alias("chi_square"),
+    # A blank row for each pair keeps those without any rows in the result.
+    blanks = table.sparkSession.range(len(_pairs(columns)), numPartitions=1).selectExpr("int(id) AS pair")
+    summed = (
+        union_all([with_margins.join(one_row_per_pair, "pair"), blanks])
+        .groupBy("pair")
+        .agg(
+            rows.alias("pair_rows"),
+            F.count_distinct("x").alias("levels_x"),
+            F.count_distinct("y").alias("levels_y"),
+            (F.sum((F.col("observed") - expected) ** 2 / expected) + unseen).alias("chi_square"),
+        )
     )
     freedom = F.least("levels_x", "levels_y") - 1
-    return summed.withColumn("chi_square", F.when(freedom > 0, F.col("chi_square"))).withColumn(
-        "cramers_v", F.sqrt(F.try_divide("chi_square", F.col("pair_rows") * freedom.cast("double")))
-    )
+    chi_square = F.when(freedom > 0, F.col("chi_square"))
+    cramers_v = F.sqrt(F.try_divide(chi_square, F.col("pair_rows") * freedom.cast("double")))
+    return pair_names(summed, columns).withColumns({"chi_square": chi_square, "cramers_v": cramers_v})
 
 
 def pair_values(rows: DataFrame, columns: Sequence[str], fields: PairFields) -> DataFrame:
     """For every row and pair of columns, the number of the ``pair`` and its ``fields``, unless one of them is null."""
-    pairs = [fields(x, y) for x, y in combinations(columns, 2)]
-    if not pairs:
-        raise ValueError("at least two columns are needed")
+    pairs = [fields(x, y) for x, y in _pairs(columns)]
     structs = [
         F.struct(F.lit(number).alias("pair"), *[value.alias(name) for name, value in pair.items()])
         for number, pair in enumerate(pairs)
@@ -96,19 +92,45 @@ def pair_values(rows: DataFrame, columns: Sequence[str], fields: PairFields) ->
 
 def pair_names(numbered: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace the number of the ``pair`` by ``column_x`` and ``column_y``."""
-    xs, ys = (F.lit(list(names))[F.col("pair")] for names in zip(*combinations(columns, 2)))
+    xs, ys = (F.lit(list(names))[F.col("pair")] for names in zip(*_pairs(columns)))
     return numbered.select(xs.alias("column_x"), ys.alias("column_y"), "*").drop("pair")
 
 
-def _per_pair(pairs: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate per pair. A blank row for each keeps the pairs that have no rows in the result."""
-    blanks = pairs.sparkSession.range(len(list(combinations(columns, 2))), numPartitions=1)
-    every_pair = union_all([pairs, blanks.select(F.col("id").cast("int").alias("pair"))])
-    return pair_names(every_pair.groupBy("pair").agg(*aggregates), columns)
-
-
-def _numbers(x: str, y: str) -> dict[str, Column]:
-    return {"x": F.col(x).cast("double"), "y": F.col(y).cast("double")}
+def _pairs(columns: Sequence[str]) -> list[Pair]:
+    if len(columns) < 2:
+        raise ValueError("at least two columns are needed")
+    return list(combinations(columns, 2))
+
+
+def _overlaps(rows: DataFrame, columns: Sequence[str]) -> dict[Pair, tuple[int, bool]]:
+    """For each pair, the number of rows that hold both values and whether both columns vary in them."""
+    ends = [F.array(F.min(name), F.max(name)).cast("array<double>").alias(name) for name in columns]
+    per_null_pattern = rows.groupBy(*map(F.isnull, columns)).agg(F.count("*").alias("pattern_rows"), *ends)
+
+    def spans(x: str, y: str) -> dict[str, Column]:
+        both = {"low_x": F.col(x)[0], "high_x": F.col(x)[1], "low_y": F.col(y)[0], "high_y": F.col(y)[1]}
+        return both | {"rows": F.col("pattern_rows")}
+
+    varies = (F.min("low_x") < F.max("high_x")) & (F.min("low_y") < F.max("high_y"))
+    per_pair = pair_values(per_null_pattern, columns, spans).groupBy("pair").agg(F.sum("rows"), varies)
+    found = {number: (shared, both_vary) for number, shared, both_vary in per_pair.collect()}
+    return {pair: found.get(number, (0, False)) for number, pair in enumerate(_pairs(columns))}
+
+
+def _correlate(
+    rows: DataFrame, overlaps: Mapping[Pair, tuple[int, bool]], name: str, operand: Callable[[str, str], str]
+) -> DataFrame:
+    """Correlate ``operand(x, y)`` with ``operand(y, x)`` for all pairs at once. ``corr`` raises on a constant."""
+    results = [
+        F.struct(
+            F.lit(x).alias("column_x"),
+            F.lit(y).alias("column_y"),
+            F.lit(shared).cast("long").alias("pair_rows"),
+            (F.corr(operand(x, y), operand(y, x)) if both_vary else F.lit(None).cast("double")).alias(name),
+        )
+        for (x, y), (shared, both_vary) in overlaps.items()
+    ]
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def _ranks(rows: DataFrame, name: str) -> DataFrame:

@@ -182,4 +182,5 @@ def _log_count() -> Column:
 
 
 def _as_count(log_count: Column) -> Column:
-    return F.greatest(F.expm1(log_count), F.lit(0.0))
+    """The count to three decimals, so that the order in which tasks added up their sums does not show."""
+    return F.rint(F.greatest(F.expm1(log_count), F.lit(0.0)) * 1000) / 1000

@@ -4,11 +4,8 @@ Columns of a numeric type are *numeric*; all others are *categorical* and are re
 is null, NaN or infinite. Empty text is a value, text is compared exactly, and repeated rows count.
 """
 
-from __future__ import annotations
-
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import combinations
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +13,6 @@ from pyspark.sql.types import FractionalType, IntegralType, NumericType
 
 from footfall.functions.arithmetic import finite, percent, total
 from footfall.functions.sketches import distinct_sketch
-from footfall.functions.text import names_where
 from footfall.operators.joins import union_all, union_labelled
 from footfall.operators.ordering import first_rows
 from footfall.operators.prepare import having
@@ -56,37 +52,42 @@ def cells(table: DataFrame, columns: Sequence[str], value_type: str) -> DataFram
     return having(typed.unpivot([], list(columns), "column_name", "value"), "value")
 
 
-@dataclass(frozen=True)
 class Profile:
-    """A table with the three frequency tables that its profile is read from.
+    """The sections of a table's profile, most of them read from three frequency tables.
 
-    Each is summed within every task before it is shuffled, so a value that fills a third of a column is no burden.
+    Those are summed within every task before they are shuffled, so a value that fills a third of a column is no burden.
     """
 
-    table: DataFrame
-    number_counts: DataFrame
-    text_counts: DataFrame
-    missing_counts: DataFrame
+    def __init__(self, table: DataFrame):
+        self.table = table
+        self._plain = plain_values(table)
 
-    @classmethod
-    def of(cls, table: DataFrame) -> Profile:
-        plain = plain_values(table)
-        integers = _frequencies(cells(plain, _columns_of(table, IntegralType), "long"))
-        fractions = _frequencies(cells(plain, _columns_of(table, FractionalType), "double"))
+    @cached_property
+    def number_counts(self) -> DataFrame:
+        """The ``row_count`` of every ``value`` of every numeric column."""
+        integers = _frequencies(cells(self._plain, _columns_of(self.table, IntegralType), "long"))
+        fractions = _frequencies(cells(self._plain, _columns_of(self.table, FractionalType), "double"))
         # Doubles cannot tell large ids apart, so integers are counted as such and keep their exact value for sorting.
         integers = integers.withColumns({"integer": F.col("value"), "value": F.col("value").cast("double")})
-        flags = [F.isnull(name).alias(f"missing_{index}") for index, name in enumerate(table.columns)]
-        return cls(
-            table,
-            number_counts=union_all([integers, fractions]),
-            text_counts=_frequencies(cells(plain, categorical_columns(table), "string")),
-            missing_counts=_frequencies(plain.select(*flags)),
-        )
-
-    def materialized(self) -> Profile:
-        """The same profile with its frequency tables computed once, for reading many sections from them."""
+        return union_all([integers, fractions])
+
+    @cached_property
+    def text_counts(self) -> DataFrame:
+        """The ``row_count`` of every ``value`` of every categorical column."""
+        return _frequencies(cells(self._plain, categorical_columns(self.table), "string"))
+
+    @cached_property
+    def missing_counts(self) -> DataFrame:
+        """The ``row_count`` of every pattern of missing cells. ``missing`` holds a flag for each column."""
+        names = [f"missing_{index}" for index in range(len(self.table.columns))]
+        flags = self._plain.select(*map(F.isnull, self.table.columns)).toDF(*names)
+        return _frequencies(flags).select(F.array(*names).alias("missing"), "row_count")
+
+    def materialize(self) -> None:
+        """Compute the frequency tables now and once, for reading many sections from them."""
         counts = [self.number_counts, self.text_counts, self.missing_counts]
-        return Profile(self.table, *side_by_side(self.table.sparkSession, materialize, counts))
+        stored = side_by_side(self.table.sparkSession, materialize, counts)
+        self.number_counts, self.text_counts, self.missing_counts = stored
 
     def overview(self) -> DataFrame:
         """One row with the table's size, its missing cells and its duplicate rows."""
@@ -164,11 +165,9 @@ class Profile:
 
     def missing_patterns(self) -> DataFrame:
         """Every set of columns that is missing together, with its number of rows."""
-        flags = self._missing_flags()
+        names = F.filter(F.lit(self.table.columns), lambda _, index: F.col("missing")[index])
         patterns = self.missing_counts.select(
-            names_where(flags).alias("missing_columns"),
-            sum(flag.cast("int") for flag in flags.values()).alias("missing_count"),
-            "row_count",
+            F.array_join(names, ",").alias("missing_columns"), F.size(names).alias("missing_count"), "row_count"
         )
         return self._with_pct(patterns)
 
@@ -177,33 +176,32 @@ class Profile:
 
         The height is the least distance at which a chain of columns links the two, distance being ``differing_rows``.
         """
-        flags = self._missing_flags()
-        pairs = [(name, name) for name in flags] + list(combinations(flags, 2))
-        together = {pair: total(F.when(flags[pair[0]] & flags[pair[1]], F.col("row_count"))) for pair in pairs}
-        matrix = F.array(*[F.array(*[together.get((x, y), together.get((y, x))) for y in flags]) for x in flags])
-        both, differing = F.col("both"), F.col("differing")
-        matrices = (
-            self.missing_counts.agg(matrix.alias("both"))
-            .withColumn("differing", _map_matrix(both, lambda rows, x, y: both[x][x] + both[y][y] - 2 * rows))
-            .withColumn("height", _single_linkage(differing))
+        width, names = len(self.table.columns), F.lit(self.table.columns)
+        blank = self._one_row().select(F.array_repeat(F.lit(False), width).alias("missing"))
+        flag_pairs = (
+            union_all([self.missing_counts, blank])
+            .select("*", F.posexplode("missing").alias("x", "x_missing"))
+            .select("*", F.posexplode("missing").alias("y", "y_missing"))
         )
-        x, y, names = F.col("x"), F.col("y"), F.lit(list(flags))
+        x_missing, y_missing, rows = F.col("x_missing"), F.col("y_missing"), F.col("row_count")
+        distances = flag_pairs.groupBy("x", "y").agg(
+            total(F.when(x_missing != y_missing, rows)).alias("differing_rows"),
+            total(F.when(x_missing & y_missing, rows)).alias("both_missing"),
+        )
+        matrix = distances.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("pair"))
+        linked = matrix.withColumn("merge_height", _single_linkage(F.col("pair.differing_rows"), width))
         return (
-            matrices.select(both, differing, F.posexplode_outer("height").alias("x", "heights"))
-            .select(both, differing, x, F.posexplode("heights").alias("y", "merge_height"))
-            .where(x < y)
+            linked.select(F.inline(F.arrays_zip("pair", "merge_height")))
+            .where("pair.x < pair.y")
             .select(
-                names[x].alias("column_x"),
-                names[y].alias("column_y"),
-                differing[x][y].alias("differing_rows"),
-                both[x][y].alias("both_missing"),
+                names[F.col("pair.x")].alias("column_x"),
+                names[F.col("pair.y")].alias("column_y"),
+                "pair.differing_rows",
+                "pair.both_missing",
                 "merge_height",
             )
         )
 
-    def _missing_flags(self) -> dict[str, Column]:
-        return {name: F.col(f"missing_{index}") for index, name in enumerate(self.table.columns)}
-
     def _all_rows(self) -> Column:
         return self.table.agg(F.count("*")).scalar()
 
@@ -213,7 +211,10 @@ class Profile:
     def _for_each_of(self, columns: Sequence[str], counts: DataFrame) -> DataFrame:
         """The counts plus a blank row per column, so that a column without any value is reported as well."""
         names = F.explode(F.lit(list(columns)).cast("array<string>")).alias("column_name")
-        return union_all([counts, self.table.sparkSession.range(1, numPartitions=1).select(names)])
+        return union_all([counts, self._one_row().select(names)])
+
+    def _one_row(self) -> DataFrame:
+        return self.table.sparkSession.range(1, numPartitions=1)
 
 
 def findings(column_summary: DataFrame, special_characters: DataFrame) -> DataFrame:
@@ -257,15 +258,17 @@ def _frequencies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
 
 
-def _map_matrix(matrix: Column, cell) -> Column:
-    """Apply ``cell(value, row index, column index)`` to an array of arrays."""
-    return F.transform(matrix, lambda row, x: F.transform(row, lambda value, y: cell(value, x, y)))
-
+def _single_linkage(distances: Column, width: int) -> Column:
+    """For every pair, the longest step on the best chain between the two: Floyd-Warshall with maxima for sums.
 
-def _single_linkage(distances: Column) -> Column:
-    """For every pair, the longest step on the best chain between the two: Floyd-Warshall with maxima for sums."""
+    The square matrix of distances is given, and the result returned, as one array, row after row.
+    """
 
     def allow_stop(best: Column, stop: Column) -> Column:
-        return _map_matrix(best, lambda direct, x, y: F.least(direct, F.greatest(best[x][stop], best[stop][y])))
+        def better(direct: Column, index: Column) -> Column:
+            column = index % width
+            return F.least(direct, F.greatest(best[index - column + stop], best[stop * width + column]))
+
+        return F.transform(best, better)
 
-    return F.aggregate(F.sequence(F.lit(0), F.size(distances) - 1), distances, allow_stop)
+    return F.aggregate(F.sequence(F.lit(0), F.lit(width - 1)), distances.cast("array<long>"), allow_stop)

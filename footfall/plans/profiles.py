@@ -25,7 +25,8 @@ def write_report(table: DataFrame, report: StagingArea, detailed: bool = False)
 
     ``detailed`` adds rank correlations and interaction grids, which cost more than all other sections together.
     """
-    profile, numeric = Profile.of(table).materialized(), sorted(numeric_columns(table))
+    profile, numeric = Profile(table), sorted(numeric_columns(table))
+    profile.materialize()
     sections: dict[str, Callable[[], DataFrame]] = {
         "overview": profile.overview,
         "columns": profile.column_summary,
@@ -59,7 +60,7 @@ def profile_sensors_report(spark: SparkSession, data_dir: str, target: str | Non
 
 def profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size, missing cells and duplicate rows of each raw table."""
-    return _per_raw_table(spark, data_dir, lambda table: Profile.of(table).overview())
+    return _per_raw_table(spark, data_dir, lambda table: Profile(table).overview())
 
 
 def profile_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,29 +70,29 @@ def profile_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_common_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten most common values of every numeric column, which exposes defaults and error codes."""
-    return _per_raw_table(spark, data_dir, lambda table: Profile.of(table).common_values())
+    return _per_raw_table(spark, data_dir, lambda table: Profile(table).common_values())
 
 
 def profile_extreme_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five lowest and the five highest values of every numeric column, with their frequencies."""
-    return _per_raw_table(spark, data_dir, lambda table: Profile.of(table).extreme_values())
+    return _per_raw_table(spark, data_dir, lambda table: Profile(table).extreme_values())
 
 
 def profile_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every value of every text column."""
-    return _per_raw_table(spark, data_dir, lambda table: Profile.of(table).category_counts())
+    return _per_raw_table(spark, data_dir, lambda table: Profile(table).category_counts())
 
 
 def profile_special_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the text columns that hold line breaks, other control characters, padding or non-ASCII characters."""
-    return _per_raw_table(spark, data_dir, lambda table: Profile.of(table).special_characters())
+    return _per_raw_table(spark, data_dir, lambda table: Profile(table).special_characters())
 
 
 def profile_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what a reader of the reports should not miss: gaps, negatives, constants and stray characters by column."""
 
     def findings_of(table: DataFrame) -> DataFrame:
-        profile = Profile.of(table)
+        profile = Profile(table)
         return findings(profile.column_summary(), profile.special_characters())
 
     return _per_raw_table(spark, data_dir, findings_of)
@@ -99,12 +100,12 @@ def profile_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which columns are missing together, and in how many rows."""
-    return _per_raw_table(spark, data_dir, lambda table: Profile.of(table).missing_patterns())
+    return _per_raw_table(spark, data_dir, lambda table: Profile(table).missing_patterns())
 
 
 def profile_missing_dendrogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the columns of each raw table by how alike their missing values are."""
-    return _per_raw_table(spark, data_dir, lambda table: Profile.of(table).missing_dendrogram())
+    return _per_raw_table(spark, data_dir, lambda table: Profile(table).missing_dendrogram())
 
 
 def profile_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@
 A task that stages a table bears that table's name. Tasks that do not depend on each other run side by side.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 from uuid import uuid4
@@ -119,19 +119,23 @@ class Refresh:
 
     A task is finished once its marker exists in ``_refresh/<run_id>``. The marker is written after the task's tables,
     and every task replaces them from the raw input, so a half-written table is redone and no text is cleansed twice.
+    ``partition_by`` applies to the fact table.
     """
 
     def __init__(
-        self, area: StagingArea, counts: Source, sensors: Source, ranges: Ranges = LOCKDOWNS, run_id: str | None = None
+        self,
+        area: StagingArea,
+        counts: Source,
+        sensors: Source,
+        ranges: Ranges = LOCKDOWNS,
+        run_id: str | None = None,
+        partition_by: Sequence[str] = (),
     ):
         self.run_id = run_id or uuid4().hex
-        self._area = area
+        self._area, self._counts, self._sensors = area, counts, sensors
         self._ranges = DateRanges(ranges)
+        self._partition_by = partition_by
         self._markers = area.root / "_refresh" / self.run_id
-        self._inputs = {
-            "counts": (counts, FACT_TABLE, lambda: enrich_counts(counts.read(area))),
-            "sensors": (sensors, SENSOR_TABLE, lambda: cleanse_sensors(sensors.read_unique(area, "sensor_id"))),
-        }
 
     def finished_tasks(self) -> list[str]:
         """The tasks that need not run again."""
@@ -146,7 +150,7 @@ class Refresh:
         for table in summaries:
             if table not in finished:
                 by_grain.setdefault(_SUMMARIES[table].grain, []).append(table)
-        side_by_side(spark, lambda name: self._stage_input(name, finished), self._inputs)
+        side_by_side(spark, lambda tasks: self._run_in_order(tasks, finished), self._input_tasks())
         side_by_side(spark, lambda grain: self._stage_summaries(grain, by_grain[grain]), by_grain)
 
     def figures(self) -> DataFrame:
@@ -158,16 +162,32 @@ class Refresh:
             measure_total = total(measures[table].cast("double")).alias("measure_total")
             return self._area.read(table).agg(F.count("*").alias("row_count"), measure_total)
 
-        return union_labelled("table_name", dict(zip(measures, side_by_side(self._area.spark, figures_of, measures))))
+        return union_labelled("table_name", {table: figures_of(table) for table in measures})
 
-    def _stage_input(self, name: str, finished: Collection[str]) -> None:
-        area = self._area
-        source, table, prepared = self._inputs[name]
-        tasks = {
-            f"load_{name}": lambda: source.load(area),
-            f"profile_{name}": lambda: write_report(source.read(area), area.inner(f"{name}_report")),
-            table: lambda: area.write(table, prepared(), "replace"),
-        }
+    def _input_tasks(self) -> list[dict[str, Callable[[], object]]]:
+        """For each input, its tasks in order."""
+        area, counts, sensors = self._area, self._counts, self._sensors
+
+        def stage_counts() -> None:
+            area.write(FACT_TABLE, enrich_counts(counts.read(area)), "replace", self._partition_by)
+
+        def stage_sensors() -> None:
+            area.write(SENSOR_TABLE, cleanse_sensors(sensors.read_unique(area, "sensor_id")), "replace")
+
+        return [
+            {
+                "load_counts": lambda: counts.load(area),
+                "profile_counts": lambda: write_report(counts.read(area), area.inner("counts_report")),
+                FACT_TABLE: stage_counts,
+            },
+            {
+                "load_sensors": lambda: sensors.load(area),
+                "profile_sensors": lambda: write_report(sensors.read(area), area.inner("sensors_report")),
+                SENSOR_TABLE: stage_sensors,
+            },
+        ]
+
+    def _run_in_order(self, tasks: Mapping[str, Callable[[], object]], finished: Collection[str]) -> None:
         for task, work in tasks.items():
             if task not in finished:
                 work()
@@ -191,29 +211,31 @@ class Refresh:
 
 
 def full_refresh(
-    spark: SparkSession, data_dir: str, target: str | None = None, ranges: Ranges = LOCKDOWNS, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    ranges: Ranges = LOCKDOWNS,
+    run_id: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Reload both paged sources, profile them and replace all eight staged tables; return each table's figures."""
     counts = PagedSource(lambda: read_landed(spark, data_dir, "count_pages"), RECORD, "raw_counts")
     sensors = PagedSource(lambda: read_landed(spark, data_dir, "sensor_pages"), SENSOR, "raw_sensors")
-    refresh = Refresh(StagingArea(spark, target), counts, sensors, ranges, run_id)
+    refresh = Refresh(StagingArea(spark, target), counts, sensors, ranges, run_id, partition_by)
     refresh.run()
     return refresh.figures()
 
 
 def refresh_from_endpoints(
-    spark: SparkSession,
-    counts_endpoint: Endpoint,
-    sensors_endpoint: Endpoint,
-    target: str,
-    ranges: Ranges = LOCKDOWNS,
-    run_id: str | None = None,
-    page_size: int = PAGE_SIZE,
+    spark: SparkSession, counts: Endpoint, sensors: Endpoint, target: str, page_size: int = PAGE_SIZE, **options
 ) -> DataFrame:
-    """Like ``full_refresh``, but downloads the pages itself."""
-    counts = PagedSource(lambda: download(spark, counts_endpoint, page_size), RECORD, "raw_counts")
-    sensors = PagedSource(lambda: download(spark, sensors_endpoint, page_size), SENSOR, "raw_sensors")
-    refresh = Refresh(StagingArea(spark, target), counts, sensors, ranges, run_id)
+    """Like ``full_refresh``, and with the same ``options``, but downloads the pages itself."""
+    refresh = Refresh(
+        StagingArea(spark, target),
+        PagedSource(lambda: download(spark, counts, page_size), RECORD, "raw_counts"),
+        PagedSource(lambda: download(spark, sensors, page_size), SENSOR, "raw_sensors"),
+        **options,
+    )
     refresh.run()
     return refresh.figures()
 

@@ -1,5 +1,6 @@
 """Staging the fact and sensor tables, and querying them with SQL."""
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,15 @@ GROUP BY status, day_type
 FIRST_HALF_OF_2022 = {"first_day": "20220101", "last_day": "20220630"}
 
 
-def stage_hourly_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Replace ``pedestrian_per_hour`` with every hourly count plus its date key and day type, and return it."""
-    return StagingArea(spark, target).write(FACT_TABLE, enrich_counts(read_readings(spark, data_dir)), "replace")
+def stage_hourly_counts(
+    spark: SparkSession, data_dir: str, target: str | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Replace ``pedestrian_per_hour`` with every hourly count plus its date key and day type, and return it.
+
+    Partition a large table by ``date_key``, so that a query on some days reads only those.
+    """
+    enriched = enrich_counts(read_readings(spark, data_dir))
+    return StagingArea(spark, target).write(FACT_TABLE, enriched, "replace", partition_by)
 
 
 def stage_sensors(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from threading import Lock
 from typing import Any, Literal
 
@@ -18,6 +19,7 @@ from footfall.sources.scratch import scratch_folder
 WriteMode = Literal["fail", "replace", "append"]
 
 _SAVE_MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "append"}
+_LAYOUT_FILE = "_layout.json"
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
 # All areas share the session's view names, so one at a time binds them and resolves its query.
 _VIEW_NAMES = Lock()
@@ -64,25 +66,34 @@ class StagingArea:
         return [name for name in self.root.names() if _TABLE_NAME.fullmatch(name) and self.is_complete(name)]
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The stored table. Giving its schema saves opening a file to find it."""
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(str(self.path(name)))
+        """The stored table, or only its columns in ``schema``."""
+        schema = schema or self._layout(name)[0]
+        return self.spark.read.schema(schema).parquet(str(self.path(name))).select(*schema.names)
 
-    def write(self, name: str, rows: DataFrame, mode: WriteMode = "fail") -> DataFrame:
+    def write(
+        self, name: str, rows: DataFrame, mode: WriteMode = "fail", partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Store ``rows`` and return the table as stored. An absent table is created in any mode.
 
         For an existing table, ``fail`` raises a ``TableExistsError`` and changes nothing, and ``replace`` drops its
-        rows and schema. ``append`` adds to it, matching columns by name: those that ``rows`` lacks are null, and
-        unknown or differently typed ones raise a ``SchemaError``.
+        rows and schema. ``append`` adds to it in its own layout, matching columns by name: those that ``rows`` lacks
+        are null, and unknown or differently typed ones raise a ``SchemaError``.
+
+        ``partition_by`` gives each value of those columns a folder, so that a filter on them skips all others. That
+        costs a shuffle, and stores empty text in them as null.
         """
         path = self.path(name)
         if mode == "fail" and path.exists():
             raise TableExistsError(f"table {name} already exists in {self.root}")
         if mode == "append" and self.is_complete(name):
-            stored = self.read(name)
-            require_columns(stored.schema, rows.schema)
-            rows = stored.limit(0).unionByName(rows, allowMissingColumns=True)
-        rows.write.mode(save_mode(mode)).parquet(str(path))
+            schema, partition_by = self._layout(name)
+            require_columns(schema, rows.schema)
+            rows = self.read(name, schema).limit(0).unionByName(rows, allowMissingColumns=True)
+        laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
+        laid_out.write.mode(save_mode(mode)).partitionBy(*partition_by).parquet(str(path))
+        if not (path / _LAYOUT_FILE).exists():
+            layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
+            (path / _LAYOUT_FILE).create(json.dumps(layout))
         return self.read(name, rows.schema)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -99,3 +110,11 @@ class StagingArea:
             for name in self.tables():
                 self.read(name).createOrReplaceTempView(name)
             return self.spark.sql(text, args=parameters)
+
+    def _layout(self, name: str) -> tuple[StructType, list[str]]:
+        """The table's schema and partition columns. Without the note, Spark would guess the types of the latter."""
+        note = self.path(name) / _LAYOUT_FILE
+        if not note.exists():
+            return self.spark.read.parquet(str(self.path(name))).schema, []
+        layout = json.loads(note.read_text())
+        return StructType.fromJson(layout["schema"]), layout["partition_by"]

@@ -41,6 +41,18 @@ def test_append_creates_the_table_and_then_matches_columns_by_name(spark, area):
     assert sorted(tuples(area.read("pairs"))) == [(1, 2), (1, 2), (3, None)]
 
 
+def test_a_partitioned_table_keeps_its_types_and_a_query_reads_only_its_days(spark, area):
+    days = spark.createDataFrame([("20220101", 1), ("20220102", 2), (None, 3)], "date_key string, id int")
+    area.write("days", days, partition_by=["date_key"])
+    area.write("days", days, "append")
+    assert area.read("days").dtypes == days.dtypes
+    assert ids(area.read("days")) == [1, 1, 2, 2, 3, 3]
+    # Damaged on purpose: the query fails if it opens this day's files.
+    for file in Path(str(area.path("days")), "date_key=20220101").glob("*.parquet"):
+        file.write_text("unreadable")
+    assert ids(area.sql("SELECT id FROM days WHERE date_key >= :day", {"day": "20220102"})) == [2, 2]
+
+
 @pytest.mark.parametrize("name, mode", [("", "replace"), ("../other", "replace"), ("a/b", "fail"), ("a", "overwrite")])
 def test_bad_names_and_modes_are_refused(spark, area, name, mode):
     with pytest.raises(ValueError):
