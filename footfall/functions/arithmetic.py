@@ -20,8 +20,9 @@ def finite(number: Column) -> Column:
 
 
 def correlation(x: Column | str, y: Column | str) -> Column:
-    """Aggregate: Pearson's correlation over the rows that hold both values; null if either is constant there.
+    """Aggregate: Pearson's correlation of two columns without nulls; null if either is constant.
 
-    Spark's ``corr`` raises on a constant column in ANSI mode.
+    On a constant, Spark's ``corr`` either raises or correlates the noise left by merging the means of several tasks.
     """
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y))))

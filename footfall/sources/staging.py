@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import secrets
 from collections.abc import Mapping, Sequence
 from threading import Lock
 from typing import Any, Literal
@@ -90,7 +91,9 @@ class StagingArea:
             require_columns(schema, rows.schema)
             rows = self.read(name, schema).limit(0).unionByName(rows, allowMissingColumns=True)
         laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-        laid_out.write.mode(save_mode(mode)).partitionBy(*partition_by).parquet(str(path))
+        # Under the default attempt number, an append would also commit what the tasks of a killed one left behind.
+        writer = laid_out.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode(save_mode(mode)).partitionBy(*partition_by).parquet(str(path))
         if not (path / _LAYOUT_FILE).exists():
             layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
             (path / _LAYOUT_FILE).create(json.dumps(layout))

@@ -33,8 +33,8 @@ _ODD_TIMES = [
 ]
 
 
-def odd_tables() -> dict[str, list[dict]]:
-    chance = random.Random(7)
+def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
+    chance = random.Random(seed)
     sensors, readings = _sensors(), _readings(chance)
     return {
         "hourly_readings": readings,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from footfall.functions import csv_text, dates
+from footfall.functions.arithmetic import correlation
 from footfall.functions.geo import distance_m
 from footfall.functions.literals import number_lookup
 from footfall.functions.periods import LOCKDOWNS, DateRanges
@@ -123,6 +124,12 @@ def test_typed_fields(spark, data_type, cases):
     assert_maps(spark, lambda text: csv_text.typed(text, data_type), cases)
 
 
+def test_a_constant_has_no_correlation_however_its_rows_fall_to_tasks(spark):
+    rows = spark.range(40_000, numPartitions=4).selectExpr("int(sqrt(id % 10000)) AS key", "255 AS x", "id AS y")
+    per_key = rows.groupBy("key").agg(correlation("x", "y").alias("one_way"), correlation("y", "x").alias("other_way"))
+    assert set(tuples(per_key, "one_way", "other_way")) == {(None, None)}
+
+
 def test_number_lookup_is_zero_for_unknown_keys(spark):
     cases = {4: 0.0, 5: 1.5, 6: 0.0, 7: -2.0, 8: 0.0}
     assert_maps(spark, lambda key: number_lookup({5: 1.5, 7: -2.0}, key), cases, "int")

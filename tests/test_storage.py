@@ -41,6 +41,12 @@ def test_append_creates_the_table_and_then_matches_columns_by_name(spark, area):
     assert sorted(tuples(area.read("pairs"))) == [(1, 2), (1, 2), (3, None)]
 
 
+def test_an_append_does_not_adopt_the_files_of_one_that_was_killed(spark, area):
+    area.write("numbers", spark.range(1))
+    spark.range(7, 8).write.parquet(str(area.path("numbers") / "_temporary" / "0" / "task_1_0001_m_000000"))
+    assert ids(area.write("numbers", spark.range(7, 8), "append")) == [0, 7]
+
+
 def test_a_partitioned_table_keeps_its_types_and_a_query_reads_only_its_days(spark, area):
     days = spark.createDataFrame([("20220101", 1), ("20220102", 2), (None, 3)], "date_key string, id int")
     area.write("days", days, partition_by=["date_key"])
