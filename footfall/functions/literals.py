@@ -1,22 +1,18 @@
 """Constants that are too long to build element by element."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def number_array(numbers: Iterable[float]) -> Column:
-    """A constant array of doubles. It reaches the JVM as one text, which Spark folds into a literal."""
-    return F.from_json(F.lit(json.dumps([float(number) for number in numbers])), "array<double>")
-
-
 def number_lookup(numbers: Mapping[int, float], key: Column) -> Column:
     """``numbers[key]`` for keys that lie close together, such as month numbers; zero for any other key.
 
-    This indexes an array, where a map literal would be searched from its start for every row.
+    This indexes an array, where a map literal would be searched from its start for every row. The array reaches the
+    JVM as one text, which Spark folds into a constant.
     """
     first, last = min(numbers, default=0), max(numbers, default=0)
-    table = number_array(numbers.get(index, 0.0) for index in range(first, last + 1))
-    return F.zeroifnull(F.get(table, key - first))
+    table = json.dumps([numbers.get(index, 0.0) for index in range(first, last + 1)])
+    return F.zeroifnull(F.get(F.from_json(F.lit(table), "array<double>"), key - first))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 _LOG2_BUCKETS = 15
 
 
-def distinct_sketch(column: Column | str, *more: Column | str) -> Column:
-    """Aggregate: a HyperLogLog sketch of the value combinations in the rows where ``column`` is not null.
+def fingerprint(column: Column | str, *more: Column | str) -> Column:
+    """A 64-bit hash of the values; null if ``column`` is. Sketches take few types and would ignore empty text."""
+    return F.when(F.isnotnull(column), F.xxhash64(column, *more))
 
-    Values are hashed first, because the sketch itself takes few types and ignores empty text.
-    """
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column, *more)), _LOG2_BUCKETS)
+
+def distinct_sketch(integers: Column | str) -> Column:
+    """Aggregate: a HyperLogLog sketch of the non-null integers, such as ids or fingerprints."""
+    return F.hll_sketch_agg(integers, _LOG2_BUCKETS)

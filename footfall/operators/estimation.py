@@ -5,7 +5,7 @@ with a value for each hour of a weekday and of a weekend day, and a month or a d
 it takes nothing but grouped sums, so no sensor's history is ever held in one task.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import date
 from statistics import fmean, median
 
@@ -36,11 +36,11 @@ def forecast(readings: DataFrame, cut_off: date, min_records: int = 168) -> Data
     that were at a similar level, so that the different days of a lockdown do not shape a forecast of normal times.
     """
     records = _records(readings.where(F.col("hourly_counts") >= 0))
-    is_past = F.to_date("hour_start") < cut_off
+    is_past = F.col("calendar_date") < cut_off
     levels = _month_levels(records.where(is_past))
     recent = fmean([levels[month] for month in sorted(levels)[-_RECENT_MONTHS:]] or [0.0])
     offsets = {month: level - recent for month, level in levels.items()}
-    offset = number_lookup(offsets, month_number("hour_start"))
+    offset = number_lookup(offsets, F.col("month"))
     weight = F.exp(-((offset / _SIMILAR_LEVEL) ** 2) / 2) + _LEAST_WEIGHT
 
     profiles = _profiles(records.where(is_past), offset, weight).where(F.col("training_records") >= min_records)
@@ -61,7 +61,7 @@ def impute(readings: DataFrame, is_holdout: Column) -> DataFrame:
     sensor's profile, shifted by how much busier or quieter than its profile the rest of that day was.
     """
     role = F.when(~F.coalesce(F.col("hourly_counts") >= 0, F.lit(False)), "faulty").when(is_holdout, "holdout")
-    records = _records(readings).withColumns({"role": role, "calendar_date": F.to_date("hour_start")})
+    records = _records(readings).withColumn("role", role)
     profiles = materialize(_profiles(records.where(F.isnull("role")), offset=F.lit(0.0), weight=F.lit(1.0)))
     expected = join_crowded(records, profiles, ["sensor_id"]).withColumn("usual", _profile_value())
 
@@ -86,19 +86,15 @@ def counterfactual(readings: DataFrame, sensors: DataFrame, ranges: DateRanges)
     and its trend from one year to the next. It is scaled so that it reproduces the sensor's own earlier total. On both
     sides a count is capped at ten times its expectation, so that a faulty spike is not taken for traffic.
     """
-    records = _records(readings.where(F.col("hourly_counts") >= 0))
-    day = F.to_date("hour_start").cast("string")
-    earlier, month = records.where(ranges.before(day)), month_number("hour_start")
-    levels = _month_levels(earlier)
-    profiles = _profiles(earlier, number_lookup(levels, month), weight=F.lit(1.0))
-
-    compared = look_up(records.where(ranges.before(day) | ranges.during(day)), profiles, ["sensor_id"]).select(
-        "sensor_id",
-        "hourly_counts",
-        ranges.before(day).alias("is_earlier"),
-        _as_count(_profile_value() + _season_and_trend(levels)(month)).alias("expected"),
+    text, month, is_earlier, expected = map(F.col, ("date_time", "month", "is_earlier", "expected"))
+    relevant = readings.where((F.col("hourly_counts") >= 0) & (ranges.before(text) | ranges.during(text)))
+    records = _records(relevant, ranges.before(text).alias("is_earlier"))
+    levels = _month_levels(records.where(is_earlier))
+    profiles = _profiles(records.where(is_earlier), number_lookup(levels, month), weight=F.lit(1.0))
+
+    compared = look_up(records, profiles, ["sensor_id"]).withColumn(
+        "expected", _as_count(_profile_value() + _season_and_trend(levels, month))
     )
-    is_earlier, expected = F.col("is_earlier"), F.col("expected")
     counted = F.least("hourly_counts", _SPIKE_FACTOR * (expected + 1))
     scale = F.try_divide(F.sum(F.when(is_earlier, counted)), F.sum(F.when(is_earlier, expected)))
     totals = compared.groupBy("sensor_id").agg(
@@ -122,14 +118,17 @@ def mean_absolute_errors(estimates: DataFrame, actual: str, estimated: str) -> D
     )
 
 
-def _records(readings: DataFrame) -> DataFrame:
-    """Each record with a sensor and a whole hour, once."""
-    return materialize(on_the_hour(readings).select("record_id", "sensor_id", "hour_start", "hourly_counts").distinct())
+def _records(readings: DataFrame, *more: Column) -> DataFrame:
+    """Each record with a sensor and a whole hour, once. Its ``slot`` is the hour of the day, plus 24 at weekends."""
+    records = on_the_hour(readings).select("record_id", "sensor_id", "hour_start", "hourly_counts", *more).distinct()
+    day = F.to_date("hour_start")
+    slot = F.hour("hour_start") + F.when(F.weekday(day) >= 5, HOURS_PER_DAY).otherwise(0)
+    return materialize(records.withColumns({"calendar_date": day, "month": month_number(day), "slot": slot}))
 
 
 def _month_levels(records: DataFrame) -> dict[int, float]:
     """For each month number, how far the sensors lay above their own usual level, on average."""
-    months = records.groupBy("sensor_id", month_number("hour_start").alias("month")).agg(
+    months = records.groupBy("sensor_id", "month").agg(
         F.sum(_log_count()).alias("summed"), F.count("*").alias("records")
     )
     sensor = Window.partitionBy("sensor_id")
@@ -137,8 +136,8 @@ def _month_levels(records: DataFrame) -> dict[int, float]:
     return dict(months.withColumn("level", above_usual).groupBy("month").agg(F.avg("level")).collect())
 
 
-def _season_and_trend(levels: dict[int, float]) -> Callable[[Column], Column]:
-    """The level that any month number would have if the seasons and the yearly trend of these months went on."""
+def _season_and_trend(levels: dict[int, float], month_to_come: Column) -> Column:
+    """The level that a month number would have if the seasons and the yearly trend of these months went on."""
     yearly_changes = [levels[month + 12] - level for month, level in levels.items() if month + 12 in levels]
     slope, origin = median(yearly_changes or [0.0]) / 12, min(levels, default=0)
     detrended = {month: level - slope * (month - origin) for month, level in levels.items()}
@@ -147,12 +146,12 @@ def _season_and_trend(levels: dict[int, float]) -> Callable[[Column], Column]:
         return fmean([detrended[month] for month in months] or list(detrended.values()) or [0.0])
 
     seasons = {season: mean_over(month for month in detrended if month % 12 == season) for season in range(12)}
-    return lambda month: number_lookup(seasons, month % 12) + slope * (month - origin)
+    return number_lookup(seasons, month_to_come % 12) + slope * (month_to_come - origin)
 
 
 def _profiles(records: DataFrame, offset: Column, weight: Column) -> DataFrame:
     """Per sensor, the weighted mean of its log counts less ``offset``: by slot in ``profile``, overall in ``level``."""
-    slots = records.groupBy("sensor_id", _slot().alias("slot")).agg(
+    slots = records.groupBy("sensor_id", "slot").agg(
         F.count("*").alias("records"),
         F.sum(F.col("hourly_counts").cast("double")).alias("counted"),
         F.sum(weight * (_log_count() - offset)).alias("summed"),
@@ -166,15 +165,10 @@ def _profiles(records: DataFrame, offset: Column, weight: Column) -> DataFrame:
     )
 
 
-def _slot() -> Column:
-    """The hour of the day, plus 24 at weekends."""
-    return F.hour("hour_start") + F.when(F.weekday("hour_start") >= 5, HOURS_PER_DAY).otherwise(0)
-
-
 def _profile_value() -> Column:
     """The profile at the row's slot; failing that, at the same hour of the other kind of day, or the overall level."""
-    same_hour = (_slot() + HOURS_PER_DAY) % (2 * HOURS_PER_DAY)
-    return F.coalesce(F.col("profile")[_slot()], F.col("profile")[same_hour], "level")
+    profile, slot = F.col("profile"), F.col("slot")
+    return F.coalesce(profile[slot], profile[(slot + HOURS_PER_DAY) % (2 * HOURS_PER_DAY)], "level")
 
 
 def _log_count() -> Column:

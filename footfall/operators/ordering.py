@@ -5,17 +5,18 @@ A window sorts each group in one task, and a ranking per weekday has only seven
 Beyond it they cut the value range into slices, sort every slice on its own and add the totals of the slices below.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.literals import number_array
 from footfall.operators.joins import join_matching_nulls
 from footfall.session import ROWS_PER_TASK, size_limit
 from footfall.sources.scratch import materialize
 
-_SLICES_PER_SHUFFLE_PARTITION = 4
+_SLICES_PER_TASK = 4
 
 
 def running_totals(
@@ -30,8 +31,7 @@ def running_totals(
         return _windowed_totals(frame, keys, order, weights)
 
     frame = materialize(frame)
-    slices = _SLICES_PER_SHUFFLE_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = with_slice(frame, order, cut_points(frame, order, slices))
+    sliced = with_slice(frame, order, cut_points(frame, order, _slice_count(frame)))
     slice_keys = [*keys, "slice"]
     slice_sums = sliced.groupBy(*slice_keys).agg(*[F.sum(weight).alias(f"slice_{weight}") for weight in weights])
     across = _windowed_totals(slice_sums, keys, "slice", [f"slice_{weight}" for weight in weights])
@@ -117,20 +117,23 @@ def cut_points(frame: DataFrame, column: str, slices: int) -> list[float]:
 
 def with_slice(frame: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:
     """Add ``slice``, the number of cut points at or below the value. Nulls go to the last slice."""
-    points = number_array(cuts)
-    frame = frame.withColumn("slice", F.when(F.isnull(column), len(cuts)).otherwise(0))
-    # A binary search, written as one projection per bit of the result.
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = F.col("slice") + (1 << bit)
-        reached = F.get(points, further - 1) <= F.col(column)
-        frame = frame.withColumn("slice", F.when(reached, further).otherwise(F.col("slice")))
-    return frame
+    if not cuts:
+        return frame.withColumn("slice", F.lit(0))
+    sliced = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol="slice").transform(frame)
+    return sliced.withColumn("slice", F.coalesce(F.col("slice").cast("int"), F.lit(len(cuts))))
 
 
 def _fits_one_task(frame: DataFrame, group_rows: int) -> bool:
     return group_rows <= size_limit(frame.sparkSession, ROWS_PER_TASK)
 
 
+def _slice_count(stored: DataFrame) -> int:
+    """A few slices for every task that will sort them, so that hashing spreads them evenly."""
+    spark = stored.sparkSession
+    tasks_needed = math.ceil(stored.count() / size_limit(spark, ROWS_PER_TASK))
+    return _SLICES_PER_TASK * min(tasks_needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _dense_rank(keys: Sequence[str], value: str) -> Column:
     return F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.desc_nulls_last(value)))
 

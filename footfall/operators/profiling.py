@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, NumericType
 
 from footfall.functions.arithmetic import finite, percent, total
-from footfall.functions.sketches import distinct_sketch
+from footfall.functions.sketches import distinct_sketch, fingerprint
 from footfall.operators.joins import union_all, union_labelled
 from footfall.operators.ordering import first_rows
 from footfall.operators.prepare import having
@@ -246,8 +246,10 @@ def approximate_distinct_counts(table: DataFrame) -> DataFrame:
             F.least(F.hll_sketch_estimate(distinct_sketch(name)), values).alias("approx_distinct"),
         )
 
-    figures = plain_values(table).agg(F.array(*map(column_figures, table.columns)).alias("columns"))
-    return figures.select(F.inline("columns"))
+    # The generator keeps the hashing in generated code; inside a sketch's aggregate it would be interpreted.
+    hashes = F.struct(*[fingerprint(name).alias(name) for name in table.columns])
+    hashed = plain_values(table).select(F.inline(F.array(hashes)))
+    return hashed.agg(F.array(*map(column_figures, table.columns)).alias("columns")).select(F.inline("columns"))
 
 
 def _columns_of(table: DataFrame, kind: type) -> list[str]:

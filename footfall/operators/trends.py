@@ -12,7 +12,7 @@ from footfall.functions.arithmetic import percent
 from footfall.functions.dates import date_key, day_name, day_type, month_name, month_number
 from footfall.functions.literals import number_lookup
 from footfall.functions.periods import DateRanges
-from footfall.functions.sketches import distinct_sketch
+from footfall.functions.sketches import distinct_sketch, fingerprint
 from footfall.operators.joins import listed_only
 from footfall.operators.ordering import with_dense_rank
 from footfall.operators.prepare import dated, having
@@ -116,7 +116,7 @@ def rolling_coverage(readings: DataFrame, months: int = 12) -> DataFrame:
         .agg(
             F.count("*").alias("readings"),
             distinct_sketch("sensor_id").alias("sensors"),
-            distinct_sketch("sensor_id", "calendar_date").alias("sensor_days"),
+            distinct_sketch(fingerprint("sensor_id", "calendar_date")).alias("sensor_days"),
         )
     )
     return (

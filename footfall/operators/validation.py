@@ -44,12 +44,12 @@ def with_reasons(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     unlisted = having(readings, "sensor_id").select("sensor_id").distinct().join(sensors, "sensor_id", "left_anti")
     flagged = look_up(readings, unlisted.withColumn("unlisted", F.lit(True)), ["sensor_id"], "left")
 
-    hour = F.col("hour_start")
+    hour, date = F.col("hour_start"), F.col("calendar_date")
     calendar = {
-        "year": F.year(hour),
-        "month": month_name(hour),
-        "mdate": F.dayofmonth(hour),
-        "day": day_name(hour),
+        "year": F.year(date),
+        "month": month_name(date),
+        "mdate": F.dayofmonth(date),
+        "day": day_name(date),
         "time": F.hour(hour),
     }
     disagrees = reduce(or_, [~F.col(name).eqNullSafe(value) for name, value in calendar.items()])
@@ -62,7 +62,8 @@ def with_reasons(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         "unknown_sensor": F.col("unlisted"),
     }
     parsed = with_computed_once(flagged, "hour_start", whole_hour("date_time"))
-    return parsed.select(*readings.columns, names_where(rules).alias("reasons"))
+    parsed = parsed.withColumn("calendar_date", F.to_date(hour))
+    return with_computed_once(parsed, "reasons", names_where(rules)).select(*readings.columns, "reasons")
 
 
 def check_coordinates(sensors: DataFrame, area: Area) -> DataFrame:

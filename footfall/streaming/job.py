@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,14 +54,15 @@ class StreamJob(ABC):
     def replay(self, table: DataFrame, arrival_order: str, deliveries: int = 3) -> DataFrame:
         """Backfill from a landed table, and return the result.
 
-        The table is delivered in pieces of about equal size by the numeric column ``arrival_order``. The job catches
+        The table is delivered in pieces of about equal size by the non-null id ``arrival_order``. The job catches
         up and stops after each, so a replay that is interrupted and run again repeats nothing.
         """
         inbox = StagingArea(self.area.spark, str(self.area.root / "_replay" / type(self).__name__))
-        bounds = [float("-inf"), *cut_points(table, arrival_order, deliveries), float("inf")]
+        cuts = [int(cut) for cut in cut_points(table, arrival_order, deliveries)]
+        up_to = [F.lit(False), *[F.col(arrival_order) <= cut for cut in cuts], F.lit(True)]
         pieces = {
-            f"delivery_{number}": table.where((F.col(arrival_order) > low) & (F.col(arrival_order) <= high))
-            for number, (low, high) in enumerate(zip(bounds, bounds[1:]), 1)
+            f"delivery_{number}": table.where(reached & ~earlier)
+            for number, (earlier, reached) in enumerate(pairwise(up_to), 1)
         }
         undelivered = [name for name in pieces if not inbox.is_complete(name)]
         for name in undelivered:

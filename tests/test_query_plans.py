@@ -1,12 +1,14 @@
 """The shapes of plan that keep the jobs fast on large and skewed tables."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.jobs import JOBS
 from footfall.operators.joins import look_up
+from footfall.operators.ordering import running_totals
 from footfall.operators.summaries import rank_locations
 from footfall.plans.inputs import read_readings, read_sensors
 from footfall.session import ROWS_PER_TASK
@@ -72,6 +74,15 @@ def test_a_large_ranking_never_sorts_a_whole_weekday_in_one_task(spark, sample_d
     assert windows and all("slice" in window for window in windows)
 
 
+def test_slicing_is_planned_quickly_with_as_many_partitions_as_a_large_cluster_has(spark, configure, plan_of):
+    configure({"spark.sql.shuffle.partitions": 5000, ROWS_PER_TASK: 10})
+    rows = spark.range(50_000).selectExpr("string(id % 7) AS key", "id AS value", "1 AS weight")
+    totals = running_totals(rows, ["key"], "value", ["weight"], group_rows=10**12)
+    start = time.monotonic()
+    assert "slice" in plan_of(totals)
+    assert time.monotonic() - start < 60
+
+
 def test_a_look_up_splits_a_key_that_holds_a_third_of_the_rows(spark, configure, plan_of):
     configure(
         {
