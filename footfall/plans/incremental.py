@@ -13,7 +13,6 @@ from footfall.plans.inputs import FACT_TABLE, read_readings
 from footfall.schemas import DELIVERY, RECORD, only
 from footfall.sources.journal import Journal
 from footfall.sources.landed import read_landed
-from footfall.sources.merge_table import MergeTable
 from footfall.sources.staging import StagingArea
 
 
@@ -52,8 +51,8 @@ class HourlyPattern:
 
     def __init__(self, area: StagingArea, full_load: DataFrame):
         self._full_load = full_load.select(*self._RECORD)
-        self._delivered = MergeTable(area, "hourly_pattern_deliveries", self._DELIVERY)
-        self._tally = MergeTable(area, "hourly_pattern", self._TALLY)
+        self._delivered = area.merge_table("hourly_pattern_deliveries", self._DELIVERY)
+        self._tally = area.merge_table("hourly_pattern", self._TALLY)
 
     def rebuild(self) -> None:
         """Start afresh from the full load, forgetting all deliveries."""
@@ -98,7 +97,7 @@ def audit_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_readings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage the full load as ``current_readings``, merge new, late and corrected records into it, and return it."""
-    table = MergeTable(StagingArea(spark, target), "current_readings", DELIVERY, records.record_part())
+    table = StagingArea(spark, target).merge_table("current_readings", DELIVERY, records.record_part())
     table.replace(records.loaded_versions(read_readings(spark, data_dir)))
     table.merge(read_landed(spark, data_dir, "reading_updates"), records.merge_versions)
     return table.read().select(*RECORD.names, "delivery_id")

@@ -43,8 +43,10 @@ def write_report(table: DataFrame, report: StagingArea, detailed: bool = False)
         sections["interactions"] = lambda: binning.interactions(table, numeric)
     elif len(numeric) > 1:
         sections["correlations"] = lambda: associations.linear_correlations(table, numeric)
-    stored = side_by_side(report.spark, lambda name: report.write(name, sections[name](), "replace"), sections)
-    return dict(zip(sections, stored))
+    written = side_by_side(report.spark, lambda name: report.write(name, sections[name](), "replace"), sections)
+    stored = dict(zip(sections, written))
+    stored["findings"] = report.write("findings", findings(stored["columns"], stored["special_characters"]), "replace")
+    return stored
 
 
 def profile_counts_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

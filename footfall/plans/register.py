@@ -7,7 +7,6 @@ from footfall.operators import register
 from footfall.operators.prepare import cleanse_sensors
 from footfall.plans.inputs import read_readings
 from footfall.sources.landed import read_landed
-from footfall.sources.merge_table import MergeTable
 from footfall.sources.staging import StagingArea
 
 
@@ -24,7 +23,7 @@ def sensor_history(spark: SparkSession, data_dir: str, target: str | None = None
     snapshots = read_landed(spark, data_dir, "sensor_snapshots")
     is_latest = F.col("pulled_on") == snapshots.agg(F.max("pulled_on")).first()[0]
     earlier = register.versions(snapshots.where(~is_latest))
-    history = MergeTable(StagingArea(spark, target), "sensor_history", earlier.schema)
+    history = StagingArea(spark, target).merge_table("sensor_history", earlier.schema)
     history.replace(earlier)
     history.merge(snapshots.where(is_latest), register.merge_pulls)
     return cleanse_sensors(history.read())

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.sources.journal import Journal
-from footfall.sources.staging import StagingArea
+from footfall.sources.paths import SharedPath
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-_EMPTY = {"batch": None, "folders": {}}
 _FILES_PER_TASK = 8
 
 
@@ -24,13 +23,19 @@ class MergeTable:
     none of it, and untouched parts are neither read nor rewritten. Nothing is ever deleted; see ``unused_folders``.
     """
 
-    def __init__(self, area: StagingArea, name: str, schema: StructType | str, part_of: Column | None = None):
-        self._spark = area.spark
-        self._data = area.path(name) / "data"
-        self._journal = Journal(area.path(name) / "journal")
+    def __init__(self, folder: SharedPath, schema: StructType | str, part_of: Column | None = None):
+        self._spark = folder.spark
+        self._data = folder / "data"
+        self._journal = Journal(folder / "journal")
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._part_of = part_of
 
+    @classmethod
+    def rows_at(cls, folder: SharedPath) -> DataFrame | None:
+        """The rows of the merge table in a folder, or ``None`` if there is none."""
+        state = Journal(folder / "journal").latest()
+        return cls(folder, StructType.fromJson(state["schema"])).read() if state else None
+
     def last_batch(self) -> str | None:
         """The name of the batch that was merged last."""
         return self._state()["batch"]
@@ -58,7 +63,7 @@ class MergeTable:
         written = self._write(rows.select(*self._schema.names), self.parts_of(rows) if parts is None else parts)
         if kept.keys() & written.keys():
             raise ValueError("some rows belong to parts that are not being replaced")
-        self._journal.append({"batch": batch, "folders": kept | written})
+        self._record(kept | written, batch)
 
     def merge(self, changes: DataFrame, combine: Combine, batch: str | None = None) -> None:
         """Replace the parts that ``changes`` touches with ``combine(their rows, changes)``.
@@ -72,7 +77,7 @@ class MergeTable:
 
     def clear(self) -> None:
         """Make the table empty."""
-        self._journal.append(_EMPTY)
+        self._record({}, batch=None)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced parts and unfinished writes. They may be removed while no job uses the table."""
@@ -81,7 +86,10 @@ class MergeTable:
         return [str(self._data / folder) for folder in folders if folder not in in_use]
 
     def _state(self) -> dict:
-        return self._journal.latest() or _EMPTY
+        return self._journal.latest() or {"batch": None, "folders": {}}
+
+    def _record(self, folders: dict[str, str], batch: str | None) -> None:
+        self._journal.append({"batch": batch, "folders": folders, "schema": self._schema.jsonValue()})
 
     def _write(self, rows: DataFrame, parts: Collection[int]) -> dict[str, str]:
         """Write the rows to a new folder and tell where each of their parts went."""

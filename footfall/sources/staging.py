@@ -9,11 +9,12 @@ from collections.abc import Mapping, Sequence
 from threading import Lock
 from typing import Any, Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from footfall.schemas import require_columns
 from footfall.session import side_by_side
+from footfall.sources.merge_table import MergeTable
 from footfall.sources.paths import SharedPath
 from footfall.sources.scratch import scratch_folder
 
@@ -21,6 +22,8 @@ WriteMode = Literal["fail", "replace", "append"]
 
 _SAVE_MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "append"}
 _LAYOUT_FILE = "_layout.json"
+# What a finished write, a stream that appends, and a merge leave in a table's folder.
+_SIGNS_OF_A_TABLE = ("_SUCCESS", "_spark_metadata", "journal")
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
 # All areas share the session's view names, so one at a time binds them and resolves its query.
 _VIEW_NAMES = Lock()
@@ -58,18 +61,26 @@ class StagingArea:
         """A staging area inside this one, for tables that belong together."""
         return StagingArea(self.spark, str(self.path(name)))
 
+    def merge_table(self, name: str, schema: StructType | str, part_of: Column | None = None) -> MergeTable:
+        """A table of this area that is changed by merges instead of by ``write``."""
+        return MergeTable(self.path(name), schema, part_of)
+
     def is_complete(self, name: str) -> bool:
-        """Whether the table exists and the write that made it ran to its end."""
+        """Whether a ``write`` has made this table and ran to its end."""
         return (self.path(name) / "_SUCCESS").exists()
 
     def tables(self) -> list[str]:
-        """The names of the complete tables."""
-        return [name for name in self.root.names() if _TABLE_NAME.fullmatch(name) and self.is_complete(name)]
+        """The names of the tables that can be read."""
+        names = filter(_TABLE_NAME.fullmatch, self.root.names())
+        return [name for name in names if any((self.path(name) / sign).exists() for sign in _SIGNS_OF_A_TABLE)]
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The stored table, or only its columns in ``schema``."""
-        schema = schema or self._layout(name)[0]
-        return self.spark.read.schema(schema).parquet(str(self.path(name))).select(*schema.names)
+        rows = MergeTable.rows_at(self.path(name))
+        if rows is None:
+            schema = schema or self._layout(name)[0]
+            rows = self.spark.read.schema(schema).parquet(str(self.path(name)))
+        return rows.select(*(schema or rows.schema).names)
 
     def write(
         self, name: str, rows: DataFrame, mode: WriteMode = "fail", partition_by: Sequence[str] = ()
@@ -86,7 +97,9 @@ class StagingArea:
         path = self.path(name)
         if mode == "fail" and path.exists():
             raise TableExistsError(f"table {name} already exists in {self.root}")
-        if mode == "append" and self.is_complete(name):
+        if mode == "append" and table_name(name) in self.tables():
+            if not self.is_complete(name):
+                raise ValueError(f"table {name} is kept by a stream or by merges and cannot be appended to")
             schema, partition_by = self._layout(name)
             require_columns(schema, rows.schema)
             rows = self.read(name, schema).limit(0).unionByName(rows, allowMissingColumns=True)

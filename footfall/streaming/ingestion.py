@@ -12,7 +12,6 @@ from footfall.operators.prepare import enrich_counts
 from footfall.operators.records import current_versions, record_part
 from footfall.schemas import DELIVERY, FETCH, RECORD
 from footfall.sources.landed import read_landed
-from footfall.sources.merge_table import MergeTable
 from footfall.sources.staging import StagingArea
 from footfall.streaming.job import StreamJob, for_each_batch
 
@@ -35,7 +34,7 @@ class PagesToStaging(StreamJob):
         stored = self._parse(area.spark.createDataFrame([], FETCH)).schema
         # Feeds are fetched in turn and their pages in order, so a batch touches few such blocks.
         block = F.hash(F.shiftright("feed_id", _FEED_BITS_PER_PART), F.shiftright("page_offset", _OFFSET_BITS_PER_PART))
-        self._table = MergeTable(area, "page_records", stored, F.pmod(block, _PAGE_PARTS))
+        self._table = area.merge_table("page_records", stored, F.pmod(block, _PAGE_PARTS))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         def merge(fetches: DataFrame, batch: str) -> None:
@@ -69,7 +68,7 @@ class LatestRecords(StreamJob):
     def __init__(self, area: StagingArea):
         super().__init__(area)
         stored = StructType([*RECORD, DELIVERY["delivery_id"], DELIVERY["received_at"]]).add("deliveries", "long")
-        self._table = MergeTable(area, "latest_records", stored, record_part())
+        self._table = area.merge_table("latest_records", stored, record_part())
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         def merge(deliveries: DataFrame, batch: str) -> None:

@@ -11,7 +11,6 @@ from footfall.operators.tallies import tally
 from footfall.plans.inputs import read_readings
 from footfall.schemas import DELIVERY
 from footfall.sources.landed import read_landed
-from footfall.sources.merge_table import MergeTable
 from footfall.sources.scratch import materialize
 from footfall.sources.staging import StagingArea
 from footfall.streaming.job import StreamJob, appended_to, for_each_batch
@@ -72,7 +71,7 @@ class ReportingSessions(StreamJob):
         super().__init__(area)
         self._max_step = max_step
         part_of = F.floor(F.col("last_hour") / self._HOURS_PER_PART)
-        self._sessions = MergeTable(area, "reporting_sessions", self._SESSIONS, part_of)
+        self._sessions = area.merge_table("reporting_sessions", self._SESSIONS, part_of)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         hour = hour_number(F.to_date("hour_start"), F.hour("hour_start"))
@@ -132,7 +131,7 @@ class LateArrivals(StreamJob):
     def __init__(self, area: StagingArea, grace_days: int = 2):
         super().__init__(area)
         self._grace_days = grace_days
-        self._summary = MergeTable(area, "delivery_timeliness", self._SUMMARY)
+        self._summary = area.merge_table("delivery_timeliness", self._SUMMARY)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         received_on = F.to_date("received_at")

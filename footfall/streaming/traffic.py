@@ -13,7 +13,6 @@ from footfall.operators.tallies import tally
 from footfall.plans.inputs import read_readings, read_sensors
 from footfall.schemas import RECORD, only
 from footfall.session import cached
-from footfall.sources.merge_table import MergeTable
 from footfall.sources.staging import StagingArea
 from footfall.streaming.job import StreamJob, for_each_batch
 
@@ -31,8 +30,8 @@ class DailyTotals(StreamJob):
 
     def __init__(self, area: StagingArea):
         super().__init__(area)
-        self._counted = MergeTable(area, "daily_totals_records", only(RECORD, "record_id"), record_part())
-        self._totals = MergeTable(area, "daily_totals", self._TOTALS, month_number("calendar_date"))
+        self._counted = area.merge_table("daily_totals_records", only(RECORD, "record_id"), record_part())
+        self._totals = area.merge_table("daily_totals", self._TOTALS, month_number("calendar_date"))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"daily_totals": for_each_batch(stream, self._count)}
@@ -61,7 +60,10 @@ class DailyTotals(StreamJob):
 
 
 class TopLocations(StreamJob):
-    """Keeps the busiest locations per weekday. Spark's state holds one running tally per sensor and weekday."""
+    """Keeps the busiest locations per weekday.
+
+    Spark's state holds one running tally per sensor and weekday. With millions of sensors, choose its RocksDB store.
+    """
 
     schema = only(RECORD, "day", "sensor_id", "hourly_counts")
 
@@ -70,7 +72,7 @@ class TopLocations(StreamJob):
     def __init__(self, area: StagingArea, sensors: DataFrame, ranks: int = 10):
         super().__init__(area)
         self._sensors, self._ranks = sensors, ranks
-        self._ranking = MergeTable(area, "top_locations", self._RANKING)
+        self._ranking = area.merge_table("top_locations", self._RANKING)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         tallies = tally(having(stream, *self.schema.names), "day", "sensor_id")

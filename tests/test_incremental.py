@@ -11,7 +11,6 @@ from footfall.plans.incremental_sql import MAINTAIN_HOURLY_PATTERN, UPSERT_READI
 from footfall.plans.inputs import FACT_TABLE, read_readings
 from footfall.schemas import DELIVERY, RECORD, SNAPSHOT
 from footfall.sources.landed import read_landed
-from footfall.sources.merge_table import MergeTable
 from tests.building import delivery, frame, reading, sensor, tuples
 from tests.comparing import assert_matches_sql
 from tests.stopping import stopped_before_recording
@@ -52,7 +51,7 @@ def test_a_half_finished_append_is_completed(spark, loaded_area):
 
 def test_upserts_in_any_order_with_repeats_and_a_stop_give_the_same_table(spark, odd_dir, area):
     updates = read_landed(spark, odd_dir, "reading_updates")
-    table = MergeTable(area, "current", DELIVERY, records.record_part())
+    table = area.merge_table("current", DELIVERY, records.record_part())
     table.replace(records.loaded_versions(read_readings(spark, odd_dir)))
     loaded = table.read().count()
     with stopped_before_recording("journal"):

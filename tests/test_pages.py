@@ -4,6 +4,7 @@ from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from footfall.operators.pages import audit_downloads
 from footfall.plans.loading import load_pages
@@ -39,6 +40,12 @@ def test_paged_read_from_an_offset_loses_and_repeats_nothing(spark):
     assert sorted(tuples(records, "sensor_id", "note")) == [(n, f"line\n{n}") for n in range(5, 150)]
 
 
+def test_a_paged_read_never_skips_a_broken_record_silently(spark):
+    records = read_paged(spark, lambda limit, offset: "sensor_id,note\n1,a\n2\n", NOTES, page_size=4)
+    with pytest.raises(SparkRuntimeException, match="record 2 at offset 0 is broken: field_count"):
+        records.count()
+
+
 def test_failed_requests_are_repeated_and_logged(spark):
     log = download(spark, numbers_endpoint(9, failures={4: 2}), page_size=4, retries=AT_ONCE)
     assert tuples(log.where("page_offset = 4").orderBy("fetch_id"), "http_status") == [(None,), (503,), (200,)]

@@ -91,7 +91,7 @@ def test_journal_returns_the_latest_whole_entry(area):
 
 @pytest.fixture
 def tens(spark, area) -> MergeTable:
-    table = MergeTable(area, "tens", "id long", part_of=F.floor(F.col("id") / 10))
+    table = area.merge_table("tens", "id long", part_of=F.floor(F.col("id") / 10))
     table.replace(spark.range(0, 120, 5))
     return table
 
@@ -104,6 +104,12 @@ def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, tens):
     assert [Path(folder).name for folder in tens.unused_folders()] == ["part=1"]
 
 
+def test_a_merge_table_is_open_to_sql_but_not_to_appends(spark, area, tens):
+    assert tuples(area.sql("SELECT count(*), max(id) FROM tens")) == [(24, 115)]
+    with pytest.raises(ValueError, match="cannot be appended to"):
+        area.write("tens", spark.range(1), "append")
+
+
 def test_a_part_that_loses_all_rows_disappears(spark, tens):
     tens.merge(spark.range(10, 120), lambda stored, changes: stored.subtract(changes))
     assert (ids(tens.read()), tens.parts()) == ([0, 5], {0})

@@ -65,7 +65,7 @@ def test_a_replay_that_is_run_again_repeats_no_alert(spark, odd_dir, area, tmp_p
 def test_late_and_undated_deliveries_are_set_aside(spark, odd_dir, area):
     summary = stream_late_arrivals(spark, odd_dir, str(area.root))
     counted = summary.where("timeliness <> 'on_time'").groupBy("timeliness").sum("deliveries")
-    set_aside = area.read("late_deliveries").groupBy("timeliness").count()
+    set_aside = area.sql("SELECT timeliness, count(*) FROM late_deliveries GROUP BY timeliness")
     assert sorted(tuples(set_aside)) == sorted(tuples(counted)) != []
 
 
