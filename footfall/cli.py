@@ -19,8 +19,8 @@ _JOB_OPTIONS = ("target", "ranges", "run_id", "partition_by")
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        lines = [f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()]
+        print("\n".join(lines).replace("``", ""))
         return
     result = arguments.compute(arguments)
     if arguments.csv:

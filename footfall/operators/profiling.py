@@ -90,12 +90,19 @@ class Profile:
         self.number_counts, self.text_counts, self.missing_counts = stored
 
     def overview(self) -> DataFrame:
-        """One row with the table's size, its missing cells and its duplicate rows."""
-        width, numeric = len(self.table.columns), len(numeric_columns(self.table))
-        names = [f"column_{index}" for index in range(width)]
-        different_rows = plain_values(_frequencies(self.table.toDF(*names)))
-        rows = total("row_count")
-        missing = total(sum(F.isnull(name).cast("long") for name in names) * F.col("row_count"))
+        """One row with the table's size, its missing cells and its duplicate rows.
+
+        Rows are matched by a 128-bit hash, so that the table itself is not shuffled. Even among ten trillion rows, the
+        chance that any two different ones share it is below one in a trillion.
+        """
+        names = self.table.columns
+        width, numeric = len(names), len(numeric_columns(self.table))
+        # Spark's hash passes over nulls, so it is also told where they are.
+        contents = [*names, *map(F.isnull, names)]
+        hashes = {f"_hash_{seed}": F.xxhash64(F.lit(seed), *contents) for seed in (1, 2)}
+        missing_in_row = sum(F.isnull(name).cast("int") for name in names).alias("missing")
+        different_rows = _frequencies(plain_values(self.table.withColumns(hashes)).select(*hashes, missing_in_row))
+        rows, missing = total("row_count"), total(F.col("missing") * F.col("row_count"))
         duplicates = rows - F.count("*")
         return different_rows.agg(
             rows.alias("row_count"),

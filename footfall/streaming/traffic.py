@@ -60,32 +60,32 @@ class DailyTotals(StreamJob):
 
 
 class TopLocations(StreamJob):
-    """Keeps the busiest locations per weekday.
+    """Keeps the busiest locations per weekday, from a stored running tally of every sensor and weekday.
 
-    Spark's state holds one running tally per sensor and weekday. With millions of sensors, choose its RocksDB store.
+    Unlisted sensors are tallied too, so one that joins the register later is ranked on all that it has reported.
     """
 
     schema = only(RECORD, "day", "sensor_id", "hourly_counts")
 
+    _KEYS = ["day", "sensor_id"]
+    _TALLY = "day string, sensor_id long, row_count long, readings long, total_counts long"
     _RANKING = "day string, sensor_id long, sensor_description string, avg_hourly_counts double, rank int"
 
     def __init__(self, area: StagingArea, sensors: DataFrame, ranks: int = 10):
         super().__init__(area)
         self._sensors, self._ranks = sensors, ranks
+        self._tally = area.merge_table("top_locations_tally", self._TALLY)
         self._ranking = area.merge_table("top_locations", self._RANKING)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        tallies = tally(having(stream, *self.schema.names), "day", "sensor_id")
-        return {"top_locations": for_each_batch(tallies, self._rank).outputMode("complete")}
+        return {"top_locations": for_each_batch(having(stream, *self.schema.names), self._rank)}
 
     def result(self) -> DataFrame:
         return self._ranking.read()
 
-    def _rank(self, tallies: DataFrame, batch: str) -> None:
-        with cached(tallies):
-            # Spark saves the state of a batch only if all of it is read, which a join need not do.
-            tallies.count()
-            self._ranking.replace(top_locations(tallies, self._sensors, "day", self._ranks), batch=batch)
+    def _rank(self, arrived: DataFrame, batch: str) -> None:
+        self._tally.merge(tally(arrived, *self._KEYS), lambda *both: tally(union_all(both), *self._KEYS), batch)
+        self._ranking.replace(top_locations(self._tally.read(), self._sensors, "day", self._ranks), batch=batch)
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

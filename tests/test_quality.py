@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from footfall.operators.associations import category_associations, correlations
+from footfall.operators.profiling import Profile
 from footfall.plans.inputs import read_readings
 from footfall.plans.profiles import write_report
 from footfall.plans.quality import box_plot_outliers, fill_short_gaps, stuck_counters, validate_readings
@@ -70,6 +71,12 @@ def test_a_detailed_report_of_a_table_with_other_types(spark, area):
     assert area.tables() == sorted(report)
 
 
+def test_rows_that_differ_only_in_where_their_values_stand_are_no_duplicates(spark):
+    rows = [("a", None), (None, "a"), ("ab", ""), ("a", "b"), ("", "ab"), (None, None), (None, None)]
+    overview = Profile(spark.createDataFrame(rows, "x string, y string")).overview()
+    assert tuples(overview, "row_count", "missing_cells", "duplicate_rows") == [(7, 6, 1)]
+
+
 def test_rank_correlation_sees_through_a_curve(spark):
     table = spark.range(1, 20).selectExpr("id AS x", "-exp(id) AS y")
     [(pearson, spearman)] = tuples(correlations(table, ["x", "y"]), "pearson", "spearman")
