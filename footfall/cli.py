@@ -1,16 +1,21 @@
-"""The command line: list the jobs, run one, refresh from two web addresses, or query staged tables."""
+"""The command line: list and run jobs, refresh from two web addresses, and query or publish staged tables."""
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from footfall.jobs import JOBS
-from footfall.plans.refresh import refresh_from_endpoints
+from footfall.plans.publishing import publish_staged
+from footfall.plans.refresh import STAGED_TABLES, refresh_from_endpoints
 from footfall.session import build_session
 from footfall.sources.csv_files import write_csv
+from footfall.sources.jdbc_warehouse import JdbcWarehouse
 from footfall.sources.paged_endpoint import PAGE_SIZE, http_endpoint
+from footfall.sources.sqlite_warehouse import SqliteWarehouse
 from footfall.sources.staging import StagingArea
 
 _JOB_OPTIONS = ("target", "ranges", "run_id", "partition_by")
@@ -18,70 +23,92 @@ _JOB_OPTIONS = ("target", "ranges", "run_id", "partition_by")
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
-    if arguments.command == "list":
-        lines = [f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()]
-        print("\n".join(lines).replace("``", ""))
-        return
-    result = arguments.compute(arguments)
-    if arguments.csv:
-        write_csv(result, arguments.csv)
-    else:
-        result.show(arguments.rows, truncate=40)
+    arguments.command(arguments)
 
 
-def _run(arguments: argparse.Namespace) -> DataFrame:
+def _list(_: argparse.Namespace) -> None:
+    lines = [f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()]
+    print("\n".join(lines).replace("``", ""))
+
+
+def _run(arguments: argparse.Namespace) -> None:
     job, options = JOBS[arguments.job], _job_options(arguments)
     if unknown := options.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{arguments.job} takes no {' or '.join(sorted(unknown))}")
-    return job(build_session(), arguments.data, **options)
+    _deliver(job(build_session(), arguments.data, **options), arguments)
 
 
-def _refresh(arguments: argparse.Namespace) -> DataFrame:
+def _refresh(arguments: argparse.Namespace) -> None:
     endpoints = [http_endpoint(url, arguments.order_by) for url in (arguments.counts_url, arguments.sensors_url)]
-    return refresh_from_endpoints(build_session(), *endpoints, page_size=arguments.page_size, **_job_options(arguments))
+    options = _job_options(arguments)
+    _deliver(refresh_from_endpoints(build_session(), *endpoints, page_size=arguments.page_size, **options), arguments)
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    _deliver(StagingArea(build_session(), arguments.target).sql(arguments.query, dict(arguments.parameters)), arguments)
 
 
-def _sql(arguments: argparse.Namespace) -> DataFrame:
-    return StagingArea(build_session(), arguments.target).sql(arguments.query, dict(arguments.parameters))
+def _publish(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    if arguments.database.startswith("jdbc:"):
+        options = json.loads(arguments.jdbc_options.read_text()) if arguments.jdbc_options else None
+        warehouse = JdbcWarehouse(spark, arguments.database, options)
+    else:
+        warehouse = SqliteWarehouse(spark, arguments.database)
+    publish_staged(StagingArea(spark, arguments.target), warehouse, arguments.tables)
 
 
 def _job_options(arguments: argparse.Namespace) -> dict:
     return {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name)) is not None}
 
 
-def _parser() -> argparse.ArgumentParser:
-    output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--csv", metavar="FOLDER", help="write the whole result to this new folder")
-    output.add_argument("--rows", type=int, default=20, help="otherwise, show this many rows")
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.csv:
+        write_csv(result, arguments.csv)
+    else:
+        result.show(arguments.rows, truncate=40)
 
-    options = argparse.ArgumentParser(add_help=False)
-    options.add_argument(
-        "--range", dest="ranges", nargs=2, action="append", metavar=("FIRST", "LAST"), help="replaces the lockdowns"
-    )
-    options.add_argument("--run-id", help="a refresh that is started again under its id does only what is left")
-    options.add_argument("--partition-by", action="append", metavar="COLUMN", help="splits the fact table")
 
+def _parser() -> argparse.ArgumentParser:
+    target, options, output = _shared_arguments()
     parser = argparse.ArgumentParser(prog="footfall", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
     run = commands.add_parser("run", parents=[options, output], help="run a job on landed tables")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="the folder of landed tables")
     run.add_argument("--target", help="the staging folder; without it, staged tables are not kept")
-    run.set_defaults(compute=_run)
+    run.set_defaults(command=_run)
 
-    refresh = commands.add_parser("refresh", parents=[options, output], help="download and stage everything")
+    refresh = commands.add_parser("refresh", parents=[target, options, output], help="download and stage everything")
     refresh.add_argument("counts_url")
     refresh.add_argument("sensors_url")
-    refresh.add_argument("--target", required=True, help="the staging folder")
     refresh.add_argument("--page-size", type=int, default=PAGE_SIZE)
     refresh.add_argument("--order-by", help="the source column that keeps the pages in a fixed order")
-    refresh.set_defaults(compute=_refresh)
+    refresh.set_defaults(command=_refresh)
 
-    sql = commands.add_parser("sql", parents=[output], help="query staged tables")
+    sql = commands.add_parser("sql", parents=[target, output], help="query staged tables")
     sql.add_argument("query")
-    sql.add_argument("--target", required=True, help="the staging folder")
     sql.add_argument("--set", dest="parameters", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
-    sql.set_defaults(compute=_sql)
+    sql.set_defaults(command=_sql)
+
+    publish = commands.add_parser("publish", parents=[target], help="replace tables in a SQL database with staged ones")
+    publish.add_argument("database", help="a JDBC URL or the path of a SQLite file")
+    publish.add_argument("--tables", nargs="+", default=STAGED_TABLES, help="by default, the eight of the refresh")
+    publish.add_argument("--jdbc-options", type=Path, metavar="FILE", help="JSON with user, password and the like")
+    publish.set_defaults(command=_publish)
     return parser
+
+
+def _shared_arguments() -> list[argparse.ArgumentParser]:
+    target, options, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    target.add_argument("--target", required=True, help="the staging folder")
+    options.add_argument(
+        "--range", dest="ranges", nargs=2, action="append", metavar=("FIRST", "LAST"), help="replaces the lockdowns"
+    )
+    options.add_argument("--run-id", help="a refresh that is started again under its id does only what is left")
+    options.add_argument("--partition-by", action="append", metavar="COLUMN", help="splits the fact table")
+    output.add_argument("--csv", metavar="FOLDER", help="write the whole result to this new folder")
+    output.add_argument("--rows", type=int, default=20, help="otherwise, show this many rows")
+    return [target, options, output]

@@ -61,7 +61,7 @@ def unusual_for_the_hour(readings: DataFrame, threshold: float = 8, min_records:
     """The records over ``threshold`` median absolute deviations from the median of their sensor, day type and hour.
 
     Medians shrug off the very spikes that are sought. The deviation is taken as at least 1, so that a quiet and steady
-    hour does not flag every passer-by, and groups of fewer than ``min_records`` records are not judged.
+    hour does not flag every passer-by, and groups of fewer than ``min_records`` records are skipped.
     """
     group, count = ["sensor_id", "day_type", "time"], F.col("hourly_counts")
     usable = having(readings, "sensor_id", "day", "time", "hourly_counts")

@@ -26,10 +26,9 @@ def compare_sets(readings: DataFrame, sensors: DataFrame, ranges: DataFrame) ->
     daily = tally(dated(readings), "sensor_id", "calendar_date").drop("avg_hourly_counts")
     daily = materialize(listed_only(daily, sensors))
     valid = _checked(ranges).where(F.isnull("problem"))
-    set_days = valid.select("period_set", F.explode(F.sequence("start", "end")).alias("calendar_date")).distinct()
     spans = valid.groupBy("period_set").agg(F.min("start").alias("start"), F.max("end").alias("end"))
 
-    during = tally(daily.join(set_days, "calendar_date"), "period_set", "sensor_id").select(
+    during = tally(daily.join(_days_of_sets(valid, daily), "calendar_date"), "period_set", "sensor_id").select(
         "period_set",
         "sensor_id",
         F.col("row_count").alias("during_rows"),
@@ -53,6 +52,15 @@ def compare_sets(readings: DataFrame, sensors: DataFrame, ranges: DataFrame) ->
     )
 
 
+def _days_of_sets(valid: DataFrame, daily: DataFrame) -> DataFrame:
+    """Every day of each set, as far as the readings reach, so that an open-ended range stops short of 9999."""
+    first = F.greatest("start", daily.agg(F.min("calendar_date")).scalar())
+    last = F.least("end", daily.agg(F.max("calendar_date")).scalar())
+    clipped = valid.select("period_set", first.alias("start"), last.alias("end"))
+    days = F.when(F.col("start") <= F.col("end"), F.sequence("start", "end"))
+    return clipped.select("period_set", F.explode(days).alias("calendar_date")).distinct()
+
+
 def _checked(ranges: DataFrame) -> DataFrame:
     problem = (
         F.when(F.isnull("period_set"), "missing_name")

@@ -30,7 +30,7 @@ def precincts(sensors: DataFrame, walk_m: float) -> DataFrame:
     spots = places.groupBy(*COORDINATES, *AXES).agg(F.min("sensor_id").alias("sensor_id"))
     cells = materialize(_boxes(spots, side))
     labels = cells.select("cell", "node")
-    for relabelling in _contract(_links(spots, cells, side, walk_m), _FIRST_TILE_CELLS * side):
+    for relabelling in _relabellings(_links(spots, cells, side, walk_m), _FIRST_TILE_CELLS * side):
         labels = labels.join(relabelling, "node", "left").select("cell", F.coalesce("label", "node").alias("node"))
     labelled = places.withColumn("cell", cell_of(side)).join(labels, "cell")
     return labelled.select("sensor_id", F.col("node").alias("precinct_id"))
@@ -88,7 +88,7 @@ def _replace_cells(pairs: DataFrame, contents: DataFrame, home: Column) -> DataF
     return pairs
 
 
-def _contract(links: DataFrame, tile_m: float) -> list[DataFrame]:
+def _relabellings(links: DataFrame, tile_m: float) -> list[DataFrame]:
     """Tables of ``node`` and ``label`` that, applied in turn, take every node to the lowest node connected with it.
 
     Each pass resolves the links inside a tile of the map in one task. Only the groups that cross a border are left

@@ -69,7 +69,7 @@ class PagedSource:
 
 @dataclass(frozen=True)
 class LandedSource:
-    """A raw table that has already landed, a register with one row per sensor. Loading only checks its columns."""
+    """A raw table that has already landed. Loading only checks its columns; a landed register has each sensor once."""
 
     data_dir: str
     table: str
@@ -112,6 +112,7 @@ _SUMMARIES = {
 }
 
 SUMMARY_TABLES = tuple(_SUMMARIES)
+STAGED_TABLES = (FACT_TABLE, SENSOR_TABLE, *SUMMARY_TABLES)
 
 
 class Refresh:
@@ -139,9 +140,7 @@ class Refresh:
 
     def finished_tasks(self) -> list[str]:
         """The tasks that need not run again."""
-        marked = self._markers.names()
-        tables = (FACT_TABLE, SENSOR_TABLE, *SUMMARY_TABLES)
-        return [task for task in marked if task not in tables or self._area.is_complete(task)]
+        return [task for task in self._markers.names() if task not in STAGED_TABLES or self._area.is_complete(task)]
 
     def run(self, summaries: Collection[str] = SUMMARY_TABLES) -> None:
         """Run the unfinished tasks of both inputs, and then those of the named summaries."""

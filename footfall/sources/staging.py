@@ -47,6 +47,17 @@ def table_name(name: str) -> str:
     return name.lower()
 
 
+def holds_table(folder: SharedPath) -> bool:
+    """Whether the folder holds a table that can be read."""
+    return any((folder / sign).exists() for sign in _SIGNS_OF_A_TABLE)
+
+
+def refuse_foreign_folder(folder: SharedPath) -> None:
+    """Raise unless the folder is absent, empty, or a whole or half-written table. Other files are never touched."""
+    if not holds_table(folder) and not all(name.startswith("part-") or "=" in name for name in folder.names()):
+        raise FileExistsError(f"{folder} holds files that are not part of a table")
+
+
 class StagingArea:
     """Tables stored as ``<root>/<name>``. Without a root they go to scratch space."""
 
@@ -71,8 +82,7 @@ class StagingArea:
 
     def tables(self) -> list[str]:
         """The names of the tables that can be read."""
-        names = filter(_TABLE_NAME.fullmatch, self.root.names())
-        return [name for name in names if any((self.path(name) / sign).exists() for sign in _SIGNS_OF_A_TABLE)]
+        return [name for name in self.root.names() if _TABLE_NAME.fullmatch(name) and holds_table(self.path(name))]
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The stored table, or only its columns in ``schema``."""
@@ -97,16 +107,18 @@ class StagingArea:
         path = self.path(name)
         if mode == "fail" and path.exists():
             raise TableExistsError(f"table {name} already exists in {self.root}")
-        if mode == "append" and table_name(name) in self.tables():
+        refuse_foreign_folder(path)
+        if mode == "append" and holds_table(path):
             if not self.is_complete(name):
                 raise ValueError(f"table {name} is kept by a stream or by merges and cannot be appended to")
             schema, partition_by = self._layout(name)
             require_columns(schema, rows.schema)
             rows = self.read(name, schema).limit(0).unionByName(rows, allowMissingColumns=True)
         laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
+        writer = laid_out.write.mode(save_mode(mode)).option("partitionOverwriteMode", "static")
         # Under the default attempt number, an append would also commit what the tasks of a killed one left behind.
-        writer = laid_out.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.mode(save_mode(mode)).partitionBy(*partition_by).parquet(str(path))
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.partitionBy(*partition_by).parquet(str(path))
         if not (path / _LAYOUT_FILE).exists():
             layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
             (path / _LAYOUT_FILE).create(json.dumps(layout))

@@ -136,8 +136,8 @@ class LateArrivals(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         received_on = F.to_date("received_at")
         lagged = stream.withColumn("lag_days", F.datediff(received_on, leading_date("date_time")))
-        judged = lagged.withColumn("timeliness", self._timeliness(F.col("lag_days")))
-        summary = judged.groupBy(received_on.alias("received_on"), "timeliness").agg(
+        labelled = lagged.withColumn("timeliness", self._timeliness(F.col("lag_days")))
+        summary = labelled.groupBy(received_on.alias("received_on"), "timeliness").agg(
             F.count("*").alias("deliveries"),
             F.max("lag_days").alias("max_lag_days"),
             total("hourly_counts").alias("total_counts"),
@@ -145,7 +145,7 @@ class LateArrivals(StreamJob):
         store_summary = for_each_batch(summary, lambda rows, batch: self._summary.replace(rows, batch=batch))
         return {
             "delivery_timeliness": store_summary.outputMode("complete"),
-            "late_deliveries": appended_to(judged.where("timeliness <> 'on_time'"), self.area, "late_deliveries"),
+            "late_deliveries": appended_to(labelled.where("timeliness <> 'on_time'"), self.area, "late_deliveries"),
         }
 
     def result(self) -> DataFrame:

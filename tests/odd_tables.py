@@ -161,7 +161,7 @@ def _ranges() -> list[dict]:
         ("works", "20200330", "20200331"),
         ("works", "20210716", "20210716"),
         ("Works ", "20190101", "20191231"),
-        ("everything", "20100101", "20301231"),
+        ("everything", "20100101", "99991231"),
         ("quiet", "20190601", "20190602"),
         ("draft", "20201201", "20201012"),
         ("draft", "20200230", "20200401"),

@@ -1,5 +1,7 @@
 """The refresh from end to end: restarts, reruns, and the command line."""
 
+import sqlite3
+from contextlib import closing
 from pathlib import Path
 
 import pytest
@@ -11,7 +13,7 @@ from footfall.plans.refresh import LandedSource, Refresh
 from footfall.schemas import RECORD, SENSOR
 from footfall.sources.csv_files import read_csv
 from tests.building import csv_page, reading, sensor, tuples
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stopping import stopped_before_recording
 
 TABLES = {
@@ -52,7 +54,7 @@ def test_a_restart_redoes_only_unfinished_tasks_and_ends_with_the_right_tables(o
     )
 
 
-def test_refresh_from_addresses_replaces_old_tables_and_sql_reads_them(spark, area, tmp_path):
+def test_refresh_from_addresses_then_query_and_publish(spark, area, tmp_path):
     counts = [reading(1, "2020-01-06T08", 30), reading(1, "2020-02-03T08", 10), reading(2, "2020-02-03T08", 5)]
     sources = {"counts": (counts, RECORD), "sensors": ([sensor(1, status="I"), sensor(1)], SENSOR)}
     for name, (rows, schema) in sources.items():
@@ -62,13 +64,19 @@ def test_refresh_from_addresses_replaces_old_tables_and_sql_reads_them(spark, ar
     area.write("sensor", spark.range(5))
 
     target = ["--target", str(area.root)]
+    layout = ["--page-size", "2", "--partition-by", "date_key"]
     addresses = [f"file://{tmp_path}/{name}" for name in sources]
-    main(["refresh", *addresses, *target, "--page-size", "2", "--range", "2020-02-01", "2020-02-29"])
+    main(["refresh", *addresses, *target, *layout, "--range", "2020-02-01", "2020-02-29"])
     query = "SELECT status, sensor.location, declined_avg_hourly_counts FROM hourly_counts_decline_lockdown"
     query += " JOIN sensor USING (sensor_id) WHERE sensor_id = :id"
     main(["sql", query, *target, "--set", "id", "1", "--csv", str(tmp_path / "answer")])
     assert tuples(read_csv(spark, str(tmp_path / "answer"))) == [("A", "(-42.5, 155.5)", 20.0)]
 
+    main(["publish", str(tmp_path / "warehouse.db"), *target])
+    with closing(sqlite3.connect(tmp_path / "warehouse.db")) as database:
+        for table in TABLES:
+            assert_same_rows(database.execute(f"SELECT * FROM {table}").fetchall(), tuples(area.read(table)))
+
 
 def test_the_command_line_lists_and_runs_jobs(sample_dir, area, capsys):
     main(["list"])

@@ -1,6 +1,7 @@
 """The staging area, merge tables, scratch space and CSV folders."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +32,26 @@ def test_replace_takes_the_new_schema(spark, area):
     assert [row.asDict() for row in area.read("numbers").collect()] == [{"text": "a"}]
 
 
+def test_replace_redoes_a_half_written_table_but_spares_other_files(spark, area):
+    area.write("numbers", spark.range(2))
+    Path(str(area.path("numbers") / "_SUCCESS")).unlink()
+    assert ids(area.write("numbers", spark.range(1), "replace")) == [0]
+
+    (area.path("letters") / "to_keep.txt").create("keep me")
+    with pytest.raises(FileExistsError):
+        area.write("letters", spark.range(1), "replace")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(area.path("letters")), "replace")
+    assert (area.path("letters") / "to_keep.txt").read_text() == "keep me"
+
+
+def test_replace_leaves_no_old_partition_whatever_the_session_prefers(spark, area, configure):
+    configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    for rows in (spark.range(3), spark.range(1)):
+        stored = area.write("numbers", rows.withColumn("key", F.col("id")), "replace", partition_by=["key"])
+    assert ids(stored) == [0]
+
+
 def test_append_creates_the_table_and_then_matches_columns_by_name(spark, area):
     area.write("pairs", spark.createDataFrame([(1, 2)], "a int, b int"), "append")
     area.write("pairs", spark.createDataFrame([(2, 1)], "b int, a int"), "append")
@@ -78,6 +99,12 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert ids(stored) == [0, 1, 2]
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_journal_returns_the_latest_whole_entry(area):
     journal = Journal(area.root / "journal")
     assert journal.latest() is None
