@@ -62,6 +62,10 @@ class Profile:
         self.table = table
         self._plain = plain_values(table)
 
+    @cached_property
+    def row_count(self) -> int:
+        return self.table.count()
+
     @cached_property
     def number_counts(self) -> DataFrame:
         """The ``row_count`` of every ``value`` of every numeric column."""
@@ -210,7 +214,7 @@ class Profile:
         )
 
     def _all_rows(self) -> Column:
-        return self.table.agg(F.count("*")).scalar()
+        return F.lit(self.row_count).cast("long")
 
     def _with_pct(self, counts: DataFrame) -> DataFrame:
         return counts.withColumn("pct", percent("row_count", self._all_rows()))
@@ -238,6 +242,32 @@ def findings(column_summary: DataFrame, special_characters: DataFrame) -> DataFr
     return figures.unpivot("column_name", None, "finding", "row_count").where(F.col("row_count") > 0)
 
 
+def drift(earlier: DataFrame, later: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How far each column's values are distributed differently in a later table. Missing counts as a value.
+
+    ``distance`` is the share of rows that would have to change for the two to agree, from 0 to 1. ``new_values``
+    counts the values that only the later table has, and ``new_pct`` is its share of rows that hold them.
+    """
+
+    def counts(table: DataFrame, name: str) -> DataFrame:
+        texts = plain_values(table).select(*[F.col(column).cast("string") for column in columns])
+        values = texts.unpivot([], list(columns), "column_name", "value")
+        return _frequencies(values).withColumnRenamed("row_count", name)
+
+    both = (
+        union_all([counts(earlier, "before"), counts(later, "after")])
+        .groupBy("column_name", "value")
+        .agg(total("before").alias("before"), total("after").alias("after"))
+    )
+    shift = F.try_divide("after", F.lit(later.count())) - F.try_divide("before", F.lit(earlier.count()))
+    is_new = F.col("before") == 0
+    return both.groupBy("column_name").agg(
+        (F.sum(F.abs(shift)) / 2).alias("distance"),
+        F.count_if(is_new).alias("new_values"),
+        percent(total(F.when(is_new, F.col("after"))), F.sum("after")).alias("new_pct"),
+    )
+
+
 def approximate_distinct_counts(table: DataFrame) -> DataFrame:
     """Per column, the exact numbers of values and missing cells and an estimate of its different values.
 

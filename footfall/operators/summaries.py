@@ -4,6 +4,8 @@
 register, with one row per sensor. Grouping columns are taken as they are: text is exact and null is a group.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,12 +34,12 @@ def rank_locations(counts: DataFrame, sensors: DataFrame, period: str) -> DataFr
     return with_dense_rank(averages, [period], "avg_hourly_counts", group_rows=sensors.count())
 
 
-def top_locations(counts: DataFrame, sensors: DataFrame, period: str, ranks: int) -> DataFrame:
-    """The locations on the first ``ranks`` ranks per non-null value of the ``period`` column, ties included."""
-    averages = having(average_by(counts, period, "sensor_id"), period, "avg_hourly_counts")
+def top_locations(counts: DataFrame, sensors: DataFrame, by: Sequence[str], ranks: int) -> DataFrame:
+    """The locations on the first ``ranks`` ranks for all non-null values of the columns ``by``, ties included."""
+    averages = having(average_by(counts, *by, "sensor_id"), *by, "avg_hourly_counts")
     described = with_location(averages, sensors, ["sensor_description"])
-    return top_ranks(described, [period], "avg_hourly_counts", ranks).select(
-        period, "sensor_id", "sensor_description", "avg_hourly_counts", "rank"
+    return top_ranks(described, by, "avg_hourly_counts", ranks).select(
+        *by, "sensor_id", "sensor_description", "avg_hourly_counts", "rank"
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import associations, binning
 from footfall.operators.joins import union_labelled
-from footfall.operators.profiling import Profile, approximate_distinct_counts, findings, numeric_columns
+from footfall.operators.profiling import Profile, approximate_distinct_counts, drift, findings, numeric_columns
 from footfall.plans.inputs import read_readings
 from footfall.session import side_by_side
 from footfall.sources.landed import read_landed
@@ -19,6 +19,9 @@ CATEGORY_COLUMNS = {
     "sensor_locations": ["direction_1", "direction_2", "status"],
 }
 
+# Ids and dates move on with every delivery; these columns should look much the same from one to the next.
+STEADY_COLUMNS = ["day", "time", "sensor_id", "sensor_name", "hourly_counts"]
+
 
 def write_report(table: DataFrame, report: StagingArea, detailed: bool = False) -> dict[str, DataFrame]:
     """Write the profile of any table to a report folder, one table per section, and return the stored sections.
@@ -131,6 +134,11 @@ def profile_category_associations(spark: SparkSession, data_dir: str) -> DataFra
     return union_labelled("table_name", dict(zip(RAW_TABLES, side_by_side(spark, measure, RAW_TABLES))))
 
 
+def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which columns the later deliveries look unlike the full load, before they are merged into it."""
+    return drift(read_readings(spark, data_dir), read_landed(spark, data_dir, "reading_updates"), STEADY_COLUMNS)
+
+
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the different values in every column of the hourly counts, for a quick look at a very large load."""
     return approximate_distinct_counts(read_readings(spark, data_dir))

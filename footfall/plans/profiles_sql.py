@@ -5,7 +5,7 @@ from itertools import combinations
 
 from pyspark.sql.types import DoubleType, NumericType, StringType
 
-from footfall.plans.profiles import CATEGORY_COLUMNS, RAW_TABLES
+from footfall.plans.profiles import CATEGORY_COLUMNS, RAW_TABLES, STEADY_COLUMNS
 from footfall.schemas import LANDED_TABLES
 
 
@@ -148,6 +148,21 @@ SELECT * FROM (
 WHERE row_count > 0
 """
 
+PROFILE_DRIFT = _union(
+    f"""
+    SELECT '{column}' AS column_name, sum(abs(later_share - earlier_share)) / 2 AS distance,
+           count(*) FILTER (earlier = 0) AS new_values, sum(if(earlier = 0, 100, 0) * later_share) AS new_pct
+    FROM (SELECT count(*) FILTER (NOT is_later) AS earlier, count(*) FILTER (is_later) AS later,
+                 earlier / nullif(sum(earlier) OVER (), 0) AS earlier_share,
+                 later / nullif(sum(later) OVER (), 0) AS later_share
+          FROM (SELECT {column}, false AS is_later FROM hourly_readings
+                UNION ALL
+                SELECT {column}, true FROM reading_updates)
+          GROUP BY {column})
+    HAVING count(*) > 0"""
+    for column in STEADY_COLUMNS
+)
+
 PROFILE_MISSING_PATTERNS = _union(map(_missing_patterns, RAW_TABLES))
 
 _MISSING_DISTANCES = _union(

@@ -25,12 +25,9 @@ def rank_locations_by_month(spark: SparkSession, data_dir: str, target: str | No
 
 def top_n_locations(spark: SparkSession, data_dir: str, ranks: int = 10) -> DataFrame:
     """List the busiest locations of each weekday and each month name, ties included."""
-    readings, sensors = read_readings(spark, data_dir), read_sensors(spark, data_dir)
-    tops = {
-        period: summaries.top_locations(readings, sensors, period, ranks).withColumnRenamed(period, "period")
-        for period in ("day", "month")
-    }
-    return union_labelled("period_type", tops)
+    readings = read_readings(spark, data_dir)
+    counts = readings.unpivot(["sensor_id", "hourly_counts"], ["day", "month"], "period_type", "period")
+    return summaries.top_locations(counts, read_sensors(spark, data_dir), ["period_type", "period"], ranks)
 
 
 def hourly_pattern_by_day(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -85,7 +85,7 @@ class TopLocations(StreamJob):
 
     def _rank(self, arrived: DataFrame, batch: str) -> None:
         self._tally.merge(tally(arrived, *self._KEYS), lambda *both: tally(union_all(both), *self._KEYS), batch)
-        self._ranking.replace(top_locations(self._tally.read(), self._sensors, "day", self._ranks), batch=batch)
+        self._ranking.replace(top_locations(self._tally.read(), self._sensors, ["day"], self._ranks), batch=batch)
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from footfall.plans.inputs import read_readings, read_sensors
 from footfall.session import ROWS_PER_TASK
 
 COLUMNS_OF_THE_ONLY_SCAN = {
+    "top_n_locations": "month day sensor_id hourly_counts",
     "peak_hours": "day time sensor_id hourly_counts",
     "weekday_vs_weekend": "day time sensor_id hourly_counts",
     "top_lockdown_movers": "date_time sensor_id hourly_counts",
