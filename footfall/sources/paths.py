@@ -43,14 +43,21 @@ class SharedPath:
     def create(self, text: str = "") -> None:
         """Create this file. It appears whole or not at all, and an existing file is never replaced."""
         file_system, path = self._hadoop()
-        _, draft = SharedPath(self.spark, f"{path.getParent().toString()}/.{uuid4().hex}")._hadoop()
-        stream = file_system.create(draft, False)
+        draft = SharedPath(self.spark, path.getParent().toString()) / f".{uuid4().hex}"
+        stream = file_system.create(draft._hadoop()[1], False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if file_system.exists(path) or not file_system.rename(draft, path):
-            raise FileExistsError(self._location)
+        draft.move_to(self)
+
+    def move_to(self, target: SharedPath) -> None:
+        """Give this file or folder another path on the same file system. An existing target is never replaced."""
+        file_system, path = target._hadoop()
+        if file_system.exists(path):
+            raise FileExistsError(str(target))
+        if not (file_system.mkdirs(path.getParent()) and file_system.rename(self._hadoop()[1], path)):
+            raise OSError(f"could not move {self} to {target}")
 
     def temporary_folder(self, label: str) -> SharedPath:
         """Make a new, uniquely named folder inside this one that is removed when the application ends."""

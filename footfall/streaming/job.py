@@ -2,14 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from itertools import pairwise
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from footfall.operators.ordering import cut_points
+from footfall.operators.ordering import cut_points, with_slice
 from footfall.sources.staging import StagingArea
 
 
@@ -54,22 +53,20 @@ class StreamJob(ABC):
     def replay(self, table: DataFrame, arrival_order: str, deliveries: int = 3) -> DataFrame:
         """Backfill from a landed table, and return the result.
 
-        The table is delivered in pieces of about equal size by the non-null id ``arrival_order``. The job catches
-        up and stops after each, so a replay that is interrupted and run again repeats nothing.
+        The table is cut once into pieces of about equal size by the id ``arrival_order``. They move to the inbox one
+        by one, and the job catches up and stops after each, so an interrupted replay carries on when run again.
         """
-        inbox = StagingArea(self.area.spark, str(self.area.root / "_replay" / type(self).__name__))
-        cuts = [int(cut) for cut in cut_points(table, arrival_order, deliveries)]
-        up_to = [F.lit(False), *[F.col(arrival_order) <= cut for cut in cuts], F.lit(True)]
-        pieces = {
-            f"delivery_{number}": table.where(reached & ~earlier)
-            for number, (earlier, reached) in enumerate(pairwise(up_to), 1)
-        }
-        undelivered = [name for name in pieces if not inbox.is_complete(name)]
-        for name in undelivered:
-            inbox.write(name, pieces[name].select(*self.schema.names), "replace")
-            self.catch_up(str(inbox.root))
-        if not undelivered:
-            self.catch_up(str(inbox.root))
+        folder = self.area.root / "_replay" / type(self).__name__
+        waiting, inbox = folder / "waiting", folder / "inbox"
+        if not (waiting / "_SUCCESS").exists():
+            pieces = with_slice(table, arrival_order, cut_points(table, arrival_order, deliveries))
+            pieces.select(*self.schema.names, "slice").write.parquet(str(waiting), "overwrite", partitionBy="slice")
+        if not waiting.names():
+            # With nothing left to deliver, an empty file still lets the job finish its last batch or make its tables.
+            table.select(*self.schema.names).limit(0).write.parquet(str(waiting / f"empty_{uuid4().hex}"))
+        for piece in waiting.names():
+            (waiting / piece).move_to(inbox / piece)
+            self.catch_up(str(inbox))
         return self.result()
 
 

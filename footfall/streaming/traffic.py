@@ -40,12 +40,13 @@ class DailyTotals(StreamJob):
         return self._totals.read()
 
     def _count(self, arrived: DataFrame, batch: str) -> None:
-        counted = self._counted.read(self._counted.parts_of(arrived))
+        id_ranges = self._counted.parts_of(arrived)
+        counted = self._counted.read(id_ranges)
         usable = dated(having(arrived, "sensor_id", "hourly_counts")).drop("date_time")
         with cached(usable.distinct().join(counted, "record_id", "left_anti")) as new:
             # Totals come first: a batch that is replayed between the two steps still finds its records new.
             self._totals.merge(new, self._add_up, batch)
-            self._counted.merge(new.select("record_id"), lambda old, ids: old.union(ids), batch)
+            self._counted.replace(counted.union(new.select("record_id")), id_ranges, batch)
 
     @staticmethod
     def _add_up(stored: DataFrame, records: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from footfall.streaming.ingestion import LatestRecords, PagesToStaging
 from footfall.streaming.ingestion_sql import STREAM_UPSERT_READINGS
 from footfall.streaming.monitoring import LateArrivals, ReportingSessions, stream_late_arrivals, stream_surge_alerts
 from footfall.streaming.monitoring_sql import STREAM_LATE_ARRIVALS, STREAM_REPORTING_SESSIONS, STREAM_SURGE_ALERTS
-from footfall.streaming.traffic import DailyTotals, TopLocations
+from footfall.streaming.traffic import DailyTotals, TopLocations, stream_daily_totals
 from footfall.streaming.traffic_sql import STREAM_DAILY_TOTALS, STREAM_TOP_LOCATIONS
 from tests.building import delivery, fetch, frame, reading, tuples
 from tests.comparing import assert_matches_sql
@@ -62,6 +62,12 @@ def test_a_replay_that_is_run_again_repeats_no_alert(spark, odd_dir, area, tmp_p
     assert_matches_sql(stream_surge_alerts(spark, odd_dir, str(area.root)), STREAM_SURGE_ALERTS, odd_dir)
 
 
+def test_an_interrupted_replay_carries_on(spark, odd_dir, area):
+    with stopped_before_recording("daily_totals/journal/0000000002"):
+        stream_daily_totals(spark, odd_dir, str(area.root))
+    assert_matches_sql(stream_daily_totals(spark, odd_dir, str(area.root)), STREAM_DAILY_TOTALS, odd_dir)
+
+
 def test_late_and_undated_deliveries_are_set_aside(spark, odd_dir, area):
     summary = stream_late_arrivals(spark, odd_dir, str(area.root))
     counted = summary.where("timeliness <> 'on_time'").groupBy("timeliness").sum("deliveries")
