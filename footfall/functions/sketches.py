@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # 2^15 buckets give a standard error of about 0.6%.
 _LOG2_BUCKETS = 15
+_LANES = 256
 
 
 def fingerprint(column: Column | str, *more: Column | str) -> Column:
@@ -15,3 +16,13 @@ def fingerprint(column: Column | str, *more: Column | str) -> Column:
 def distinct_sketch(integers: Column | str) -> Column:
     """Aggregate: a HyperLogLog sketch of the non-null integers, such as ids or fingerprints."""
     return F.hll_sketch_agg(integers, _LOG2_BUCKETS)
+
+
+def distinct_estimate(sketches: Column | str) -> Column:
+    """Aggregate: the estimated number of different values in all the sketches together."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+
+
+def lane() -> Column:
+    """A key for a first level of grouping, so that no one task has to merge the sketches of a million others."""
+    return (F.spark_partition_id() % _LANES).alias("_lane")

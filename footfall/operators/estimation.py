@@ -12,7 +12,7 @@ from statistics import fmean, median
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.arithmetic import percent
+from footfall.functions.arithmetic import percent, total
 from footfall.functions.dates import HOURS_PER_DAY, month_number
 from footfall.functions.literals import number_lookup
 from footfall.functions.periods import DateRanges
@@ -83,8 +83,9 @@ def counterfactual(readings: DataFrame, sensors: DataFrame, ranges: DateRanges)
     """Per location, the traffic counted during the ranges beside what those same hours would have brought without them.
 
     The expectation comes from before the ranges only: the sensor's profile, the network's season by calendar month,
-    and its trend from one year to the next. It is scaled so that it reproduces the sensor's own earlier total. On both
-    sides a count is capped at ten times its expectation, so that a faulty spike is not taken for traffic.
+    and its trend from one year to the next. It is scaled so that it reproduces the sensor's own earlier total. A count
+    over ten times its expectation is taken for a fault: its hour is left out of both sums and shows in
+    ``spike_records``.
     """
     text, month, is_earlier, expected = map(F.col, ("date_time", "month", "is_earlier", "expected"))
     relevant = readings.where((F.col("hourly_counts") >= 0) & (ranges.before(text) | ranges.during(text)))
@@ -95,12 +96,17 @@ def counterfactual(readings: DataFrame, sensors: DataFrame, ranges: DateRanges)
     compared = look_up(records, profiles, ["sensor_id"]).withColumn(
         "expected", _as_count(_profile_value() + _season_and_trend(levels, month))
     )
-    counted = F.least("hourly_counts", _SPIKE_FACTOR * (expected + 1))
-    scale = F.try_divide(F.sum(F.when(is_earlier, counted)), F.sum(F.when(is_earlier, expected)))
+    is_spike = F.col("hourly_counts") > _SPIKE_FACTOR * (expected + 1)
+
+    def summed(column: str, period: Column) -> Column:
+        return total(F.when(period & ~is_spike, F.col(column)))
+
+    scale = F.try_divide(summed("hourly_counts", is_earlier), summed("expected", is_earlier))
     totals = compared.groupBy("sensor_id").agg(
         F.count_if(~is_earlier).alias("lockdown_records"),
-        F.sum(F.when(~is_earlier, counted)).alias("actual_counts"),
-        (F.zeroifnull(scale) * F.sum(F.when(~is_earlier, expected))).alias("expected_counts"),
+        F.count_if(~is_earlier & is_spike).alias("spike_records"),
+        summed("hourly_counts", ~is_earlier).alias("actual_counts"),
+        (F.zeroifnull(scale) * summed("expected", ~is_earlier)).alias("expected_counts"),
     )
     lost = F.col("expected_counts") - F.col("actual_counts")
     losses = totals.withColumns({"lost_counts": lost, "percent_lost": percent(lost, "expected_counts")})

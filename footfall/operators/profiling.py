@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, NumericType
 
 from footfall.functions.arithmetic import finite, percent, total
-from footfall.functions.sketches import distinct_sketch, fingerprint
+from footfall.functions.sketches import distinct_estimate, distinct_sketch, fingerprint, lane
 from footfall.operators.joins import union_all, union_labelled
 from footfall.operators.ordering import first_rows
 from footfall.operators.prepare import having
@@ -122,7 +122,7 @@ class Profile:
     def column_summary(self) -> DataFrame:
         """Per column: missing and exact distinct values and, if it is numeric, its range, mean and negatives."""
         value, rows = F.col("value"), F.col("row_count")
-        counts = self._for_each_of(self.table.columns, union_all([self.number_counts, self.text_counts.drop("value")]))
+        counts = _for_each_of(self.table.columns, union_all([self.number_counts, self.text_counts.drop("value")]))
         summed = counts.groupBy("column_name").agg(
             total(rows).alias("present"),
             F.count(rows).alias("distinct_count"),
@@ -167,7 +167,7 @@ class Profile:
     def special_characters(self) -> DataFrame:
         """Per categorical column, how many values hold characters or padding that tend to break later steps."""
         value, rows = F.col("value"), F.col("row_count")
-        counts = self._for_each_of(categorical_columns(self.table), self.text_counts)
+        counts = _for_each_of(categorical_columns(self.table), self.text_counts)
         return counts.groupBy("column_name").agg(
             total(rows).alias("value_rows"),
             *[total(F.when(value.rlike(pattern), rows)).alias(name) for name, pattern in _SUSPECT_TEXT.items()],
@@ -188,9 +188,8 @@ class Profile:
         The height is the least distance at which a chain of columns links the two, distance being ``differing_rows``.
         """
         width, names = len(self.table.columns), F.lit(self.table.columns)
-        blank = self._one_row().select(F.array_repeat(F.lit(False), width).alias("missing"))
         flag_pairs = (
-            union_all([self.missing_counts, blank])
+            _with_blank(self.missing_counts, F.array_repeat(F.lit(False), width).alias("missing"))
             .select("*", F.posexplode("missing").alias("x", "x_missing"))
             .select("*", F.posexplode("missing").alias("y", "y_missing"))
         )
@@ -219,14 +218,6 @@ class Profile:
     def _with_pct(self, counts: DataFrame) -> DataFrame:
         return counts.withColumn("pct", percent("row_count", self._all_rows()))
 
-    def _for_each_of(self, columns: Sequence[str], counts: DataFrame) -> DataFrame:
-        """The counts plus a blank row per column, so that a column without any value is reported as well."""
-        names = F.explode(F.lit(list(columns)).cast("array<string>")).alias("column_name")
-        return union_all([counts, self._one_row().select(names)])
-
-    def _one_row(self) -> DataFrame:
-        return self.table.sparkSession.range(1, numPartitions=1)
-
 
 def findings(column_summary: DataFrame, special_characters: DataFrame) -> DataFrame:
     """What deserves a look in those two sections: one row per column and ``finding``, with the rows concerned."""
@@ -273,20 +264,29 @@ def approximate_distinct_counts(table: DataFrame) -> DataFrame:
 
     One scan that shuffles a fixed-size sketch per column and task, where the exact count shuffles every value.
     """
-
-    def column_figures(name: str) -> Column:
-        values = F.count(name)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            values.alias("value_rows"),
-            (F.count("*") - values).alias("missing_count"),
-            F.least(F.hll_sketch_estimate(distinct_sketch(name)), values).alias("approx_distinct"),
-        )
-
     # The generator keeps the hashing in generated code; inside a sketch's aggregate it would be interpreted.
     hashes = F.struct(*[fingerprint(name).alias(name) for name in table.columns])
     hashed = plain_values(table).select(F.inline(F.array(hashes)))
-    return hashed.agg(F.array(*map(column_figures, table.columns)).alias("columns")).select(F.inline("columns"))
+    columns = [F.struct(F.lit(name), F.count(name), F.count("*"), distinct_sketch(name)) for name in table.columns]
+    lanes = hashed.groupBy(lane()).agg(F.array(*columns).alias("columns"))
+    return (
+        _for_each_of(table.columns, lanes.select(F.inline("columns").alias("column_name", "values", "rows", "sketch")))
+        .groupBy("column_name")
+        .agg(
+            total("values").alias("value_rows"),
+            total(F.col("rows") - F.col("values")).alias("missing_count"),
+            F.least(distinct_estimate("sketch"), total("values")).alias("approx_distinct"),
+        )
+    )
+
+
+def _for_each_of(columns: Sequence[str], counts: DataFrame) -> DataFrame:
+    """The counts plus a blank row per column, so that a column without any value is reported as well."""
+    return _with_blank(counts, F.explode(F.lit(list(columns)).cast("array<string>")).alias("column_name"))
+
+
+def _with_blank(counts: DataFrame, key: Column) -> DataFrame:
+    return union_all([counts, counts.sparkSession.range(1, numPartitions=1).select(key)])
 
 
 def _columns_of(table: DataFrame, kind: type) -> list[str]:

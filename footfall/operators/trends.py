@@ -12,7 +12,7 @@ from footfall.functions.arithmetic import percent
 from footfall.functions.dates import date_key, day_name, day_type, month_name, month_number
 from footfall.functions.literals import number_lookup
 from footfall.functions.periods import DateRanges
-from footfall.functions.sketches import distinct_sketch, fingerprint
+from footfall.functions.sketches import distinct_estimate, distinct_sketch, fingerprint, lane
 from footfall.operators.joins import listed_only
 from footfall.operators.ordering import with_dense_rank
 from footfall.operators.prepare import dated, having
@@ -112,7 +112,7 @@ def rolling_coverage(readings: DataFrame, months: int = 12) -> DataFrame:
     """
     monthly = (
         _with_month(readings)
-        .groupBy("month_start")
+        .groupBy("month_start", lane())
         .agg(
             F.count("*").alias("readings"),
             distinct_sketch("sensor_id").alias("sensors"),
@@ -125,8 +125,8 @@ def rolling_coverage(readings: DataFrame, months: int = 12) -> DataFrame:
         .agg(
             F.min("age").alias("youngest"),
             F.sum("readings").alias("readings"),
-            F.hll_sketch_estimate(F.hll_union_agg("sensors")).alias("approx_sensors"),
-            F.hll_sketch_estimate(F.hll_union_agg("sensor_days")).alias("approx_sensor_days"),
+            distinct_estimate("sensors").alias("approx_sensors"),
+            distinct_estimate("sensor_days").alias("approx_sensor_days"),
         )
         .where(F.col("youngest") == 0)
         .drop("youngest")

@@ -8,7 +8,7 @@ from footfall.operators.validation import Area
 from footfall.plans.inputs import read_readings, read_sensors
 from footfall.sources.landed import check_landed
 from footfall.sources.scratch import materialize
-from footfall.sources.staging import StagingArea
+from footfall.sources.staging import StagingArea, in_few_files
 
 NETWORK_AREA = Area(south=-46, north=-40, west=152, east=160)
 
@@ -20,10 +20,8 @@ def validate_readings(spark: SparkSession, data_dir: str, target: str | None = N
     """
     check_landed(spark, data_dir, "hourly_readings")
     checked = validation.with_reasons(read_readings(spark, data_dir), read_sensors(spark, data_dir))
-    sound = F.col("reasons") == ""
-    stored = StagingArea(spark, target).replace_all(
-        {"sound_readings": checked.where(sound).drop("reasons"), "quarantined_readings": checked.where(~sound)}
-    )
+    sound, faulty = checked.where("reasons = ''").drop("reasons"), in_few_files(checked.where("reasons <> ''"))
+    stored = StagingArea(spark, target).replace_all({"sound_readings": sound, "quarantined_readings": faulty})
     return stored["quarantined_readings"].groupBy("record_id", "sensor_id", "reasons").agg(F.count("*").alias("copies"))
 
 
@@ -46,8 +44,9 @@ def box_plot_outliers(spark: SparkSession, data_dir: str, target: str | None = N
     """Give each sensor's exact box plot, and stage the readings outside its fences as ``outlying_readings``."""
     readings = read_readings(spark, data_dir)
     plots = materialize(outliers.box_plots(readings))
-    outlying = StagingArea(spark, target).write("outlying_readings", outliers.beyond_fences(readings, plots), "replace")
-    return outliers.with_outlier_counts(plots, outlying)
+    outlying = in_few_files(outliers.beyond_fences(readings, plots))
+    stored = StagingArea(spark, target).write("outlying_readings", outlying, "replace")
+    return outliers.with_outlier_counts(plots, stored)
 
 
 def approx_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,9 @@ Result = TypeVar("Result")
 
 ROWS_PER_TASK = "spark.footfall.rowsPerTask"
 POINTS_PER_CELL = "spark.footfall.pointsPerCell"
+BROADCAST_ROWS = "spark.footfall.broadcastRows"
 
-_LIMITS = {ROWS_PER_TASK: 200_000, POINTS_PER_CELL: 256}
+_LIMITS = {ROWS_PER_TASK: 200_000, POINTS_PER_CELL: 256, BROADCAST_ROWS: 1_000_000}
 
 _SESSION_SETTINGS = {
     # Split the join partitions of a busy sensor even where that costs the next step a shuffle.
@@ -38,7 +39,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def size_limit(spark: SparkSession, setting: str) -> int:
-    """The size beyond which an operator splits a group over several tasks."""
+    """The size beyond which an operator changes to its method for large data."""
     return int(spark.conf.get(setting, str(_LIMITS[setting])))
 
 

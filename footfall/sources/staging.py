@@ -47,6 +47,11 @@ def table_name(name: str) -> str:
     return name.lower()
 
 
+def in_few_files(sparse: DataFrame) -> DataFrame:
+    """Gather the few rows that a filter leaves of a large table, so that not every task writes a tiny file."""
+    return sparse.hint("rebalance")
+
+
 def holds_table(folder: SharedPath) -> bool:
     """Whether the folder holds a table that can be read."""
     return any((folder / sign).exists() for sign in _SIGNS_OF_A_TABLE)

@@ -11,7 +11,7 @@ from footfall.operators.joins import look_up
 from footfall.operators.ordering import running_totals
 from footfall.operators.summaries import rank_locations
 from footfall.plans.inputs import read_readings, read_sensors
-from footfall.session import ROWS_PER_TASK
+from footfall.session import BROADCAST_ROWS, ROWS_PER_TASK
 
 COLUMNS_OF_THE_ONLY_SCAN = {
     "top_n_locations": "month day sensor_id hourly_counts",
@@ -84,10 +84,15 @@ def test_slicing_is_planned_quickly_with_as_many_partitions_as_a_large_cluster_h
     assert time.monotonic() - start < 60
 
 
-def test_a_look_up_splits_a_key_that_holds_a_third_of_the_rows(spark, configure, plan_of):
+def test_a_small_look_up_leaves_the_rows_where_they_are(spark, plan_of):
+    plan = plan_of(look_up(spark.range(10**9), spark.range(1000), ["id"]))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_a_large_look_up_splits_a_key_that_holds_a_third_of_the_rows(spark, configure, plan_of):
     configure(
         {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
+            BROADCAST_ROWS: 999,
             "spark.sql.shuffle.partitions": 32,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
