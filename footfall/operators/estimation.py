@@ -58,18 +58,20 @@ def impute(readings: DataFrame, is_holdout: Column) -> DataFrame:
     """Estimate the ``faulty`` records, whose count is null or negative, and the sound ones chosen as ``holdout``.
 
     Neither kind informs the model, so the error on the holdout is what to expect for the faulty. An estimate is the
-    sensor's profile, shifted by how much busier or quieter than its profile the rest of that day was.
+    sensor's profile, shifted by how far the same device lay above or below it for the rest of that day. That also
+    tells apart the busy and the quiet gates of one sensor.
     """
     role = F.when(~F.coalesce(F.col("hourly_counts") >= 0, F.lit(False)), "faulty").when(is_holdout, "holdout")
-    records = _records(readings).withColumn("role", role)
+    records = _records(readings, F.xxhash64("sensor_name").alias("device")).withColumn("role", role)
     profiles = materialize(_profiles(records.where(F.isnull("role")), offset=F.lit(0.0), weight=F.lit(1.0)))
     expected = join_crowded(records, profiles, ["sensor_id"]).withColumn("usual", _profile_value())
 
     # Busy hours tell more about a day than quiet ones, whose logarithms are mostly noise.
     weight = F.exp(F.col("usual") / 2)
     day_shift = F.sum(weight * (_log_count() - F.col("usual"))) / (F.sum(weight) + _DAY_PRIOR_WEIGHT)
-    days = expected.where(F.isnull("role")).groupBy("sensor_id", "calendar_date").agg(day_shift.alias("day_shift"))
-    return look_up(expected.where(F.isnotnull("role")), days, ["sensor_id", "calendar_date"], "left").select(
+    device_day = ["sensor_id", "device", "calendar_date"]
+    days = expected.where(F.isnull("role")).groupBy(*device_day).agg(day_shift.alias("day_shift"))
+    return look_up(expected.where(F.isnotnull("role")), days, device_day, "left").select(
         "record_id",
         "sensor_id",
         "role",
