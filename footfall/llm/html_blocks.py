@@ -2,9 +2,21 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
+# Each piece of markup ends at its terminator or else with the page, so that no input makes the search go back.
+_MARKUP = re.compile(
+    r"""<(?: !-- (?:-?> | .*?(?:--!?>|\Z))
+           | (script|style|textarea|title) (?=[\s/>]) .*? (?:</\1[^>]*>?|\Z)
+           | (?P<end>/?) (?P<tag>[a-z][^\s/>]*) (?P<attributes>(?:=\s*+"[^"]*" | =\s*+'[^']*' | [^>])*+) >?
+           | [!?/] [^>]* >? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses to read a number of thousands of digits; eight are already beyond any character.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 # Element names of the HTML standard, by what they mean for the text.
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -13,8 +25,7 @@ _BLOCK_TAGS = frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD_TAGS = frozenset(
-    "audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea "
-    "title video".split()
+    "audio button canvas datalist iframe noembed noframes noscript object select svg template video".split()
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # The elements whose end tag may be left out, and the start tags that then end them.
@@ -72,23 +83,31 @@ class _Element(NamedTuple):
 
 def split_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, with references decoded and white space collapsed. Broken markup is read as is."""
-    reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    reader, position = _BlockReader(), 0
+    for markup in _MARKUP.finditer(html):
+        if position < markup.start():
+            reader.text(html[position : markup.start()])
+        position = markup.end()
+        is_end, tag, attributes = markup.group("end", "tag", "attributes")
+        if tag and not is_end:
+            named = _ATTRIBUTE.findall(attributes)
+            reader.start(tag.lower(), {name.lower(): value.strip("\"'") for name, value in named})
+        if is_end or tag == "svg" and attributes.endswith("/"):
+            reader.end(tag.lower())
+    reader.text(html[position:])
     reader.end_block()
     return reader.blocks
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     """A block ends where a block element starts or ends, and at two line breaks in a row."""
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self._open, self._open_tags, self._elements = [_Element()], Counter(), 0
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCK_TAGS:
             self.end_block()
             while tag in _ENDED_BY.get((innermost := self._open[self._open[-1].block_depth]).tag, ()):
@@ -99,18 +118,19 @@ class _BlockReader(HTMLParser):
             self._pieces.append(" ")
             self._after_break = True
         if tag not in _VOID_TAGS:
-            self._open.append(self._opened(tag, dict(attrs)))
+            self._open.append(self._opened(tag, attributes))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if self._open_tags[tag] and (tag in _BLOCK_TAGS or tag in _UNREAD_TAGS or tag in ("a", self._open[-1].tag)):
             self._close(tag)
         elif tag == "p":
             self.end_block()
 
-    def handle_data(self, data: str) -> None:
+    def text(self, raw: str) -> None:
         element = self._open[-1]
         if not element.unread:
+            data = unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
             self._pieces.append(data)
             self._after_break = self._after_break and data.isspace()
             if element.link:
@@ -132,7 +152,7 @@ class _BlockReader(HTMLParser):
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
 
-    def _opened(self, tag: str, attributes: dict[str, str | None]) -> _Element:
+    def _opened(self, tag: str, attributes: dict[str, str]) -> _Element:
         around = self._open[-1]
         unread = around.unread or tag in _UNREAD_TAGS or bool(attributes) and _is_hidden(attributes)
         if tag not in _BLOCK_TAGS:
@@ -154,11 +174,11 @@ class _BlockReader(HTMLParser):
         return _Element(tag, *place, heading, max(around.article, level), furniture, around.link, unread)
 
 
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
+def _name_words(attributes: dict[str, str]) -> set[str]:
     """The words of the class, id and role, without those of names such as ``has-sidebar``."""
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     return {word.lower() for word in _NAME_WORD.findall(_STATE_OR_TOPIC.sub("", names))}
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    return "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "").lower()
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "").lower()

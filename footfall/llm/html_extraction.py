@@ -46,7 +46,7 @@ _BLOCKS = (
 class BlockRules:
     """A block under ``short_chars`` is too short to judge. One with ``prose_stop_words`` of its words in the list is
     good from ``long_chars`` on, and near good below; one with ``some_stop_words`` is near good. One with over
-    ``max_link_density`` of its characters in links is bad; in a marked article the limit is ``article_link_density``."""
+    ``max_link_density`` of its characters in links is bad; in a marked article, over ``article_link_density``."""
 
     stop_words: frozenset[str] = STOP_WORDS
     short_chars: int = 70
