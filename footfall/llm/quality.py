@@ -52,7 +52,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, settings: CoTraining
     """For every row: ``doc_id``, the chance ``score`` that its quality is 1, that of each view, and ``keep``.
 
     ``labels`` has ``doc_id`` and ``quality``; null, contradictory and unmatched ones are ignored. Without labels of
-    both kinds, all rows get the smoothed share of good ones, or 0.5 and are kept. A null text is scored as an empty one,
+    both kinds, all rows get the smoothed share of good ones, or 0.5 and are kept. A null text counts as empty,
     null metadata is a value of its own, a null id counts as unlabelled, and repeated rows get equal scores. Other
     columns are ignored, and an empty table gives an empty result.
     """
