@@ -35,23 +35,25 @@ class BlockMaxIndex:
         weights = weights.astype(np.float64)
         bounds = weights @ self._maxima[terms]
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        rows, scores, at_once = np.empty(0, np.intp), np.empty(0), _FIRST_BLOCKS
+        rows, scores, needed, at_once = np.empty(0, np.intp), np.empty(0), 0.0, _FIRST_BLOCKS
         while len(waiting):
-            more_rows, more_scores = self._open(waiting[:at_once], terms, weights)
+            more_rows, more_scores = self._open(waiting[:at_once], terms, weights, needed)
             rows, scores = np.concatenate([rows, more_rows]), np.concatenate([scores, more_scores])
             best = np.lexsort((rows, -scores))[:k]
             rows, scores, waiting, at_once = rows[best], scores[best], waiting[at_once:], 2 * at_once
-            if len(best) == k:
-                waiting = waiting[bounds[waiting] + _SLACK >= scores[-1]]
+            needed = scores[-1] if len(best) == k else 0.0
+            waiting = waiting[bounds[waiting] + _SLACK >= needed]
         return rows, scores
 
-    def _open(self, blocks: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of these blocks that have any of the terms, and their exact scores."""
+    def _open(
+        self, blocks: np.ndarray, terms: np.ndarray, weights: np.ndarray, needed: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of these blocks that have any of the terms and the needed score, and their exact scores."""
         cells = (terms[:, None] * self._maxima.shape[1] + blocks).ravel()
         starts = self._starts[cells]
         lengths = self._starts[cells + 1] - starts
         postings = ranges(starts, lengths)
         term, block = np.divmod(np.repeat(np.arange(len(cells)), lengths), len(blocks))
         scores = np.bincount(block * _BLOCK_ROWS + self._slots[postings], weights[term] * self._weights[postings])
-        hit = np.flatnonzero(scores)
+        hit = np.flatnonzero(scores >= needed if needed else scores)
         return blocks[hit // _BLOCK_ROWS] * _BLOCK_ROWS + hit % _BLOCK_ROWS, scores[hit]

@@ -2,7 +2,7 @@
 
 Terms are words and their first few letters, so that inflections and compounds of a slur count as one. Abuse is a few
 words in a text about anything, and a cosine over all terms would find texts on the same subject instead. So the
-vocabulary is the terms that go with either label significantly, and all other words count as one background term.
+vocabulary is the terms that are clearly commoner in toxic examples, and all other words count as one background term.
 
 Every text is searched exactly in a block-max inverted index of the examples. Its neighbours vote with weights that fall
 with distance, and the vote is calibrated on the votes that the examples get from each other.
@@ -104,17 +104,20 @@ def fit_toxicity(
     max_examples: int = 50_000,
     max_terms: int = 2048,
     min_association: float = 15.0,
+    min_odds_ratio: float = 4.0,
 ) -> ToxicityModel:
     """Index at most ``max_examples`` documents that ``labels`` marks as ``toxic`` 0 or 1.
 
     The vocabulary is the at most ``max_terms`` terms whose G statistic with the label reaches ``min_association``
-    (15 is p = 0.0001). Their document frequencies are counted over all ``documents``. Null, contradictory and unmatched
-    labels are ignored, and so are null texts; of several texts under one id, the first in sort order is the example.
+    (15 is p = 0.0001) and that multiply the odds of toxicity by ``min_odds_ratio``. Both are needed, because among many
+    examples even the slight leanings of everyday words are significant. Document frequencies are counted over all
+    ``documents``. Null, contradictory and unmatched labels are ignored, and so are null texts; of several texts under
+    one id, the first in sort order is the example.
     """
     sample = label_sample(labels, "toxic", max_examples)
     labelled = documents.select(F.col("doc_id").cast("long"), "text").dropna().join(sample, "doc_id")
     examples = materialize(labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
-    vocabulary = Vocabulary(_telling_terms(examples, max_terms, min_association))
+    vocabulary = Vocabulary(_telling_terms(examples, max_terms, min_association, min_odds_ratio))
     frequencies = sum_over_batches(documents.select("text"), vocabulary.document_frequencies, (vocabulary.width + 1,))
     idf = inverse_frequency(frequencies[:-1], frequencies[-1])
 
@@ -160,8 +163,8 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owners, np.concatenate(words), np.concatenate(hashes)
 
 
-def _telling_terms(examples: DataFrame, limit: int, min_association: float) -> np.ndarray:
-    """The hashes of the terms whose presence says most about the label."""
+def _telling_terms(examples: DataFrame, limit: int, min_association: float, min_odds_ratio: float) -> np.ndarray:
+    """The hashes of the terms whose presence speaks most for toxicity."""
     counted = examples.mapInArrow(_term_tallies, "term long, texts long, toxic long").groupBy("term")
     tallies = counted.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     total, total_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
@@ -173,7 +176,9 @@ def _telling_terms(examples: DataFrame, limit: int, min_association: float) -> n
     toxic, texts = F.col("toxic"), F.col("texts")
     apart = log_likelihood(toxic, texts) + log_likelihood(total_toxic - toxic, total - texts)
     together = log_likelihood(F.lit(total_toxic), F.lit(total))
-    scored = tallies.select("term", (2 * (apart - together)).alias("association"))
+    clean = texts - toxic
+    odds_ratio = (toxic + 0.5) / (clean + 0.5) * (total - total_toxic - clean + 0.5) / (total_toxic - toxic + 0.5)
+    scored = tallies.where(odds_ratio >= min_odds_ratio).select("term", (2 * (apart - together)).alias("association"))
     chosen = scored.where(F.col("association") >= min_association).orderBy(F.desc("association"), "term").limit(limit)
     return chosen.toArrow()["term"].to_numpy().view(np.uint64)
 
