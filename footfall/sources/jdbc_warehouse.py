@@ -1,14 +1,18 @@
 """A SQL database as the warehouse, reached through JDBC."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
+from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.arithmetic import finite
-from footfall.sources.staging import WriteMode, save_mode, table_name
+from footfall.sources.staging import TableExistsError, WriteMode, save_mode, table_name
 
 _FLOATS = ("float", "double")
-_REPLACE_ATTEMPTS = 3
+_LOAD_ATTEMPTS = 2
+_RENAMES = {"db2": "RENAME TABLE {} TO {}", "derby": "RENAME TABLE {} TO {}", "sqlserver": "EXEC sp_rename {}, {}"}
 
 
 class JdbcWarehouse:
@@ -18,33 +22,36 @@ class JdbcWarehouse:
         self._spark = spark
         self._options = {"fetchsize": "10000", **(options or {}), "url": url}
         self._connections = connections
+        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
 
     def write(self, name: str, rows: DataFrame, mode: WriteMode = "fail") -> None:
         """Store the rows in a table defined from their schema. NaN and infinities, which SQL lacks, become null.
 
-        Every task inserts its share in one transaction, so a task that fails leaves nothing behind. One whose executor
-        is lost just after its commit inserts its share twice. The row count shows that: a new or replaced table is
-        then written again, and an append raises.
+        The tasks fill a loading table. Only when that is complete does one transaction rename it, or copy it over for
+        an append, so a write that fails leaves the table as it was.
         """
-        name = table_name(name)
+        name, loading = table_name(name), f"loading_{uuid4().hex[:16]}"
+        exists = self._exists(name)
+        if save_mode(mode) == save_mode("fail") and exists:
+            raise TableExistsError(f"table {name} already exists")
         rows = rows.withColumns({column: finite(rows[column]) for column, kind in rows.dtypes if kind in _FLOATS})
-        self._insert(name, rows.limit(0), mode)
-        earlier, added = self._count(name), rows.count()
-        self._insert(name, rows, "append")
-        rewrites = _REPLACE_ATTEMPTS if earlier == 0 else 0
-        while (stored := self._count(name)) != earlier + added:
-            if rewrites == 0:
-                raise RuntimeError(f"table {name} holds {stored} rows instead of {earlier + added}")
-            self._insert(name, rows, "replace")
-            rewrites -= 1
+        try:
+            self._load(loading, rows)
+            if exists and mode == "append":
+                columns = ", ".join(map(self._dialect.quoteIdentifier, rows.columns))
+                self._execute(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {loading}")
+            else:
+                self._execute(*[f"DROP TABLE {name}"] * exists, self._renaming(loading, name))
+        finally:
+            if self._exists(loading):
+                self._execute(f"DROP TABLE {loading}")
 
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """A table or some of its columns, read over all connections in ranges of its first integer column."""
         reader = self._spark.read.format("jdbc").options(**self._options, dbtable=table_name(name))
         key = next((column for column, kind in reader.load().dtypes if kind in ("int", "bigint")), None)
         if key and self._connections > 1:
-            dialect = self._spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
-            quoted = dialect.quoteIdentifier(key)
+            quoted = self._dialect.quoteIdentifier(key)
             low, high = self.query(f"SELECT MIN({quoted}) lowest, MAX({quoted}) highest FROM {name}").first()
             if low is not None:
                 reader.options(partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self._connections)
@@ -54,9 +61,48 @@ class JdbcWarehouse:
         """The result of a query in the database's own SQL, computed there."""
         return self._spark.read.format("jdbc").options(**self._options, query=text).load()
 
-    def _insert(self, name: str, rows: DataFrame, mode: WriteMode) -> None:
+    def _load(self, loading: str, rows: DataFrame) -> None:
+        """Fill the loading table. A task whose executor is lost just after its commit inserts its share twice; the row
+        count shows that, and the table is then filled once more."""
+        expected = rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            self._fill(loading, rows)
+            stored = self.query(f"SELECT COUNT(*) row_count FROM {loading}").first()[0]
+            if stored == expected:
+                return
+        raise RuntimeError(f"the loading table holds {stored} rows instead of {expected}")
+
+    def _fill(self, loading: str, rows: DataFrame) -> None:
         writer = rows.write.format("jdbc").options(**self._options, numPartitions=self._connections)
-        writer.save(dbtable=name, mode=save_mode(mode))
+        writer.save(dbtable=loading, mode="overwrite")
+
+    def _renaming(self, old: str, new: str) -> str:
+        """The statement that renames a table. Spark's dialects would quote the names, and so fix their case."""
+        product = self._options["url"].split(":")[1].lower()
+        return _RENAMES.get(product, "ALTER TABLE {} RENAME TO {}").format(old, new)
+
+    def _exists(self, name: str) -> bool:
+        with self._connection(name) as (connection, options):
+            return self._jdbc().JdbcUtils.tableExists(connection, options)
+
+    def _execute(self, *statements: str) -> None:
+        """Run the statements in one transaction."""
+        with self._connection("none") as (connection, _):
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    @contextmanager
+    def _connection(self, table: str) -> Iterator[tuple[JavaObject, JavaObject]]:
+        """A connection opened as Spark's own are, and Spark's options for a table."""
+        settings = self._spark._jvm.PythonUtils.toScalaMap({**self._options, "dbtable": table})
+        options = self._jdbc().JdbcOptionsInWrite(settings)
+        with closing(self._dialect.createConnectionFactory(options).apply(-1)) as connection:
+            yield connection, options
 
-    def _count(self, name: str) -> int:
-        return self.query(f"SELECT COUNT(*) row_count FROM {name}").first()[0]
+    def _jdbc(self):
+        return self._spark._jvm.org.apache.spark.sql.execution.datasources.jdbc

@@ -68,16 +68,22 @@ def test_the_database_answers_its_own_sql(spark, derby):
 
 
 def test_jdbc_notices_a_task_that_committed_twice(spark, derby, monkeypatch):
-    insert = derby._insert
-
-    def insert_with_a_repeat(name, rows, mode):
-        insert(name, rows.union(rows.limit(1)) if mode == "append" else rows, mode)
-
-    monkeypatch.setattr(derby, "_insert", insert_with_a_repeat)
+    fill, repeats = derby._fill, [1, 0, 1, 1]
+    monkeypatch.setattr(derby, "_fill", lambda name, rows: fill(name, rows.union(rows.limit(repeats.pop(0)))))
     derby.write("numbers", spark.range(3))
     assert numbers(derby) == [0, 1, 2]
-    with pytest.raises(RuntimeError, match="holds 7 rows instead of 6"):
+    with pytest.raises(RuntimeError, match="holds 4 rows instead of 3"):
         derby.write("numbers", spark.range(3), "append")
+    assert numbers(derby) == [0, 1, 2]
+
+
+def test_a_jdbc_table_survives_a_failed_replace_and_can_be_replaced_from_itself(spark, derby):
+    derby.write("numbers", spark.range(4))
+    with pytest.raises(Exception, match="on purpose"):
+        derby.write("numbers", spark.range(2).select(F.raise_error("on purpose").cast("long").alias("id")), "replace")
+    derby.write("numbers", derby.read("numbers").where("id > 1"), "replace")
+    assert numbers(derby) == [2, 3]
+    assert tuples(derby.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")) == [("NUMBERS",)]
 
 
 def test_sqlite_drops_the_rows_of_lost_attempts(spark, sqlite, monkeypatch):
