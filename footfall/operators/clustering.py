@@ -1,15 +1,13 @@
 """Groups of locations whose days have a similar shape, such as commuting or night life."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import HOURS_PER_DAY, day_type
 from footfall.operators.joins import listed_only
+from footfall.operators.kmeans import fit_centres, nearest_centre
 from footfall.operators.ordering import distinct_values, exact_quantiles, histogram
 from footfall.operators.prepare import having
-from footfall.session import ROWS_PER_TASK, cached, side_by_side, size_limit
 from footfall.sources.scratch import materialize
 
 _SLOTS = 2 * HOURS_PER_DAY
@@ -34,28 +32,11 @@ def daily_shapes(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     return whole.select("sensor_id", shares.alias("profile"))
 
 
-def with_cluster(shapes: DataFrame, clusters: int = 4, restarts: int = 3) -> DataFrame:
-    """Add ``cluster``, numbered from 0, from the best of several k-means runs with fixed seeds.
-
-    There are fewer clusters only if there are fewer different profiles.
-    """
-    spark = shapes.sparkSession
+def with_cluster(shapes: DataFrame, clusters: int = 4) -> DataFrame:
+    """Add ``cluster``, numbered from 0, by k-means. There are fewer only if there are fewer different profiles."""
     shapes = materialize(shapes)
-    locations, different = shapes.agg(F.count("*"), F.count_distinct(F.xxhash64("profile"))).first()
-    clusters = min(clusters, different)
-    if clusters < 2:
-        return shapes.withColumn("cluster", F.lit(0))
-
-    # The first centres are drawn by position, so a rerun finds the same groups only if the layout is the same.
-    partitions = 1 + locations // size_limit(spark, ROWS_PER_TASK)
-    vectors = shapes.withColumn("features", array_to_vector(F.col("profile")))
-    with cached(vectors.repartition(partitions, "sensor_id").sortWithinPartitions("sensor_id")) as laid_out:
-
-        def fit(seed: int) -> KMeansModel:
-            return KMeans(predictionCol="cluster", k=clusters, initSteps=4, seed=seed).fit(laid_out)
-
-        best = min(side_by_side(spark, fit, range(restarts)), key=lambda model: round(model.summary.trainingCost, 9))
-    return materialize(best.transform(vectors).drop("features"))
+    centres = fit_centres(shapes.select("sensor_id", "profile").toDF("id", "point"), clusters, _SLOTS)
+    return shapes.withColumn("cluster", nearest_centre(F.col("profile"), centres))
 
 
 def mean_profiles(clustered: DataFrame) -> DataFrame:

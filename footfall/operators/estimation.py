@@ -12,7 +12,7 @@ from statistics import fmean, median
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.arithmetic import percent, total
+from footfall.functions.arithmetic import percent
 from footfall.functions.dates import HOURS_PER_DAY, month_number
 from footfall.functions.literals import number_lookup
 from footfall.functions.periods import DateRanges
@@ -85,9 +85,12 @@ def counterfactual(readings: DataFrame, sensors: DataFrame, ranges: DateRanges)
     """Per location, the traffic counted during the ranges beside what those same hours would have brought without them.
 
     The expectation comes from before the ranges only: the sensor's profile, the network's season by calendar month,
-    and its trend from one year to the next. It is scaled so that it reproduces the sensor's own earlier total. A count
-    over ten times its expectation is taken for a fault: its hour is left out of both sums and shows in
-    ``spike_records``.
+    and its trend from one year to the next. It is scaled so that it reproduces the sensor's own earlier total, and is
+    null for a location that has no earlier count.
+
+    ``actual_counts`` sums every record of a whole hour with a count of 0 or more, once. Counts of over ten times their
+    expectation are suspected faults: they stay in that sum, are shown again in ``spike_records`` and ``spike_counts``,
+    and inform neither the scale nor ``percent_lost_without_spikes``.
     """
     text, month, is_earlier, expected = map(F.col, ("date_time", "month", "is_earlier", "expected"))
     relevant = readings.where((F.col("hourly_counts") >= 0) & (ranges.before(text) | ranges.during(text)))
@@ -95,23 +98,27 @@ def counterfactual(readings: DataFrame, sensors: DataFrame, ranges: DateRanges)
     levels = _month_levels(records.where(is_earlier))
     profiles = _profiles(records.where(is_earlier), number_lookup(levels, month), weight=F.lit(1.0))
 
-    compared = look_up(records, profiles, ["sensor_id"]).withColumn(
-        "expected", _as_count(_profile_value() + _season_and_trend(levels, month))
+    compared = look_up(records, profiles, ["sensor_id"], "left").withColumn(
+        "expected", F.when(F.isnotnull("level"), _as_count(_profile_value() + _season_and_trend(levels, month)))
     )
     is_spike = F.col("hourly_counts") > _SPIKE_FACTOR * (expected + 1)
 
-    def summed(column: str, period: Column) -> Column:
-        return total(F.when(period & ~is_spike, F.col(column)))
+    def summed(column: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(column)))
 
-    scale = F.try_divide(summed("hourly_counts", is_earlier), summed("expected", is_earlier))
+    is_training, is_sound = is_earlier & ~is_spike, ~is_earlier & ~is_spike
+    scale = F.try_divide(summed("hourly_counts", is_training), summed("expected", is_training))
     totals = compared.groupBy("sensor_id").agg(
         F.count_if(~is_earlier).alias("lockdown_records"),
         F.count_if(~is_earlier & is_spike).alias("spike_records"),
+        F.zeroifnull(summed("hourly_counts", ~is_earlier & is_spike)).alias("spike_counts"),
         summed("hourly_counts", ~is_earlier).alias("actual_counts"),
         (F.zeroifnull(scale) * summed("expected", ~is_earlier)).alias("expected_counts"),
+        (100 - percent(summed("hourly_counts", is_sound), scale * summed("expected", is_sound))).alias("sound_loss"),
     )
     lost = F.col("expected_counts") - F.col("actual_counts")
     losses = totals.withColumns({"lost_counts": lost, "percent_lost": percent(lost, "expected_counts")})
+    losses = losses.withColumn("percent_lost_without_spikes", F.col("sound_loss")).drop("sound_loss")
     return with_location(losses.where(F.col("lockdown_records") > 0), sensors, ["sensor_description"])
 
 
