@@ -17,3 +17,9 @@ def clean_location(raw: Column | str) -> Column:
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in the given order and joined by commas; empty text if none does."""
     return F.concat_ws(",", *[F.when(condition, name) for name, condition in conditions.items()])
+
+
+def text_shape(text: Column | str) -> Column:
+    """The layout of a value: a 9 for every digit, an A for each run of capitals and an a for each of small letters."""
+    digits = F.translate(F.concat(text, F.lit("")), "012345678", "999999999")
+    return F.regexp_replace(F.regexp_replace(digits, r"\p{Lu}+", "A"), r"\p{Ll}+", "a")

@@ -4,17 +4,16 @@ The work grows with the square of the number of columns, so the caller names the
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.arithmetic import total
+from footfall.functions.arithmetic import correlation, total
 from footfall.operators.joins import join_crowded, union_all
-from footfall.operators.ordering import distinct_values, running_totals
+from footfall.operators.ordering import running_totals
 from footfall.operators.prepare import having
-from footfall.operators.profiling import plain_values
+from footfall.operators.profiling import Profile, plain_values
 from footfall.session import side_by_side
 from footfall.sources.scratch import materialize
 
@@ -22,22 +21,32 @@ Pair = tuple[str, str]
 PairFields = Callable[[str, str], Mapping[str, Column]]
 
 
-def linear_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's correlation for each pair of two or more numeric columns; null where one of the two is constant."""
-    rows = plain_values(table)
-    return _correlate(rows, _overlaps(rows, columns), "pearson", lambda column, partner: column)
+def correlations(profile: Profile) -> DataFrame:
+    """Pearson's and Spearman's correlation for each pair of two or more numeric columns, in order of their names.
 
-
-def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Like ``linear_correlations``, with Spearman's as well. Tied values share the mean of their ranks."""
-    rows = ranked = plain_values(table).select(*columns)
-    rank_tables = side_by_side(table.sparkSession, lambda name: materialize(_ranks(rows, name)), columns)
-    for name, ranks in zip(columns, rank_tables):
-        ranked = join_crowded(ranked, ranks, [name], "left")
-    overlaps = _overlaps(rows, columns)
-    pearson = _correlate(rows, overlaps, "pearson", lambda column, partner: column)
-    spearman = _correlate(ranked, overlaps, "spearman", partial(_rank_name, columns))
-    return pearson.join(spearman, ["column_x", "column_y", "pair_rows"])
+    Tied values share the mean of their ranks, and a coefficient is null where one of the two columns is constant.
+    Ranks come from the profile's ``number_counts``, which should be stored, so the table is scanned only once more.
+    """
+    spark, columns = profile.table.sparkSession, sorted(profile.numeric)
+    # The column with most values is joined first, while the rows are still narrow.
+    widest_first = sorted(columns, key=profile.distinct_count, reverse=True)
+    rank_tables = side_by_side(spark, lambda name: materialize(_ranks(profile, name)), widest_first)
+    ranked = profile.plain.select(*columns)
+    for name, ranks in zip(widest_first, rank_tables):
+        ranked = join_crowded(ranked, ranks, [name], "left", profile.distinct_count(name))
+
+    def operands(x: str, y: str) -> dict[str, Column]:
+        values = {"x": F.col(x).cast("double"), "y": F.col(y).cast("double")}
+        return values | {"rank_x": F.col(_rank_name(profile, x, y)), "rank_y": F.col(_rank_name(profile, y, x))}
+
+    x, y = F.col("rank_x"), F.col("rank_y")
+    summed = pair_values(ranked, columns, operands).groupBy("pair").agg(
+        F.count("*").alias("pair_rows"),
+        correlation("x", "y").alias("pearson"),
+        F.try_divide(F.sum(x * y), F.sqrt(F.sum(x * x) * F.sum(y * y))).alias("spearman"),
+    )
+    every_pair = _blank_pairs(ranked, columns).join(summed, "pair", "left")
+    return pair_names(every_pair.fillna({"pair_rows": 0}), columns)
 
 
 def category_associations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -62,10 +71,8 @@ def category_associations(table: DataFrame, columns: Sequence[str]) -> DataFrame
     expected = margins.cast("double") / F.col("all_rows")
     rows = total("observed")
     unseen = F.try_divide((rows.cast(exact) * rows.cast(exact) - F.sum(margins)).cast("double"), rows)
-    # A blank row for each pair keeps those without any rows in the result.
-    blanks = table.sparkSession.range(len(_pairs(columns)), numPartitions=1).selectExpr("int(id) AS pair")
     summed = (
-        union_all([with_margins.join(one_row_per_pair, "pair"), blanks])
+        union_all([with_margins.join(one_row_per_pair, "pair"), _blank_pairs(table, columns)])
         .groupBy("pair")
         .agg(
             rows.alias("pair_rows"),
@@ -102,47 +109,30 @@ def _pairs(columns: Sequence[str]) -> list[Pair]:
     return list(combinations(columns, 2))
 
 
-def _overlaps(rows: DataFrame, columns: Sequence[str]) -> dict[Pair, tuple[int, bool]]:
-    """For each pair, the number of rows that hold both values and whether both columns vary in them."""
-    ends = [F.array(F.min(name), F.max(name)).cast("array<double>").alias(name) for name in columns]
-    per_null_pattern = rows.groupBy(*map(F.isnull, columns)).agg(F.count("*").alias("pattern_rows"), *ends)
-
-    def spans(x: str, y: str) -> dict[str, Column]:
-        both = {"low_x": F.col(x)[0], "high_x": F.col(x)[1], "low_y": F.col(y)[0], "high_y": F.col(y)[1]}
-        return both | {"rows": F.col("pattern_rows")}
-
-    varies = (F.min("low_x") < F.max("high_x")) & (F.min("low_y") < F.max("high_y"))
-    per_pair = pair_values(per_null_pattern, columns, spans).groupBy("pair").agg(F.sum("rows"), varies)
-    found = {number: (shared, both_vary) for number, shared, both_vary in per_pair.collect()}
-    return {pair: found.get(number, (0, False)) for number, pair in enumerate(_pairs(columns))}
-
-
-def _correlate(
-    rows: DataFrame, overlaps: Mapping[Pair, tuple[int, bool]], name: str, operand: Callable[[str, str], str]
-) -> DataFrame:
-    """Correlate ``operand(x, y)`` with ``operand(y, x)`` for all pairs at once. ``corr`` raises on a constant."""
-    results = [
-        F.struct(
-            F.lit(x).alias("column_x"),
-            F.lit(y).alias("column_y"),
-            F.lit(shared).cast("long").alias("pair_rows"),
-            (F.corr(operand(x, y), operand(y, x)) if both_vary else F.lit(None).cast("double")).alias(name),
-        )
-        for (x, y), (shared, both_vary) in overlaps.items()
-    ]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+def _blank_pairs(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A row for each pair, which keeps those without any rows in a result."""
+    return table.sparkSession.range(len(_pairs(columns)), numPartitions=1).selectExpr("int(id) AS pair")
 
 
-def _ranks(rows: DataFrame, name: str) -> DataFrame:
-    """For each value of a column, its mean rank among the rows that the column shares with each of the others."""
-    partners = [other for other in rows.columns if other != name]
-    shared = having(rows, name).groupBy(name).agg(*[F.count(other).alias(other) for other in partners])
-    ranks = [
-        (F.col(f"{other}_upto") - (F.col(other) - 1) / 2).alias(_rank_name(rows.columns, name, other))
-        for other in partners
-    ]
-    return running_totals(shared, [], name, partners, distinct_values(rows, name)).select(name, *ranks)
-
+def _ranks(profile: Profile, name: str) -> DataFrame:
+    """For each value of a column, its mean rank among the rows that the column shares with each of the others.
 
-def _rank_name(columns: Sequence[str], name: str, partner: str) -> str:
-    return f"rank_{columns.index(name)}_beside_{columns.index(partner)}"
+    Ranks are counted from the middle one, so that their mean is zero and plain sums of products give the correlation.
+    """
+    shared = {
+        _rank_name(profile, name, partner): F.col("row_count") - F.col(f"without_{number}")
+        for number, partner in enumerate(profile.numeric)
+        if partner != name
+    }
+    exact = F.col("integer" if name in profile.integral else "value").cast(profile.plain.schema[name].dataType)
+    counts = profile.number_counts.where(F.col("column_name") == name)
+    counts = counts.select(exact.alias("exact"), *[rows.alias(rank) for rank, rows in shared.items()])
+    group_rows = profile.distinct_count(name)
+    ranks = [(F.col(f"{rank}_upto") - (F.col(rank) + F.col(f"{rank}_total")) / 2).alias(rank) for rank in shared]
+    return running_totals(counts, [], "exact", list(shared), group_rows).select(F.col("exact").alias(name), *ranks)
+
+
+def _rank_name(profile: Profile, name: str, partner: str) -> str:
+    """Beside all complete partners, a column has the same ranks."""
+    is_complete = partner in profile.extents and profile.extents[partner].is_complete
+    return f"_rank_{profile.numeric.index(name)}_beside_{'all' if is_complete else profile.numeric.index(partner)}"

@@ -6,25 +6,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.associations import pair_names, pair_values
-from footfall.operators.profiling import cells, numeric_columns, plain_values
+from footfall.operators.profiling import Profile, cells, numeric_columns, plain_values
 
 Bounds = Mapping[str, tuple[float, float]]
 
 
 def histograms(table: DataFrame, bins: int = 50) -> DataFrame:
-    """The rows per bin of each numeric column that has values, empty bins included."""
+    """The rows per bin of each numeric column that has values, empty bins included. Two scans and no large shuffle."""
+    plain, numeric = plain_values(table), numeric_columns(table)
+    return _histograms(cells(plain, numeric, "double").withColumn("row_count", F.lit(1)), _bounds(plain, numeric), bins)
+
+
+def histograms_of(profile: Profile, bins: int = 50) -> DataFrame:
+    """The ``histograms`` from a profile's stored value counts, without reading the table."""
+    return _histograms(profile.number_counts, bounds_of(profile), bins)
+
+
+def bounds_of(profile: Profile) -> Bounds:
+    return {name: (extent.low, extent.high) for name, extent in profile.extents.items()}
+
+
+def interactions(table: DataFrame, columns: Sequence[str], bins: int = 20, bounds: Bounds | None = None) -> DataFrame:
+    """For each pair of the numeric columns, the rows in every occupied cell of a ``bins`` by ``bins`` grid.
+
+    Without the columns' ``bounds``, a first scan finds them.
+    """
     plain = plain_values(table)
-    bounds = _bounds(plain, numeric_columns(table))
-    filled = cells(_binned(plain, bounds, bins), list(bounds), "int").groupBy("column_name", "value").count()
-    per_column = filled.groupBy("column_name").agg(
-        F.map_from_entries(F.collect_list(F.struct("value", "count"))).alias("rows_per_bin")
-    )
+    bounds = _bounds(plain, columns) if bounds is None else bounds
+    binned = plain.withColumns({name: _bin(F.col(name), *map(F.lit, ends), bins) for name, ends in bounds.items()})
+    # Rows mostly crowd in few combinations of bins, and only those are spread over the pairs.
+    combos = binned.groupBy(*columns).agg(F.count("*").alias("combo_rows"))
+
+    def cell(x: str, y: str) -> dict[str, Column]:
+        return {"bin_x": F.col(x).cast("int"), "bin_y": F.col(y).cast("int"), "rows": F.col("combo_rows")}
 
+    filled = pair_values(combos, columns, cell).groupBy("pair", "bin_x", "bin_y").agg(F.sum("rows").alias("row_count"))
+    return pair_names(filled, columns)
+
+
+def _histograms(counts: DataFrame, bounds: Bounds, bins: int) -> DataFrame:
     def bound(end: int) -> Column:
         own = [F.when(F.col("column_name") == name, ends[end]) for name, ends in bounds.items()]
         return F.coalesce(*own, F.lit(None).cast("double"))
 
     low, high, number = bound(0), bound(1), F.col("bin")
+    filled = counts.groupBy("column_name", _bin(F.col("value"), low, high, bins).alias("bin")).sum("row_count")
+    per_column = filled.groupBy("column_name").agg(
+        F.map_from_entries(F.collect_list(F.struct(*filled.columns[1:]))).alias("rows_per_bin")
+    )
     return per_column.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins)))).select(
         "column_name",
         number,
@@ -34,14 +63,6 @@ def histograms(table: DataFrame, bins: int = 50) -> DataFrame:
     )
 
 
-def interactions(table: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:
-    """For each pair of the numeric columns, the rows in every occupied cell of a ``bins`` by ``bins`` grid."""
-    plain = plain_values(table)
-    binned = _binned(plain, _bounds(plain, columns), bins)
-    pairs = pair_values(binned, columns, lambda x, y: {"bin_x": F.col(x).cast("int"), "bin_y": F.col(y).cast("int")})
-    return pair_names(pairs.groupBy("pair", "bin_x", "bin_y").agg(F.count("*").alias("row_count")), columns)
-
-
 def _bounds(plain: DataFrame, columns: Sequence[str]) -> Bounds:
     """The lowest and highest value of each column that has any."""
     if not columns:
@@ -50,12 +71,7 @@ def _bounds(plain: DataFrame, columns: Sequence[str]) -> Bounds:
     return {name: (low, high) for name, (low, high) in zip(columns, ends) if low is not None}
 
 
-def _binned(plain: DataFrame, bounds: Bounds, bins: int) -> DataFrame:
-    """Each value replaced by its bin, counted from 1. The highest goes to the last bin, a constant to the first."""
-
-    def bin_of(name: str) -> Column:
-        low, high = bounds[name]
-        number = 1 + F.floor(bins * (F.col(name).cast("double") - low) / (high - low)) if high > low else F.lit(1)
-        return F.when(F.isnotnull(name), F.least(number, F.lit(bins)))
-
-    return plain.withColumns({name: bin_of(name) for name in bounds})
+def _bin(value: Column, low: Column, high: Column, bins: int) -> Column:
+    """A value's bin, counted from 1. The highest goes to the last bin, a constant to the first."""
+    number = F.when(high > low, 1 + F.floor(bins * (value.cast("double") - low) / (high - low))).otherwise(1)
+    return F.when(value.isNotNull(), F.least(number, F.lit(bins))).cast("int")

@@ -47,17 +47,19 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return join_crowded(rows, materialize(table), keys, how)
 
 
-def join_crowded(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_crowded(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner", stored_rows: int | None = None
+) -> DataFrame:
     """Join rows that are not aggregated, and so may crowd on one key, to a stored table with one row per key.
 
     A small table is broadcast and the rows are never shuffled. Keys compress so well that file size alone proves
-    little, so it must also have at most ``spark.footfall.broadcastRows`` rows.
+    little, so it must also have at most ``spark.footfall.broadcastRows`` rows, which are counted unless given.
 
     With a large table, adaptive execution splits a crowded key over many tasks. It does so only if each side has a
     shuffle of its own, which is why the table must be a stored one, and only if no later step relies on the join's
     partitioning, which is why the key is made anew.
     """
-    if stored.count() > size_limit(stored.sparkSession, BROADCAST_ROWS):
+    if (stored.count() if stored_rows is None else stored_rows) > size_limit(stored.sparkSession, BROADCAST_ROWS):
         stored = stored.hint("merge")
     return with_computed_once(rows.join(stored, list(keys), how), keys[0], F.col(keys[0]))
 

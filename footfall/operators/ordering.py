@@ -17,6 +17,8 @@ from footfall.session import ROWS_PER_TASK, size_limit
 from footfall.sources.scratch import materialize
 
 _SLICES_PER_TASK = 4
+# Every task holds all cut points, so there are at most this many; slices grow beyond the limit instead.
+_MOST_SLICES = 100_000
 
 
 def running_totals(
@@ -129,9 +131,8 @@ def _fits_one_task(frame: DataFrame, group_rows: int) -> bool:
 
 def _slice_count(stored: DataFrame) -> int:
     """A few slices for every task that will sort them, so that hashing spreads them evenly."""
-    spark = stored.sparkSession
-    tasks_needed = math.ceil(stored.count() / size_limit(spark, ROWS_PER_TASK))
-    return _SLICES_PER_TASK * min(tasks_needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks_needed = math.ceil(stored.count() / size_limit(stored.sparkSession, ROWS_PER_TASK))
+    return min(_SLICES_PER_TASK * tasks_needed, _MOST_SLICES)
 
 
 def _dense_rank(keys: Sequence[str], value: str) -> Column:

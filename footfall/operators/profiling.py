@@ -4,8 +4,9 @@ Columns of a numeric type are *numeric*; all others are *categorical* and are re
 is null, NaN or infinite. Empty text is a value, text is compared exactly, and repeated rows count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ from pyspark.sql.types import FractionalType, IntegralType, NumericType
 
 from footfall.functions.arithmetic import finite, percent, total
 from footfall.functions.sketches import distinct_estimate, distinct_sketch, fingerprint, lane
-from footfall.operators.joins import union_all, union_labelled
+from footfall.operators.joins import union_all
 from footfall.operators.ordering import first_rows
 from footfall.operators.prepare import having
 from footfall.session import side_by_side
 from footfall.sources.scratch import materialize
 
+_BITS_PER_WORD = 32
 _SUSPECT_TEXT = {
     "line_break_rows": r"[\n\r]",
     "control_rows": r"[\x00-\x1F\x7F]",
@@ -52,15 +54,26 @@ def cells(table: DataFrame, columns: Sequence[str], value_type: str) -> DataFram
     return having(typed.unpivot([], list(columns), "column_name", "value"), "value")
 
 
+class Extent(NamedTuple):
+    """A numeric column's range and number of different values, and whether it is filled in every row with a number."""
+
+    low: float
+    high: float
+    distinct: int
+    is_complete: bool
+
+
 class Profile:
-    """The sections of a table's profile, most of them read from three frequency tables.
+    """The sections of a table's profile, read from three frequency tables that take one scan each.
 
     Those are summed within every task before they are shuffled, so a value that fills a third of a column is no burden.
     """
 
     def __init__(self, table: DataFrame):
         self.table = table
-        self._plain = plain_values(table)
+        self.plain = plain_values(table)
+        self.numeric = numeric_columns(table)
+        self.integral = _columns_of(table, IntegralType)
 
     @cached_property
     def row_count(self) -> int:
@@ -68,47 +81,74 @@ class Profile:
 
     @cached_property
     def number_counts(self) -> DataFrame:
-        """The ``row_count`` of every ``value`` of every numeric column."""
-        integers = _frequencies(cells(self._plain, _columns_of(self.table, IntegralType), "long"))
-        fractions = _frequencies(cells(self._plain, _columns_of(self.table, FractionalType), "double"))
-        # Doubles cannot tell large ids apart, so integers are counted as such and keep their exact value for sorting.
-        integers = integers.withColumns({"integer": F.col("value"), "value": F.col("value").cast("double")})
-        return union_all([integers, fractions])
+        """The ``row_count`` of every ``value`` of every numeric column; ``without_<n>`` of those rows lack a value in
+        numeric column n. Doubles cannot tell large ids apart, so whole numbers keep their exact ``integer`` as well."""
+
+        def cell(name: str) -> Column:
+            integer, fraction = (F.col(name), F.lit(None)) if name in self.integral else (F.lit(None), F.col(name))
+            parts = integer.cast("long").alias("integer"), fraction.cast("double").alias("fraction")
+            return F.struct(F.lit(self.numeric.index(name)).alias("number"), *parts)
+
+        lacks = {f"without_{number}": F.isnull(name) for number, name in enumerate(self.numeric)}
+        in_row = F.array(*map(cell, self.numeric)).cast("array<struct<number: int, integer: long, fraction: double>>")
+        all_cells = self.plain.select(F.inline(in_row), *[flag.alias(name) for name, flag in lacks.items()])
+        value = F.coalesce("fraction", F.col("integer").cast("double"))
+        counted = all_cells.where(value.isNotNull()).groupBy("number", "integer", "fraction")
+        counted = counted.agg(F.count("*").alias("row_count"), *[F.count_if(name).alias(name) for name in lacks])
+        name = F.lit(self.numeric).cast("array<string>")[F.col("number")]
+        return counted.select(name.alias("column_name"), value.alias("value"), "integer", "row_count", *lacks)
+
+    @cached_property
+    def extents(self) -> dict[str, Extent]:
+        """The extent of each numeric column that has a value."""
+        gaps = [F.sum(f"without_{number}") for number in range(len(self.numeric))]
+        figures = self.number_counts.groupBy("column_name").agg(F.min("value"), F.max("value"), F.count("*"), *gaps)
+        rows = figures.collect()
+        with_gaps = {name for row in rows for name, lacking in zip(self.numeric, row[4:]) if lacking}
+        return {name: Extent(low, high, distinct, name not in with_gaps) for name, low, high, distinct, *_ in rows}
+
+    def distinct_count(self, name: str) -> int:
+        """The number of different values of a numeric column."""
+        return self.extents[name].distinct if name in self.extents else 0
 
     @cached_property
     def text_counts(self) -> DataFrame:
         """The ``row_count`` of every ``value`` of every categorical column."""
-        return _frequencies(cells(self._plain, categorical_columns(self.table), "string"))
+        return _frequencies(cells(self.plain, categorical_columns(self.table), "string"))
 
     @cached_property
     def missing_counts(self) -> DataFrame:
         """The ``row_count`` of every pattern of missing cells. ``missing`` holds a flag for each column."""
-        names = [f"missing_{index}" for index in range(len(self.table.columns))]
-        flags = self._plain.select(*map(F.isnull, self.table.columns)).toDF(*names)
-        return _frequencies(flags).select(F.array(*names).alias("missing"), "row_count")
+        return self._patterns(_frequencies(self.plain.select(*self._missing_bits())))
+
+    @cached_property
+    def row_counts(self) -> DataFrame:
+        """Like ``missing_counts``, with the ``different_rows`` of each pattern.
+
+        Rows are matched by a 128-bit hash, so that the table itself is not shuffled. Even among ten trillion rows, the
+        chance that any two different ones share it is below one in a trillion.
+        """
+        # Spark's hash passes over nulls; the pattern tells where they are.
+        hashes = {f"_hash_{seed}": F.xxhash64(F.lit(seed), *self.table.columns) for seed in (1, 2)}
+        different = _frequencies(plain_values(self.table.withColumns(hashes)).select(*hashes, *self._missing_bits()))
+        figures = F.sum("row_count").alias("row_count"), F.count("*").alias("different_rows")
+        return self._patterns(different.groupBy(*different.columns[len(hashes) : -1]).agg(*figures))
 
     def materialize(self) -> None:
         """Compute the frequency tables now and once, for reading many sections from them."""
-        counts = [self.number_counts, self.text_counts, self.missing_counts]
+        counts = [self.number_counts, self.text_counts, self.row_counts]
         stored = side_by_side(self.table.sparkSession, materialize, counts)
-        self.number_counts, self.text_counts, self.missing_counts = stored
+        self.number_counts, self.text_counts, self.row_counts = stored
+        self.missing_counts = self.row_counts.drop("different_rows")
+        self.row_count = self.row_counts.agg(total("row_count")).first()[0]
 
     def overview(self) -> DataFrame:
-        """One row with the table's size, its missing cells and its duplicate rows.
-
-        Rows are matched by a 128-bit hash, so that the table itself is not shuffled. Even among ten trillion rows, the
-        chance that any two different ones share it is below one in a trillion.
-        """
-        names = self.table.columns
-        width, numeric = len(names), len(numeric_columns(self.table))
-        # Spark's hash passes over nulls, so it is also told where they are.
-        contents = [*names, *map(F.isnull, names)]
-        hashes = {f"_hash_{seed}": F.xxhash64(F.lit(seed), *contents) for seed in (1, 2)}
-        missing_in_row = sum(F.isnull(name).cast("int") for name in names).alias("missing")
-        different_rows = _frequencies(plain_values(self.table.withColumns(hashes)).select(*hashes, missing_in_row))
-        rows, missing = total("row_count"), total(F.col("missing") * F.col("row_count"))
-        duplicates = rows - F.count("*")
-        return different_rows.agg(
+        """One row with the table's size, its missing cells and its duplicate rows."""
+        width, numeric = len(self.table.columns), len(self.numeric)
+        missing_in_row = F.size(F.filter("missing", lambda is_missing: is_missing))
+        rows, missing = total("row_count"), total(missing_in_row * F.col("row_count"))
+        duplicates = rows - total("different_rows")
+        return self.row_counts.agg(
             rows.alias("row_count"),
             F.lit(width).alias("column_count"),
             F.lit(numeric).alias("numeric_columns"),
@@ -154,11 +194,11 @@ class Profile:
 
     def extreme_values(self, places: int = 5) -> DataFrame:
         """The lowest and the highest different values of each numeric column, with their frequencies."""
-        sides = {
-            side: first_rows(self.number_counts, ["column_name"], [direction("value"), direction("integer")], places)
-            for side, direction in {"lowest": F.asc, "highest": F.desc}.items()
-        }
-        return union_labelled("side", sides).select("column_name", "side", "position", "value", "row_count")
+        value, integer = F.col("value"), F.col("integer")
+        ends = F.stack(F.lit(2), F.lit("lowest"), value, integer, F.lit("highest"), -value, F.bitwise_not(integer))
+        sided = self.number_counts.select("column_name", value, "row_count", ends.alias("side", "inward", "exactly"))
+        outermost = first_rows(sided, ["column_name", "side"], ["inward", "exactly"], places)
+        return outermost.select("column_name", "side", "position", "value", "row_count")
 
     def category_counts(self) -> DataFrame:
         """Every value of every categorical column, with its frequency."""
@@ -212,6 +252,19 @@ class Profile:
             )
         )
 
+    def _missing_bits(self) -> list[Column]:
+        """A row's missing cells as bits of a few whole numbers, which are much quicker to group by than flags."""
+        names = self.table.columns
+        words = [names[start : start + _BITS_PER_WORD] for start in range(0, len(names), _BITS_PER_WORD)]
+        sums = [sum(F.isnull(name).cast("long") * 2**bit for bit, name in enumerate(word)) for word in words]
+        return [bits.alias(f"_missing_{number}") for number, bits in enumerate(sums)]
+
+    def _patterns(self, counted: DataFrame) -> DataFrame:
+        """Turn the ``_missing_bits`` of a frequency table into ``missing``."""
+        places = [divmod(index, _BITS_PER_WORD) for index in range(len(self.table.columns))]
+        flags = F.array(*[F.getbit(f"_missing_{word}", F.lit(bit)) == 1 for word, bit in places])
+        return counted.select(flags.alias("missing"), *[name for name in counted.columns if name[0] != "_"])
+
     def _all_rows(self) -> Column:
         return F.lit(self.row_count).cast("long")
 
@@ -233,18 +286,22 @@ def findings(column_summary: DataFrame, special_characters: DataFrame) -> DataFr
     return figures.unpivot("column_name", None, "finding", "row_count").where(F.col("row_count") > 0)
 
 
-def drift(earlier: DataFrame, later: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How far each column's values are distributed differently in a later table. Missing counts as a value.
+def drift(earlier: DataFrame, later: DataFrame, aspects: Mapping[str, Column]) -> DataFrame:
+    """How far each column is distributed differently in a later table. Missing counts as a value.
 
+    Columns are compared by their values or, if they are among the ``aspects``, by what that expression makes of them.
     ``distance`` is the share of rows that would have to change for the two to agree, from 0 to 1. ``new_values``
     counts the values that only the later table has, and ``new_pct`` is its share of rows that hold them.
     """
 
     def counts(table: DataFrame, name: str) -> DataFrame:
-        texts = plain_values(table).select(*[F.col(column).cast("string") for column in columns])
-        values = texts.unpivot([], list(columns), "column_name", "value")
+        compared = [aspects.get(column, F.col(column)).cast("string").alias(column) for column in earlier.columns]
+        values = plain_values(table).select(*compared).unpivot([], earlier.columns, "column_name", "value")
         return _frequencies(values).withColumnRenamed("row_count", name)
 
+    def share(condition: Column, rows: str) -> Column:
+        return percent(total(F.when(condition, F.col(rows))), F.sum(rows))
+
     both = (
         union_all([counts(earlier, "before"), counts(later, "after")])
         .groupBy("column_name", "value")
@@ -255,7 +312,9 @@ def drift(earlier: DataFrame, later: DataFrame, columns: Sequence[str]) -> DataF
     return both.groupBy("column_name").agg(
         (F.sum(F.abs(shift)) / 2).alias("distance"),
         F.count_if(is_new).alias("new_values"),
-        percent(total(F.when(is_new, F.col("after"))), F.sum("after")).alias("new_pct"),
+        share(is_new, "after").alias("new_pct"),
+        share(F.isnull("value"), "before").alias("missing_pct_before"),
+        share(F.isnull("value"), "after").alias("missing_pct_after"),
     )
 
 

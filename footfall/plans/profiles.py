@@ -2,14 +2,19 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from footfall.functions.arithmetic import total
+from footfall.functions.dates import MONTH_NAMES
+from footfall.functions.text import text_shape
 from footfall.operators import associations, binning
 from footfall.operators.joins import union_labelled
 from footfall.operators.profiling import Profile, approximate_distinct_counts, drift, findings, numeric_columns
 from footfall.plans.inputs import read_readings
 from footfall.session import side_by_side
 from footfall.sources.landed import read_landed
+from footfall.sources.scratch import materialize
 from footfall.sources.staging import StagingArea
 
 RAW_TABLES = ["hourly_readings", "sensor_locations"]
@@ -19,21 +24,40 @@ CATEGORY_COLUMNS = {
     "sensor_locations": ["direction_1", "direction_2", "status"],
 }
 
-# Ids and dates move on with every delivery; these columns should look much the same from one to the next.
-STEADY_COLUMNS = ["day", "time", "sensor_id", "sensor_name", "hourly_counts"]
+REPORT_FOLDERS = {"hourly_readings": "counts_report", "sensor_locations": "sensors_report"}
+
+# The values of these columns move on with every delivery, so only the way they are written should stay the same.
+MOVING_COLUMNS = ["record_id", "date_time", "year", "mdate"]
+
+# What is accounted for in a stored report: each section's table, and the figure that its entries are summed by.
+_ACCOUNTS = {
+    "overview": ("overview", "row_count"),
+    "columns": ("columns", "distinct_count"),
+    "histograms": ("histograms", "row_count"),
+    "common_values": ("common_values", "row_count"),
+    "extreme_values": ("extreme_values", "row_count"),
+    "categories": ("category_counts", "row_count"),
+    "missing_patterns": ("missing_patterns", "row_count"),
+    "missing_dendrogram": ("missing_dendrogram", "differing_rows"),
+    "interactions": ("interactions", "row_count"),
+    "pearson": ("correlations", "pearson"),
+    "spearman": ("correlations", "spearman"),
+}
 
 
-def write_report(table: DataFrame, report: StagingArea, detailed: bool = False) -> dict[str, DataFrame]:
-    """Write the profile of any table to a report folder, one table per section, and return the stored sections.
+def write_report(table: DataFrame, report: StagingArea) -> dict[str, DataFrame]:
+    """Write the whole profile of any table to a report folder, one table per section, and return the stored sections.
 
-    ``detailed`` adds rank correlations and interaction grids, which cost more than all other sections together.
+    The table is scanned five times: for its numbers, its texts, its rows, their interactions and their correlations.
+    The last two sections need at least two numeric columns.
     """
-    profile, numeric = Profile(table), sorted(numeric_columns(table))
+    profile = Profile(table)
     profile.materialize()
+    bounds = binning.bounds_of(profile)
     sections: dict[str, Callable[[], DataFrame]] = {
         "overview": profile.overview,
         "columns": profile.column_summary,
-        "histograms": lambda: binning.histograms(table),
+        "histograms": lambda: binning.histograms_of(profile),
         "common_values": profile.common_values,
         "extreme_values": profile.extreme_values,
         "category_counts": profile.category_counts,
@@ -41,17 +65,27 @@ def write_report(table: DataFrame, report: StagingArea, detailed: bool = False)
         "missing_patterns": profile.missing_patterns,
         "missing_dendrogram": profile.missing_dendrogram,
     }
-    if len(numeric) > 1 and detailed:
-        sections["correlations"] = lambda: associations.correlations(table, numeric)
-        sections["interactions"] = lambda: binning.interactions(table, numeric)
-    elif len(numeric) > 1:
-        sections["correlations"] = lambda: associations.linear_correlations(table, numeric)
+    if len(profile.numeric) > 1:
+        sections["correlations"] = lambda: associations.correlations(profile)
+        sections["interactions"] = lambda: binning.interactions(table, sorted(profile.numeric), bounds=bounds)
     written = side_by_side(report.spark, lambda name: report.write(name, sections[name](), "replace"), sections)
     stored = dict(zip(sections, written))
     stored["findings"] = report.write("findings", findings(stored["columns"], stored["special_characters"]), "replace")
     return stored
 
 
+def publish_quality_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the whole quality report of both raw tables, and give the entries and the total of every stored section."""
+    area = StagingArea(spark, target)
+
+    def publish(table: str) -> DataFrame:
+        stored = write_report(read_landed(spark, data_dir, table), area.inner(REPORT_FOLDERS[table]))
+        accounts = {name: _account(stored[section], F.abs(figure)) for name, (section, figure) in _ACCOUNTS.items()}
+        return union_labelled("section", accounts)
+
+    return union_labelled("table_name", dict(zip(RAW_TABLES, side_by_side(spark, publish, RAW_TABLES))))
+
+
 def profile_counts_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the quality report of the raw hourly counts to ``counts_report``, and return its column summary."""
     return write_report(read_readings(spark, data_dir), StagingArea(spark, target).inner("counts_report"))["columns"]
@@ -121,8 +155,9 @@ def profile_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure linear and rank correlation between all numeric columns of the hourly counts."""
-    readings = read_readings(spark, data_dir)
-    return associations.correlations(readings, sorted(numeric_columns(readings)))
+    profile = Profile(read_readings(spark, data_dir))
+    profile.number_counts = materialize(profile.number_counts)
+    return associations.correlations(profile)
 
 
 def profile_category_associations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +170,13 @@ def profile_category_associations(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which columns the later deliveries look unlike the full load, before they are merged into it."""
-    return drift(read_readings(spark, data_dir), read_landed(spark, data_dir, "reading_updates"), STEADY_COLUMNS)
+    """Show in which columns the later deliveries look unlike the full load, before they are merged into it.
+
+    Ids and dates are compared by their layout, and months by their spelling: all twelve proper names count as one.
+    """
+    aspects = {name: text_shape(name) for name in MOVING_COLUMNS}
+    aspects["month"] = F.when(F.col("month").isin(*MONTH_NAMES), MONTH_NAMES[0]).otherwise(F.col("month"))
+    return drift(read_readings(spark, data_dir), read_landed(spark, data_dir, "reading_updates"), aspects)
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,5 +184,9 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_distinct_counts(read_readings(spark, data_dir))
 
 
+def _account(section: DataFrame, figure: Column) -> DataFrame:
+    return section.agg(F.count(figure).alias("entries"), total(figure.cast("double")).alias("total"))
+
+
 def _per_raw_table(spark: SparkSession, data_dir: str, section: Callable[[DataFrame], DataFrame]) -> DataFrame:
     return union_labelled("table_name", {name: section(read_landed(spark, data_dir, name)) for name in RAW_TABLES})

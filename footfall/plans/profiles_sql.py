@@ -5,7 +5,8 @@ from itertools import combinations
 
 from pyspark.sql.types import DoubleType, NumericType, StringType
 
-from footfall.plans.profiles import CATEGORY_COLUMNS, RAW_TABLES, STEADY_COLUMNS
+from footfall.functions.dates import MONTH_NAMES
+from footfall.plans.profiles import CATEGORY_COLUMNS, MOVING_COLUMNS, RAW_TABLES
 from footfall.schemas import LANDED_TABLES
 
 
@@ -51,6 +52,13 @@ def _column_summary(table: str, column: str) -> str:
     FROM (SELECT {_value(table, column)} AS v FROM {table})"""
 
 
+def _aspect(column: str) -> str:
+    if column in MOVING_COLUMNS:
+        digits = f"regexp_replace({column}::VARCHAR, '[0-9]', '9', 'g')"
+        return rf"regexp_replace(regexp_replace({digits}, '\p{{Lu}}+', 'A', 'g'), '\p{{Ll}}+', 'a', 'g')"
+    return f"if(month IN {MONTH_NAMES}, 'January', month)" if column == "month" else column
+
+
 def _bin(value: str, bins: int) -> str:
     low, high = f"min({value}::DOUBLE) OVER ()", f"max({value}::DOUBLE) OVER ()"
     return f"""
@@ -66,7 +74,34 @@ def _missing_patterns(table: str) -> str:
     FROM {table} GROUP BY 2, 3"""
 
 
-_NUMERIC_PAIRS = list(combinations(["hourly_counts", "mdate", "record_id", "sensor_id", "time", "year"], 2))
+def _numeric_pairs(table: str) -> list[tuple[str, str]]:
+    return list(combinations(sorted(column for own, column in _columns(NumericType) if own == table), 2))
+
+
+def _interactions(table: str) -> str:
+    return _union(
+        f"""
+        SELECT '{x}' AS column_x, '{y}' AS column_y, bin_x, bin_y, count(*) AS row_count
+        FROM (SELECT {_bin("x", 20)} AS bin_x, {_bin("y", 20)} AS bin_y
+              FROM (SELECT {_value(table, x)} AS x, {_value(table, y)} AS y FROM {table}))
+        WHERE bin_x IS NOT NULL AND bin_y IS NOT NULL GROUP BY ALL"""
+        for x, y in _numeric_pairs(table)
+    )
+
+
+def _correlations(table: str) -> str:
+    return _union(
+        f"""
+        SELECT '{x}' AS column_x, '{y}' AS column_y, count(*) AS pair_rows,
+               CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS pearson,
+               CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(rank_x, rank_y) END AS spearman
+        FROM (SELECT x, y, rank() OVER (ORDER BY x) + (count(*) OVER (PARTITION BY x) - 1) / 2 AS rank_x,
+                     rank() OVER (ORDER BY y) + (count(*) OVER (PARTITION BY y) - 1) / 2 AS rank_y
+              FROM (SELECT {_value(table, x)} AS x, {_value(table, y)} AS y FROM {table})
+              WHERE x IS NOT NULL AND y IS NOT NULL)"""
+        for x, y in _numeric_pairs(table)
+    )
+
 
 PROFILE_COUNTS_REPORT = _union(_column_summary(*column) for column in _columns() if column[0] == "hourly_readings")
 
@@ -151,16 +186,18 @@ WHERE row_count > 0
 PROFILE_DRIFT = _union(
     f"""
     SELECT '{column}' AS column_name, sum(abs(later_share - earlier_share)) / 2 AS distance,
-           count(*) FILTER (earlier = 0) AS new_values, sum(if(earlier = 0, 100, 0) * later_share) AS new_pct
-    FROM (SELECT count(*) FILTER (NOT is_later) AS earlier, count(*) FILTER (is_later) AS later,
+           count(*) FILTER (earlier = 0) AS new_values, sum(if(earlier = 0, 100, 0) * later_share) AS new_pct,
+           sum(if(v IS NULL, 100, 0) * earlier_share) AS missing_pct_before,
+           sum(if(v IS NULL, 100, 0) * later_share) AS missing_pct_after
+    FROM (SELECT v, count(*) FILTER (NOT is_later) AS earlier, count(*) FILTER (is_later) AS later,
                  earlier / nullif(sum(earlier) OVER (), 0) AS earlier_share,
                  later / nullif(sum(later) OVER (), 0) AS later_share
-          FROM (SELECT {column}, false AS is_later FROM hourly_readings
+          FROM (SELECT {_aspect(column)} AS v, false AS is_later FROM hourly_readings
                 UNION ALL
-                SELECT {column}, true FROM reading_updates)
-          GROUP BY {column})
+                SELECT {_aspect(column)}, true FROM reading_updates)
+          GROUP BY v)
     HAVING count(*) > 0"""
-    for column in STEADY_COLUMNS
+    for column in LANDED_TABLES["hourly_readings"].names
 )
 
 PROFILE_MISSING_PATTERNS = _union(map(_missing_patterns, RAW_TABLES))
@@ -191,25 +228,9 @@ FROM distances JOIN chains ON distances.table_name = chains.table_name AND colum
 GROUP BY ALL
 """
 
-PROFILE_INTERACTIONS = _union(
-    f"""
-    SELECT '{x}' AS column_x, '{y}' AS column_y, bin_x, bin_y, count(*) AS row_count
-    FROM (SELECT {_bin(x, 20)} AS bin_x, {_bin(y, 20)} AS bin_y FROM hourly_readings)
-    WHERE bin_x IS NOT NULL AND bin_y IS NOT NULL GROUP BY ALL"""
-    for x, y in _NUMERIC_PAIRS
-)
+PROFILE_INTERACTIONS = _interactions("hourly_readings")
 
-PROFILE_CORRELATIONS = _union(
-    f"""
-    SELECT '{x}' AS column_x, '{y}' AS column_y, count(*) AS pair_rows,
-           CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS pearson,
-           CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(rank_x, rank_y) END AS spearman
-    FROM (SELECT {x} AS x, {y} AS y,
-                 rank() OVER (ORDER BY {x}) + (count(*) OVER (PARTITION BY {x}) - 1) / 2 AS rank_x,
-                 rank() OVER (ORDER BY {y}) + (count(*) OVER (PARTITION BY {y}) - 1) / 2 AS rank_y
-          FROM hourly_readings WHERE {x} IS NOT NULL AND {y} IS NOT NULL)"""
-    for x, y in _NUMERIC_PAIRS
-)
+PROFILE_CORRELATIONS = _correlations("hourly_readings")
 
 PROFILE_CATEGORY_ASSOCIATIONS = _union(
     f"""
@@ -228,3 +249,34 @@ PROFILE_CATEGORY_ASSOCIATIONS = _union(
     for table in RAW_TABLES
     for x, y in combinations(CATEGORY_COLUMNS[table], 2)
 )
+
+
+def _report_sections(table: str) -> dict[str, tuple[str, str]]:
+    """Each section's statement for one table, and the figure that it is summed by."""
+
+    def own_rows(statement: str) -> str:
+        return f"FROM ({statement}) WHERE table_name = '{table}'"
+
+    return {
+        "overview": (own_rows(PROFILE_OVERVIEW), "row_count"),
+        "columns": (_union(_column_summary(table, name) for name in LANDED_TABLES[table].names), "distinct_count"),
+        "histograms": (own_rows(PROFILE_HISTOGRAMS), "row_count"),
+        "common_values": (own_rows(PROFILE_COMMON_VALUES), "row_count"),
+        "extreme_values": (own_rows(PROFILE_EXTREME_VALUES), "row_count"),
+        "categories": (own_rows(PROFILE_CATEGORY_COUNTS), "row_count"),
+        "missing_patterns": (_missing_patterns(table), "row_count"),
+        "missing_dendrogram": (own_rows(_MISSING_DISTANCES), "differing_rows"),
+        "interactions": (_interactions(table), "row_count"),
+        "pearson": (_correlations(table), "abs(pearson)"),
+        "spearman": (_correlations(table), "abs(spearman)"),
+    }
+
+
+PUBLISH_QUALITY_REPORT = _union(
+    f"""
+    SELECT '{table}' AS table_name, '{section}' AS section, count({figure}) AS entries,
+           coalesce(sum({figure}), 0)::DOUBLE AS total
+    FROM ({statement})"""
+    for table in RAW_TABLES
+    for section, (statement, figure) in _report_sections(table).items()
+)
