@@ -1,4 +1,4 @@
-"""The command line: list and run jobs, refresh from two web addresses, and query or publish staged tables."""
+"""The command line: list and run jobs, load from web addresses, and query, publish or tidy staged tables."""
 
 import argparse
 import inspect
@@ -9,12 +9,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from footfall.jobs import JOBS
+from footfall.plans.inputs import read_readings
 from footfall.plans.publishing import publish_staged
-from footfall.plans.refresh import STAGED_TABLES, refresh_from_endpoints
+from footfall.plans.refresh import refresh_from_endpoints
+from footfall.plans.staged_summaries import STAGED_TABLES
+from footfall.plans.updates import load_new_pages, reload_counts
 from footfall.session import build_session
 from footfall.sources.csv_files import write_csv
 from footfall.sources.jdbc_warehouse import JdbcWarehouse
-from footfall.sources.paged_endpoint import PAGE_SIZE, http_endpoint
+from footfall.sources.paged_endpoint import CONNECTIONS, PAGE_SIZE, Retries, http_endpoint
 from footfall.sources.sqlite_warehouse import SqliteWarehouse
 from footfall.sources.staging import StagingArea
 
@@ -40,8 +43,26 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _refresh(arguments: argparse.Namespace) -> None:
     endpoints = [http_endpoint(url, arguments.order_by) for url in (arguments.counts_url, arguments.sensors_url)]
-    options = _job_options(arguments)
-    _deliver(refresh_from_endpoints(build_session(), *endpoints, page_size=arguments.page_size, **options), arguments)
+    options = _paging_options(arguments) | _job_options(arguments)
+    _deliver(refresh_from_endpoints(build_session(), *endpoints, **options), arguments)
+
+
+def _resume(arguments: argparse.Namespace) -> None:
+    endpoint = http_endpoint(arguments.counts_url, arguments.order_by)
+    load = load_new_pages(StagingArea(build_session(), arguments.target), endpoint, **_paging_options(arguments))
+    print(f"{load.records_added} records added from offset {load.start_offset}")
+    if not load.complete:
+        raise SystemExit("a page kept failing; run again to carry on from there")
+
+
+def _reload(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    _deliver(reload_counts(StagingArea(spark, arguments.target), read_readings(spark, arguments.data)), arguments)
+
+
+def _unused(arguments: argparse.Namespace) -> None:
+    for folder in StagingArea(build_session(), arguments.target).unused_folders():
+        print(folder)
 
 
 def _sql(arguments: argparse.Namespace) -> None:
@@ -58,6 +79,11 @@ def _publish(arguments: argparse.Namespace) -> None:
     publish_staged(StagingArea(spark, arguments.target), warehouse, arguments.tables)
 
 
+def _paging_options(arguments: argparse.Namespace) -> dict:
+    retries = Retries(arguments.attempts)
+    return {"page_size": arguments.page_size, "connections": arguments.connections, "retries": retries}
+
+
 def _job_options(arguments: argparse.Namespace) -> dict:
     return {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name)) is not None}
 
@@ -70,7 +96,7 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    target, options, output = _shared_arguments()
+    target, paging, options, output = _shared_arguments()
     parser = argparse.ArgumentParser(prog="footfall", description=__doc__)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
@@ -81,13 +107,22 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--target", help="the staging folder; without it, staged tables are not kept")
     run.set_defaults(command=_run)
 
-    refresh = commands.add_parser("refresh", parents=[target, options, output], help="download and stage everything")
+    refresh = commands.add_parser("refresh", parents=[target, paging, options, output], help="download and stage all")
     refresh.add_argument("counts_url")
     refresh.add_argument("sensors_url")
-    refresh.add_argument("--page-size", type=int, default=PAGE_SIZE)
-    refresh.add_argument("--order-by", help="the source column that keeps the pages in a fixed order")
     refresh.set_defaults(command=_refresh)
 
+    resume = commands.add_parser("resume", parents=[target, paging], help="append the counts past the stored offset")
+    resume.add_argument("counts_url")
+    resume.set_defaults(command=_resume)
+
+    reload = commands.add_parser("reload", parents=[target, output], help="replace the counts and log what changed")
+    reload.add_argument("--data", required=True, help="the folder in which the next full load has landed")
+    reload.set_defaults(command=_reload)
+
+    unused = commands.add_parser("unused", parents=[target], help="list the folders that no table needs any more")
+    unused.set_defaults(command=_unused)
+
     sql = commands.add_parser("sql", parents=[target, output], help="query staged tables")
     sql.add_argument("query")
     sql.add_argument("--set", dest="parameters", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
@@ -102,8 +137,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _shared_arguments() -> list[argparse.ArgumentParser]:
-    target, options, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    target, paging, options, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     target.add_argument("--target", required=True, help="the staging folder")
+    paging.add_argument("--page-size", type=int, default=PAGE_SIZE)
+    paging.add_argument("--connections", type=int, default=CONNECTIONS, help="how many pages to request at a time")
+    paging.add_argument("--attempts", type=int, default=Retries.attempts, help="how often to request a page at most")
+    paging.add_argument("--order-by", help="the source column that keeps the pages in a fixed order")
     options.add_argument(
         "--range", dest="ranges", nargs=2, action="append", metavar=("FIRST", "LAST"), help="replaces the lockdowns"
     )
@@ -111,4 +150,4 @@ def _shared_arguments() -> list[argparse.ArgumentParser]:
     options.add_argument("--partition-by", action="append", metavar="COLUMN", help="splits the fact table")
     output.add_argument("--csv", metavar="FOLDER", help="write the whole result to this new folder")
     output.add_argument("--rows", type=int, default=20, help="otherwise, show this many rows")
-    return [target, options, output]
+    return [target, paging, options, output]

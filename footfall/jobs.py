@@ -19,10 +19,11 @@ from footfall.plans import (
     staging,
     summaries,
     trends,
+    updates,
 )
 from footfall.streaming import ingestion, monitoring, traffic
 
-_BATCH = [refresh, loading, staging, publishing, incremental, register, profiles, quality]
+_BATCH = [refresh, updates, loading, staging, publishing, incremental, register, profiles, quality]
 _ANALYSES = [summaries, comparisons, trends, spatial, models]
 _STREAMS = [ingestion, traffic, monitoring]
 

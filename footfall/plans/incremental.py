@@ -1,6 +1,7 @@
 """Keeping staged tables current from later deliveries, instead of reloading everything."""
 
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from footfall.operators import records
 from footfall.operators.joins import union_all
 from footfall.operators.prepare import enrich_counts
-from footfall.operators.tallies import tally
 from footfall.plans.inputs import FACT_TABLE, read_readings
 from footfall.schemas import DELIVERY, RECORD, only
 from footfall.sources.journal import Journal
 from footfall.sources.landed import read_landed
+from footfall.sources.record_table import record_table
+from footfall.sources.running_tally import RunningTally
+from footfall.sources.scratch import materialize
 from footfall.sources.staging import StagingArea
 
 
@@ -41,52 +44,52 @@ class HourlyPattern:
     """The tally of current records per sensor, weekday and hour, kept up to date batch by batch.
 
     A batch withdraws the versions that its records had from the tally and adds their current ones. Those earlier
-    versions are looked up in the full load, which never changes, and in a table of the records delivered since.
+    versions are looked up in the full load, which must not change, and in a table of the records delivered since. Of
+    both, a batch reads only the ranges of ids that it touches.
     """
 
-    _KEYS = ["sensor_id", "day", "time"]
-    _RECORD = ["record_id", *_KEYS, "hourly_counts"]
+    _RECORD = ["record_id", "sensor_id", "day", "time", "hourly_counts"]
     _DELIVERY = only(DELIVERY, *_RECORD, "received_at", "delivery_id")
-    _TALLY = "sensor_id long, day string, time int, row_count long, readings long, total_counts long"
+    _SENSOR_BITS_PER_PART = 12
+    _TALLY_PARTS = 4096
 
     def __init__(self, area: StagingArea, full_load: DataFrame):
         self._full_load = full_load.select(*self._RECORD)
-        self._delivered = area.merge_table("hourly_pattern_deliveries", self._DELIVERY)
-        self._tally = area.merge_table("hourly_pattern", self._TALLY)
-
-    def rebuild(self) -> None:
-        """Start afresh from the full load, forgetting all deliveries."""
-        self._delivered.clear()
-        self._tally.replace(tally(self._full_load.distinct(), *self._KEYS))
-
-    def apply(self, deliveries: DataFrame, batch: str) -> None:
-        """Apply a batch of deliveries under a name of its own. Applying one again changes nothing."""
-        if self._tally.last_batch() not in (self._delivered.last_batch(), batch):
-            raise RuntimeError(f"batch {self._tally.last_batch()} was interrupted and must be applied again first")
+        self._delivered = record_table(area.path("hourly_pattern_deliveries"), self._DELIVERY, full_load)
+        part_of = F.pmod(F.shiftright(F.zeroifnull("sensor_id"), self._SENSOR_BITS_PER_PART), self._TALLY_PARTS)
+        self._tally = RunningTally(area, "hourly_pattern", "sensor_id long, day string, time int", part_of)
+
+    def apply(self, deliveries: DataFrame) -> None:
+        """Apply a batch of deliveries; applying one again changes nothing.
+
+        The records are counted in full only for the first batch, and after a stop in the middle of one.
+        """
+        self._tally.catch_up(self._delivered.last_batch() or "full load", self._current_records)
         deliveries = deliveries.select(*self._DELIVERY.names)
-        known = union_all([self._full_load, self._delivered.read()])
-        self._tally.merge(records.signed_changes(known, deliveries), self._add_up, batch)
-        self._delivered.merge(deliveries, records.merge_versions, batch)
+        loaded = self._full_load.where(records.in_id_ranges(deliveries))
+        known = union_all([loaded, self._delivered.read(self._delivered.parts_of(deliveries))])
+        changes = materialize(records.signed_changes(known, deliveries))
+        if not changes.isEmpty():
+            version = uuid4().hex
+            self._tally.change(changes, version)
+            self._delivered.merge(records.new_versions(changes), records.with_replaced, version)
 
     def read(self) -> DataFrame:
         stored = self._tally.read().withColumnRenamed("row_count", "records")
         return stored.withColumn("avg_hourly_counts", F.try_divide("total_counts", "readings"))
 
-    def _add_up(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        sign, count = F.col("sign"), F.col("hourly_counts")
-        as_tallies = changes.select(
-            *self._KEYS,
-            sign.alias("row_count"),
-            F.when(count.isNotNull(), sign).alias("readings"),
-            (sign * count).alias("total_counts"),
-        )
-        return tally(stored.unionByName(as_tallies), *self._KEYS).where(F.col("row_count") > 0)
+    def _current_records(self) -> DataFrame:
+        return records.with_replaced(self._full_load.distinct(), self._delivered.read().select(*self._RECORD))
 
 
 def incremental_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stage the full load, then append only the records published since, and return those."""
+    """Append to the staged facts only the records published since the last load, and return those.
+
+    A target without facts is first given the full load.
+    """
     area = StagingArea(spark, target)
-    area.write(FACT_TABLE, enrich_counts(read_readings(spark, data_dir)), "replace")
+    if not area.holds(FACT_TABLE):
+        area.write(FACT_TABLE, enrich_counts(read_readings(spark, data_dir)), "replace")
     return append_new_records(area, read_landed(spark, data_dir, "reading_updates"))
 
 
@@ -96,23 +99,30 @@ def audit_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_readings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stage the full load as ``current_readings``, merge new, late and corrected records into it, and return it."""
-    table = StagingArea(spark, target).merge_table("current_readings", DELIVERY, records.record_part())
-    table.replace(records.loaded_versions(read_readings(spark, data_dir)))
-    table.merge(read_landed(spark, data_dir, "reading_updates"), records.merge_versions)
+    """Merge new, late and corrected records into ``current_readings``, and return that table.
+
+    It starts as the full load. A run rewrites only the parts in which a record changes.
+    """
+    area, readings = StagingArea(spark, target), read_readings(spark, data_dir)
+    table = record_table(area.path("current_readings"), DELIVERY, readings)
+    if table.last_batch() is None and not table.parts():
+        table.replace(records.loaded_versions(readings), batch="full load")
+    deliveries = read_landed(spark, data_dir, "reading_updates")
+    changes = records.signed_changes(table.read(table.parts_of(deliveries)), deliveries)
+    table.merge(materialize(records.new_versions(changes)), records.with_replaced)
     return table.read().select(*RECORD.names, "delivery_id")
 
 
 def maintain_hourly_pattern(
     spark: SparkSession, data_dir: str, target: str | None = None, second_batch_from: date = date(2022, 12, 1)
 ) -> DataFrame:
-    """Summarise the full load by sensor, weekday and hour, then keep that current through two batches of deliveries."""
+    """Keep the summary by sensor, weekday and hour current through two batches of deliveries, and return it.
+
+    It is built from the full load once; later runs on the same target only apply their deliveries.
+    """
     pattern = HourlyPattern(StagingArea(spark, target), read_readings(spark, data_dir))
-    pattern.rebuild()
-    deliveries = read_landed(spark, data_dir, "reading_updates")
-    is_early = F.col("received_at").cast("date") < second_batch_from
-    pattern.apply(deliveries.where(is_early), batch=f"before {second_batch_from}")
-    pattern.apply(deliveries.where(~is_early), batch=f"from {second_batch_from}")
+    for deliveries in records.split_by_receipt(read_landed(spark, data_dir, "reading_updates"), second_batch_from):
+        pattern.apply(deliveries)
     return pattern.read()
 
 

@@ -17,22 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.arithmetic import total
-from footfall.functions.dates import day_type
 from footfall.functions.periods import LOCKDOWNS, DateRanges, Ranges
-from footfall.operators.comparisons import DECLINE, GROWTH, decline, growth, with_period
 from footfall.operators.joins import union_labelled
 from footfall.operators.pages import last_per_key
 from footfall.operators.prepare import cleanse_sensors, enrich_counts
-from footfall.operators.summaries import hourly_pattern, rank_locations
-from footfall.operators.tallies import tally
 from footfall.plans.inputs import FACT_TABLE, SENSOR_TABLE
 from footfall.plans.loading import load_pages
 from footfall.plans.profiles import write_report
+from footfall.plans.staged_summaries import STAGED_TABLES, SUMMARIES, SUMMARY_TABLES, StagedSummaries
 from footfall.schemas import RECORD, SENSOR
 from footfall.session import side_by_side
 from footfall.sources.landed import check_landed, read_landed
-from footfall.sources.paged_endpoint import PAGE_SIZE, Endpoint, download
-from footfall.sources.scratch import materialize
+from footfall.sources.paged_endpoint import CONNECTIONS, PAGE_SIZE, Endpoint, Retries, download
 from footfall.sources.staging import StagingArea
 
 
@@ -84,37 +80,6 @@ class LandedSource:
         return self.read(area)
 
 
-@dataclass(frozen=True)
-class _Summary:
-    """``build`` makes the table from the register and a tally of the facts by ``grain``."""
-
-    grain: tuple[str, ...]
-    build: Callable[[DataFrame, DataFrame], DataFrame]
-    measure: str = "avg_hourly_counts"
-
-
-# Two tallies, and so two scans of the facts, serve all six summaries.
-_BY_HOUR = ("sensor_id", "day", "time")
-_BY_SEASON = ("sensor_id", "month", "period")
-
-
-def _day_type_pattern(counts: DataFrame, sensors: DataFrame) -> DataFrame:
-    return hourly_pattern(counts.withColumn("day_type", day_type("day")), sensors, "day_type")
-
-
-_SUMMARIES = {
-    "top_n_locations_by_day": _Summary(_BY_HOUR, lambda counts, sensors: rank_locations(counts, sensors, "day")),
-    "top_n_locations_by_month": _Summary(_BY_SEASON, lambda counts, sensors: rank_locations(counts, sensors, "month")),
-    "hourly_counts_decline_lockdown": _Summary(_BY_SEASON, decline, DECLINE.difference),
-    "hourly_counts_growth_after_lockdown": _Summary(_BY_SEASON, growth, GROWTH.difference),
-    "avg_hourly_counts_by_day_time": _Summary(_BY_HOUR, lambda counts, sensors: hourly_pattern(counts, sensors, "day")),
-    "avg_hourly_counts_weekday_weekend": _Summary(_BY_HOUR, _day_type_pattern),
-}
-
-SUMMARY_TABLES = tuple(_SUMMARIES)
-STAGED_TABLES = (FACT_TABLE, SENSOR_TABLE, *SUMMARY_TABLES)
-
-
 class Refresh:
     """One run of the refresh. Running it again under the same ``run_id``, in any process, does only what is left.
 
@@ -134,7 +99,7 @@ class Refresh:
     ):
         self.run_id = run_id or uuid4().hex
         self._area, self._counts, self._sensors = area, counts, sensors
-        self._ranges = DateRanges(ranges)
+        self._summaries = StagedSummaries(area, ranges)
         self._partition_by = partition_by
         self._markers = area.root / "_refresh" / self.run_id
 
@@ -144,18 +109,14 @@ class Refresh:
 
     def run(self, summaries: Collection[str] = SUMMARY_TABLES) -> None:
         """Run the unfinished tasks of both inputs, and then those of the named summaries."""
-        spark, finished = self._area.spark, self.finished_tasks()
-        by_grain: dict[tuple[str, ...], list[str]] = {}
-        for table in summaries:
-            if table not in finished:
-                by_grain.setdefault(_SUMMARIES[table].grain, []).append(table)
-        side_by_side(spark, lambda tasks: self._run_in_order(tasks, finished), self._input_tasks())
-        side_by_side(spark, lambda grain: self._stage_summaries(grain, by_grain[grain]), by_grain)
+        finished = self.finished_tasks()
+        side_by_side(self._area.spark, lambda tasks: self._run_in_order(tasks, finished), self._input_tasks())
+        self._summaries.stage([table for table in summaries if table not in finished], done=self._mark)
 
     def figures(self) -> DataFrame:
         """For each of the eight stored tables, its rows and the sum of its main measure, to check a run against."""
         measures = {FACT_TABLE: F.col("hourly_counts"), SENSOR_TABLE: F.lit(0)}
-        measures |= {table: F.col(summary.measure) for table, summary in _SUMMARIES.items()}
+        measures |= {table: F.col(summary.measure) for table, summary in SUMMARIES.items()}
 
         def figures_of(table: str) -> DataFrame:
             measure_total = total(measures[table].cast("double")).alias("measure_total")
@@ -192,18 +153,6 @@ class Refresh:
                 work()
                 self._mark(task)
 
-    def _stage_summaries(self, grain: tuple[str, ...], tables: list[str]) -> None:
-        sensors = self._area.read(SENSOR_TABLE, SENSOR)
-        counts = tally(with_period(self._area.read(FACT_TABLE, RECORD), self._ranges), *grain)
-        if len(tables) > 1:
-            counts = materialize(counts)
-
-        def stage(table: str) -> None:
-            self._area.write(table, _SUMMARIES[table].build(counts, sensors), "replace")
-            self._mark(table)
-
-        side_by_side(self._area.spark, stage, tables)
-
     def _mark(self, task: str) -> None:
         if not (self._markers / task).exists():
             (self._markers / task).create()
@@ -226,13 +175,24 @@ def full_refresh(
 
 
 def refresh_from_endpoints(
-    spark: SparkSession, counts: Endpoint, sensors: Endpoint, target: str, page_size: int = PAGE_SIZE, **options
+    spark: SparkSession,
+    counts: Endpoint,
+    sensors: Endpoint,
+    target: str,
+    page_size: int = PAGE_SIZE,
+    connections: int = CONNECTIONS,
+    retries: Retries = Retries(),
+    **options,
 ) -> DataFrame:
     """Like ``full_refresh``, and with the same ``options``, but downloads the pages itself."""
+
+    def fetch(endpoint: Endpoint) -> Callable[[], DataFrame]:
+        return lambda: download(spark, endpoint, page_size, connections=connections, retries=retries)
+
     refresh = Refresh(
         StagingArea(spark, target),
-        PagedSource(lambda: download(spark, counts, page_size), RECORD, "raw_counts"),
-        PagedSource(lambda: download(spark, sensors, page_size), SENSOR, "raw_sensors"),
+        PagedSource(fetch(counts), RECORD, "raw_counts"),
+        PagedSource(fetch(sensors), SENSOR, "raw_sensors"),
         **options,
     )
     refresh.run()

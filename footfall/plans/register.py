@@ -16,16 +16,21 @@ def detect_sensor_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the sensor versions of all earlier pulls as ``sensor_history``, merge the latest pull, and return them.
+    """Merge the pulls that ``sensor_history`` has not seen into its sensor versions, and return them all.
 
-    The table keeps locations raw, because later pulls are compared with it; they are cleansed on the way out.
+    A new table starts from all pulls but the latest. It keeps locations raw, because later pulls are compared with
+    it; they are cleansed on the way out. Its batches are named by the days of all pulls merged so far.
     """
-    snapshots = read_landed(spark, data_dir, "sensor_snapshots")
-    is_latest = F.col("pulled_on") == snapshots.agg(F.max("pulled_on")).first()[0]
-    earlier = register.versions(snapshots.where(~is_latest))
-    history = StagingArea(spark, target).merge_table("sensor_history", earlier.schema)
-    history.replace(earlier)
-    history.merge(snapshots.where(is_latest), register.merge_pulls)
+    snapshots, pulled_on = read_landed(spark, data_dir, "sensor_snapshots"), F.col("pulled_on")
+    landed = {str(day) for (day,) in snapshots.select(pulled_on).distinct().collect()}
+    history = StagingArea(spark, target).merge_table("sensor_history", register.versions(snapshots).schema)
+    if landed and not history.parts():
+        earlier = sorted(landed)[:-1]
+        history.replace(register.versions(snapshots.where(pulled_on < max(landed))), batch=" ".join(earlier))
+    merged = set((history.last_batch() or "").split())
+    if unseen := landed - merged:
+        pulls = snapshots.where(pulled_on >= min(unseen))
+        history.merge(pulls, register.merge_pulls, " ".join(sorted(merged | landed)))
     return cleanse_sensors(history.read())
 
 

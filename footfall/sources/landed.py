@@ -7,13 +7,13 @@ from footfall.schemas import LANDED_TABLES, require_columns
 
 def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A landed table under its declared schema. No file is opened until a job runs."""
-    return spark.read.schema(LANDED_TABLES[table]).parquet(_path(data_dir, table))
+    return spark.read.schema(LANDED_TABLES[table]).parquet(landed_path(data_dir, table))
 
 
 def check_landed(spark: SparkSession, data_dir: str, table: str) -> None:
     """Raise a ``SchemaError`` unless the stored table holds the declared columns and types."""
-    require_columns(spark.read.parquet(_path(data_dir, table)).schema, LANDED_TABLES[table])
+    require_columns(spark.read.parquet(landed_path(data_dir, table)).schema, LANDED_TABLES[table])
 
 
-def _path(data_dir: str, table: str) -> str:
+def landed_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"

@@ -11,8 +11,10 @@ from footfall.sources.journal import Journal
 from footfall.sources.paths import SharedPath
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Folders = dict[int, list[str]]
 
 _FILES_PER_TASK = 8
+_FOLDERS_PER_PART = 64
 
 
 class MergeTable:
@@ -20,7 +22,10 @@ class MergeTable:
 
     Overwriting Parquet in place loses rows if the job stops halfway. A change therefore writes the parts that it
     touches to a new folder and only then notes in a journal where each part lives. Readers see all of a change or
-    none of it, and untouched parts are neither read nor rewritten. Nothing is ever deleted; see ``unused_folders``.
+    none of it, and untouched parts are neither read nor rewritten.
+
+    A folder that this object wrote and replaced is removed one change later, so that a running stream does not pile
+    up copies. Those of other runs are left alone; see ``unused_folders``.
     """
 
     def __init__(self, folder: SharedPath, schema: StructType | str, part_of: Column | None = None):
@@ -29,20 +34,21 @@ class MergeTable:
         self._journal = Journal(folder / "journal")
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._part_of = part_of
+        self._written: set[str] = set()
 
     @classmethod
-    def rows_at(cls, folder: SharedPath) -> DataFrame | None:
-        """The rows of the merge table in a folder, or ``None`` if there is none."""
+    def at(cls, folder: SharedPath) -> "MergeTable | None":
+        """The merge table in a folder, for reading, or ``None`` if there is none."""
         state = Journal(folder / "journal").latest()
-        return cls(folder, StructType.fromJson(state["schema"])).read() if state else None
+        return cls(folder, StructType.fromJson(state["schema"])) if state else None
 
     def last_batch(self) -> str | None:
         """The name of the batch that was merged last."""
-        return self._state()["batch"]
+        return (self._journal.latest() or {}).get("batch")
 
     def parts(self) -> set[int]:
         """The parts that hold rows."""
-        return set(map(int, self._state()["folders"]))
+        return set(self._folders())
 
     def parts_of(self, rows: DataFrame) -> set[int]:
         """The parts that these rows belong to."""
@@ -52,15 +58,13 @@ class MergeTable:
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The stored rows, or only those of the given parts."""
-        folders = self._state()["folders"]
-        paths = [str(self._data / folder) for part, folder in folders.items() if parts is None or int(part) in parts]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        folders = {part: own for part, own in self._folders().items() if parts is None or part in parts}
+        return self._spark.read.schema(self._schema).parquet(*[str(self._data / name) for name in _all_of(folders)])
 
     def replace(self, rows: DataFrame, parts: Collection[int] | None = None, batch: str | None = None) -> None:
         """Put ``rows`` in the place of the whole table, or of the given parts."""
-        stored = self._state()["folders"]
-        kept = {part: folder for part, folder in stored.items() if parts is not None and int(part) not in parts}
-        written = self._write(rows.select(*self._schema.names), self.parts_of(rows) if parts is None else parts)
+        kept = {part: own for part, own in self._folders().items() if parts is not None and part not in parts}
+        written = self._write(rows, parts)
         if kept.keys() & written.keys():
             raise ValueError("some rows belong to parts that are not being replaced")
         self._record(kept | written, batch)
@@ -75,31 +79,50 @@ class MergeTable:
         parts = self.parts_of(changes)
         self.replace(combine(self.read(parts), changes), parts, batch)
 
-    def clear(self) -> None:
-        """Make the table empty."""
-        self._record({}, batch=None)
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add rows, unless the batch was the last one. A part is rewritten only when it lies in too many folders."""
+        if batch == self.last_batch():
+            return
+        folders = self._folders()
+        scattered = {part for part, own in folders.items() if len(own) >= _FOLDERS_PER_PART}
+        rows = rows.select(*self._schema.names).union(self.read(scattered))
+        for part, own in self._write(rows).items():
+            folders[part] = own if part in scattered else folders.get(part, []) + own
+        self._record(folders, batch)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced parts and unfinished writes. They may be removed while no job uses the table."""
-        in_use = set(self._state()["folders"].values())
+        in_use = set(_all_of(self._folders()))
         folders = [f"{write}/{part}" for write in self._data.names() for part in (self._data / write).names()]
         return [str(self._data / folder) for folder in folders if folder not in in_use]
 
-    def _state(self) -> dict:
-        return self._journal.latest() or {"batch": None, "folders": {}}
-
-    def _record(self, folders: dict[str, str], batch: str | None) -> None:
-        self._journal.append({"batch": batch, "folders": folders, "schema": self._schema.jsonValue()})
-
-    def _write(self, rows: DataFrame, parts: Collection[int]) -> dict[str, str]:
-        """Write the rows to a new folder and tell where each of their parts went."""
-        write = uuid4().hex
+    def _folders(self) -> Folders:
+        noted = (self._journal.latest() or {}).get("folders", {})
+        return {int(part): names.split() for part, names in noted.items()}
+
+    def _record(self, folders: Folders, batch: str | None) -> None:
+        still_read = {*_all_of(self._folders()), *_all_of(folders)}
+        noted = {part: " ".join(own) for part, own in folders.items()}
+        self._journal.append({"batch": batch, "folders": noted, "schema": self._schema.jsonValue()})
+        for name in self._written - still_read:
+            (self._data / name).remove_own()
+        self._written &= still_read
+
+    def _write(self, rows: DataFrame, parts: Collection[int] | None = None) -> Folders:
+        """Write the rows, which belong to these parts or to any, to a new folder and tell where each part went."""
+        write, rows = uuid4().hex, rows.select(*self._schema.names)
         if self._part_of is None:
             rows.write.parquet(str(self._data / write / "part=0"))
         else:
             by_part = rows.withColumn("part", self._part_of)
-            if len(parts) > _FILES_PER_TASK:
+            if parts is None or len(parts) > _FILES_PER_TASK:
                 # Rebalancing gathers a small part in one file and still spreads a large one over many tasks.
                 by_part = by_part.hint("rebalance", F.col("part"))
             by_part.write.partitionBy("part").parquet(str(self._data / write))
-        return {name.removeprefix("part="): f"{write}/{name}" for name in (self._data / write).names()}
+        written = {int(name.removeprefix("part=")): [f"{write}/{name}"] for name in (self._data / write).names()}
+        self._written.update(_all_of(written))
+        return written
+
+
+def _all_of(folders: Folders) -> list[str]:
+    return [name for own in folders.values() for name in own]

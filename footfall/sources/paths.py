@@ -24,6 +24,10 @@ class SharedPath:
         file_system, path = self._hadoop()
         return file_system.exists(path)
 
+    def is_folder(self) -> bool:
+        file_system, path = self._hadoop()
+        return file_system.isDirectory(path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if the folder does not exist."""
         file_system, path = self._hadoop()
@@ -67,6 +71,12 @@ class SharedPath:
         file_system.deleteOnExit(path)
         return folder
 
+    def remove_own(self) -> None:
+        """Remove a folder that the caller itself has made in this run, under a unique name. Use it for no other."""
+        file_system, path = self._hadoop()
+        file_system.cancelDeleteOnExit(path)
+        file_system.delete(path, True)
+
     def _hadoop(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -1,16 +1,36 @@
 """Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.session import is_single_machine
 from footfall.sources.paths import SharedPath
 
+_SCOPE: ContextVar[list[SharedPath]] = ContextVar("scratch_scope")
+
 
 def scratch_folder(spark: SparkSession) -> SharedPath:
-    """A new folder that every executor can reach. It lasts until the application ends."""
-    return SharedPath(spark, _checkpoint_dir(spark)).temporary_folder("footfall")
+    """A new folder that every executor can reach. It lasts until the application or its ``scratch_scope`` ends."""
+    folder = SharedPath(spark, _checkpoint_dir(spark)).temporary_folder("footfall")
+    _SCOPE.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of the block, remove the scratch folders that this thread made in it. Nothing may read them later."""
+    made: list[SharedPath] = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in made:
+            folder.remove_own()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -26,11 +46,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import secrets
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from threading import Lock
 from typing import Any, Literal
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,6 +27,8 @@ _SAVE_MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "appen
 _LAYOUT_FILE = "_layout.json"
 # What a finished write, a stream that appends, and a merge leave in a table's folder.
 _SIGNS_OF_A_TABLE = ("_SUCCESS", "_spark_metadata", "journal")
+# Where the next version of a table is written, where it waits once it is whole, and where the last one goes.
+_DRAFTS, _READY, _REPLACED = "_drafts", "_ready", "_replaced"
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
 # All areas share the session's view names, so one at a time binds them and resolves its query.
 _VIEW_NAMES = Lock()
@@ -71,7 +76,11 @@ class StagingArea:
         self.root = SharedPath(spark, root) if root else scratch_folder(spark)
 
     def path(self, name: str) -> SharedPath:
-        return self.root / table_name(name)
+        """The table's folder. If a replacement was stopped with the old version already gone, it is finished now."""
+        folder, ready = self.root / table_name(name), self.root / _READY / table_name(name)
+        if ready.exists() and not folder.exists():
+            ready.move_to(folder)
+        return folder
 
     def inner(self, name: str) -> StagingArea:
         """A staging area inside this one, for tables that belong together."""
@@ -85,16 +94,31 @@ class StagingArea:
         """Whether a ``write`` has made this table and ran to its end."""
         return (self.path(name) / "_SUCCESS").exists()
 
+    def holds(self, name: str) -> bool:
+        """Whether the table can be read, however it was made."""
+        return holds_table(self.path(name))
+
     def tables(self) -> list[str]:
         """The names of the tables that can be read."""
-        return [name for name in self.root.names() if _TABLE_NAME.fullmatch(name) and holds_table(self.path(name))]
+        names = sorted({*self.root.names(), *(self.root / _READY).names()})
+        return [name for name in names if _TABLE_NAME.fullmatch(name) and self.holds(name)]
+
+    def version(self, name: str) -> str:
+        """A text that changes whenever the table's rows do: its last batch, or else a hash of its file names."""
+        merged = MergeTable.at(self.path(name))
+        if batch := merged and merged.last_batch():
+            return batch
+        names = sorted(file.rpartition("/")[2] for file in self.read(name).inputFiles())
+        return hashlib.sha256(" ".join(names).encode()).hexdigest()
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The stored table, or only its columns in ``schema``."""
-        rows = MergeTable.rows_at(self.path(name))
-        if rows is None:
+        path = self.path(name)
+        if merged := MergeTable.at(path):
+            rows = merged.read()
+        else:
             schema = schema or self._layout(name)[0]
-            rows = self.spark.read.schema(schema).parquet(str(self.path(name)))
+            rows = self.spark.read.schema(schema).parquet(str(path))
         return rows.select(*(schema or rows.schema).names)
 
     def write(
@@ -102,33 +126,64 @@ class StagingArea:
     ) -> DataFrame:
         """Store ``rows`` and return the table as stored. An absent table is created in any mode.
 
-        For an existing table, ``fail`` raises a ``TableExistsError`` and changes nothing, and ``replace`` drops its
-        rows and schema. ``append`` adds to it in its own layout, matching columns by name: those that ``rows`` lacks
-        are null, and unknown or differently typed ones raise a ``SchemaError``.
+        For an existing table, ``fail`` raises a ``TableExistsError`` and changes nothing. ``replace`` exchanges its
+        rows and schema once the new ones are stored, so they may be computed from the table itself. ``append`` adds to
+        it in its own layout, matching columns by name: those that ``rows`` lacks are null, and unknown or differently
+        typed ones raise a ``SchemaError``.
 
         ``partition_by`` gives each value of those columns a folder, so that a filter on them skips all others. That
         costs a shuffle, and stores empty text in them as null.
         """
+        save_mode(mode)
         path = self.path(name)
-        if mode == "fail" and path.exists():
+        if not path.exists():
+            _add_files(path, rows, partition_by)
+        elif mode == "fail":
             raise TableExistsError(f"table {name} already exists in {self.root}")
-        refuse_foreign_folder(path)
-        if mode == "append" and holds_table(path):
+        elif mode == "append" and holds_table(path):
             if not self.is_complete(name):
                 raise ValueError(f"table {name} is kept by a stream or by merges and cannot be appended to")
             schema, partition_by = self._layout(name)
             require_columns(schema, rows.schema)
             rows = self.read(name, schema).limit(0).unionByName(rows, allowMissingColumns=True)
-        laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-        writer = laid_out.write.mode(save_mode(mode)).option("partitionOverwriteMode", "static")
-        # Under the default attempt number, an append would also commit what the tasks of a killed one left behind.
-        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.partitionBy(*partition_by).parquet(str(path))
-        if not (path / _LAYOUT_FILE).exists():
-            layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
-            (path / _LAYOUT_FILE).create(json.dumps(layout))
+            _add_files(path, rows, partition_by)
+        else:
+            with self.replacing(name) as draft:
+                _add_files(draft.path(name), rows, partition_by)
         return self.read(name, rows.schema)
 
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[StagingArea]:
+        """An empty area in which to build the table's next version, under the same name.
+
+        Only if the block succeeds does that version take the table's place, by renaming folders. The last one is set
+        aside and not deleted; see ``unused_folders``.
+        """
+        name = table_name(name)
+        refuse_foreign_folder(self.path(name))
+        draft, ready = StagingArea(self.spark, str(self.root / _DRAFTS / uuid4().hex)), self.root / _READY / name
+        try:
+            yield draft
+            self._set_aside(ready, name)
+            draft.path(name).move_to(ready)
+        finally:
+            draft.root.remove_own()
+        self._set_aside(self.root / name, name)
+        self.path(name)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced tables and parts and of unfinished writes, here and in the areas inside this one.
+
+        No table needs them, so they may be removed while no job is running.
+        """
+        unused = [str(self.root / kind / name) for kind in (_DRAFTS, _REPLACED) for name in (self.root / kind).names()]
+        for name in filter(_TABLE_NAME.fullmatch, self.root.names()):
+            if merged := MergeTable.at(self.path(name)):
+                unused += merged.unused_folders()
+            elif self.path(name).is_folder() and not self.holds(name):
+                unused += self.inner(name).unused_folders()
+        return unused
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables at once and return them as stored."""
         stored = side_by_side(self.spark, lambda name: self.write(name, tables[name], "replace"), tables)
@@ -144,6 +199,10 @@ class StagingArea:
                 self.read(name).createOrReplaceTempView(name)
             return self.spark.sql(text, args=parameters)
 
+    def _set_aside(self, folder: SharedPath, name: str) -> None:
+        if folder.exists():
+            folder.move_to(self.root / _REPLACED / f"{name}-{uuid4().hex}")
+
     def _layout(self, name: str) -> tuple[StructType, list[str]]:
         """The table's schema and partition columns. Without the note, Spark would guess the types of the latter."""
         note = self.path(name) / _LAYOUT_FILE
@@ -151,3 +210,13 @@ class StagingArea:
             return self.spark.read.parquet(str(self.path(name))).schema, []
         layout = json.loads(note.read_text())
         return StructType.fromJson(layout["schema"]), layout["partition_by"]
+
+
+def _add_files(folder: SharedPath, rows: DataFrame, partition_by: Sequence[str]) -> None:
+    laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
+    # Under the default attempt number, an append would also commit what the tasks of a killed one left behind.
+    writer = laid_out.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.partitionBy(*partition_by).parquet(str(folder))
+    if not (folder / _LAYOUT_FILE).exists():
+        layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
+        (folder / _LAYOUT_FILE).create(json.dumps(layout))

@@ -9,9 +9,9 @@ from footfall.functions.arithmetic import total
 from footfall.operators import pages
 from footfall.operators.pages import PAGE_KEY
 from footfall.operators.prepare import enrich_counts
-from footfall.operators.records import current_versions, record_part
+from footfall.operators.records import merge_versions
 from footfall.schemas import DELIVERY, FETCH, RECORD
-from footfall.sources.landed import read_landed
+from footfall.sources.record_table import record_table
 from footfall.sources.staging import StagingArea
 from footfall.streaming.job import StreamJob, for_each_batch
 
@@ -65,28 +65,26 @@ class LatestRecords(StreamJob):
 
     schema = DELIVERY
 
+    _STORED = StructType([*RECORD, DELIVERY["delivery_id"], DELIVERY["received_at"]]).add("deliveries", "long")
+
     def __init__(self, area: StagingArea):
         super().__init__(area)
-        stored = StructType([*RECORD, DELIVERY["delivery_id"], DELIVERY["received_at"]]).add("deliveries", "long")
-        self._table = area.merge_table("latest_records", stored, record_part())
+        self._table = None
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        def merge(deliveries: DataFrame, batch: str) -> None:
-            self._table.merge(deliveries.withColumn("deliveries", F.lit(1)), self._combine, batch)
-
-        return {"latest_records": for_each_batch(stream, merge)}
+        return {"latest_records": for_each_batch(stream.withColumn("deliveries", F.lit(1)), self._merge)}
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return self.area.merge_table("latest_records", self._STORED).read()
 
-    @staticmethod
-    def _combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return current_versions(stored.unionByName(arrived), F.sum("deliveries").alias("deliveries"))
+    def _merge(self, arrived: DataFrame, batch: str) -> None:
+        self._table = self._table or record_table(self.area.path("latest_records"), self._STORED, arrived)
+        self._table.merge(arrived, lambda *both: merge_versions(*both, F.sum("deliveries").alias("deliveries")), batch)
 
 
 def stream_pages_to_staging(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the fetched pages of hourly counts into ``page_records``, and summarise that table per feed and day."""
-    staged = PagesToStaging(StagingArea(spark, target)).replay(read_landed(spark, data_dir, "count_pages"), "fetch_id")
+    staged = PagesToStaging(StagingArea(spark, target)).follow(data_dir, "count_pages", "fetch_id")
     return staged.groupBy("feed_id", "date_key").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("sensor_id").alias("sensors"),
@@ -96,5 +94,4 @@ def stream_pages_to_staging(spark: SparkSession, data_dir: str, target: str | No
 
 def stream_upsert_readings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream new records and corrections into ``latest_records``, and return the latest version of each record."""
-    deliveries = read_landed(spark, data_dir, "reading_updates")
-    return LatestRecords(StagingArea(spark, target)).replay(deliveries, "delivery_id")
+    return LatestRecords(StagingArea(spark, target)).follow(data_dir, "reading_updates", "delivery_id")

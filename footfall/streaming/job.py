@@ -1,5 +1,6 @@
-"""What all streaming jobs share: starting, catching up, and replaying a landed table."""
+"""What all streaming jobs share: starting, catching up, and following a landed table."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from uuid import uuid4
@@ -9,8 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from footfall.operators.ordering import cut_points, with_slice
+from footfall.sources.journal import Journal
+from footfall.sources.landed import landed_path, read_landed
+from footfall.sources.paths import SharedPath
+from footfall.sources.scratch import scratch_scope
 from footfall.sources.staging import StagingArea
 
+_FILES_PER_BATCH = 10_000
+
 
 class StreamJob(ABC):
     """A job that reads Parquet files of the declared ``schema`` from an inbox and keeps tables in a staging area.
@@ -31,18 +38,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say about everything read so far."""
 
-    def start(self, inbox: str, files_per_batch: int = 10_000, **trigger) -> list[StreamingQuery]:
-        """Start the queries on the files in and below ``inbox``. ``trigger`` is as for Spark's stream writer."""
-        reader = self.area.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
+    def start(self, inbox: str, files_per_batch: int = _FILES_PER_BATCH, **trigger) -> list[StreamingQuery]:
+        """Start the queries on the table or the glob of folders ``inbox``. ``trigger`` is as for Spark's writer."""
+        # By default Spark would pass over a file that lands late but was written a week before the newest.
+        reader = self.area.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         queries = []
-        for table, writer in self.writers(reader.parquet(inbox, recursiveFileLookup=True)).items():
+        for table, writer in self.writers(reader.schema(self.schema).parquet(inbox).select(*self.schema.names)).items():
             writer = writer.option("checkpointLocation", str(self.area.root / "_checkpoints" / table))
             queries.append((writer.trigger(**trigger) if trigger else writer).start())
         return queries
 
-    def catch_up(self, inbox: str) -> None:
+    def catch_up(self, inbox: str, files_per_batch: int = _FILES_PER_BATCH) -> None:
         """Process the files that have arrived since the last run, then stop."""
-        queries = self.start(inbox, availableNow=True)
+        queries = self.start(inbox, files_per_batch, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -50,29 +58,63 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def follow(self, data_dir: str, table: str, arrival_order: str, batches: int = 3) -> DataFrame:
+        """Process, in a few batches, whatever a landed table has gained since the last run, and return the result.
+
+        A folder of files is streamed where it lies, and Spark keeps track of the files. It may only grow: if files
+        that were read are gone, their rows would come again in others, so that raises. A table that is a single file
+        cannot be read file by file, and is replayed.
+        """
+        spark = self.area.spark
+        path, rows = SharedPath(spark, landed_path(data_dir, table)), read_landed(spark, data_dir, table)
+        followed = Journal(self._replay_folder() / "followed")
+        witness = followed.latest()
+        if witness and not (path / witness["name"]).exists():
+            raise RuntimeError(f"{path} was replaced since it was last streamed; stream it into a new target")
+        names = path.names() if path.is_folder() else []
+        if not names or (self._replay_folder() / "inbox").exists():
+            return self.replay(rows, arrival_order, batches)
+        if not witness:
+            followed.append({"name": names[0]})
+        self.catch_up(str(path), min(math.ceil(len(rows.inputFiles()) / batches), _FILES_PER_BATCH) or 1)
+        return self.result()
+
     def replay(self, table: DataFrame, arrival_order: str, deliveries: int = 3) -> DataFrame:
-        """Backfill from a landed table, and return the result.
+        """Deliver the rows of any table that no earlier replay has delivered, and return the result.
 
-        The table is cut once into pieces of about equal size by the id ``arrival_order``. They move to the inbox one
-        by one, and the job catches up and stops after each, so an interrupted replay carries on when run again.
+        They are cut into pieces of about equal size by the id ``arrival_order``. The pieces move to an inbox one by
+        one, and the job catches up and stops after each, so an interrupted replay carries on when run again.
         """
-        folder = self.area.root / "_replay" / type(self).__name__
-        waiting, inbox = folder / "waiting", folder / "inbox"
-        if not (waiting / "_SUCCESS").exists():
-            pieces = with_slice(table, arrival_order, cut_points(table, arrival_order, deliveries))
-            pieces.select(*self.schema.names, "slice").write.parquet(str(waiting), "overwrite", partitionBy="slice")
-        if not waiting.names():
-            # With nothing left to deliver, an empty file still lets the job finish its last batch or make its tables.
-            table.select(*self.schema.names).limit(0).write.parquet(str(waiting / f"empty_{uuid4().hex}"))
-        for piece in waiting.names():
-            (waiting / piece).move_to(inbox / piece)
-            self.catch_up(str(inbox))
+        cut, inbox = uuid4().hex, self._replay_folder() / "inbox"
+        waiting = self._replay_folder() / f"waiting_{cut}"
+        new = table.select(*dict.fromkeys([arrival_order, *self.schema.names]))
+        if inbox.exists():
+            new = new.exceptAll(self.area.spark.read.schema(new.schema).parquet(f"{inbox}/*"))
+        try:
+            pieces = with_slice(new, arrival_order, cut_points(new, arrival_order, deliveries))
+            pieces.write.parquet(str(waiting), partitionBy="slice")
+            if not waiting.names():
+                # With nothing to deliver, an empty file still lets the job finish its last batch or make its tables.
+                new.limit(0).write.parquet(str(waiting / "empty"))
+            for number, piece in enumerate(waiting.names()):
+                (waiting / piece).move_to(inbox / f"{cut}_{number}")
+                self.catch_up(f"{inbox}/*")
+        finally:
+            waiting.remove_own()
         return self.result()
 
+    def _replay_folder(self) -> SharedPath:
+        return self.area.root / "_replay" / type(self).__name__
+
 
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """A writer that hands every batch and its name to ``apply``. A batch that is replayed keeps its name."""
-    return stream.writeStream.foreachBatch(lambda rows, number: apply(rows, f"batch {number}"))
+
+    def apply_and_tidy(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply(rows, f"batch {number}")
+
+    return stream.writeStream.foreachBatch(apply_and_tidy)
 
 
 def appended_to(stream: DataFrame, area: StagingArea, table: str) -> DataStreamWriter:

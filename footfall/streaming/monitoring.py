@@ -6,11 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.functions.arithmetic import total
 from footfall.functions.dates import hour_from_number, hour_number, leading_date
+from footfall.operators.joins import look_up
 from footfall.operators.prepare import having, on_the_hour
 from footfall.operators.tallies import tally
 from footfall.plans.inputs import read_readings
 from footfall.schemas import DELIVERY
-from footfall.sources.landed import read_landed
 from footfall.sources.scratch import materialize
 from footfall.sources.staging import StagingArea
 from footfall.streaming.job import StreamJob, appended_to, for_each_batch
@@ -20,18 +20,27 @@ class SurgeAlerts(StreamJob):
     """Appends an alert for each delivery whose count is far above the usual for its sensor, weekday and hour.
 
     The usual is the mean of ``history`` and needs ``min_readings`` behind it. A count alerts if it is at least
-    ``min_count`` and more than ``factor`` times that mean. The stream never changes the baseline.
+    ``min_count`` and more than ``factor`` times that mean. The stream never changes the baseline, and a batch
+    is joined only to the baselines of its own sensors and hours.
     """
 
     schema = DELIVERY
 
     _SLOT = ["sensor_id", "day", "time"]
+    _ALERTS = (
+        "delivery_id long, record_id long, sensor_id long, date_time string, hourly_counts long, "
+        "baseline_readings long, baseline_avg double"
+    )
+    _DELIVERY_BITS_PER_PART = 28
+    _ALERT_PARTS = 4096
 
     def __init__(
         self, area: StagingArea, history: DataFrame, factor: float = 2, min_count: int = 50, min_readings: int = 3
     ):
         super().__init__(area)
         self._factor, self._min_count = factor, min_count
+        part_of = F.pmod(F.shiftright("delivery_id", self._DELIVERY_BITS_PER_PART), self._ALERT_PARTS)
+        self._alerts = area.merge_table("surge_alerts", self._ALERTS, part_of)
         usual = tally(having(history, *self._SLOT).where(F.col("hourly_counts") >= 0), *self._SLOT)
         self._baselines = materialize(
             usual.where(F.col("readings") >= min_readings).select(
@@ -42,17 +51,15 @@ class SurgeAlerts(StreamJob):
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        count = F.col("hourly_counts")
-        alerts = (
-            stream.where(count >= self._min_count)
-            .join(self._baselines, self._SLOT)
-            .where(count > self._factor * F.col("baseline_avg"))
-            .select("delivery_id", "record_id", "sensor_id", "date_time", count, "baseline_readings", "baseline_avg")
-        )
-        return {"surge_alerts": appended_to(alerts, self.area, "surge_alerts")}
+        return {"surge_alerts": for_each_batch(stream.where(F.col("hourly_counts") >= self._min_count), self._alert)}
 
     def result(self) -> DataFrame:
-        return self.area.read("surge_alerts")
+        return self._alerts.read()
+
+    def _alert(self, arrived: DataFrame, batch: str) -> None:
+        needed = look_up(self._baselines, arrived.select(*self._SLOT).distinct(), self._SLOT, "left_semi")
+        compared = look_up(arrived, needed, self._SLOT)
+        self._alerts.append(compared.where(F.col("hourly_counts") > self._factor * F.col("baseline_avg")), batch)
 
 
 class ReportingSessions(StreamJob):
@@ -157,18 +164,18 @@ class LateArrivals(StreamJob):
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the later deliveries and append to ``surge_alerts`` those far above the usual traffic of the full load."""
-    return _replay_updates(SurgeAlerts(StagingArea(spark, target), read_readings(spark, data_dir)), data_dir)
+    return _follow_updates(SurgeAlerts(StagingArea(spark, target), read_readings(spark, data_dir)), data_dir)
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the later deliveries into ``reporting_sessions``, in which a sensor's outages show as breaks."""
-    return _replay_updates(ReportingSessions(StagingArea(spark, target)), data_dir)
+    return _follow_updates(ReportingSessions(StagingArea(spark, target)), data_dir)
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the later deliveries, watch how late they are, and set late and undated ones aside."""
-    return _replay_updates(LateArrivals(StagingArea(spark, target)), data_dir)
+    return _follow_updates(LateArrivals(StagingArea(spark, target)), data_dir)
 
 
-def _replay_updates(job: StreamJob, data_dir: str) -> DataFrame:
-    return job.replay(read_landed(job.area.spark, data_dir, "reading_updates"), "delivery_id")
+def _follow_updates(job: StreamJob, data_dir: str) -> DataFrame:
+    return job.follow(data_dir, "reading_updates", "delivery_id")

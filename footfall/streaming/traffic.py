@@ -7,12 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from footfall.functions.dates import month_number
 from footfall.operators.joins import union_all
 from footfall.operators.prepare import dated, having
-from footfall.operators.records import record_part
 from footfall.operators.summaries import top_locations
 from footfall.operators.tallies import tally
-from footfall.plans.inputs import read_readings, read_sensors
+from footfall.plans.inputs import read_sensors
 from footfall.schemas import RECORD, only
 from footfall.session import cached
+from footfall.sources.record_table import record_table
 from footfall.sources.staging import StagingArea
 from footfall.streaming.job import StreamJob, for_each_batch
 
@@ -21,7 +21,7 @@ class DailyTotals(StreamJob):
     """Keeps each sensor's traffic per day, counting a record once however far apart its copies arrive.
 
     The ids seen so far grow with the whole history, so they are kept in a table, not in the executors' state. A batch
-    looks only at the ranges of ids that it touches.
+    looks only at the ranges of ids that it touches, and appends its own.
     """
 
     schema = only(RECORD, "record_id", "date_time", "sensor_id", "hourly_counts")
@@ -30,7 +30,7 @@ class DailyTotals(StreamJob):
 
     def __init__(self, area: StagingArea):
         super().__init__(area)
-        self._counted = area.merge_table("daily_totals_records", only(RECORD, "record_id"), record_part())
+        self._counted = None
         self._totals = area.merge_table("daily_totals", self._TOTALS, month_number("calendar_date"))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -40,13 +40,14 @@ class DailyTotals(StreamJob):
         return self._totals.read()
 
     def _count(self, arrived: DataFrame, batch: str) -> None:
-        id_ranges = self._counted.parts_of(arrived)
-        counted = self._counted.read(id_ranges)
+        if self._counted is None:
+            self._counted = record_table(self.area.path("daily_totals_records"), only(RECORD, "record_id"), arrived)
+        counted = self._counted.read(self._counted.parts_of(arrived))
         usable = dated(having(arrived, "sensor_id", "hourly_counts")).drop("date_time")
         with cached(usable.distinct().join(counted, "record_id", "left_anti")) as new:
             # Totals come first: a batch that is replayed between the two steps still finds its records new.
             self._totals.merge(new, self._add_up, batch)
-            self._counted.replace(counted.union(new.select("record_id")), id_ranges, batch)
+            self._counted.append(new, batch)
 
     @staticmethod
     def _add_up(stored: DataFrame, records: DataFrame) -> DataFrame:
@@ -91,10 +92,10 @@ class TopLocations(StreamJob):
 
 def stream_daily_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the hourly counts, repeats and late records included, into ``daily_totals`` per sensor."""
-    return DailyTotals(StagingArea(spark, target)).replay(read_readings(spark, data_dir), "record_id")
+    return DailyTotals(StagingArea(spark, target)).follow(data_dir, "hourly_readings", "record_id")
 
 
 def stream_top_locations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the hourly counts and keep the ten busiest locations of each weekday in ``top_locations``."""
     job = TopLocations(StagingArea(spark, target), read_sensors(spark, data_dir))
-    return job.replay(read_readings(spark, data_dir), "record_id")
+    return job.follow(data_dir, "hourly_readings", "record_id")

@@ -6,12 +6,20 @@ import pytest
 
 from footfall.operators import records, register
 from footfall.operators.prepare import enrich_counts
-from footfall.plans.incremental import HourlyPattern, append_new_records
+from footfall.plans.incremental import (
+    HourlyPattern,
+    append_new_records,
+    incremental_load,
+    maintain_hourly_pattern,
+    upsert_readings,
+)
 from footfall.plans.incremental_sql import MAINTAIN_HOURLY_PATTERN, UPSERT_READINGS
 from footfall.plans.inputs import FACT_TABLE, read_readings
+from footfall.plans.register import sensor_history
 from footfall.schemas import DELIVERY, RECORD, SNAPSHOT
 from footfall.sources.landed import read_landed
-from tests.building import delivery, frame, reading, sensor, tuples
+from footfall.sources.record_table import record_table
+from tests.building import delivery, frame, reading, sensor, tuples, write_landed
 from tests.comparing import assert_matches_sql
 from tests.stopping import stopped_before_recording
 
@@ -51,7 +59,7 @@ def test_a_half_finished_append_is_completed(spark, loaded_area):
 
 def test_upserts_in_any_order_with_repeats_and_a_stop_give_the_same_table(spark, odd_dir, area):
     updates = read_landed(spark, odd_dir, "reading_updates")
-    table = area.merge_table("current", DELIVERY, records.record_part())
+    table = record_table(area.path("current"), DELIVERY, updates)
     table.replace(records.loaded_versions(read_readings(spark, odd_dir)))
     loaded = table.read().count()
     with stopped_before_recording("journal"):
@@ -64,9 +72,8 @@ def test_upserts_in_any_order_with_repeats_and_a_stop_give_the_same_table(spark,
 
 def test_a_correction_moves_its_record_and_removes_the_emptied_group(spark, area):
     pattern = HourlyPattern(area, frame(spark, [record(1, 5), record(1, 5)], RECORD))
-    pattern.rebuild()
-    pattern.apply(deliveries_of(spark, record(1, 9, sensor_id=2), first_id=5), "newer")
-    pattern.apply(deliveries_of(spark, record(1, 7, sensor_id=3), first_id=4), "older")
+    pattern.apply(deliveries_of(spark, record(1, 9, sensor_id=2), first_id=5))
+    pattern.apply(deliveries_of(spark, record(1, 7, sensor_id=3), first_id=4))
     assert tuples(pattern.read()) == [(2, "Monday", 8, 1, 1, 9, 9.0)]
 
 
@@ -74,16 +81,48 @@ def test_the_pattern_equals_a_rebuild_after_a_stop_and_repeated_batches(spark, o
     updates = read_landed(spark, odd_dir, "reading_updates")
     late, early = updates.where("delivery_id >= 100"), updates.where("delivery_id < 100")
     pattern = HourlyPattern(area, read_readings(spark, odd_dir))
-    pattern.rebuild()
     with stopped_before_recording("hourly_pattern_deliveries"):
-        pattern.apply(late, "late")
-    with pytest.raises(RuntimeError, match="late was interrupted"):
-        pattern.apply(early, "early")
-    for deliveries, name in [(late, "late"), (early, "early"), (late, "late")]:
-        pattern.apply(deliveries, name)
+        pattern.apply(late)
+    for deliveries in (early, late, early):
+        pattern.apply(deliveries)
     assert_matches_sql(pattern.read(), MAINTAIN_HOURLY_PATTERN, odd_dir)
 
 
+@pytest.mark.parametrize(
+    "job, table, columns, expected",
+    [
+        (incremental_load, FACT_TABLE, ["record_id", "hourly_counts"], [(10, 1), (20, 2), (30, 4)]),
+        (upsert_readings, "current_readings", ["record_id", "hourly_counts"], [(10, 8), (20, 2), (30, 4)]),
+        (maintain_hourly_pattern, "hourly_pattern", ["row_count", "total_counts"], [(3, 14)]),
+    ],
+)
+def test_runs_on_one_target_keep_what_earlier_deliveries_brought(spark, area, tmp_path, job, table, columns, expected):
+    november = [delivery(1, "2022-11-08T00:00", record(20, 2)), delivery(2, "2022-11-08T00:00", record(10, 8))]
+    december = [delivery(3, "2022-12-08T00:00", record(30, 4))]
+    for run, deliveries in enumerate([november, december, december]):
+        landed = write_landed(tmp_path / f"run_{run}", hourly_readings=[record(10)], reading_updates=deliveries)
+        job(spark, landed, str(area.root))
+    assert sorted(tuples(area.read(table), *columns)) == expected
+
+
+def test_new_records_leave_the_files_of_older_ones_untouched(spark, sample_dir, area, tmp_path):
+    readings, updates = read_readings(spark, sample_dir), read_landed(spark, sample_dir, "reading_updates")
+    readings.write.parquet(str(tmp_path / "hourly_readings.parquet"))
+    new = updates.where(updates.record_id > readings.agg({"record_id": "max"}).first()[0])
+    files = []
+    for deliveries in (new.limit(0), new, new.limit(0)):
+        deliveries.write.parquet(str(tmp_path / "reading_updates.parquet"), mode="append")
+        files.append(set(upsert_readings(spark, str(tmp_path), str(area.root)).inputFiles()))
+    assert files[0] < files[1] == files[2]
+
+
+def test_the_history_outlives_the_pulls_that_it_was_made_from(spark, area, tmp_path):
+    for run, (month, status) in enumerate([(1, "A"), (2, "I"), (2, "I")]):
+        pull = [sensor(1, status=status, pulled_on=date(2020, month, 15))]
+        history = sensor_history(spark, write_landed(tmp_path / f"run_{run}", sensor_snapshots=pull), str(area.root))
+    assert sorted(tuples(history, "version_no", "status", "valid_to")) == [(1, "A", date(2020, 2, 15)), (2, "I", None)]
+
+
 def test_merging_a_pull_closes_and_opens_versions_once(spark):
     months = [date(2020, month, 15) for month in range(1, 5)]
     pulls = [sensor(1, status=status, pulled_on=month) for month, status in zip(months, "AAIA")]

@@ -45,12 +45,16 @@ def test_a_restart_redoes_only_unfinished_tasks_and_ends_with_the_right_tables(o
     before = data_files(area)
 
     refresh().run()
-    assert {file.parts[0] for file in before ^ data_files(area)} == {"sensor", "top_n_locations_by_month"}
+    redone = {"sensor", "top_n_locations_by_month"}
+    assert {file.parts[0] for file in before ^ data_files(area)} == {*redone, "_replaced"}
+    assert {Path(folder).name.split("-")[0] for folder in area.unused_folders()} == redone
     assert len(refresh().finished_tasks()) == 12
     for table, statement in TABLES.items():
         assert_matches_sql(area.read(table), f"SELECT * FROM ({statement})", odd_dir)
-    assert {"overview", "columns", "histograms", "correlations", "missing_patterns"} <= set(
-        area.inner("counts_report").tables()
+    assert all(
+        {"overview", "columns", "histograms", "interactions", "missing_patterns"} <= set(report.tables())
+        and {"pearson", "spearman"} <= set(report.read("correlations").columns)
+        for report in map(area.inner, ["counts_report", "sensors_report"])
     )
 
 

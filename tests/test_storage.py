@@ -11,6 +11,7 @@ from footfall.sources import scratch
 from footfall.sources.csv_files import read_csv, write_csv
 from footfall.sources.journal import Journal
 from footfall.sources.merge_table import MergeTable
+from footfall.sources.paths import SharedPath
 from footfall.sources.staging import TableExistsError
 from tests.building import AWKWARD_TEXTS, frame, sensor, tuples
 
@@ -32,6 +33,31 @@ def test_replace_takes_the_new_schema(spark, area):
     assert [row.asDict() for row in area.read("numbers").collect()] == [{"text": "a"}]
 
 
+def test_a_failed_replace_leaves_the_old_rows_and_no_litter(spark, area):
+    area.write("numbers", spark.range(2))
+    with pytest.raises(Exception, match="on purpose"):
+        area.write("numbers", spark.range(5).select(F.raise_error("on purpose").cast("long").alias("id")), "replace")
+    assert (ids(area.read("numbers")), area.unused_folders()) == ([0, 1], [])
+
+
+def test_a_table_can_be_replaced_with_a_filter_of_itself(spark, area):
+    report = area.inner("report")
+    report.write("numbers", spark.range(4))
+    assert ids(report.write("numbers", report.read("numbers").where("id > 1"), "replace")) == [2, 3]
+    assert ids(spark.read.parquet(*area.unused_folders())) == [0, 1, 2, 3]
+
+
+@pytest.mark.parametrize("moves, expected", [(0, [0]), (1, [0]), (2, [0, 1])])
+def test_a_replace_that_stops_between_its_renames_leaves_one_whole_version(spark, area, monkeypatch, moves, expected):
+    area.write("numbers", spark.range(1))
+    move_to, allowed = SharedPath.move_to, iter(range(moves))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError), area.replacing("numbers") as draft:
+        draft.write("numbers", spark.range(2))
+        patch.setattr(SharedPath, "move_to", lambda *paths: (next(allowed), move_to(*paths)))
+    assert (area.tables(), ids(area.read("numbers"))) == (["numbers"], expected)
+    assert ids(area.write("numbers", spark.range(7, 8), "replace")) == [7]
+
+
 def test_replace_redoes_a_half_written_table_but_spares_other_files(spark, area):
     area.write("numbers", spark.range(2))
     Path(str(area.path("numbers") / "_SUCCESS")).unlink()
@@ -92,11 +118,21 @@ def test_sql_parameters_are_values_and_never_text_of_the_query(spark, area):
     assert tuples(area.sql("SELECT * FROM names WHERE name = ?", ["' OR ''='"])) == []
 
 
-def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
-    stored = scratch.materialize(spark.range(3))
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert all(shared.removeprefix("file:") in file for file in stored.inputFiles())
-    assert ids(stored) == [0, 1, 2]
+def test_scratch_tables_lie_in_the_shared_checkpoint_folder_until_their_scope_ends(spark, configure, tmp_path):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False, "spark.checkpoint.dir": str(tmp_path)})
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope():
+        scratch.materialize(spark.range(3))
+        assert len(list(tmp_path.iterdir())) == 2
+    assert len(list(tmp_path.iterdir())) == 1
+    assert all(str(tmp_path) in file for file in lasting.inputFiles())
+    assert ids(lasting) == [0, 1, 2]
+
+
+def test_one_machine_falls_back_to_a_local_folder_without_changing_the_session(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    without_setter = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert scratch._checkpoint_dir(SimpleNamespace(conf={}, sparkContext=without_setter)) == str(tmp_path)
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
@@ -131,6 +167,24 @@ def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, tens):
     assert [Path(folder).name for folder in tens.unused_folders()] == ["part=1"]
 
 
+def test_a_table_removes_the_copies_that_it_replaced_itself_and_no_others(spark, area, tens):
+    later_run = area.merge_table("tens", "id long", part_of=F.floor(F.col("id") / 10))
+    for number in range(11, 15):
+        later_run.merge(spark.range(number, number + 1), lambda stored, changes: stored.union(changes))
+    left = sorted(ids(spark.read.parquet(folder)) for folder in area.unused_folders())
+    assert left == [[10, 11, 12, 13, 15], [10, 15]]
+
+
+def test_an_append_keeps_all_files_until_a_part_is_too_scattered(spark, tens, monkeypatch):
+    monkeypatch.setattr("footfall.sources.merge_table._FOLDERS_PER_PART", 3)
+    before = set(tens.read().inputFiles())
+    for number in (11, 12, 12):
+        tens.append(spark.range(number, number + 1), f"batch {number}")
+    assert before < set(tens.read().inputFiles())
+    tens.append(spark.range(13, 14), "last")
+    assert (ids(tens.read({1})), len(tens.read({1}).inputFiles())) == ([10, 11, 12, 13, 15], 1)
+
+
 def test_a_merge_table_is_open_to_sql_but_not_to_appends(spark, area, tens):
     assert tuples(area.sql("SELECT count(*), max(id) FROM tens")) == [(24, 115)]
     with pytest.raises(ValueError, match="cannot be appended to"):

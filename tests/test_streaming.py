@@ -1,10 +1,13 @@
 """Streams end with the same result for any arrival order, and after a stop in the middle of a batch."""
 
+import shutil
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.jobs import JOBS
 from footfall.plans.inputs import read_readings, read_sensors
 from footfall.plans.loading_sql import LOAD_COUNT_PAGES
 from footfall.schemas import DELIVERY, FETCH
@@ -18,6 +21,7 @@ from footfall.streaming.traffic_sql import STREAM_DAILY_TOTALS, STREAM_TOP_LOCAT
 from tests.building import delivery, fetch, frame, reading, tuples
 from tests.comparing import assert_matches_sql
 from tests.stopping import stopped_before_recording
+from tests.test_jobs_against_sql import statement_of
 
 # The job, its input, the table that it writes last in a batch, and its final result.
 STREAMS = [
@@ -29,6 +33,16 @@ STREAMS = [
     (LateArrivals, "reading_updates", "delivery_timeliness", STREAM_LATE_ARRIVALS),
 ]
 
+STREAMED_TABLES = {
+    "stream_pages_to_staging": "count_pages",
+    "stream_upsert_readings": "reading_updates",
+    "stream_daily_totals": "hourly_readings",
+    "stream_top_locations": "hourly_readings",
+    "stream_surge_alerts": "reading_updates",
+    "stream_reporting_sessions": "reading_updates",
+    "stream_late_arrivals": "reading_updates",
+}
+
 
 def forget_last_commit(tmp_path) -> None:
     """Make it look as if the job stopped after its last batch was stored but before Spark noted that."""
@@ -56,6 +70,36 @@ def test_scattered_arrival_with_stops(spark, odd_dir, area, tmp_path, job_type,
     assert_matches_sql(new_job().result().drop("date_key", "day_type"), statement, odd_dir)
 
 
+@pytest.mark.parametrize("job, table", STREAMED_TABLES.items())
+def test_a_later_run_reads_the_files_that_have_landed_since(spark, odd_dir, area, tmp_path, job, table):
+    rows, name = pq.read_table(f"{odd_dir}/{table}.parquet"), f"{table}.parquet"
+    landed = shutil.copytree(odd_dir, tmp_path / "landed", ignore=shutil.ignore_patterns(name))
+    (landed / name).mkdir()
+    for run in (0, 1):
+        pq.write_table(rows[run::2], landed / name / f"part-{run}.parquet")
+        result = JOBS[job](spark, str(landed), str(area.root))
+    assert_matches_sql(result, statement_of(job), odd_dir)
+    assert not list(tmp_path.glob("staging/_replay/**/*.parquet"))
+
+
+def test_a_later_run_reads_the_rows_that_a_single_file_has_gained(spark, odd_dir, area, tmp_path):
+    rows = pq.read_table(f"{odd_dir}/reading_updates.parquet")
+    for so_far in (rows[::2], rows):
+        pq.write_table(so_far, tmp_path / "reading_updates.parquet")
+        result = JOBS["stream_upsert_readings"](spark, str(tmp_path), str(area.root))
+    assert_matches_sql(result, STREAM_UPSERT_READINGS, odd_dir)
+
+
+def test_a_folder_that_was_replaced_is_not_counted_again(spark, odd_dir, area, tmp_path):
+    def land_and_stream() -> None:
+        read_readings(spark, odd_dir).write.parquet(str(tmp_path / "hourly_readings.parquet"), mode="overwrite")
+        stream_daily_totals(spark, str(tmp_path), str(area.root))
+
+    land_and_stream()
+    with pytest.raises(RuntimeError, match="was replaced"):
+        land_and_stream()
+
+
 def test_a_replay_that_is_run_again_repeats_no_alert(spark, odd_dir, area, tmp_path):
     assert not stream_surge_alerts(spark, odd_dir, str(area.root)).isEmpty()
     forget_last_commit(tmp_path)
