@@ -10,6 +10,7 @@ from footfall.operators.joins import union_labelled
 from footfall.schemas import RECORD, SENSOR
 from footfall.session import side_by_side
 from footfall.sources.landed import read_landed
+from footfall.sources.scratch import materialize
 from footfall.sources.staging import StagingArea, in_few_files
 
 PAGE_LOGS = ["count_pages", "sensor_pages"]
@@ -17,7 +18,7 @@ PAGE_LOGS = ["count_pages", "sensor_pages"]
 
 def load_pages(fetches: DataFrame, schema: StructType, area: StagingArea, table: str) -> DataFrame:
     """Replace ``table`` with the records of the latest pages and return it. Broken ones go to ``<table>_rejected``."""
-    parsed = pages.parse_pages(pages.latest_pages(fetches), schema)
+    parsed = materialize(pages.parse_pages(pages.latest_pages(fetches), schema))
     rejected = in_few_files(pages.rejected(parsed))
     return area.replace_all({table: pages.accepted(parsed), f"{table}_rejected": rejected})[table]
 

@@ -16,10 +16,15 @@ from footfall.sources.scratch import materialize
 from footfall.sources.staging import StagingArea, TableExistsError, WriteMode
 
 TRAFFIC_BY_STATUS = """
-SELECT status, day_type, count(DISTINCT sensor_id) AS sensors, count(*) AS row_count,
-       avg(hourly_counts) AS avg_hourly_counts
-FROM pedestrian_per_hour JOIN sensor USING (sensor_id)
-WHERE date_key BETWEEN :first_day AND :last_day
+SELECT status, day_type, count(*) AS sensors, sum(row_count) AS row_count,
+       try_divide(sum(total_counts), sum(readings)) AS avg_hourly_counts
+FROM (SELECT sensor_id, day_type, count(*) AS row_count, count(hourly_counts) AS readings,
+             sum(double(hourly_counts)) AS total_counts
+      FROM pedestrian_per_hour
+      WHERE date_key BETWEEN :first_day AND :last_day
+        AND (month_key BETWEEN left(:first_day, 6) AND left(:last_day, 6) OR month_key IS NULL)
+      GROUP BY sensor_id, day_type)
+JOIN sensor USING (sensor_id)
 GROUP BY status, day_type
 """
 
@@ -49,9 +54,16 @@ def query_staged_tables(
     sql: str = TRAFFIC_BY_STATUS,
     parameters: dict[str, Any] | list = FIRST_HALF_OF_2022,
 ) -> DataFrame:
-    """Stage ``pedestrian_per_hour`` and ``sensor``, then answer a SQL query with parameters over them."""
-    area = StagingArea(spark, target)
-    area.replace_all(prepared_tables(spark, data_dir))
+    """Stage ``pedestrian_per_hour`` and ``sensor``, then answer a SQL query with parameters over them.
+
+    The facts get a folder for each ``month_key``: the first six characters of ``date_key`` if they are digits, else
+    null. A query that restricts it opens only those months.
+    """
+    area, tables = StagingArea(spark, target), prepared_tables(spark, data_dir)
+    month = F.left("date_key", F.lit(6))
+    facts = tables[FACT_TABLE].withColumn("month_key", F.when(month.try_cast("int") >= 100_000, month))
+    area.write(FACT_TABLE, facts, "replace", partition_by=["month_key"])
+    area.write(SENSOR_TABLE, tables[SENSOR_TABLE], "replace")
     return area.sql(sql, parameters)
 
 

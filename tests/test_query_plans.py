@@ -11,6 +11,7 @@ from footfall.operators.joins import look_up
 from footfall.operators.ordering import running_totals
 from footfall.operators.summaries import rank_locations
 from footfall.plans.inputs import read_readings, read_sensors
+from footfall.plans.profiles import write_report
 from footfall.session import BROADCAST_ROWS, ROWS_PER_TASK
 
 COLUMNS_OF_THE_ONLY_SCAN = {
@@ -64,6 +65,38 @@ def test_nothing_that_grows_is_broadcast_beyond_the_threshold(spark, sample_dir,
     assert "Broadcast" not in plan_of(JOBS[job](spark, sample_dir))
 
 
+def counting_scans(table):
+    """The table, and a function that tells how often it has been read since."""
+    rows_read, size = table.sparkSession.sparkContext.accumulator(0), table.count()
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(counted, table.schema), lambda: rows_read.value / size
+
+
+def test_the_whole_report_scans_its_table_five_times(spark, sample_dir, area):
+    readings, scans = counting_scans(read_readings(spark, sample_dir))
+    write_report(readings, area)
+    assert scans() == 5
+
+
+def test_correlations_take_two_scans(spark, sample_dir, monkeypatch):
+    readings, scans = counting_scans(read_readings(spark, sample_dir))
+    monkeypatch.setattr("footfall.plans.profiles.read_readings", lambda *_: readings)
+    assert len(JOBS["profile_correlations"](spark, sample_dir).collect()) == 15
+    assert scans() == 2
+
+
+def test_the_staged_query_prunes_months_and_sums_before_it_joins(spark, sample_dir, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.forceOptimizeSkewedJoin": False})
+    plan = plan_of(JOBS["query_staged_tables"](spark, sample_dir))
+    assert re.search(r"PartitionFilters: .*month_key#\d+ >= 202201.*month_key#\d+ <= 202206", plan)
+    assert plan.index(") HashAggregate") < plan.index(") Exchange") < plan.index(") SortMergeJoin")
+
+
 def test_top_ranks_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search(r"dense_rank\(.*\), 10, Partial", plan_of(JOBS["top_n_locations"](spark, sample_dir)))
 
