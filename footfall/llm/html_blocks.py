@@ -1,10 +1,12 @@
-"""Cut HTML into blocks of text, and note for each what the markup around it says. It judges no text."""
+"""Cut HTML into blocks of text, and note for each what the markup around it says."""
 
 import re
 from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
+import numpy as np
+
 # Each piece of markup ends at its terminator or else with the page, so that no input makes the search go back.
 _MARKUP = re.compile(
     r"""<(?: !-- (?:-?> | .*?(?:--!?>|\Z))
@@ -47,12 +49,15 @@ _FURNITURE_WORDS = frozenset(
     "replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _STATE_OR_TOPIC = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
 
 # How plainly the markup says that an element is the article.
 _BY_NAME, _BY_MAIN, _BY_ARTICLE = 1, 2, 3
+_PARAGRAPH_CHARS = 200
+_FEW_LINKS = 0.2
 
 
 class Block(NamedTuple):
@@ -77,6 +82,8 @@ class _Element(NamedTuple):
     heading: int = 0
     article: int = 0
     furniture: int = 0
+    is_title_box: bool = False
+    first_block: int = 0
     link: bool = False
     unread: bool = False
 
@@ -95,15 +102,47 @@ def split_blocks(html: str) -> list[Block]:
         if is_end or tag == "svg" and attributes.endswith("/"):
             reader.end(tag.lower())
     reader.text(html[position:])
-    reader.end_block()
-    return reader.blocks
+    reader.finish()
+    return _with_implied_article(_without_wrapper(reader.blocks), reader.containers)
+
+
+def _prose_chars(block: Block) -> int:
+    return 0 if block.heading else len(block.text) - block.link_chars
+
+
+def _without_wrapper(blocks: list[Block]) -> list[Block]:
+    """Furniture that holds the headline and most of the page is just a wrapper, such as a form around it all."""
+    sizes = Counter()
+    for block in blocks:
+        sizes[block.furniture] += _prose_chars(block)
+    enough = max(sizes.total() / 2, _PARAGRAPH_CHARS)
+    wrapper = next((block.furniture for block in blocks if block.heading == 1 and sizes[block.furniture] > enough), 0)
+    return [block._replace(furniture=0) if wrapper and block.furniture == wrapper else block for block in blocks]
+
+
+def _with_implied_article(blocks: list[Block], containers: list[tuple[int, int]]) -> list[Block]:
+    """Where no markup names an article, the layout may: the innermost element that holds a headline, most of the prose
+    and few links, together with any paragraphs that follow it without a break."""
+    if any(block.article and not block.furniture for block in blocks):
+        return blocks
+    measures = [(block.heading == 1, _prose_chars(block), block.link_chars) for block in blocks]
+    upto = np.cumsum([(0, 0, 0), *((0, 0, 0) if block.furniture else own for block, own in zip(blocks, measures))], 0)
+    for first, end in containers:
+        headlines, prose, links = upto[end] - upto[first]
+        if headlines and 2 * prose > upto[-1, 1] and links < _FEW_LINKS * prose and end - first < len(blocks):
+            while end < len(blocks) and _prose_chars(blocks[end]) == len(blocks[end].text) >= _PARAGRAPH_CHARS:
+                end += 1
+            return [block._replace(article=_BY_NAME * (first <= at < end)) for at, block in enumerate(blocks)]
+    return blocks
 
 
 class _BlockReader:
-    """A block ends where a block element starts or ends, and at two line breaks in a row."""
+    """A block ends where a block element starts or ends, and at two line breaks in a row. ``containers`` has the range
+    of blocks of each element that holds several, inner ones first."""
 
     def __init__(self):
         self.blocks: list[Block] = []
+        self.containers: list[tuple[int, int]] = []
         self._open, self._open_tags, self._elements = [_Element()], Counter(), 0
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
@@ -143,14 +182,21 @@ class _BlockReader:
             self.blocks.append(Block(text, self._link_chars, *markup))
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
+    def finish(self) -> None:
+        while len(self._open) > 1:
+            self._close(self._open[-1].tag)
+        self.end_block()
+
     def _close(self, tag: str) -> None:
         """Close the innermost such element, and any that were left open inside it."""
         closed = None
         while closed != tag:
-            if self._open[-1].tag in _BLOCK_TAGS:
+            closed, first_block = self._open[-1].tag, self._open[-1].first_block
+            if closed in _BLOCK_TAGS:
                 self.end_block()
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
+                if len(self.blocks) - first_block > 1:
+                    self.containers.append((first_block, len(self.blocks)))
+            self._open_tags[self._open.pop().tag] -= 1
 
     def _opened(self, tag: str, attributes: dict[str, str]) -> _Element:
         around = self._open[-1]
@@ -162,16 +208,26 @@ class _BlockReader:
         words = _name_words(attributes) if attributes and tag not in ("html", "body", "main") else set()
         is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
         is_main = tag == "main" or attributes.get("role") == "main"
-        level = _BY_ARTICLE if is_article else _BY_MAIN if is_main else _BY_NAME * bool(words & _ARTICLE_WORDS)
+        level = _BY_ARTICLE if is_article else _BY_MAIN if is_main else _BY_NAME * bool(words & _CONTENT_WORDS)
         is_furniture = tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS
         # The standard reserves an article within an article for comments on it.
         is_comment = tag == "article" and self._open_tags["article"]
-        furniture = self._elements if is_furniture or is_comment else around.furniture
-        if tag == "h1" and around.article == _BY_ARTICLE and around.tag == "header":
-            furniture = self._open[-2].furniture
-        heading = int(tag[1]) if tag[0] == "h" and tag[1].isdigit() else 0
-        place = len(self._open), self._elements, around.block
-        return _Element(tag, *place, heading, max(around.article, level), furniture, around.link, unread)
+        furniture = self._elements if is_furniture or is_comment else 0 if is_main else around.furniture
+        if tag == "h1" and around.is_title_box:
+            furniture = self._open[around.block_depth - 1].furniture
+        return _Element(
+            tag,
+            block_depth=len(self._open),
+            block=self._elements,
+            parent=around.block,
+            heading=int(tag[1]) if tag[0] == "h" and tag[1].isdigit() else 0,
+            article=max(around.article, level),
+            furniture=furniture,
+            is_title_box="header" in (tag, *words) and (around.article >= _BY_MAIN or bool(words & _ARTICLE_WORDS)),
+            first_block=len(self.blocks),
+            link=around.link,
+            unread=unread,
+        )
 
 
 def _name_words(attributes: dict[str, str]) -> set[str]:

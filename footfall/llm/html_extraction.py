@@ -5,13 +5,13 @@ and word lists are bad, and what is too short to tell stays ambiguous. In the se
 from the nearest decided blocks before and after it.
 
 The markup is a prior for both. Menus, adverts, forms, comments and the like are bad where they are marked as such. If
-the article is marked, what lies outside it is bad, and inside it a lack of stop words only makes a block ambiguous.
+tags, names or layout mark the article, what lies outside it is bad, and inside it a lack of stop words only makes a
+block ambiguous.
 
 Python only cuts and measures the blocks. Both passes are array expressions on the page's own row, with no shuffle.
 """
 
 import re
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.batches import as_strings, text_function
 from footfall.llm.columns import packed, unpacked
-from footfall.llm.html_blocks import Block, split_blocks
+from footfall.llm.html_blocks import split_blocks
 
 # The commonest function words of English, German, French and Spanish, a line each.
 STOP_WORDS = frozenset(
@@ -78,24 +78,14 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def _measured_blocks(stop_words: frozenset[str], pages: pa.Array) -> Iterator[list[tuple]]:
     for html in as_strings(pages):
-        blocks, measured = split_blocks(html), []
-        not_furniture = (0, _page_wrapper(blocks))
-        for text, link_chars, heading, article, furniture, parent in blocks:
+        measured = []
+        for text, link_chars, heading, article, furniture, parent in split_blocks(html):
             words = _WORD.findall(text.lower())
             counts = len(text), link_chars, len(words), sum(map(stop_words.__contains__, words))
-            measured.append((text, *counts, heading, article, furniture not in not_furniture, parent))
+            measured.append((text, *counts, heading, article, furniture > 0, parent))
         yield measured
 
 
-def _page_wrapper(blocks: list[Block]) -> int:
-    """Furniture that holds the headline and, besides, most of the page is a wrapper, such as a form around it all."""
-    sizes = Counter()
-    for block in blocks:
-        sizes[block.furniture] += 0 if block.heading else len(block.text) - block.link_chars
-    headed = (block.furniture for block in blocks if block.heading == 1)
-    return next((number for number in headed if sizes[number] > max(sizes.total() / 2, BlockRules.long_chars)), 0)
-
-
 def _on_its_own(rules: BlockRules, block: Column, in_article: Column) -> Column:
     """The label that a block's own measures give it."""
     link_limit = F.when(in_article, rules.article_link_density).otherwise(rules.max_link_density)

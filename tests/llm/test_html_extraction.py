@@ -32,10 +32,19 @@ PAGES = {
         ["Title", FIRST, "The end."],
     ),
     "no hints": (
-        f"<div>Welcome</div>{LINKS}<div><h1>Title</h1><p>{FIRST}<p>Between.<p>{SECOND}<p>Last.</div>"
+        f"<div>Welcome</div>{LINKS}<div><h2>Title</h2><p>{FIRST}<p>Between.<p>{SECOND}<p>Last.</div>"
         f"<div>Elsewhere</div>{LINKS}<div>Lost</div><div>{KEYWORDS}</div><div>&copy; {OTHER}</div>",
         ["Title", FIRST, "Between.", SECOND, "Last."],
     ),
+    "only the layout sets the article apart": (
+        f"<div>{OTHER}</div>{LINKS}<div><h1>Title</h1><p>{KEYWORDS}<p>{FIRST} {FIRST} {FIRST}</div>"
+        f"<div><p>{SECOND}</div><div><h3>Your say</h3><p>{OTHER}</div>",
+        ["Title", KEYWORDS, f"{FIRST} {FIRST} {FIRST}", SECOND],
+    ),
+    "a headline in its own box, in a column named after its neighbour": (
+        f"<div class=sidebar-layout><main><div class=entry-header><a href=/><h1>Title</h1></a>Today</div><p>{FIRST}",
+        ["Title", FIRST],
+    ),
     "a table for layout": (
         f"<table><tr><td>{LINKS}<td>{FIRST}<br> <br>{SECOND}<br>More<tr><td>Imprint",
         [FIRST, f"{SECOND} More"],
