@@ -4,6 +4,8 @@ A stage takes a session, the documents that the stage before has kept, and the f
 return the columns that they were given. Each handles nulls, repeated rows and empty tables as its operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from footfall.llm.mixing import cyclic_weights, mix_sources
 from footfall.llm.queries import TOXICITY_THRESHOLD, read_table, toxicity_model
 from footfall.llm.simhash import drop_near_duplicates
 from footfall.llm.toxicity import drop_toxic
+from footfall.session import build_session
 from footfall.sources.scratch import materialize
 
 
@@ -64,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
