@@ -24,7 +24,7 @@ _RECENT_MONTHS = 3
 # Months whose network level is this far from the recent one, about 20%, weigh 0.6 as much as an equal month.
 _SIMILAR_LEVEL = 0.2
 _LEAST_WEIGHT = 0.001
-# A day's shift is pulled towards zero as if by one more ordinary reading of about 25 people.
+# A day's shift is pulled towards its prior as if by one more ordinary reading of about 25 people.
 _DAY_PRIOR_WEIGHT = 5.0
 _SPIKE_FACTOR = 10
 
@@ -59,7 +59,7 @@ def impute(readings: DataFrame, is_holdout: Column) -> DataFrame:
 
     Neither kind informs the model, so the error on the holdout is what to expect for the faulty. An estimate is the
     sensor's profile, shifted by how far the same device lay above or below it for the rest of that day. That also
-    tells apart the busy and the quiet gates of one sensor.
+    tells apart the busy and the quiet gates of one sensor. A device with few readings that day leans on its sensor's.
     """
     role = F.when(~F.coalesce(F.col("hourly_counts") >= 0, F.lit(False)), "faulty").when(is_holdout, "holdout")
     records = _records(readings, F.xxhash64("sensor_name").alias("device")).withColumn("role", role)
@@ -68,16 +68,22 @@ def impute(readings: DataFrame, is_holdout: Column) -> DataFrame:
 
     # Busy hours tell more about a day than quiet ones, whose logarithms are mostly noise.
     weight = F.exp(F.col("usual") / 2)
-    day_shift = F.sum(weight * (_log_count() - F.col("usual"))) / (F.sum(weight) + _DAY_PRIOR_WEIGHT)
-    device_day = ["sensor_id", "device", "calendar_date"]
-    days = expected.where(F.isnull("role")).groupBy(*device_day).agg(day_shift.alias("day_shift"))
-    return look_up(expected.where(F.isnotnull("role")), days, device_day, "left").select(
+    sums = F.sum(weight * (_log_count() - F.col("usual"))).alias("excess"), F.sum(weight).alias("weight")
+    sensor_day, device_day = ["sensor_id", "calendar_date"], ["sensor_id", "device", "calendar_date"]
+    devices = materialize(expected.where(F.isnull("role")).groupBy(*device_day).agg(*sums))
+    sensor_shift = F.sum("excess") / (F.sum("weight") + _DAY_PRIOR_WEIGHT)
+    sensors = devices.groupBy(*sensor_day).agg(sensor_shift.alias("sensor_shift"))
+
+    wanted = look_up(expected.where(F.isnotnull("role")), sensors, sensor_day, "left")
+    prior = _DAY_PRIOR_WEIGHT * F.zeroifnull("sensor_shift")
+    day_shift = (F.zeroifnull("excess") + prior) / (F.zeroifnull("weight") + _DAY_PRIOR_WEIGHT)
+    return join_crowded(wanted, devices, device_day, "left").select(
         "record_id",
         "sensor_id",
         "role",
         "hourly_counts",
         "baseline_count",
-        _as_count(F.col("usual") + F.zeroifnull("day_shift")).alias("estimated_count"),
+        _as_count(F.col("usual") + day_shift).alias("estimated_count"),
     )
 
 

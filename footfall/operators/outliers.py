@@ -7,6 +7,7 @@ from footfall.functions.dates import day_type
 from footfall.operators.joins import join_crowded, look_up
 from footfall.operators.ordering import distinct_values, exact_quantiles, histogram, with_median
 from footfall.operators.prepare import having
+from footfall.sources.scratch import materialize
 
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -66,9 +67,10 @@ def unusual_for_the_hour(readings: DataFrame, threshold: float = 8, min_records:
     group, count = ["sensor_id", "day_type", "time"], F.col("hourly_counts")
     usable = having(readings, "sensor_id", "day", "time", "hourly_counts")
     rows = usable.select("record_id", "sensor_id", day_type("day").alias("day_type"), "time", count)
-    group_rows = distinct_values(readings, "hourly_counts")
+    frequencies = materialize(histogram(rows.distinct(), group, "hourly_counts"))
+    group_rows = distinct_values(frequencies, "hourly_counts")
 
-    centred = with_median(histogram(rows.distinct(), group, "hourly_counts"), group, "hourly_counts", group_rows)
+    centred = with_median(frequencies, group, "hourly_counts", group_rows)
     deviations = centred.withColumn("deviation", F.abs(count - F.col("median")))
     usual = exact_quantiles(deviations, [*group, "median"], "deviation", {"mad": 0.5}, group_rows)
     usual = usual.where(F.col("readings") >= min_records).drop("readings")
