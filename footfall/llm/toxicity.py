@@ -70,16 +70,16 @@ class ToxicityModel:
     base_rate: float
     calibration: Calibration = Calibration(0.0, 0.0)
 
-    def judge(self, texts: pa.Array) -> Iterator[tuple[float, list]]:
+    def assess(self, texts: pa.Array) -> Iterator[tuple[float, list]]:
         """The score and evidence of each text."""
-        verdicts = {}
+        outcomes = {}
         for terms, weights in self.vocabulary.counts(texts).tf_idf(self.idf):
             vector = terms.tobytes(), weights.tobytes()
-            if vector not in verdicts:
+            if vector not in outcomes:
                 rows, cosines = self.index.nearest(terms, weights, self.neighbours)
                 evidence = [(*self.witnesses[row], min(cosine, 1.0)) for row, cosine in zip(rows, cosines.tolist())]
-                verdicts[vector] = self.calibration.probability(self._vote(self.tallies[rows], cosines)), evidence
-            yield verdicts[vector]
+                outcomes[vector] = self.calibration.probability(self._vote(self.tallies[rows], cosines)), evidence
+            yield outcomes[vector]
 
     def vote_of_others(self, terms: np.ndarray, weights: np.ndarray, own_row: int, own_label: int) -> float:
         """The vote that an example gets when it is itself left out."""
@@ -139,17 +139,17 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     both labels gives all texts its smoothed base rate, which is 0.5 without any. Equally near examples are taken in a
     fixed order, and repeated rows get equal results. Other columns pass through, unless they bear the name of a result.
     """
-    judged = packed(documents, verdict=_verdict(model))
-    return unpacked(judged, {name: F.col("verdict")[name] for name in ("score", "evidence")})
+    labelled = packed(documents, outcome=_outcome(model))
+    return unpacked(labelled, {name: F.col("outcome")[name] for name in ("score", "evidence")})
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows, with all their columns, to which ``score_toxicity`` gives less than the threshold."""
-    return documents.where(_verdict(model)["score"] < threshold)
+    return documents.where(_outcome(model)["score"] < threshold)
 
 
-def _verdict(model: ToxicityModel) -> Column:
-    return text_function(model.judge, _RESULT)("text")
+def _outcome(model: ToxicityModel) -> Column:
+    return text_function(model.assess, _RESULT)("text")
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -164,9 +164,9 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _telling_terms(examples: DataFrame, limit: int, min_association: float, min_odds_ratio: float) -> np.ndarray:
-    """The hashes of the terms whose presence speaks most for toxicity."""
-    counted = examples.mapInArrow(_term_tallies, "term long, texts long, toxic long").groupBy("term")
-    tallies = counted.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    """The hashes of the terms whose presence, or whose repetition, speaks most for toxicity."""
+    counted = examples.mapInArrow(_term_tallies, "term long, times byte, texts long, toxic long")
+    tallies = counted.groupBy("term", "times").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     total, total_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
 
     def log_likelihood(toxic: Column, texts: Column) -> Column:
@@ -179,22 +179,26 @@ def _telling_terms(examples: DataFrame, limit: int, min_association: float, min_
     clean = texts - toxic
     odds_ratio = (toxic + 0.5) / (clean + 0.5) * (total - total_toxic - clean + 0.5) / (total_toxic - toxic + 0.5)
     scored = tallies.where(odds_ratio >= min_odds_ratio).select("term", (2 * (apart - together)).alias("association"))
-    chosen = scored.where(F.col("association") >= min_association).orderBy(F.desc("association"), "term").limit(limit)
-    return chosen.toArrow()["term"].to_numpy().view(np.uint64)
+    # A handful of examples make nothing significant. Half of what a perfect term would reach is then enough.
+    significant = scored.where(F.col("association") >= F.least(F.lit(min_association), -together))
+    chosen = significant.groupBy("term").agg(F.max("association").alias("best")).orderBy(F.desc("best"), "term")
+    return chosen.limit(limit).toArrow()["term"].to_numpy().view(np.uint64)
 
 
 def _term_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch of examples and each term in it, the ``texts`` that have the term and how many are ``toxic``."""
+    """For each batch of examples: the ``texts`` that have a term at least 1 or 2 ``times``, and the ``toxic`` ones."""
     for batch in filter(len, batches):
-        terms, labels = [], []
+        found = []
         for rows in chunks(batch["text"]):
             owners, words, hashes = _terms(batch["text"][rows])
             distinct, numbers = np.unique(hashes, return_inverse=True)
             present = SparseRows.counted(rows.stop - rows.start, owners[words], numbers, len(distinct))
-            terms.append(distinct[present.terms].view(np.int64))
-            labels.append(batch["label"][rows].to_numpy().astype(np.int8)[present.rows])
-        table = pa.table({"term": pa.chunked_array(terms), "label": pa.chunked_array(labels)})
-        tallied = table.group_by("term", use_threads=False).aggregate([("label", "count"), ("label", "sum")])
+            terms, labels = distinct[present.terms].view(np.int64), batch["label"][rows].take(present.rows)
+            for times in (1, 2):
+                columns = {"term": terms, "times": np.full(len(terms), times, np.int8), "label": labels.cast(pa.int8())}
+                found.append(pa.record_batch(columns).filter(present.weights >= times))
+        grouped = pa.Table.from_batches(found).group_by(["term", "times"], use_threads=False)
+        tallied = grouped.aggregate([("label", "count"), ("label", "sum")])
         yield from tallied.rename_columns({"label_count": "texts", "label_sum": "toxic"}).to_batches()
 
 

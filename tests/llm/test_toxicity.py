@@ -72,6 +72,14 @@ def test_unseen_endings_odd_rows_and_evidence(spark):
     assert score_toxicity(table(spark, []), model).isEmpty()
 
 
+def test_a_handful_of_examples_already_rank_texts(spark):
+    # "grumbling" stands for an insult.
+    examples = table(spark, [(n, prose(10, n) + " grumbling" * (n < 3)) for n in range(8)])
+    model = fit_toxicity(examples, table(spark, [(n, int(n < 3)) for n in range(8)], LABELS))
+    rude, polite = score_toxicity(table(spark, [(1, "you grumbling fool"), (2, "good morning")]), model).collect()
+    assert rude.score > 0.5 > polite.score
+
+
 def test_a_model_without_examples_rejects_nothing(spark):
     model = fit_toxicity(table(spark, []), table(spark, [], LABELS))
     assert tuples(score_toxicity(table(spark, [(1, "some text")]), model), "score", "evidence") == [(0.5, [])]
