@@ -27,8 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         rooted = ranged.mapInArrow(_local_roots, "node long, root long")
         roots = materialize(rooted.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
         passes.append(roots.select("node", F.col("roots")[0].alias("component")))
-        pending = roots.select(F.col("roots")[0].alias("low"), F.explode("roots").alias("high")).where("low < high")
-        count = pending.count()
+        between = roots.select(F.col("roots")[0].alias("low"), F.explode("roots").alias("high")).where("low < high")
+        pending = between.distinct()
+        count = between.count()
 
     labels = passes.pop() if passes else pending.toDF("node", "component")
     for earlier in reversed(passes):

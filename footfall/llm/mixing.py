@@ -94,8 +94,9 @@ def _planned(
 ) -> DataFrame:
     """The packed rows with their ``copies``.
 
-    A row's rank in its source is the rows in earlier cells plus its rank in its own. A cell is one size in one source,
-    or a slice of that if it is crowded. So no task sees a whole source, and the rows are shuffled just once.
+    A stratum is one size in one source, and is sliced if it is crowded. A row's rank in its source is summed in three
+    steps: over smaller strata, over earlier slices and within its slice. So no task sees more than a source's different
+    sizes or one slice, and the rows are shuffled just once.
     """
     stratum = F.struct("source", F.greatest(size.cast("long"), F.lit(0)).alias("size"))
     rows = packed(documents, stratum=stratum, draw=F.xxhash64("doc_id", F.lit(seed)))
@@ -104,11 +105,12 @@ def _planned(
     crowded = crowded_groups(strata, ["stratum"])
     sizes = strata.groupBy("stratum.source").agg(F.sum(F.col("stratum.size") * F.col("members")).alias("source_size"))
 
-    counted = with_slice(narrow, crowded, ["stratum"], ["draw"]).groupBy(*_CELL).count()
-    along_source = Window.partitionBy("source").orderBy("stratum.size", "slice")
-    cells = counted.withColumn("source", F.col("stratum.source"))
-    cells = cells.withColumn("before", F.sum("count").over(along_source) - F.col("count"))
-    cells = materialize(join_matching_nulls(cells, source_targets(sizes, weights, share, max_repeats), ["source"]))
+    in_smaller = F.sum("members").over(Window.partitionBy("source").orderBy("size")) - F.col("members")
+    in_earlier_slices = F.sum("count").over(Window.partitionBy("stratum").orderBy("slice")) - F.col("count")
+    offsets = strata.select("stratum", "stratum.*", "members").select("stratum", "source", in_smaller.alias("before"))
+    offsets = join_matching_nulls(offsets, source_targets(sizes, weights, share, max_repeats), ["source"])
+    cells = with_slice(narrow, crowded, ["stratum"], ["draw"]).groupBy(*_CELL).count().join(offsets, "stratum")
+    cells = materialize(cells.withColumn("before", F.col("before") + in_earlier_slices))
 
     placed = with_slice(rows, crowded, ["stratum"], ["draw"]).join(cells, _CELL)
     rank = F.col("before") + F.row_number().over(Window.partitionBy(*_CELL).orderBy("draw"))

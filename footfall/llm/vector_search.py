@@ -61,8 +61,7 @@ def top_k_inner_products(
 
     layout = _Layout(bands, block_rows)
     search = _Search(k, exclude_own, *_rotation(candidates, width))
-    seeds = materialize(candidates.orderBy(F.desc("length"), "vec_id").limit(_SEED_ROWS + k)).toArrow()
-    asked = layout.routed(queries, search, seeds).withColumn("key", _row_hash())
+    asked = layout.routed(queries, search, _longest(candidates, _SEED_ROWS + k)).withColumn("key", _row_hash())
     asked = asked.withColumn("query_block", F.pmod("key", F.lit(query_blocks)))
     offered = layout.dealt(candidates).withColumn("query_block", _each_below(F.lit(query_blocks)))
 
@@ -113,6 +112,12 @@ def _stored(vectors: DataFrame, kind: str) -> DataFrame:
     return materialize(measured.where(F.isnotnull("vec_id") & (F.col("length") <= _LONGEST[kind])).distinct())
 
 
+def _longest(candidates: DataFrame, count: int) -> pa.Table:
+    """So many of the longest candidates. Which of equally long ones are taken does not change any result."""
+    cut = candidates.select("length").orderBy(F.desc("length")).limit(count).agg(F.min("length")).first()[0]
+    return candidates.where(F.col("length") >= (cut or 0.0)).limit(count).toArrow()
+
+
 def _band() -> Column:
     """A class of lengths within a tenth of each other. Doubles span a few thousand of them at most."""
     return F.floor(F.log2(F.greatest("length", F.lit(1e-300))) * _BANDS_PER_DOUBLING)
