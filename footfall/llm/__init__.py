@@ -2,7 +2,7 @@
 
 Cleaning: ``html_extraction``, ``line_dedup``, ``simhash``, ``decontamination``, ``secret_scan``.
 Scoring: ``language``, ``quality``, ``toxicity``. Selecting: ``mixing``, ``vector_search``.
-``queries`` applies each of them to a folder of tables.
+``queries`` applies each of them to a folder of tables. Documents have a whole number ``doc_id`` and a ``text``.
 """
 
 import sys

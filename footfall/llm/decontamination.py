@@ -42,7 +42,7 @@ class ContainmentSearch:
     shingle_words: int = 5
     threshold: float = 0.8
     miss_rate: float = 1e-6
-    block_bytes: int = 8 << 20
+    block_bytes: int = 32 << 20
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss_rate < 1:

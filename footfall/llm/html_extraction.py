@@ -1,6 +1,6 @@
 """Extract the main text of web pages by two passes of block rules (after Pomikálek, 2011).
 
-The first pass judges each block on its own, by length, link density and stop-word density: running prose is good, links
+The first pass labels each block on its own, by length, link density and stop-word density: running prose is good, links
 and word lists are bad, and what is too short to tell stays ambiguous. In the second pass each ambiguous block inherits
 from the nearest decided blocks before and after it.
 
@@ -44,7 +44,7 @@ _BLOCKS = (
 
 @dataclass(frozen=True)
 class BlockRules:
-    """A block under ``short_chars`` is too short to judge. One with ``prose_stop_words`` of its words in the list is
+    """A block under ``short_chars`` is too short to tell. One with ``prose_stop_words`` of its words in the list is
     good from ``long_chars`` on, and near good below; one with ``some_stop_words`` is near good. One with over
     ``max_link_density`` of its characters in links is bad; in a marked article, over ``article_link_density``."""
 
@@ -69,8 +69,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     measured = packed(pages, blocks=text_function(partial(_measured_blocks, rules.stop_words), _BLOCKS)("html"))
     marked = measured.withColumn("level", F.array_max(F.filter(blocks, lambda block: ~block.furniture)["article"]))
     marked = marked.withColumn("is_marked", _is_marked(rules))
-    judged = marked.withColumn("judged", F.transform(_contenders(), partial(_first_pass, rules)))
-    decided = judged.withColumn("decided", _decided())
+    labelled = marked.withColumn("labelled", F.transform(_contenders(), partial(_first_pass, rules)))
+    decided = labelled.withColumn("decided", _decided())
     kept = decided.withColumn("kept", _second_pass())
     results = {"text": F.array_join("kept", "\n\n"), "blocks": F.size(blocks), "kept_blocks": F.size("kept")}
     return unpacked(kept, results)
@@ -127,7 +127,7 @@ def _first_pass(rules: BlockRules, block: Column, index: Column) -> Column:
 
 
 def _decided() -> Column:
-    """The place, verdict and parent of the decided blocks, between two that stand for the edges.
+    """The place, outcome and parent of the decided blocks, between two that stand for the edges.
 
     The edges of a marked article are good and those of a page are bad. On a page without any good block, the near good
     ones are the best there is, and count as good.
@@ -136,13 +136,13 @@ def _decided() -> Column:
     def edge(place: Column) -> Column:
         return F.array(F.struct(place.alias("place"), F.col("is_marked").alias("good"), F.lit(-1).alias("parent")))
 
-    def verdict(block: Column) -> Column:
+    def outcome(block: Column) -> Column:
         return F.struct(block.place.alias("place"), (block.label != _BAD).alias("good"), block.parent.alias("parent"))
 
-    has_good = F.array_contains("judged.label", _GOOD)
-    sure = F.when(has_good, F.filter("judged", lambda block: block.label.isin(_GOOD, _BAD)))
-    sure = sure.otherwise(F.filter("judged", lambda block: block.label != _SHORT))
-    return F.concat(edge(F.lit(0)), F.transform(sure, verdict), edge(F.size("judged") + 1))
+    has_good = F.array_contains("labelled.label", _GOOD)
+    sure = F.when(has_good, F.filter("labelled", lambda block: block.label.isin(_GOOD, _BAD)))
+    sure = sure.otherwise(F.filter("labelled", lambda block: block.label != _SHORT))
+    return F.concat(edge(F.lit(0)), F.transform(sure, outcome), edge(F.size("labelled") + 1))
 
 
 def _second_pass() -> Column:
@@ -159,7 +159,7 @@ def _second_pass() -> Column:
         def is_kept(block: Column) -> Column:
             return F.when(block.place == after.place, after.good).otherwise(inherits_good(block, before, after))
 
-        return F.filter(F.slice("judged", before.place + 1, after.place - before.place), is_kept)["text"]
+        return F.filter(F.slice("labelled", before.place + 1, after.place - before.place), is_kept)["text"]
 
     gaps = F.size("decided") - 1
     return F.flatten(F.zip_with(F.slice("decided", 1, gaps), F.slice("decided", 2, gaps), kept_upto))

@@ -98,11 +98,11 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``rejected`` as too far. ``language`` is the nearest one, or ``und`` if it is rejected.
 
     A text that is null or has no letter is ``und`` in both with similarity 0, as is every text if the model learned no
-    language. Ties go to the language that sorts first. Rows are judged one by one, so repeats get equal results.
+    language. Ties go to the language that sorts first. Rows are read one by one, so repeats get equal results.
     Other columns pass through, unless they bear the name of a result.
     """
-    judged = packed(documents, verdict=text_function(model.classify, _RESULT)("text"))
-    return unpacked(judged, {name: F.col("verdict")[name] for name in judged.schema["verdict"].dataType.names})
+    labelled = packed(documents, outcome=text_function(model.classify, _RESULT)("text"))
+    return unpacked(labelled, {name: F.col("outcome")[name] for name in labelled.schema["outcome"].dataType.names})
 
 
 def _ngram_counts(texts: pa.Array) -> SparseRows:

@@ -66,9 +66,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's nearest language, and whether that is too far to trust. A fifth are ``held_out`` of training."""
     documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(5, 0)
-    judged = identify_languages(documents.select("doc_id", "text"), fit_languages(documents.where(~held_out)))
+    labelled = identify_languages(documents.select("doc_id", "text"), fit_languages(documents.where(~held_out)))
     prediction = [F.col("nearest_language").alias("lang_pred"), F.col("similarity").alias("score")]
-    return judged.select("doc_id", held_out.alias("held_out"), *prediction, "rejected")
+    return labelled.select("doc_id", held_out.alias("held_out"), *prediction, "rejected")
 
 
 def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:

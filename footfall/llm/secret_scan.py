@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import as_strings, text_function
+from footfall.llm.columns import unpacked
 from footfall.llm.skew import beside_texts, salted_join
 from footfall.sources.paths import SharedPath
 from footfall.sources.scratch import materialize
@@ -103,7 +104,8 @@ def scan_for_secrets(
     found = materialize(found.where((F.size("findings") > 0) | (F.col("members") > 1)))
     no_findings = F.array().cast(found.schema["findings"].dataType)
     joined = salted_join(paths, found, ["blob"], ["path"], "left")
-    return joined.select("path.*", "blob", F.coalesce("findings", no_findings).alias("findings"))
+    results = {"blob": F.col("blob"), "findings": F.coalesce("findings", no_findings)}
+    return unpacked(joined.withColumnRenamed("path", "row"), results)
 
 
 def _recorded(ledger: SharedPath) -> DataFrame:

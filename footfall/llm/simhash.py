@@ -58,8 +58,8 @@ def drop_near_duplicates(
     A null id comes last. Between rows with the same id, a hash of the text and then the other columns decide.
     """
     members = _members(documents, shingle_words, max_distance, segments)
-    verdicts = members.groupBy("document", (F.col("document") == F.col("keeper")).alias("stays")).count()
-    exceptions = materialize(verdicts.where("NOT stays OR count > 1").drop("count"))
+    outcomes = members.groupBy("document", (F.col("document") == F.col("keeper")).alias("stays")).count()
+    exceptions = materialize(outcomes.where("NOT stays OR count > 1").drop("count"))
     rows = packed(documents, document=document_key())
     kept = rows.join(beside_texts(exceptions, exceptions.count()), "document", "left_anti").select("row")
     repeated = exceptions.where("stays")

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Names that the operators use for their own work, and two that need quoting.
-CLASHING = "row document spans lines slice members count label verdict stratum draw rank level kept blob a.b".split()
+CLASHING = "row document spans lines slice members count label outcome stratum draw rank level kept blob a.b".split()
 CLASHING += ["Two Words"]
 
 

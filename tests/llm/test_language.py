@@ -33,21 +33,21 @@ def test_a_language_has_a_centroid_for_each_script_and_the_fit_ignores_partition
     documents = table(spark, TRAINING * 3, LABELLED)
     model, again = (fit_languages(rows, centroids_per_language=2) for rows in (documents, documents.repartition(5)))
     assert model.languages == ["de", "de", "en", "en", "sr", "sr"] and np.array_equal(model.centroids, again.centroids)
-    judged = identify_languages(table(spark, TRAINING[4:6], LABELLED), model).collect()
-    assert [(row.language, round(row.similarity, 4)) for row in judged] == [("sr", 1.0)] * 2
+    labelled = identify_languages(table(spark, TRAINING[4:6], LABELLED), model).collect()
+    assert [(row.language, round(row.similarity, 4)) for row in labelled] == [("sr", 1.0)] * 2
 
 
 def test_odd_rows_and_an_unknown_language(spark):
     model = fit_languages(with_clashing_columns(table(spark, TRAINING, LABELLED)))
     texts = [None, "", "42 ?! ́", "καλημέρα κόσμε the", "DIE KINDER SPIELEN IM GARTEN " * 50_000]
     documents = with_clashing_columns(table(spark, [(None, text) for text in texts * 2]))
-    judged = identify_languages(documents.selectExpr("*", "7 AS language"), model).collect()
+    labelled = identify_languages(documents.selectExpr("*", "7 AS language"), model).collect()
     expected = [("und", "und", True)] * 3 + [("und", "en", True), ("de", "de", False)]
-    assert [(row.language, row.nearest_language, row.rejected) for row in judged] == expected * 2
-    assert [row.similarity for row in judged[:3]] == [0, 0, 0] and kept_clashing_columns(judged)
+    assert [(row.language, row.nearest_language, row.rejected) for row in labelled] == expected * 2
+    assert [row.similarity for row in labelled[:3]] == [0, 0, 0] and kept_clashing_columns(labelled)
     assert identify_languages(table(spark, []), model).isEmpty()
 
 
 def test_a_model_without_training_rows_determines_nothing(spark):
-    judged = identify_languages(table(spark, [(1, "some text")]), fit_languages(table(spark, [], LABELLED)))
-    assert tuples(judged, "language", "nearest_language", "similarity") == [("und", "und", 0.0)]
+    labelled = identify_languages(table(spark, [(1, "some text")]), fit_languages(table(spark, [], LABELLED)))
+    assert tuples(labelled, "language", "nearest_language", "similarity") == [("und", "und", 0.0)]
