@@ -9,7 +9,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.arithmetic import correlation, total
+from footfall.functions.arithmetic import total
 from footfall.operators.joins import join_crowded, union_all
 from footfall.operators.ordering import running_totals
 from footfall.operators.prepare import having
@@ -25,7 +25,7 @@ def correlations(profile: Profile) -> DataFrame:
     """Pearson's and Spearman's correlation for each pair of two or more numeric columns, in order of their names.
 
     Tied values share the mean of their ranks, and a coefficient is null where one of the two columns is constant.
-    Ranks come from the profile's ``number_counts``, which should be stored, so the table is scanned only once more.
+    Ranks and means come from the profile's ``number_counts``, which should be stored; the table is scanned once more.
     """
     spark, columns = profile.table.sparkSession, sorted(profile.numeric)
     # The column with most values is joined first, while the rows are still narrow.
@@ -35,18 +35,21 @@ def correlations(profile: Profile) -> DataFrame:
     for name, ranks in zip(widest_first, rank_tables):
         ranked = join_crowded(ranked, ranks, [name], "left", profile.distinct_count(name))
 
-    def operands(x: str, y: str) -> dict[str, Column]:
-        values = {"x": F.col(x).cast("double"), "y": F.col(y).cast("double")}
-        return values | {"rank_x": F.col(_rank_name(profile, x, y)), "rank_y": F.col(_rank_name(profile, y, x))}
+    def centred(name: str, partner: str) -> list[Column]:
+        """A column's values and ranks less their means, in the rows that it shares with a partner."""
+        mean = profile.extents[name].means[partner] if name in profile.extents else None
+        both = [F.col(name).cast("double") - (mean or 0.0), F.col(_rank_name(profile, name, partner))]
+        return both if _is_complete(profile, partner) else [F.when(F.isnotnull(partner), own) for own in both]
 
-    x, y = F.col("rank_x"), F.col("rank_y")
-    summed = pair_values(ranked, columns, operands).groupBy("pair").agg(
-        F.count("*").alias("pair_rows"),
-        correlation("x", "y").alias("pearson"),
-        F.try_divide(F.sum(x * y), F.sqrt(F.sum(x * x) * F.sum(y * y))).alias("spearman"),
-    )
-    every_pair = _blank_pairs(ranked, columns).join(summed, "pair", "left")
-    return pair_names(every_pair.fillna({"pair_rows": 0}), columns)
+    def coefficients(x: str, y: str) -> Column:
+        linear, spearman = map(_cosine, centred(x, y), centred(y, x))
+        # Ranks tell a constant exactly, where the deviations from its mean would be rounding noise.
+        pearson = F.when(spearman.isNotNull(), linear)
+        shared = F.count(F.when(F.isnotnull(y), F.col(x)))
+        return F.struct(F.lit(x), F.lit(y), shared, pearson, spearman)
+
+    summed = ranked.agg(F.array(*[coefficients(x, y) for x, y in _pairs(columns)]).alias("pairs"))
+    return summed.select(F.inline("pairs").alias("column_x", "column_y", "pair_rows", "pearson", "spearman"))
 
 
 def category_associations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -71,8 +74,10 @@ def category_associations(table: DataFrame, columns: Sequence[str]) -> DataFrame
     expected = margins.cast("double") / F.col("all_rows")
     rows = total("observed")
     unseen = F.try_divide((rows.cast(exact) * rows.cast(exact) - F.sum(margins)).cast("double"), rows)
+    # A blank row for each pair keeps those without any rows in the result.
+    blanks = table.sparkSession.range(len(_pairs(columns)), numPartitions=1).selectExpr("int(id) AS pair")
     summed = (
-        union_all([with_margins.join(one_row_per_pair, "pair"), _blank_pairs(table, columns)])
+        union_all([with_margins.join(one_row_per_pair, "pair"), blanks])
         .groupBy("pair")
         .agg(
             rows.alias("pair_rows"),
@@ -109,9 +114,13 @@ def _pairs(columns: Sequence[str]) -> list[Pair]:
     return list(combinations(columns, 2))
 
 
-def _blank_pairs(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A row for each pair, which keeps those without any rows in a result."""
-    return table.sparkSession.range(len(_pairs(columns)), numPartitions=1).selectExpr("int(id) AS pair")
+def _cosine(x: Column, y: Column) -> Column:
+    """Aggregate: the correlation of two columns that have mean zero and are null in the same rows."""
+    return F.try_divide(F.sum(x * y), F.sqrt(F.sum(x * x) * F.sum(y * y)))
+
+
+def _is_complete(profile: Profile, name: str) -> bool:
+    return name in profile.extents and profile.extents[name].is_complete
 
 
 def _ranks(profile: Profile, name: str) -> DataFrame:
@@ -129,10 +138,11 @@ def _ranks(profile: Profile, name: str) -> DataFrame:
     counts = counts.select(exact.alias("exact"), *[rows.alias(rank) for rank, rows in shared.items()])
     group_rows = profile.distinct_count(name)
     ranks = [(F.col(f"{rank}_upto") - (F.col(rank) + F.col(f"{rank}_total")) / 2).alias(rank) for rank in shared]
-    return running_totals(counts, [], "exact", list(shared), group_rows).select(F.col("exact").alias(name), *ranks)
+    totals = running_totals(counts, [], "exact", list(shared), group_rows, is_stored=True)
+    return totals.select(F.col("exact").alias(name), *ranks)
 
 
 def _rank_name(profile: Profile, name: str, partner: str) -> str:
     """Beside all complete partners, a column has the same ranks."""
-    is_complete = partner in profile.extents and profile.extents[partner].is_complete
-    return f"_rank_{profile.numeric.index(name)}_beside_{'all' if is_complete else profile.numeric.index(partner)}"
+    beside = "all" if _is_complete(profile, partner) else profile.numeric.index(partner)
+    return f"_rank_{profile.numeric.index(name)}_beside_{beside}"

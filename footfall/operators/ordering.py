@@ -22,21 +22,22 @@ _MOST_SLICES = 100_000
 
 
 def running_totals(
-    frame: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str], group_rows: int
+    frame: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str], group_rows: int, is_stored: bool = False
 ) -> DataFrame:
     """Add ``<weight>_upto`` and ``<weight>_total`` for each weight column.
 
     The first sums the group's rows up to and including this one, by ascending numeric ``order`` with nulls last. The
     second sums the whole group. Rows of equal order cannot be split, so aggregate them into one beforehand.
+    Slicing reads the frame several times, and so stores it first unless it ``is_stored`` already.
     """
     if _fits_one_task(frame, group_rows):
         return _windowed_totals(frame, keys, order, weights)
 
-    frame = materialize(frame)
+    frame = frame if is_stored else materialize(frame)
     sliced = with_slice(frame, order, cut_points(frame, order, _slice_count(frame)))
     slice_keys = [*keys, "slice"]
     slice_sums = sliced.groupBy(*slice_keys).agg(*[F.sum(weight).alias(f"slice_{weight}") for weight in weights])
-    across = _windowed_totals(slice_sums, keys, "slice", [f"slice_{weight}" for weight in weights])
+    across = materialize(_windowed_totals(slice_sums, keys, "slice", [f"slice_{weight}" for weight in weights]))
     within = _windowed_totals(sliced, slice_keys, order, weights)
 
     totals = []

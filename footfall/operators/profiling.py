@@ -55,12 +55,14 @@ def cells(table: DataFrame, columns: Sequence[str], value_type: str) -> DataFram
 
 
 class Extent(NamedTuple):
-    """A numeric column's range and number of different values, and whether it is filled in every row with a number."""
+    """A numeric column's range, its number of different values, whether it is filled in every row that holds a number,
+    and its mean over the rows that it shares with each numeric column."""
 
     low: float
     high: float
     distinct: int
     is_complete: bool
+    means: dict[str, float | None]
 
 
 class Profile:
@@ -101,11 +103,16 @@ class Profile:
     @cached_property
     def extents(self) -> dict[str, Extent]:
         """The extent of each numeric column that has a value."""
-        gaps = [F.sum(f"without_{number}") for number in range(len(self.numeric))]
-        figures = self.number_counts.groupBy("column_name").agg(F.min("value"), F.max("value"), F.count("*"), *gaps)
-        rows = figures.collect()
-        with_gaps = {name for row in rows for name, lacking in zip(self.numeric, row[4:]) if lacking}
-        return {name: Extent(low, high, distinct, name not in with_gaps) for name, low, high, distinct, *_ in rows}
+        value, rows = F.col("value"), F.col("row_count")
+        lacking = [F.col(f"without_{number}") for number in range(len(self.numeric))]
+        means = F.array(*[F.try_divide(F.sum(value * (rows - gaps)), F.sum(rows - gaps)) for gaps in lacking])
+        figures = F.min(value), F.max(value), F.count("*"), means, F.array(*map(F.sum, lacking))
+        columns = self.number_counts.groupBy("column_name").agg(*figures).collect()
+        with_gaps = {name for *_, gaps in columns for name, count in zip(self.numeric, gaps) if count}
+        return {
+            name: Extent(low, high, distinct, name not in with_gaps, dict(zip(self.numeric, beside)))
+            for name, low, high, distinct, beside, _ in columns
+        }
 
     def distinct_count(self, name: str) -> int:
         """The number of different values of a numeric column."""
