@@ -17,7 +17,7 @@ from footfall.llm.queries import TOXICITY_THRESHOLD, read_table, toxicity_model
 from footfall.llm.simhash import drop_near_duplicates
 from footfall.llm.toxicity import drop_toxic
 from footfall.session import build_session
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import scratch_folder, scratch_scope
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,10 +62,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of the folder's ``documents``. Each stage's result is stored as Parquet for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """The training mix of the folder's ``documents``.
+
+    Each stage's result is stored as Parquet in scratch space for the next to read, and is removed once that has.
+    """
+    docs, earlier = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(str(folder / name))
+        if earlier:
+            earlier.remove_own()
+        docs, earlier = spark.read.parquet(str(folder / name)), folder
     return docs
 
 
