@@ -41,13 +41,15 @@ _ENDED_BY = {
     "th": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that name the furniture of a page, or its article.
+# What a class, id or role calls the furniture of a page: as a whole word, or also inside one such as "cookiebar".
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr header "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
+    "ad ads alert aside complementary contentinfo dialog discussion foot modal nav pager related replies reply respond "
+    "search share sharing side social topnav".split()
+)
+_FURNITURE_STEMS = re.compile(
+    "adsby|advert|banner|breadcrumb|comment(?!ary)|consent|cookie|copyright|disclaimer|footer|gdpr|header|masthead|"
+    "menu|navbar|navigation|newsletter|notice|pagination|popup|promo|recommended|sidebar|signup|sponsor|subscribe|"
+    "toolbar|topbar|widget"
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
@@ -144,6 +146,7 @@ class _BlockReader:
         self.blocks: list[Block] = []
         self.containers: list[tuple[int, int]] = []
         self._open, self._open_tags, self._elements = [_Element()], Counter(), 0
+        self._has_headed_article = False
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
@@ -209,12 +212,13 @@ class _BlockReader:
         is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
         is_main = tag == "main" or attributes.get("role") == "main"
         level = _BY_ARTICLE if is_article else _BY_MAIN if is_main else _BY_NAME * bool(words & _CONTENT_WORDS)
-        is_furniture = tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS
-        # The standard reserves an article within an article for comments on it.
-        is_comment = tag == "article" and self._open_tags["article"]
+        is_furniture = tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or any(map(_FURNITURE_STEMS.search, words))
+        # An article within another, or after the one with the headline, is a comment or a teaser.
+        is_comment = tag == "article" and (self._open_tags["article"] or self._has_headed_article)
         furniture = self._elements if is_furniture or is_comment else 0 if is_main else around.furniture
         if tag == "h1" and around.is_title_box:
             furniture = self._open[around.block_depth - 1].furniture
+        self._has_headed_article |= tag == "h1" and around.article == _BY_ARTICLE and not furniture
         return _Element(
             tag,
             block_depth=len(self._open),

@@ -23,11 +23,12 @@ PAGES = {
     "semantic markup": (
         f"<header><h1>Site</h1>{LINKS}</header><main><article><header><h1>Title</h1><p>By me</header><p>{FIRST}"
         f"<aside>{OTHER}</aside><p>Short.<div class='ad-slot'>{OTHER}</div><p>{KEYWORDS}<form><p>{OTHER}</form>"
-        f"<article>{OTHER}</article></article><section id=userComments><p>{OTHER}</section></main><p>{OTHER}",
+        f"<article>{OTHER}</article></article><section id=userComments><p>{OTHER}</section>"
+        f"<article>{OTHER}</article></main><p>{OTHER}",
         ["Title", FIRST, "Short.", KEYWORDS],
     ),
     "class names": (
-        f"<body class=sidebar><div class=cookie-notice>{OTHER}</div><div class='post has-comments'><h2>Title</h2>"
+        f"<body class=sidebar><div class=cookiebar>{OTHER}</div><div class='post has-comments'><h2>Title</h2>"
         f"<p>{FIRST}</p><p>The end.</p><h3>Related</h3>{LINKS}</div><div role=complementary>{OTHER}</div>",
         ["Title", FIRST, "The end."],
     ),
