@@ -4,6 +4,7 @@ The work grows with the square of the number of columns, so the caller names the
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from footfall.operators.joins import join_crowded, union_all
 from footfall.operators.ordering import running_totals
 from footfall.operators.prepare import having
 from footfall.operators.profiling import Profile, plain_values
-from footfall.session import side_by_side
+from footfall.session import BROADCAST_ROWS, ROWS_PER_TASK, side_by_side, size_limit
 from footfall.sources.scratch import materialize
 
 Pair = tuple[str, str]
@@ -30,10 +31,10 @@ def correlations(profile: Profile) -> DataFrame:
     spark, columns = profile.table.sparkSession, sorted(profile.numeric)
     # The column with most values is joined first, while the rows are still narrow.
     widest_first = sorted(columns, key=profile.distinct_count, reverse=True)
-    rank_tables = side_by_side(spark, lambda name: materialize(_ranks(profile, name)), widest_first)
     ranked = profile.plain.select(*columns)
-    for name, ranks in zip(widest_first, rank_tables):
-        ranked = join_crowded(ranked, ranks, [name], "left", profile.distinct_count(name))
+    for name, ranks in zip(widest_first, side_by_side(spark, lambda name: _ranks(profile, name), widest_first)):
+        is_small = profile.distinct_count(name) <= min(map(partial(size_limit, spark), (ROWS_PER_TASK, BROADCAST_ROWS)))
+        ranked = ranked.join(ranks.hint("broadcast" if is_small else "shuffle_hash"), name, "left")
 
     def centred(name: str, partner: str) -> list[Column]:
         """A column's values and ranks less their means, in the rows that it shares with a partner."""
@@ -45,8 +46,8 @@ def correlations(profile: Profile) -> DataFrame:
         linear, spearman = map(_cosine, centred(x, y), centred(y, x))
         # Ranks tell a constant exactly, where the deviations from its mean would be rounding noise.
         pearson = F.when(spearman.isNotNull(), linear)
-        shared = F.count(F.when(F.isnotnull(y), F.col(x)))
-        return F.struct(F.lit(x), F.lit(y), shared, pearson, spearman)
+        shared = profile.extents[x].shared_rows[y] if x in profile.extents else 0
+        return F.struct(F.lit(x), F.lit(y), F.lit(shared).cast("long"), pearson, spearman)
 
     summed = ranked.agg(F.array(*[coefficients(x, y) for x, y in _pairs(columns)]).alias("pairs"))
     return summed.select(F.inline("pairs").alias("column_x", "column_y", "pair_rows", "pearson", "spearman"))

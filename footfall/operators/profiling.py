@@ -56,12 +56,13 @@ def cells(table: DataFrame, columns: Sequence[str], value_type: str) -> DataFram
 
 class Extent(NamedTuple):
     """A numeric column's range, its number of different values, whether it is filled in every row that holds a number,
-    and its mean over the rows that it shares with each numeric column."""
+    and the number and its mean of the rows that it shares with each numeric column."""
 
     low: float
     high: float
     distinct: int
     is_complete: bool
+    shared_rows: dict[str, int]
     means: dict[str, float | None]
 
 
@@ -104,15 +105,13 @@ class Profile:
     def extents(self) -> dict[str, Extent]:
         """The extent of each numeric column that has a value."""
         value, rows = F.col("value"), F.col("row_count")
-        lacking = [F.col(f"without_{number}") for number in range(len(self.numeric))]
-        means = F.array(*[F.try_divide(F.sum(value * (rows - gaps)), F.sum(rows - gaps)) for gaps in lacking])
-        figures = F.min(value), F.max(value), F.count("*"), means, F.array(*map(F.sum, lacking))
-        columns = self.number_counts.groupBy("column_name").agg(*figures).collect()
-        with_gaps = {name for *_, gaps in columns for name, count in zip(self.numeric, gaps) if count}
-        return {
-            name: Extent(low, high, distinct, name not in with_gaps, dict(zip(self.numeric, beside)))
-            for name, low, high, distinct, beside, _ in columns
-        }
+        shared = [rows - F.col(f"without_{number}") for number in range(len(self.numeric))]
+        means = [F.try_divide(F.sum(value * both), F.sum(both)) for both in shared]
+        by_partner = [F.map_from_arrays(F.lit(self.numeric), F.array(*each)) for each in (map(F.sum, shared), means)]
+        figures = F.min(value), F.max(value), F.count("*"), *by_partner
+        columns = self.number_counts.groupBy("column_name").agg(*figures).collect() if self.numeric else []
+        with_gaps = {other for name, *_, both, _ in columns for other in self.numeric if both[other] < both[name]}
+        return {name: Extent(*own[:3], name not in with_gaps, *own[3:]) for name, *own in columns}
 
     def distinct_count(self, name: str) -> int:
         """The number of different values of a numeric column."""

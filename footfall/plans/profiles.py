@@ -54,7 +54,11 @@ def write_report(table: DataFrame, report: StagingArea) -> dict[str, DataFrame]:
     profile = Profile(table)
     profile.materialize()
     bounds = binning.bounds_of(profile)
-    sections: dict[str, Callable[[], DataFrame]] = {
+    sections: dict[str, Callable[[], DataFrame]] = {}
+    if len(profile.numeric) > 1:
+        sections["correlations"] = lambda: associations.correlations(profile)
+        sections["interactions"] = lambda: binning.interactions(table, sorted(profile.numeric), bounds=bounds)
+    sections |= {
         "overview": profile.overview,
         "columns": profile.column_summary,
         "histograms": lambda: binning.histograms_of(profile),
@@ -65,9 +69,6 @@ def write_report(table: DataFrame, report: StagingArea) -> dict[str, DataFrame]:
         "missing_patterns": profile.missing_patterns,
         "missing_dendrogram": profile.missing_dendrogram,
     }
-    if len(profile.numeric) > 1:
-        sections["correlations"] = lambda: associations.correlations(profile)
-        sections["interactions"] = lambda: binning.interactions(table, sorted(profile.numeric), bounds=bounds)
     written = side_by_side(report.spark, lambda name: report.write(name, sections[name](), "replace"), sections)
     stored = dict(zip(sections, written))
     stored["findings"] = report.write("findings", findings(stored["columns"], stored["special_characters"]), "replace")

@@ -23,6 +23,8 @@ _SESSION_SETTINGS = {
     # Counts compress to about four bytes a row, so Spark's smallest split of 4 MB would leave most cores idle.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.files.maxPartitionBytes": "64m",
+    # Listing a few years of monthly folders is quicker than starting a job to do so.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Let the batches of a stream and the passes of a loop reuse the code that Spark has already generated.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",

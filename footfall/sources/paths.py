@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -78,5 +80,12 @@ class SharedPath:
         file_system.delete(path, True)
 
     def _hadoop(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        path_class, settings = _hadoop_api(self.spark.sparkContext)
+        path = path_class(self._location)
+        return path.getFileSystem(settings), path
+
+
+@lru_cache(maxsize=1)
+def _hadoop_api(context: SparkContext):
+    """Hadoop's ``Path`` class and settings. Looking them up costs more calls to the JVM than using them."""
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
