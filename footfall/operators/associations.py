@@ -4,7 +4,6 @@ The work grows with the square of the number of columns, so the caller names the
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -22,18 +21,25 @@ Pair = tuple[str, str]
 PairFields = Callable[[str, str], Mapping[str, Column]]
 
 
-def correlations(profile: Profile) -> DataFrame:
-    """Pearson's and Spearman's correlation for each pair of two or more numeric columns, in order of their names.
+def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson's and Spearman's correlation for each pair of two or more numeric columns, from two scans.
 
     Tied values share the mean of their ranks, and a coefficient is null where one of the two columns is constant.
-    Ranks and means come from the profile's ``number_counts``, which should be stored; the table is scanned once more.
     """
-    spark, columns = profile.table.sparkSession, sorted(profile.numeric)
+    profile = Profile(table.select(*columns))
+    profile.number_counts = materialize(profile.number_counts)
+    return correlations_of(profile, columns)
+
+
+def correlations_of(profile: Profile, columns: Sequence[str]) -> DataFrame:
+    """The ``correlations`` in one more scan, with the ranks and means from a profile's stored value counts."""
+    spark = profile.table.sparkSession
+    most_broadcast = min(size_limit(spark, ROWS_PER_TASK), size_limit(spark, BROADCAST_ROWS))
     # The column with most values is joined first, while the rows are still narrow.
     widest_first = sorted(columns, key=profile.distinct_count, reverse=True)
     ranked = profile.plain.select(*columns)
     for name, ranks in zip(widest_first, side_by_side(spark, lambda name: _ranks(profile, name), widest_first)):
-        is_small = profile.distinct_count(name) <= min(map(partial(size_limit, spark), (ROWS_PER_TASK, BROADCAST_ROWS)))
+        is_small = profile.distinct_count(name) <= most_broadcast
         ranked = ranked.join(ranks.hint("broadcast" if is_small else "shuffle_hash"), name, "left")
 
     def centred(name: str, partner: str) -> list[Column]:

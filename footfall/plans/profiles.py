@@ -14,7 +14,6 @@ from footfall.operators.profiling import Profile, approximate_distinct_counts, d
 from footfall.plans.inputs import read_readings
 from footfall.session import side_by_side
 from footfall.sources.landed import read_landed
-from footfall.sources.scratch import materialize
 from footfall.sources.staging import StagingArea
 
 RAW_TABLES = ["hourly_readings", "sensor_locations"]
@@ -56,7 +55,7 @@ def write_report(table: DataFrame, report: StagingArea) -> dict[str, DataFrame]:
     bounds = binning.bounds_of(profile)
     sections: dict[str, Callable[[], DataFrame]] = {}
     if len(profile.numeric) > 1:
-        sections["correlations"] = lambda: associations.correlations(profile)
+        sections["correlations"] = lambda: associations.correlations_of(profile, sorted(profile.numeric))
         sections["interactions"] = lambda: binning.interactions(table, sorted(profile.numeric), bounds=bounds)
     sections |= {
         "overview": profile.overview,
@@ -156,9 +155,8 @@ def profile_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure linear and rank correlation between all numeric columns of the hourly counts."""
-    profile = Profile(read_readings(spark, data_dir))
-    profile.number_counts = materialize(profile.number_counts)
-    return associations.correlations(profile)
+    readings = read_readings(spark, data_dir)
+    return associations.correlations(readings, sorted(numeric_columns(readings)))
 
 
 def profile_category_associations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,14 +52,14 @@ def test_a_stuck_run_crosses_the_new_year_but_not_a_missing_hour(spark, tmp_path
     assert tuples(stuck_counters(spark, data_dir)) == [(1, datetime(2021, 12, 31, 18), datetime(2022, 1, 1, 5), 12, 0)]
 
 
-def test_a_detailed_report_of_a_table_with_other_types(spark, area):
+def test_the_report_of_a_table_with_other_types(spark, area):
     rows = [
         (1, 1.0, Decimal("2.5"), date(2020, 1, 1), True),
         (2, math.nan, Decimal("2.5"), None, True),
         (3, 9.0, None, date(2020, 1, 1), False),
     ]
     table = spark.createDataFrame(rows, "value short, row_count float, price decimal(4, 1), `sold on` date, ok boolean")
-    report = write_report(table, area, detailed=True)
+    report = write_report(table, area)
     assert sorted(tuples(report["columns"], "column_name", "kind", "missing_count", "distinct_count")) == [
         ("ok", "categorical", 0, 2),
         ("price", "numeric", 1, 1),

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.jobs import JOBS
+from footfall.operators.associations import correlations
 from footfall.operators.joins import look_up
 from footfall.operators.ordering import running_totals
 from footfall.operators.summaries import rank_locations
@@ -135,3 +136,19 @@ def test_a_large_look_up_splits_a_key_that_holds_a_third_of_the_rows(spark, conf
     joined = look_up(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("load"), F.count("*"))
     assert sum(matched for *_, matched in joined.collect()) == 90_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_the_join_to_a_large_rank_table_splits_a_value_that_holds_a_third_of_the_rows(spark, configure, plan_of):
+    configure(
+        {
+            BROADCAST_ROWS: 999,
+            "spark.sql.shuffle.partitions": 32,
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        }
+    )
+    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS x", "pmod(hash(id), 900) AS y")
+    result = correlations(rows, ["x", "y"])
+    assert result.collect()[0].pair_rows == 90_000
+    assert "skew=true" in plan_of(result)
