@@ -15,15 +15,16 @@ from footfall.sources.scratch import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """Every ``node`` of the links (``low`` < ``high``, both long) and its ``component``, the lowest node it reaches.
 
-    Each pass cuts the sorted links into ranges of about ``spark.footfall.rowsPerTask``, which also splits those of a
-    node that has very many, and every task reduces its own to a root for each node. A node that gets several roots
-    links them for the next pass. The passes are then undone in reverse to give all nodes their last root.
+    Each pass sorts the links, in both directions, into ranges of about ``spark.footfall.rowsPerTask``. That brings a
+    node's links together, unless they are very many, and every task reduces its own to a root for each node. A node
+    that gets several roots links them for the next pass. The passes are then undone in reverse, to the last roots.
     """
     per_task = size_limit(links.sparkSession, ROWS_PER_TASK)
     pending = materialize(links.select("low", "high"))
     passes, count = [], pending.count()
     while count:
-        ranged = pending.repartitionByRange(math.ceil(count / per_task), "low", "high")
+        both_ways = pending.selectExpr("stack(2, low, high, high, low) AS (node, other)")
+        ranged = both_ways.repartitionByRange(math.ceil(2 * count / per_task), "node", "other")
         rooted = ranged.mapInArrow(_local_roots, "node long, root long")
         roots = materialize(rooted.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
         passes.append(roots.select("node", F.col("roots")[0].alias("component")))
@@ -40,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The lowest node that each node reaches over one task's links, by hooking trees together and flattening them."""
-    links = [np.stack([batch["low"].to_numpy(), batch["high"].to_numpy()]) for batch in batches]
+    links = [np.stack([batch["node"].to_numpy(), batch["other"].to_numpy()]) for batch in batches]
     if not links:
         return
     nodes, ends = np.unique(np.hstack(links), return_inverse=True)
