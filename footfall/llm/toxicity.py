@@ -233,6 +233,8 @@ def _calibration(model: ToxicityModel, entries: DataFrame) -> Calibration:
                 ]
             )
 
-    table = entries.mapInArrow(votes, "vote double, label long, examples long").toArrow().sort_by("vote")
+    # The entries are few bytes but a search each, so their size would give them too few tasks.
+    spread = entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "witness")
+    table = spread.mapInArrow(votes, "vote double, label long, examples long").toArrow().sort_by("vote")
     one_each = table.take(np.repeat(np.arange(len(table)), table["examples"].to_numpy()))
     return Calibration.fit(one_each["vote"].to_numpy(), one_each["label"].to_numpy())
