@@ -141,12 +141,21 @@ class Profile:
         return self._patterns(different.groupBy(*different.columns[len(hashes) : -1]).agg(*figures))
 
     def materialize(self) -> None:
-        """Compute the frequency tables now and once, for reading many sections from them."""
-        counts = [self.number_counts, self.text_counts, self.row_counts]
-        stored = side_by_side(self.table.sparkSession, materialize, counts)
-        self.number_counts, self.text_counts, self.row_counts = stored
-        self.missing_counts = self.row_counts.drop("different_rows")
-        self.row_count = self.row_counts.agg(total("row_count")).first()[0]
+        """Compute the frequency tables, the extents and the row count now and once, for reading many sections."""
+
+        def store_numbers() -> dict[str, Extent]:
+            self.number_counts = materialize(self.number_counts)
+            return self.extents
+
+        def store_texts() -> None:
+            self.text_counts = materialize(self.text_counts)
+
+        def store_rows() -> None:
+            self.row_counts = materialize(self.row_counts)
+            self.missing_counts = self.row_counts.drop("different_rows")
+            self.row_count = self.row_counts.agg(total("row_count")).first()[0]
+
+        side_by_side(self.table.sparkSession, lambda store: store(), [store_numbers, store_texts, store_rows])
 
     def overview(self) -> DataFrame:
         """One row with the table's size, its missing cells and its duplicate rows."""

@@ -11,6 +11,7 @@ from footfall.operators.joins import union_all
 from footfall.operators.prepare import enrich_counts
 from footfall.plans.inputs import FACT_TABLE, SENSOR_TABLE, prepared_tables, read_readings, read_sensors
 from footfall.schemas import RECORD
+from footfall.session import side_by_side
 from footfall.sources.landed import read_landed
 from footfall.sources.scratch import materialize
 from footfall.sources.staging import StagingArea, TableExistsError, WriteMode
@@ -62,8 +63,8 @@ def query_staged_tables(
     area, tables = StagingArea(spark, target), prepared_tables(spark, data_dir)
     month = F.left("date_key", F.lit(6))
     facts = tables[FACT_TABLE].withColumn("month_key", F.when(month.try_cast("int") >= 100_000, month))
-    area.write(FACT_TABLE, facts, "replace", partition_by=["month_key"])
-    area.write(SENSOR_TABLE, tables[SENSOR_TABLE], "replace")
+    writes = [(FACT_TABLE, facts, "replace", ["month_key"]), (SENSOR_TABLE, tables[SENSOR_TABLE], "replace")]
+    side_by_side(spark, lambda arguments: area.write(*arguments), writes)
     return area.sql(sql, parameters)
 
 
