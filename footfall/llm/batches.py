@@ -1,5 +1,6 @@
 """Running NumPy code in tasks, over Arrow batches that are cut into chunks of bounded size."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql.types import DataType
 # Working arrays take some forty bytes a character, so that chunks of this size mostly stay in the processor's cache.
 _CHUNK_BYTES = 1 << 18
 _BYTES_PER_ROW = 64
+_BLANK = re.compile(rb"\s")
 
 
 def chunks(texts: pa.Array) -> Iterator[slice]:
@@ -22,6 +24,29 @@ def chunks(texts: pa.Array) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
+def cut_at_blanks(text: bytes) -> Iterator[bytes]:
+    """A text in parts of about a chunk, at least one. No word is split; the one blank at each cut is left out."""
+    start = 0
+    while blank := _BLANK.search(text, start + _CHUNK_BYTES):
+        yield text[start : blank.start()]
+        start = blank.end()
+    yield text[start:]
+
+
+def pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """A chunk as smaller ones, with long texts ``cut_at_blanks``: the text that each part is from, and the parts.
+
+    Work that goes word by word thus needs no larger working arrays for a whole book than for a few pages.
+    """
+    if (pc.max(pc.binary_length(texts)).as_py() or 0) <= _CHUNK_BYTES:
+        yield np.arange(len(texts)), texts
+        return
+    owners, parts = zip(*((row, part) for row, text in enumerate(as_bytes(texts)) for part in cut_at_blanks(text)))
+    owners, parts = np.array(owners), pa.array(parts, pa.large_binary())
+    for rows in chunks(parts):
+        yield owners[rows], parts[rows]
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The texts in UTF-8; null is empty."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()

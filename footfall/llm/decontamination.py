@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import chunks, ranges, text_function
-from footfall.llm.tokens import Characters, HashSet, shingles
+from footfall.llm.tokens import HashSet, hashed_words, shingles
 from footfall.operators.joins import union_all
 from footfall.operators.ordering import running_totals
 from footfall.sources.scratch import materialize
@@ -104,7 +104,7 @@ class _ItemIndex:
         self.item_ids, self.threshold = item_ids, search.threshold
         sets, partitions = [], {}
         for rows in chunks(texts):
-            for words in _by_text(*_words(texts[rows]), len(texts[rows])):
+            for words in _by_text(*hashed_words(texts[rows]), len(texts[rows])):
                 width = min(search.shingle_words, len(words))
                 sets.append(_distinct(shingles(np.zeros(len(words)), words, width)[1]) if width else words)
                 if width:
@@ -119,7 +119,7 @@ class _ItemIndex:
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         """The items that each text contains."""
         found = [[] for _ in range(len(texts))]
-        owners, words = _words(texts)
+        owners, words = hashed_words(texts)
         for width, partitions in self.partitions.items():
             for matches, hashes in zip(found, _by_text(*shingles(owners, words, width), len(texts))):
                 document = _distinct(hashes)
@@ -178,11 +178,5 @@ def _distinct(hashes: np.ndarray) -> np.ndarray:
     return ascending[_gaps(ascending) != 0]
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    characters = Characters(texts)
-    words = characters.words()
-    return words.texts, characters.hashes(words.starts, words.ends)
-
-
 def _by_text(owners: np.ndarray, hashes: np.ndarray, count: int) -> list[np.ndarray]:
     return [hashes[start:end] for start, end in pairwise(np.searchsorted(owners, np.arange(count + 1)).tolist())]

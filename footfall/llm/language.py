@@ -107,6 +107,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _ngram_counts(texts: pa.Array) -> SparseRows:
     """The hashed 1- to 3-grams of the lower-cased words of each text, a word being letters between two blanks."""
+    return SparseRows.counted_in_pieces(_piece_ngram_counts, texts)
+
+
+def _piece_ngram_counts(texts: pa.Array) -> SparseRows:
     characters = Characters(texts)
     lengths = np.diff(characters.offsets)
     has_letter = np.repeat(characters.tally(LETTER) > characters.tally(MARK), lengths)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import as_bytes, sum_over_batches, text_function
+from footfall.llm.batches import as_bytes, pieces, sum_over_batches, text_function
 from footfall.llm.fitting import Calibration, label_sample, sigmoid, uniform
 from footfall.llm.sparse import VECTOR, SparseRows
 from footfall.llm.tokens import CAPITAL, DIGIT, LETTER, SYMBOL, Characters, mixed, shingles
@@ -30,6 +30,7 @@ _BUCKETS = 1 << 13
 _COUNTS_SHAPE = (len(_VIEWS), 2, _BUCKETS)
 # The first content buckets count the runs of so many words that occurred earlier in the same text.
 _REPEAT_WIDTHS = (2, 3, 5, 8)
+_TALLIED_KINDS = (LETTER, CAPITAL, DIGIT, SYMBOL)
 _SMOOTHING = 0.1
 _ROWS_AT_ONCE = 1024
 
@@ -69,7 +70,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, settings: CoTraining
     combined = Calibration.fit(sum(view.log_odds(vectors) for view, vectors in zip(views, held_back)), truth)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in (piece for batch in batches for piece in _pieces(batch)):
+        for piece in (piece for batch in batches for piece in _slices(batch)):
             log_odds = {name: view.log_odds(_vectors(piece[name])) for name, view in zip(_VIEWS, views)}
             by_view = {f"{name}_score": sigmoid(odds) for name, odds in log_odds.items()}
             score = combined.probability(sum(log_odds.values()))
@@ -102,7 +103,7 @@ class _View(NamedTuple):
 
 def _class_counts(views: list[_View] | None, confidence: float, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     """Feature sums by view and class, under the true label or else the one that the other view is sure of."""
-    for piece in _pieces(batch):
+    for piece in _slices(batch):
         vectors = [_vectors(piece[name]) for name in _VIEWS]
         labels = [piece["label"].fill_null(-1).to_numpy()] * len(_VIEWS)
         if views:
@@ -116,7 +117,7 @@ def _class_counts(views: list[_View] | None, confidence: float, batch: pa.Record
         yield np.reshape(sums, _COUNTS_SHAPE)
 
 
-def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, _ROWS_AT_ONCE) for start in range(0, len(batch), _ROWS_AT_ONCE))
 
 
@@ -138,36 +139,45 @@ def _features(documents: DataFrame, labels: DataFrame, settings: CoTraining) ->
 
 
 def _view_counts(texts: pa.Array, recorded: pa.ListArray) -> Iterator[tuple]:
-    characters = Characters(texts)
-    words, marks = characters.words(), characters.runs(SYMBOL)
-    word_hashes = characters.hashes(words.starts, words.ends)
-
-    tokens = np.concatenate([word_hashes, characters.hashes(marks.starts, marks.ends)])
-    rows, buckets = [words.texts, marks.texts], [tokens % (_BUCKETS - len(_REPEAT_WIDTHS)) + len(_REPEAT_WIDTHS)]
+    (word_texts, word_hashes), (mark_texts, mark_hashes), tallies = _tokens(texts)
+    tokens = (np.concatenate([word_hashes, mark_hashes]) % (_BUCKETS - len(_REPEAT_WIDTHS))).astype(np.uint16)
+    rows, buckets = [word_texts.astype(np.uint16), mark_texts.astype(np.uint16)], [tokens + len(_REPEAT_WIDTHS)]
     for bucket, width in enumerate(_REPEAT_WIDTHS):
-        rows.append(_repeats(*shingles(words.texts, word_hashes, width)))
-        buckets.append(np.full(len(rows[-1]), bucket, np.uint64))
+        rows.append(_repeats(*shingles(word_texts, word_hashes, width)))
+        buckets.append(np.full(len(rows[-1]), bucket, np.uint16))
     content = SparseRows.counted(len(texts), np.concatenate(rows), np.concatenate(buckets), _BUCKETS)
 
-    measures = _page_measures(texts, characters, np.bincount(words.texts, minlength=len(texts)))
+    measures = _page_measures(texts, tallies, np.bincount(word_texts, minlength=len(texts)))
     classes = mixed(np.floor(measures).astype(np.uint64) << 8 | np.arange(measures.shape[1], dtype=np.uint64))
     facts = np.hstack([classes, recorded.flatten().to_numpy().view(np.uint64).reshape(len(texts), -1)])
     owners = np.repeat(np.arange(len(texts)), facts.shape[1])
     return zip(content, SparseRows.counted(len(texts), owners, facts.ravel() % _BUCKETS, _BUCKETS))
 
 
+def _tokens(texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """The text numbers and hashes of the words, those of the marks, and each text's length and characters by kind."""
+    words, marks, tallies = [], [], np.zeros((len(texts), 1 + len(_TALLIED_KINDS)), np.int64)
+    for owners, piece in pieces(texts):
+        characters = Characters(piece)
+        for found, spans in (words, characters.words()), (marks, characters.runs(SYMBOL)):
+            found.append((owners[spans.texts], characters.hashes(spans.starts, spans.ends)))
+        counts = np.diff(characters.offsets), *map(characters.tally, _TALLIED_KINDS)
+        np.add.at(tallies, owners, np.column_stack(counts))
+    return list(map(np.concatenate, zip(*words))), list(map(np.concatenate, zip(*marks))), tallies
+
+
 def _repeats(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The owner of every hash that its owner has had before."""
+    """The owner of every hash that its owner has had before. A chunk's text numbers fit in 16 bits."""
     keys = np.sort(owners.astype(np.uint64) << 48 | hashes >> 16)
-    return (keys[1:][keys[1:] == keys[:-1]] >> 48).astype(np.intp)
+    return (keys[1:][keys[1:] == keys[:-1]] >> 48).astype(np.uint16)
 
 
-def _page_measures(texts: pa.Array, characters: Characters, words: np.ndarray) -> np.ndarray:
+def _page_measures(texts: pa.Array, tallies: np.ndarray, words: np.ndarray) -> np.ndarray:
     """A row of measures per text, each on a scale whose whole steps are worth telling apart."""
     encoded = as_bytes(texts)
     lines = [text.split(b"\n") for text in encoded]
     line_counts = np.array([len(own) for own in lines])
-    lengths, letters = np.diff(characters.offsets), characters.tally(LETTER)
+    lengths, letters, *other_kinds = tallies.T
     return np.column_stack(
         [
             2 * np.log2(lengths),
@@ -177,6 +187,6 @@ def _page_measures(texts: pa.Array, characters: Characters, words: np.ndarray) -
             2 * letters / (words + 1),
             8 * np.array([len(set(own)) for own in lines]) / line_counts,
             12 * np.array([len(pa.compress(text, "snappy")) / (len(text) + 8) for text in encoded]),
-            *[10 * np.sqrt(characters.tally(kind) / lengths) for kind in (CAPITAL, DIGIT, SYMBOL)],
+            *[10 * np.sqrt(counts / lengths) for counts in other_kinds],
         ]
     )

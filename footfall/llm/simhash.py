@@ -5,7 +5,7 @@ copies costs as much as one document. The different ones are linked if few bits
 components of those links.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import combinations
 from math import comb
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from footfall.llm.batches import as_bytes, text_function
+from footfall.llm.batches import as_bytes, cut_at_blanks, text_function
 from footfall.llm.columns import document_key, packed
 from footfall.llm.components import connected_components
 from footfall.llm.skew import beside_texts, salted_join
@@ -185,11 +185,23 @@ def _members(documents: DataFrame, shingle_words: int, max_distance: int, segmen
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> Iterator[int]:
     for text in as_bytes(texts):
-        words = text.lower().split()
-        shingles = map(b" ".join, zip(*(words[shift:] for shift in range(min(shingle_words, len(words))))))
-        hashes = np.array([xxh64_intdigest(shingle, _SEED) for shingle in shingles], "<u8")
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
-        yield int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
+        votes, voters = np.zeros(_BITS, np.uint32), 0
+        for shingles in _shingles(text, shingle_words):
+            hashes = np.array([xxh64_intdigest(shingle, _SEED) for shingle in map(b" ".join, shingles)], "<u8")
+            votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
+            voters += len(hashes)
+        yield int(np.packbits(votes > voters // 2).view("<i8")[0])
+
+
+def _shingles(text: bytes, width: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """All shingles of a text, a part at a time. The last words of one part begin the shingles that reach the next."""
+    words, seen = [], 0
+    for part in cut_at_blanks(text):
+        fresh = part.lower().split()
+        words, seen = words[max(len(words) - width + 1, 0) :] + fresh, seen + len(fresh)
+        yield zip(*(words[shift:] for shift in range(width)))
+    if 0 < seen < width:
+        yield [words]
 
 
 def _signed(bits: int) -> int:

@@ -1,12 +1,14 @@
 """Sparse term vectors of a chunk of texts."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
+from footfall.llm.batches import pieces
+
 VECTOR = "struct<terms: array<int>, weights: array<float>>"
 
 
@@ -27,6 +29,17 @@ class SparseRows:
         cells, counts = np.unique(rows.astype(kind) << bits | terms.astype(kind), return_counts=True)
         return cls(count, (cells >> bits).astype(np.intp), (cells & (1 << bits) - 1).astype(np.intp), counts)
 
+    @classmethod
+    def counted_in_pieces(cls, counting: Callable[[pa.Array], "SparseRows"], texts: pa.Array) -> "SparseRows":
+        """What ``counting`` finds in the texts, added up over the ``pieces`` of long ones. No term may span words."""
+        parts = [(owners, counting(piece)) for owners, piece in pieces(texts)]
+        if len(parts) == 1 and parts[0][1].count == len(texts):
+            return parts[0][1]
+        entries = np.concatenate([owners[part.rows] << 32 | part.terms for owners, part in parts])
+        cells, places = np.unique(entries, return_inverse=True)
+        counts = np.bincount(places, np.concatenate([part.weights for _, part in parts]))
+        return cls(len(texts), *np.divmod(cells, 1 << 32), counts.astype(np.intp))
+
     @classmethod
     def from_arrow(cls, vectors: pa.StructArray) -> "SparseRows":
         """Read a column of the type ``VECTOR``."""

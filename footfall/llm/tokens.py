@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from footfall.llm.batches import as_strings
+from footfall.llm.batches import as_strings, pieces
 
 # Kinds of character, as bits. Combining marks count as letters, and a capital is a letter too.
 LETTER, DIGIT, SYMBOL, CAPITAL, MARK = 1, 2, 4, 8, 16
@@ -69,6 +69,17 @@ class Characters:
         return powers, sums
 
 
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The text number and the hash of every word, in order."""
+    numbers, hashes = [], []
+    for owners, piece in pieces(texts):
+        characters = Characters(piece)
+        words = characters.words()
+        numbers.append(owners[words.texts])
+        hashes.append(characters.hashes(words.starts, words.ends))
+    return np.concatenate(numbers), np.concatenate(hashes)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that every bit of the result depends on all of them."""
     values = (values ^ (values >> 30)) * np.uint64(_MIX_A)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import chunks, sum_over_batches, text_function
+from footfall.llm.batches import chunks, pieces, sum_over_batches, text_function
 from footfall.llm.block_max import BlockMaxIndex
 from footfall.llm.columns import packed, unpacked
 from footfall.llm.fitting import Calibration, label_sample
@@ -42,6 +42,9 @@ class Vocabulary:
 
     def counts(self, texts: pa.Array) -> SparseRows:
         """Every word counts once, for the most telling of its terms."""
+        return SparseRows.counted_in_pieces(self._piece_counts, texts)
+
+    def _piece_counts(self, texts: pa.Array) -> SparseRows:
         owners, words, hashes = _terms(texts)
         known, places = self._terms.find(hashes)
         terms = np.full(len(owners), self.width - 1)
@@ -163,6 +166,13 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owners, np.concatenate(words), np.concatenate(hashes)
 
 
+def _owned_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The text and the hash of every term, a piece at a time."""
+    for origins, piece in pieces(texts):
+        owners, words, hashes = _terms(piece)
+        yield origins[owners[words]].astype(np.int32), hashes
+
+
 def _telling_terms(examples: DataFrame, limit: int, min_association: float, min_odds_ratio: float) -> np.ndarray:
     """The hashes of the terms whose presence, or whose repetition, speaks most for toxicity."""
     counted = examples.mapInArrow(_term_tallies, "term long, times byte, texts long, toxic long")
@@ -190,9 +200,9 @@ def _term_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in filter(len, batches):
         found = []
         for rows in chunks(batch["text"]):
-            owners, words, hashes = _terms(batch["text"][rows])
+            owners, hashes = map(np.concatenate, zip(*_owned_terms(batch["text"][rows])))
             distinct, numbers = np.unique(hashes, return_inverse=True)
-            present = SparseRows.counted(rows.stop - rows.start, owners[words], numbers, len(distinct))
+            present = SparseRows.counted(rows.stop - rows.start, owners, numbers, len(distinct))
             terms, labels = distinct[present.terms].view(np.int64), batch["label"][rows].take(present.rows)
             for times in (1, 2):
                 columns = {"term": terms, "times": np.full(len(terms), times, np.int8), "label": labels.cast(pa.int8())}
