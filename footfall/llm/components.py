@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.skew import salted_join
 from footfall.session import ROWS_PER_TASK, size_limit
 from footfall.sources.scratch import materialize
 
@@ -18,6 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each pass sorts the links, in both directions, into ranges of about ``spark.footfall.rowsPerTask``. That brings a
     node's links together, unless they are very many, and every task reduces its own to a root for each node. A node
     that gets several roots links them for the next pass. The passes are then undone in reverse, to the last roots.
+    Those joins are salted, since one root may stand for most of the graph.
     """
     per_task = size_limit(links.sparkSession, ROWS_PER_TASK)
     pending = materialize(links.select("low", "high"))
@@ -34,7 +36,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = passes.pop() if passes else pending.toDF("node", "component")
     for earlier in reversed(passes):
-        followed = earlier.join(labels.toDF("component", "last"), "component", "left")
+        sizes = earlier.groupBy("component").agg(F.count("*").alias("members"))
+        moved = materialize(sizes.join(labels.toDF("component", "last").where("last < component"), "component"))
+        followed = salted_join(earlier, moved, ["component"], ["node"], "left")
         labels = followed.select("node", F.coalesce("last", "component").alias("component"))
     return labels
 
