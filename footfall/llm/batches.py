@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType
 _CHUNK_BYTES = 1 << 18
 _BYTES_PER_ROW = 64
 _BLANK = re.compile(rb"\s")
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def chunks(texts: pa.Array) -> Iterator[slice]:
@@ -59,6 +60,7 @@ def as_strings(texts: pa.Array) -> list[str]:
 
 def text_function(compute: Callable[..., Iterable], result_type: str) -> Callable[..., Column]:
     """A column function of a text and any more columns. ``compute`` gets a chunk of each and yields a value a row."""
+    _use_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -86,6 +88,7 @@ def sum_over_batches(
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "amount": total.ravel()[cells]})
 
+    _use_small_batches(frame.sparkSession)
     partial = frame.mapInArrow(task_sum, "cell long, amount double")
     sums = partial.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
     result = np.zeros(shape)
@@ -96,3 +99,12 @@ def sum_over_batches(
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All indexes of the ranges that have these starts and lengths, one range after another."""
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Have rows handed to Python a few megabytes at a time, unless the session names a size of its own.
+
+    Spark's usual 64 MB are held several times over, outside the heap and in Python, and chunks gain nothing by them.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import as_strings, chunks
+from footfall.llm.batches import as_strings, chunks, text_function
 from footfall.llm.fitting import Calibration, label_sample, sigmoid
 from footfall.llm.skew import salted_join
 from footfall.llm.tokens import Characters
@@ -39,6 +39,19 @@ def test_chunks_cover_every_row_once_and_bad_bytes_are_replaced():
     assert as_strings(pa.array([b"a\xffb"]).view(pa.string())) == ["a�b"]
 
 
+def test_batches_are_small_unless_the_session_names_their_size(spark, configure):
+    def largest_batch() -> int:
+        batch_bytes = text_function(lambda texts: [texts.get_total_buffer_size()] * len(texts), "long")
+        rows = spark.range(300, numPartitions=1).selectExpr("lpad(id, 100000, 'x') AS text")
+        return rows.select(batch_bytes("text").alias("size")).agg(F.max("size")).first()[0]
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    configure({setting: "16m"})
+    assert largest_batch() > 15 << 20
+    spark.conf.unset(setting)
+    assert largest_batch() < 5 << 20
+
+
 def test_calibration_recovers_a_known_curve_and_stays_moderate_on_little_evidence():
     chance = np.random.default_rng(0)
     scores = chance.normal(5, 2, 20_000)
