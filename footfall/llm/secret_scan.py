@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from footfall.llm.batches import as_strings, text_function
 from footfall.llm.columns import unpacked
 from footfall.llm.skew import beside_texts, salted_join
+from footfall.session import BROADCAST_ROWS, size_limit
 from footfall.sources.paths import SharedPath
 from footfall.sources.scratch import materialize
 
@@ -118,16 +119,27 @@ def _recorded(ledger: SharedPath) -> DataFrame:
 
 def _scan_unseen(contents: DataFrame, blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The new ledger rows. A blob is read at one of its paths, so copies are neither scanned nor brought together."""
-    unseen = blobs.select("blob", "reader", F.col("versions").alias("seen")).where(F.size(_due(rules)) > 0)
-    count = unseen.count()
-    # A list of most blobs is as long as the corpus, and is not broadcast however small that is.
-    side = beside_texts(unseen, count) if 2 * count <= blobs.count() else unseen.hint("shuffle_hash")
-    texts = contents.select("blob", F.xxhash64("path").alias("reader"), "text").join(side, ["blob", "reader"])
+    texts = _due_texts(contents.select("blob", F.xxhash64("path").alias("reader"), "text"), blobs, rules)
     scan = text_function(partial(_scan, rules), _FINDINGS)
     scanned = texts.select("blob", _due(rules).alias("versions"), scan("text", _due(rules)).alias("findings"))
     return scanned.distinct()
 
 
+def _due_texts(texts: DataFrame, blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each blob that a rule has yet to see, with the ``text`` of its reader and the versions that have ``seen`` it.
+
+    Texts stay where they are if either of two lists is within ``spark.footfall.broadcastRows``: that of the due blobs,
+    as on most days, or that of the blobs that are known or copied, as in a first run. Otherwise they are shuffled once.
+    """
+    blobs = blobs.select("blob", "reader", "members", F.col("versions").alias("seen"))
+    is_due, is_special = F.size(_due(rules)) > 0, F.isnotnull("seen") | (F.col("members") > 1)
+    due, special = blobs.agg(F.count_if(is_due), F.count_if(is_special)).first()
+    if special > min(due, size_limit(blobs.sparkSession, BROADCAST_ROWS)):
+        return texts.join(beside_texts(blobs.where(is_due), due), ["blob", "reader"])
+    listed = F.broadcast(blobs.where(is_special).withColumnRenamed("reader", "chosen"))
+    return texts.join(listed, "blob", "left").where(is_due & (F.coalesce("chosen", "reader") == F.col("reader")))
+
+
 def _scan(rules: Sequence[Rule], texts: pa.Array, due: pa.ListArray) -> list[list[tuple[str, int, int]]]:
     """Apply to each text the rule versions due for it. RE2 sorts out, in linear time, the many without a match."""
     findings = [[] for _ in range(len(texts))]

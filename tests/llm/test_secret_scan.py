@@ -72,6 +72,18 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, configure, tmp_p
     assert (found["a", 2], found["a", 3], pairs_scanned) == ([("key", 0, 5)], [("pin", 0, 5)], 12)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_a_corpus_of_mostly_new_blobs_skips_the_known_and_the_copied(spark, configure, tmp_path, broadcast_rows):
+    configure({BROADCAST_ROWS: broadcast_rows})
+    ledger = str(tmp_path / "ledger")
+    scan_for_secrets(table(spark, [(0, "PIN0 KEY0")]), ledger, rules=[PIN])
+    scan_for_secrets(table(spark, [(1, "PIN1 KEY1")]), ledger, rules=[PIN, KEY])
+    files = table(spark, [(number, f"PIN{min(number, 7)} KEY{min(number, 7)}") for number in range(12)])
+    found = tuples(scan_for_secrets(files, ledger, rules=[PIN, KEY]), "findings")
+    assert found == [([("pin", 0, 4), ("key", 5, 9)],)] * 12
+    assert spark.read.parquet(ledger).selectExpr("sum(size(versions))").first()[0] == 2 * 8
+
+
 def test_a_ledger_row_that_was_appended_twice_is_reported_once(spark, tmp_path):
     files, ledger = table(spark, [(1, "PIN1")]), str(tmp_path / "ledger")
     assert scan_for_secrets(table(spark, []), ledger).isEmpty()
