@@ -51,6 +51,14 @@ _FURNITURE_STEMS = re.compile(
     "menu|navbar|navigation|newsletter|notice|pagination|popup|promo|recommended|sidebar|signup|sponsor|subscribe|"
     "toolbar|topbar|widget"
 )
+# Inside a line, only the names of adverts count: a span of the class "comment" is more often part of a code listing.
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement sponsored".split())
+# Headings over reader comments in English, German, French and Spanish, with or without their number.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*+((readers?'? |user )?comments?|leave a (comment|reply)|(leser)?kommentare?|commentaires?|comentarios?)"
+    r"[\W\d]*",
+    re.IGNORECASE,
+)
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -105,7 +113,8 @@ def split_blocks(html: str) -> list[Block]:
             reader.end(tag.lower())
     reader.text(html[position:])
     reader.finish()
-    return _with_implied_article(_without_wrapper(reader.blocks), reader.containers)
+    blocks = _with_headed_comments(_without_wrapper(reader.blocks), reader.ends)
+    return _with_implied_article(blocks, reader.containers)
 
 
 def _prose_chars(block: Block) -> int:
@@ -122,6 +131,22 @@ def _without_wrapper(blocks: list[Block]) -> list[Block]:
     return [block._replace(furniture=0) if wrapper and block.furniture == wrapper else block for block in blocks]
 
 
+def _with_headed_comments(blocks: list[Block], ends: dict[int, int]) -> list[Block]:
+    """After some prose, a heading such as "3 comments" makes furniture of its section, whatever the markup calls that.
+
+    The section ends with the element around the heading, or before the next heading that is not subordinate.
+    """
+    marked, opening, prose = [], None, 0
+    for at, block in enumerate(blocks):
+        if opening and (at == ends.get(opening.parent) or 0 < block.heading <= opening.heading):
+            opening = None
+        if not opening and block.heading > 1 and prose and _COMMENTS_HEADING.fullmatch(block.text):
+            opening = block
+        prose += 0 if block.furniture else _prose_chars(block)
+        marked.append(block._replace(furniture=block.furniture or opening.parent + 1) if opening else block)
+    return marked
+
+
 def _with_implied_article(blocks: list[Block], containers: list[tuple[int, int]]) -> list[Block]:
     """Where no markup names an article, the layout may: the innermost element that holds a headline, most of the prose
     and few links, together with any paragraphs that follow it without a break."""
@@ -140,11 +165,12 @@ def _with_implied_article(blocks: list[Block], containers: list[tuple[int, int]]
 
 class _BlockReader:
     """A block ends where a block element starts or ends, and at two line breaks in a row. ``containers`` has the range
-    of blocks of each element that holds several, inner ones first."""
+    of blocks of each element that holds several, inner ones first. ``ends`` tells where each element's blocks end."""
 
     def __init__(self):
         self.blocks: list[Block] = []
         self.containers: list[tuple[int, int]] = []
+        self.ends: dict[int, int] = {}
         self._open, self._open_tags, self._elements = [_Element()], Counter(), 0
         self._has_headed_article = False
         self._pieces, self._link_chars, self._after_break = [], 0, False
@@ -164,7 +190,8 @@ class _BlockReader:
             self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
-        if self._open_tags[tag] and (tag in _BLOCK_TAGS or tag in _UNREAD_TAGS or tag in ("a", self._open[-1].tag)):
+        innermost = self._open[-1]
+        if self._open_tags[tag] and (tag in _BLOCK_TAGS or innermost.unread or tag in ("a", innermost.tag)):
             self._close(tag)
         elif tag == "p":
             self.end_block()
@@ -197,6 +224,7 @@ class _BlockReader:
             closed, first_block = self._open[-1].tag, self._open[-1].first_block
             if closed in _BLOCK_TAGS:
                 self.end_block()
+                self.ends[self._open[-1].block] = len(self.blocks)
                 if len(self.blocks) - first_block > 1:
                     self.containers.append((first_block, len(self.blocks)))
             self._open_tags[self._open.pop().tag] -= 1
@@ -205,6 +233,7 @@ class _BlockReader:
         around = self._open[-1]
         unread = around.unread or tag in _UNREAD_TAGS or bool(attributes) and _is_hidden(attributes)
         if tag not in _BLOCK_TAGS:
+            unread = unread or _is_inline_furniture(tag, attributes)
             return _Element(tag, *around[1:-2], around.link or tag == "a" and "href" in attributes, unread)
 
         self._elements += 1
@@ -240,5 +269,14 @@ def _name_words(attributes: dict[str, str]) -> set[str]:
     return {word.lower() for word in _NAME_WORD.findall(_STATE_OR_TOPIC.sub("", names))}
 
 
+def _is_inline_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    """An advert within a line, or a custom element whose name ends like ``cookie-banner`` or ``amp-ad``."""
+    _, dash, kind = tag.rpartition("-")
+    if dash and (kind in _FURNITURE_WORDS or kind != "header" and _FURNITURE_STEMS.match(kind)):
+        return True
+    return "class" in attributes and not _ADVERT_WORDS.isdisjoint(re.split(r"[\s_-]", attributes["class"].lower()))
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "").lower()
+    style = attributes.get("style", "").replace(" ", "").lower()
+    return "hidden" in attributes or "display:none" in style or "visibility:hidden" in style

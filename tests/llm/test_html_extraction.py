@@ -46,6 +46,21 @@ PAGES = {
         f"<div class=sidebar-layout><main><div class=entry-header><a href=/><h1>Title</h1></a>Today</div><p>{FIRST}",
         ["Title", FIRST],
     ),
+    "comments that only a heading announces": (
+        f"<article><h1>Title</h1><p>{FIRST}<div><h3>2 Comments</h3><h4>A reader</h4><p>{OTHER}</div><p>{SECOND}"
+        f"<h2>Kommentare (1)</h2><p>{OTHER}<h2>Comments in code</h2><p>{FIRST}</article>",
+        ["Title", FIRST, SECOND, "Comments in code", FIRST],
+    ),
+    "more comments than article, without any names": (
+        f"{LINKS}<h1>Title</h1><p>{FIRST}<h2>Reader comments</h2>" + f"<div><p>{OTHER}</div>" * 5,
+        ["Title", FIRST],
+    ),
+    "adverts within lines and custom elements": (
+        f"<app-root><article><h1>Title</h1><p>{FIRST}<span class='ad-label'><b>Buy now</span> <span class=comment>Stays"
+        f"</span><i style='visibility: hidden'>no</i></p><amp-ad>{OTHER}</amp-ad>"
+        f"<cookie-banner><p>{OTHER}</cookie-banner><p>{SECOND}</article></app-root>",
+        ["Title", f"{FIRST} Stays", SECOND],
+    ),
     "a table for layout": (
         f"<table><tr><td>{LINKS}<td>{FIRST}<br> <br>{SECOND}<br>More<tr><td>Imprint",
         [FIRST, f"{SECOND} More"],
