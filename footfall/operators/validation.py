@@ -15,6 +15,7 @@ from footfall.operators.joins import look_up
 from footfall.operators.prepare import having, with_computed_once
 from footfall.operators.tallies import tally
 from footfall.schemas import RECORD, require_columns
+from footfall.session import BROADCAST_ROWS, size_limit
 
 _POINT = rf"^\(({DECIMAL_NUMBER}), ({DECIMAL_NUMBER})\)\z"
 _POINT_TOLERANCE = 0.000001
@@ -40,10 +41,6 @@ class Area:
 def with_reasons(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Every reading with ``reasons``: the rules that it breaks, joined by commas, or empty text if it is sound."""
     require_columns(readings.schema, RECORD)
-    # The readings are joined to the few ids that the register lacks, not to the register, which grows with them.
-    unlisted = having(readings, "sensor_id").select("sensor_id").distinct().join(sensors, "sensor_id", "left_anti")
-    flagged = look_up(readings, unlisted.withColumn("unlisted", F.lit(True)), ["sensor_id"], "left")
-
     hour, date = F.col("hour_start"), F.col("calendar_date")
     calendar = {
         "year": F.year(date),
@@ -61,11 +58,25 @@ def with_reasons(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         "missing_sensor": F.isnull("sensor_id"),
         "unknown_sensor": F.col("unlisted"),
     }
-    parsed = with_computed_once(flagged, "hour_start", whole_hour("date_time"))
+    parsed = with_computed_once(_with_unlisted(readings, sensors), "hour_start", whole_hour("date_time"))
     parsed = parsed.withColumn("calendar_date", F.to_date(hour))
     return with_computed_once(parsed, "reasons", names_where(rules)).select(*readings.columns, "reasons")
 
 
+def _with_unlisted(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Add ``unlisted``, which is true where a reading names a sensor that the register lacks.
+
+    The ids of a register within ``spark.footfall.broadcastRows`` go to the readings. For a larger one, a scan of one
+    column first finds the few ids that it lacks, which costs less than shuffling the readings.
+    """
+    listed = sensors.select("sensor_id").distinct()
+    if listed.count() <= size_limit(sensors.sparkSession, BROADCAST_ROWS):
+        matched = readings.join(F.broadcast(listed.withColumn("unlisted", F.lit(False))), "sensor_id", "left")
+        return matched.withColumn("unlisted", F.coalesce("unlisted", F.isnotnull("sensor_id")))
+    unlisted = having(readings, "sensor_id").select("sensor_id").distinct().join(listed, "sensor_id", "left_anti")
+    return look_up(readings, unlisted.withColumn("unlisted", F.lit(True)), ["sensor_id"], "left")
+
+
 def check_coordinates(sensors: DataFrame, area: Area) -> DataFrame:
     """Whether each sensor of the cleansed register lies in the area, and whether its location text says the same."""
     latitude, longitude, location = F.col("latitude"), F.col("longitude"), F.col("location")

@@ -91,6 +91,18 @@ def test_correlations_take_two_scans(spark, sample_dir, monkeypatch):
     assert scans() == 2
 
 
+def test_validation_scans_once_for_each_table_and_once_more_for_a_large_register(
+    spark, odd_dir, configure, monkeypatch
+):
+    readings, scans = counting_scans(read_readings(spark, odd_dir))
+    monkeypatch.setattr("footfall.plans.quality.read_readings", lambda *_: readings)
+    faults = JOBS["validate_readings"](spark, odd_dir).collect()
+    assert scans() == 2 and any("unknown_sensor" in fault.reasons for fault in faults)
+    configure({BROADCAST_ROWS: 0})
+    assert set(JOBS["validate_readings"](spark, odd_dir).collect()) == set(faults)
+    assert scans() == 2 + 3
+
+
 def test_the_staged_query_prunes_months_and_sums_before_it_joins(spark, sample_dir, configure, plan_of):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.forceOptimizeSkewedJoin": False})
     plan = plan_of(JOBS["query_staged_tables"](spark, sample_dir))
