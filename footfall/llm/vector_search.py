@@ -6,7 +6,8 @@
 3. Candidates are dealt into blocks of bounded size, numbered by descending length. Since a score is at most the product
    of two lengths, a query is sent only to the leading blocks that could still reach its floor.
 4. A task walks one block from long to short for one block of queries. A pair whose head product plus the product of the
-   remaining lengths is under the query's floor is skipped; the others are scored exactly and raise the floor.
+   remaining lengths is under the query's floor is skipped; the others are scored exactly and raise the floor. Copies
+   of one vector tie, so only those with the lowest ids are walked.
 5. The best of each query's blocks are merged, with the cut applied before the shuffle.
 """
 
@@ -139,6 +140,11 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
+def _places(ascending: np.ndarray) -> np.ndarray:
+    """The place of every value among its equals, from 0."""
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
+
+
 def _rotation(candidates: DataFrame, width: int) -> tuple[np.ndarray, int]:
     """The right singular vectors, strongest first, and how many of them make up the head."""
 
@@ -192,10 +198,18 @@ class _Search:
 
     def cell(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         """The best candidates of one block that reach the floor, for each query of one block."""
-        hits = self._best(self.prepared(queries), self.prepared(candidates), queries["floor"].to_numpy().copy())
+        contenders = self._contenders(self.prepared(candidates))
+        hits = self._best(self.prepared(queries), contenders, queries["floor"].to_numpy().copy())
         asked = {"query_id": queries["vec_id"].take(hits.rows), "key": queries["key"].take(hits.rows)}
         return pa.table({**asked, "vec_id": hits.ids, "score": hits.scores})
 
+    def _contenders(self, candidates: _Vectors) -> _Vectors:
+        """Of equal vectors, the k + 1 with the lowest ids. Even if one is the query's own, k beat all the rest."""
+        row_bytes = candidates.values.view(f"V{candidates.values.itemsize * len(self.basis)}").ravel()
+        _, kinds = np.unique(row_bytes, return_inverse=True)
+        order = np.lexsort((candidates.ids, kinds))
+        return candidates.take(order[_places(kinds[order]) <= self.k])
+
     def _best(self, queries: _Vectors, candidates: _Vectors, floors: np.ndarray) -> _Hits:
         """Walk the candidates by descending length, a tile at a time, raising ``floors`` in place."""
         descending = np.argsort(-candidates.lengths)
@@ -229,7 +243,7 @@ class _Search:
         """Each query's k best of both; a query that has k gets the last one's score as its floor."""
         rows, ids, scores = map(np.concatenate, zip(best, more))
         order = np.lexsort((ids, -scores, rows))
-        place = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+        place = _places(rows[order])
         last, kept = order[place == self.k - 1], order[place < self.k]
         floors[rows[last]] = scores[last]
         return _Hits(rows[kept], ids[kept], scores[kept])

@@ -34,6 +34,12 @@ def test_unequal_lengths_ties_and_a_crowd_of_copies_equal_brute_force(spark, kin
     assert sorted(tuples(found)) == expected
 
 
+def test_copies_find_the_lowest_ids_but_their_own(spark):
+    copies = table(spark, [(number, [3, 4]) for number in range(2000, -1, -1)], "vec_id long, vector array<int>")
+    found = top_k_inner_products(copies.where("vec_id IN (0, 1, 2000)"), copies, 2)
+    assert sorted(tuples(found, "query_id", "vec_id")) == [(0, 1), (0, 2), (1, 0), (1, 2), (2000, 0), (2000, 1)]
+
+
 def test_odd_embeddings(spark, tmp_path):
     unusable = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1e30, 1.0]]
     rows = [(0, [1.0, -0.001]), (1, [-1.0]), (2, []), (3, [0.5, 1.0, 9.0]), (3, [0.5, 1.0, 9.0]), (None, [9.0, 9.0])]
