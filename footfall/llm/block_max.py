@@ -14,26 +14,32 @@ class BlockMaxIndex:
     """A posting list per term, cut into blocks of consecutive rows, and the highest weight in every block.
 
     Those maxima bound what any row of a block can score, so most blocks are never opened. The bounds are tightest if
-    similar rows lie next to each other.
+    similar rows lie next to each other. Only the *cells*, pairs of a term and a block, that hold a posting are stored,
+    so the index grows with its postings however many terms there are.
     """
 
     def __init__(self, vectors: SparseRows, width: int):
-        blocks = -(-vectors.count // _BLOCK_ROWS)
-        cells = vectors.terms * blocks + vectors.rows // _BLOCK_ROWS
+        self._block_count = max(-(-vectors.count // _BLOCK_ROWS), 1)
+        cells = vectors.terms.astype(np.int64) * self._block_count + vectors.rows // _BLOCK_ROWS
         order = np.argsort(cells, kind="stable")
         self._slots = (vectors.rows[order] % _BLOCK_ROWS).astype(np.uint8)
         self._weights = vectors.weights[order].astype(np.float32)
-        self._starts = np.searchsorted(cells[order], np.arange(width * blocks + 1)).astype(np.int32)
-        self._maxima = np.zeros((width, blocks), np.float32)
-        np.maximum.at(self._maxima.reshape(-1), cells[order], self._weights)
+        self._cells, starts = np.unique(cells[order], return_index=True)
+        self._starts = np.append(starts, len(cells))
+        self._maxima = np.maximum.reduceat(self._weights, starts)
+        self._blocks = (self._cells % self._block_count).astype(np.int32)
+        self._first_cells = np.searchsorted(self._cells, np.arange(width + 1) * self._block_count)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The at most ``k`` rows with the highest positive inner product, ties to the lower row, and those products.
 
         Blocks are opened by descending bound, twice as many each time, until no other can reach the k-th best score.
         """
-        weights = weights.astype(np.float64)
-        bounds = weights @ self._maxima[terms]
+        terms, weights = terms.astype(np.int64), weights.astype(np.float64)
+        firsts = self._first_cells[terms]
+        lengths = self._first_cells[terms + 1] - firsts
+        cells = ranges(firsts, lengths)
+        bounds = np.bincount(self._blocks[cells], weights.repeat(lengths) * self._maxima[cells])
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         rows, scores, needed, at_once = np.empty(0, np.intp), np.empty(0), 0.0, _FIRST_BLOCKS
         while len(waiting):
@@ -49,9 +55,9 @@ class BlockMaxIndex:
         self, blocks: np.ndarray, terms: np.ndarray, weights: np.ndarray, needed: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """The rows of these blocks that have any of the terms and the needed score, and their exact scores."""
-        cells = (terms[:, None] * self._maxima.shape[1] + blocks).ravel()
-        starts = self._starts[cells]
-        lengths = self._starts[cells + 1] - starts
+        cells = (terms[:, None] * self._block_count + blocks).ravel()
+        starts = self._starts[self._cells.searchsorted(cells)]
+        lengths = self._starts[self._cells.searchsorted(cells, "right")] - starts
         postings = ranges(starts, lengths)
         term, block = np.divmod(np.repeat(np.arange(len(cells)), lengths), len(blocks))
         scores = np.bincount(block * _BLOCK_ROWS + self._slots[postings], weights[term] * self._weights[postings])

@@ -105,22 +105,21 @@ def fit_toxicity(
     labels: DataFrame,
     neighbours: int = 7,
     max_examples: int = 50_000,
-    max_terms: int = 2048,
     min_association: float = 15.0,
     min_odds_ratio: float = 4.0,
 ) -> ToxicityModel:
     """Index at most ``max_examples`` documents that ``labels`` marks as ``toxic`` 0 or 1.
 
-    The vocabulary is the at most ``max_terms`` terms whose G statistic with the label reaches ``min_association``
-    (15 is p = 0.0001) and that multiply the odds of toxicity by ``min_odds_ratio``. Both are needed, because among many
-    examples even the slight leanings of everyday words are significant. Document frequencies are counted over all
-    ``documents``. Null, contradictory and unmatched labels are ignored, and so are null texts; of several texts under
-    one id, the first in sort order is the example.
+    The vocabulary is all terms whose G statistic with the label reaches ``min_association`` (15 is p = 0.0001) and that
+    multiply the odds of toxicity by ``min_odds_ratio``. Both are needed, because among many examples even the slight
+    leanings of everyday words are significant. Copies of a text count once in both, or all its words would seem
+    telling. Document frequencies are counted over all ``documents``. Null, contradictory and unmatched labels are
+    ignored, and so are null texts; of several texts under one id, the first in sort order is the example.
     """
     sample = label_sample(labels, "toxic", max_examples)
     labelled = documents.select(F.col("doc_id").cast("long"), "text").dropna().join(sample, "doc_id")
     examples = materialize(labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
-    vocabulary = Vocabulary(_telling_terms(examples, max_terms, min_association, min_odds_ratio))
+    vocabulary = Vocabulary(_telling_terms(_different_texts(examples), min_association, min_odds_ratio))
     frequencies = sum_over_batches(documents.select("text"), vocabulary.document_frequencies, (vocabulary.width + 1,))
     idf = inverse_frequency(frequencies[:-1], frequencies[-1])
 
@@ -173,7 +172,14 @@ def _owned_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield origins[owners[words]].astype(np.int32), hashes
 
 
-def _telling_terms(examples: DataFrame, limit: int, min_association: float, min_odds_ratio: float) -> np.ndarray:
+def _different_texts(examples: DataFrame) -> DataFrame:
+    """One example of each text, toxic if most of its copies are. Only digests are shuffled to find them."""
+    label = (F.avg("label") > 0.5).cast("int").alias("label")
+    firsts = examples.groupBy(F.sha2("text", 256)).agg(F.min("doc_id").alias("doc_id"), label)
+    return examples.drop("label").join(F.broadcast(materialize(firsts.select("doc_id", "label"))), "doc_id")
+
+
+def _telling_terms(examples: DataFrame, min_association: float, min_odds_ratio: float) -> np.ndarray:
     """The hashes of the terms whose presence, or whose repetition, speaks most for toxicity."""
     counted = examples.mapInArrow(_term_tallies, "term long, times byte, texts long, toxic long")
     tallies = counted.groupBy("term", "times").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
@@ -192,7 +198,7 @@ def _telling_terms(examples: DataFrame, limit: int, min_association: float, min_
     # A handful of examples make nothing significant. Half of what a perfect term would reach is then enough.
     significant = scored.where(F.col("association") >= F.least(F.lit(min_association), -together))
     chosen = significant.groupBy("term").agg(F.max("association").alias("best")).orderBy(F.desc("best"), "term")
-    return chosen.limit(limit).toArrow()["term"].to_numpy().view(np.uint64)
+    return chosen.toArrow()["term"].to_numpy().view(np.uint64)
 
 
 def _term_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,3 +1,4 @@
+import pickle
 import zlib
 
 import numpy as np
@@ -39,6 +40,13 @@ def test_the_index_opens_few_blocks_when_similar_rows_lie_together(monkeypatch):
     assert rows.tolist() == [4480, 4481, 4482] and len(opened) <= 4
 
 
+def test_the_index_grows_with_its_postings_and_not_with_terms_times_blocks():
+    numbers = np.arange(20_000)
+    index = BlockMaxIndex(SparseRows(len(numbers), numbers, numbers, np.ones(len(numbers))), len(numbers))
+    assert index.nearest(np.array([19_999]), np.array([1.0]), 3)[0].tolist() == [19_999]
+    assert len(pickle.dumps(index)) < 100 * len(numbers)
+
+
 def test_held_out_documents_are_told_apart_by_training_examples_only(spark, corpus_dir):
     scored = toxicity_scores(spark, corpus_dir).toPandas()
     assert list(scored.held_out) == [zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id in scored.doc_id]
@@ -72,6 +80,27 @@ def test_unseen_endings_odd_rows_and_evidence(spark):
     assert score_toxicity(table(spark, []), model).isEmpty()
 
 
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults(spark):
+    # "grumbling" and "snarkle" are made-up insults.
+    examples = [(n, prose(30, n) + " grumbling" * 2 * (n < 20)) for n in range(90)]
+    examples += [(n, prose(2500, 100) + " grumbling") for n in range(100, 300)]
+    examples += [(n, prose(30, n) + " snarkle" * 2) for n in range(300, 320)]
+    labels = [(n, int(n < 20 or n >= 100)) for n, _ in examples]
+    model = fit_toxicity(table(spark, examples), table(spark, labels, LABELS))
+    texts = table(spark, [(1, prose(30, 400) + " snarkle snarkle"), (2, prose(100, 100))])
+    assert tuples(drop_toxic(texts, model, 0.7), "doc_id") == [(2,)]
+
+
+def test_every_telling_term_is_indexed_however_many_there_are(spark):
+    # Each of 150 made-up passages stands for 20 insults.
+    passages = [prose(20, seed) for seed in range(150)]
+    examples = [(n, f"{passages[n % 150]} {n}" if n < 900 else f"no {n}") for n in range(5000)]
+    model = fit_toxicity(table(spark, examples), table(spark, [(n, int(n < 900)) for n in range(5000)], LABELS))
+    terms = {word[:letters] for passage in passages for word in passage.split() for letters in (4, 5, 6, 7)}
+    assert model.vocabulary.width == len(terms) + 1
+    assert drop_toxic(table(spark, enumerate(passages)), model, 0.7).isEmpty()
+
+
 def test_a_handful_of_examples_already_rank_texts(spark):
     # "grumbling" stands for an insult.
     examples = table(spark, [(n, prose(10, n) + " grumbling" * (n < 3)) for n in range(8)])
