@@ -2,7 +2,8 @@
 
 Terms are words and their first few letters, so that inflections and compounds of a slur count as one. Abuse is a few
 words in a text about anything, and a cosine over all terms would find texts on the same subject instead. So the
-vocabulary is the terms that are clearly commoner in toxic examples, and all other words count as one background term.
+vocabulary is the terms that are much commoner in toxic examples, each weighted by how sure that is, and all words
+without a sure term count as one background term.
 
 Every text is searched exactly in a block-max inverted index of the examples. Its neighbours vote with weights that fall
 with distance, and the vote is calibrated on the votes that the examples get from each other.
@@ -25,6 +26,8 @@ from footfall.llm.tokens import Characters, HashSet
 from footfall.sources.scratch import materialize
 
 _STEM_LETTERS = (4, 5, 6, 7)
+# A term's weight falls by this power of its association, so that the many words that lean by chance add up to little.
+_DOUBT_POWER = 3
 # Keeps the weight of a neighbour at distance 0 finite.
 _NEAREST_DISTANCE = 0.1
 # The weight of the base rate in every vote; a neighbour weighs from about 1 to 100.
@@ -33,15 +36,16 @@ _RESULT = "struct<score: double, evidence: array<struct<example_id: long, label:
 
 
 class Vocabulary:
-    """The chosen terms, the most telling first, and the background term after them."""
+    """The chosen terms, the most telling first and so many ``doubtful`` ones last, and then the background term."""
 
-    def __init__(self, hashes: np.ndarray):
+    def __init__(self, hashes: np.ndarray, doubtful: int = 0):
+        self._first_doubtful = len(hashes) - doubtful
         self._numbers = np.argsort(hashes)
         self._terms = HashSet(hashes[self._numbers])
         self.width = len(hashes) + 1
 
     def counts(self, texts: pa.Array) -> SparseRows:
-        """Every word counts once, for the most telling of its terms."""
+        """Every word counts for the most telling of its terms, and for the background as well if that is doubtful."""
         return SparseRows.counted_in_pieces(self._piece_counts, texts)
 
     def _piece_counts(self, texts: pa.Array) -> SparseRows:
@@ -49,6 +53,8 @@ class Vocabulary:
         known, places = self._terms.find(hashes)
         terms = np.full(len(owners), self.width - 1)
         np.minimum.at(terms, words[known], self._numbers[places])
+        again = owners[(terms >= self._first_doubtful) & (terms < self.width - 1)]
+        owners, terms = np.append(owners, again), np.append(terms, np.full(len(again), self.width - 1))
         return SparseRows.counted(len(texts), owners, terms, self.width)
 
     def document_frequencies(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -62,7 +68,8 @@ class Vocabulary:
 @dataclass(frozen=True)
 class ToxicityModel:
     """Examples with equal vectors share a row of the ``index``. ``tallies`` counts each row's clean and toxic
-    examples, and ``witnesses`` holds the id and label of one that has its commoner label."""
+    examples, and ``witnesses`` holds the id and label of one that has its commoner label. Each term's ``idf`` is scaled
+    by its strength."""
 
     vocabulary: Vocabulary
     idf: np.ndarray
@@ -110,22 +117,23 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Index at most ``max_examples`` documents that ``labels`` marks as ``toxic`` 0 or 1.
 
-    The vocabulary is all terms whose G statistic with the label reaches ``min_association`` (15 is p = 0.0001) and that
-    multiply the odds of toxicity by ``min_odds_ratio``. Both are needed, because among many examples even the slight
-    leanings of everyday words are significant. Copies of a text count once in both, or all its words would seem
-    telling. Document frequencies are counted over all ``documents``. Null, contradictory and unmatched labels are
-    ignored, and so are null texts; of several texts under one id, the first in sort order is the example.
+    The vocabulary is all terms that multiply the odds of toxicity by ``min_odds_ratio``, however few examples have
+    them. A term has its full weight once its G statistic with the label reaches ``min_association`` (15 is p = 0.0001),
+    and less below that. Copies of a text count once in both, or all its words would seem telling. Document frequencies
+    are counted over all ``documents``. Null, contradictory and unmatched labels are ignored, and so are null texts; of
+    several texts under one id, the first in sort order is the example.
     """
     sample = label_sample(labels, "toxic", max_examples)
     labelled = documents.select(F.col("doc_id").cast("long"), "text").dropna().join(sample, "doc_id")
     examples = materialize(labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
-    vocabulary = Vocabulary(_telling_terms(_different_texts(examples), min_association, min_odds_ratio))
+    hashes, strengths = _telling_terms(_different_texts(examples), min_association, min_odds_ratio)
+    vocabulary = Vocabulary(hashes, np.count_nonzero(strengths < 1))
     frequencies = sum_over_batches(documents.select("text"), vocabulary.document_frequencies, (vocabulary.width + 1,))
-    idf = inverse_frequency(frequencies[:-1], frequencies[-1])
+    idf = inverse_frequency(frequencies[:-1], frequencies[-1]) * np.append(strengths, 1.0)
 
     vector = text_function(lambda texts: vocabulary.counts(texts).tf_idf(idf), VECTOR)
     entries = materialize(_entries(examples.select("doc_id", "label", vector("text").alias("vector"))))
-    table = entries.toArrow().sort_by([("leading_terms", "ascending"), ("witness", "ascending")])
+    table = entries.toArrow().sort_by([(name, "ascending") for name in ("leading_term", "leading_weight", "witness")])
     tallies = np.column_stack([table["clean"].to_numpy(), table["toxic"].to_numpy()])
     index = BlockMaxIndex(SparseRows.from_arrow(table["vector"].combine_chunks()), vocabulary.width)
     witnesses = list(zip(table["witness"].to_pylist(), table["label"].to_pylist()))
@@ -179,8 +187,8 @@ def _different_texts(examples: DataFrame) -> DataFrame:
     return examples.drop("label").join(F.broadcast(materialize(firsts.select("doc_id", "label"))), "doc_id")
 
 
-def _telling_terms(examples: DataFrame, min_association: float, min_odds_ratio: float) -> np.ndarray:
-    """The hashes of the terms whose presence, or whose repetition, speaks most for toxicity."""
+def _telling_terms(examples: DataFrame, min_association: float, min_odds_ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the terms whose presence, or whose repetition, speaks for toxicity, and their strengths up to 1."""
     counted = examples.mapInArrow(_term_tallies, "term long, times byte, texts long, toxic long")
     tallies = counted.groupBy("term", "times").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     total, total_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
@@ -196,9 +204,10 @@ def _telling_terms(examples: DataFrame, min_association: float, min_odds_ratio:
     odds_ratio = (toxic + 0.5) / (clean + 0.5) * (total - total_toxic - clean + 0.5) / (total_toxic - toxic + 0.5)
     scored = tallies.where(odds_ratio >= min_odds_ratio).select("term", (2 * (apart - together)).alias("association"))
     # A handful of examples make nothing significant. Half of what a perfect term would reach is then enough.
-    significant = scored.where(F.col("association") >= F.least(F.lit(min_association), -together))
-    chosen = significant.groupBy("term").agg(F.max("association").alias("best")).orderBy(F.desc("best"), "term")
-    return chosen.toArrow()["term"].to_numpy().view(np.uint64)
+    sureness = F.least(F.try_divide("best", F.least(F.lit(min_association), -together)), F.lit(1.0))
+    chosen = scored.where("association > 0").groupBy("term").agg(F.max("association").alias("best"))
+    table = chosen.withColumn("sureness", sureness).toArrow().sort_by([("best", "descending"), ("term", "ascending")])
+    return table["term"].to_numpy().view(np.uint64), table["sureness"].to_numpy() ** _DOUBT_POWER
 
 
 def _term_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,7 +228,7 @@ def _term_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _entries(examples: DataFrame) -> DataFrame:
-    """One row for each different ``vector``. Sorted by their two ``leading_terms``, similar ones lie together."""
+    """One row for each different ``vector``. Sorted by their leading term and weight, similar ones lie together."""
     toxic = F.col("label") == 1
     merged = examples.groupBy("vector").agg(
         F.count_if(~toxic).alias("clean"),
@@ -227,10 +236,10 @@ def _entries(examples: DataFrame) -> DataFrame:
         F.array(F.min(F.when(~toxic, F.col("doc_id"))), F.min(F.when(toxic, F.col("doc_id")))).alias("first_ids"),
     )
     label = (F.col("toxic") > F.col("clean")).cast("int")
-    by_weight = F.sort_array(F.arrays_zip("vector.weights", "vector.terms"), asc=False)
-    leading = F.slice(by_weight["terms"], 1, 2).cast("string").alias("leading_terms")
+    heaviest = F.array_max(F.arrays_zip("vector.weights", "vector.terms"))
+    leading = heaviest["terms"].alias("leading_term"), heaviest["weights"].alias("leading_weight")
     witness = F.col("first_ids")[label].alias("witness")
-    return merged.select("vector", "clean", "toxic", label.alias("label"), witness, leading)
+    return merged.select("vector", "clean", "toxic", label.alias("label"), witness, *leading)
 
 
 def _calibration(model: ToxicityModel, entries: DataFrame) -> Calibration:

@@ -101,6 +101,16 @@ def test_every_telling_term_is_indexed_however_many_there_are(spark):
     assert drop_toxic(table(spark, enumerate(passages)), model, 0.7).isEmpty()
 
 
+def test_an_insult_with_too_few_examples_to_be_significant_still_counts(spark):
+    # "grumbling" and "snarkle" are made-up insults.
+    insults = [" grumbling grumbling"] * 16 + [" snarkle snarkle"] * 4 + [""] * 70
+    examples = table(spark, [(n, prose(30, n) + insult) for n, insult in enumerate(insults)])
+    model = fit_toxicity(examples, table(spark, [(n, int(n < 20)) for n in range(90)], LABELS))
+    texts = table(spark, [(1, prose(30, 100) + " snarkle snarkle"), (2, prose(30, 100))])
+    rude, polite = score_toxicity(texts, model).collect()
+    assert rude.score >= 0.7 > polite.score and rude.evidence[0].example_id in range(16, 20)
+
+
 def test_a_handful_of_examples_already_rank_texts(spark):
     # "grumbling" stands for an insult.
     examples = table(spark, [(n, prose(10, n) + " grumbling" * (n < 3)) for n in range(8)])
