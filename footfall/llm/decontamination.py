@@ -7,28 +7,33 @@ of two, and each pair of partitions gets the length that its bounds and the cont
 Signatures are one-permutation MinHash: the leading bits of a shingle's hash pick a bin, and each bin keeps its minimum.
 An item that shares a minimum with a document is a candidate, and is then verified on all its shingles.
 
-The index of the items goes to the documents, which are never shuffled. A benchmark too large for one index is cut into
-blocks that are searched in turn.
+Both sides are shingled in tasks and meet in salted joins of hashes, so the corpus is searched once for a benchmark of
+any size. A Bloom filter of the items' shingles keeps most other shingles out of those joins, and never a shared one.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import chunks, ranges, text_function
-from footfall.llm.tokens import HashSet, hashed_words, shingles
-from footfall.operators.joins import union_all
-from footfall.operators.ordering import running_totals
+from footfall.llm.batches import text_function
+from footfall.llm.columns import document_key, packed, unpacked
+from footfall.llm.skew import beside_texts, crowded_groups, with_slice
+from footfall.llm.tokens import hashed_words, shingles
 from footfall.sources.scratch import materialize
 
-_MATCHES = "array<struct<item_id: long, shared_shingles: int, item_shingles: int>>"
-_BYTES_PER_ITEM = 64
+_ITEM = "struct<width: int, size_class: int, shingles: array<long>, gaps: array<long>>"
+_SIGNATURES = "array<struct<size_class: int, bin_bits: int, minima: array<long>>>"
+_SUSPECT = f"struct<shingles: array<long>, signatures: {_SIGNATURES}>"
+# Six bits of a hash from each of these places pick a bit in a filter word, and those above them pick the word.
+_BIT_SHIFTS, _WORD_SHIFT = (0, 6, 12, 18), 24
 
 
 @dataclass(frozen=True)
@@ -36,7 +41,7 @@ class ContainmentSearch:
     """A document is contaminated by an item if it holds at least ``threshold`` of the item's different shingles.
 
     ``miss_rate`` bounds the chance to overlook a pair that only just reaches the threshold, in the worst corner of its
-    two partitions. ``block_bytes`` bounds the benchmark text in one index, give or take one item.
+    two partitions. ``block_bytes`` bounds the filter that every task holds; a smaller one costs shuffle, not matches.
     """
 
     shingle_words: int = 5
@@ -68,102 +73,136 @@ def find_contamination(
     either side gives no rows. Null ids are returned as they are, a repeated item counts once, a repeated document is
     reported for each of its rows, and other columns are ignored.
     """
-    found = [
-        materialize(documents.select("doc_id", F.inline(matches))) for matches in _block_matches(benchmark, search)
-    ]
-    return union_all(found).withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
+    found = _matches(documents, F.col("doc_id"), benchmark, search).withColumnRenamed("key", "doc_id")
+    return found.select("doc_id", "item_id", "shared_shingles", "item_shingles", "containment")
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
 ) -> DataFrame:
-    """The rows, with all their columns, in which ``find_contamination`` finds no item."""
-    clean = documents
-    for block, matches in enumerate(_block_matches(benchmark, search)):
-        clean = (materialize(clean) if block else clean).where(F.size(matches) == 0)
-    return clean
-
-
-def _block_matches(benchmark: DataFrame, search: ContainmentSearch) -> Iterator[Column]:
-    """For each block of the benchmark, and at least one, a column of the items that it finds in ``text``."""
-    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
-    items = items.withColumns({"bytes": F.octet_length("text") + _BYTES_PER_ITEM, "place": F.hash("item_id", "text")})
-    placed = running_totals(items, [], "place", ["bytes"], benchmark.count())
-    block = F.floor((F.col("bytes_upto") - F.col("bytes")) / search.block_bytes)
-    blocked = materialize(placed.select("item_id", "text", block.alias("block")))
-    for number in range((blocked.agg(F.max("block")).first()[0] or 0) + 1):
-        table = blocked.where(F.col("block") == number).toArrow()
-        index = _ItemIndex(table["item_id"].to_pylist(), table["text"].combine_chunks(), search)
-        yield text_function(index.matches, _MATCHES)("text")
-
-
-class _ItemIndex:
-    """The shingle sets of a block of items, and the signatures of each of their size partitions."""
-
-    def __init__(self, item_ids: list[int | None], texts: pa.Array, search: ContainmentSearch):
-        self.item_ids, self.threshold = item_ids, search.threshold
-        sets, partitions = [], {}
-        for rows in chunks(texts):
-            for words in _by_text(*hashed_words(texts[rows]), len(texts[rows])):
-                width = min(search.shingle_words, len(words))
-                sets.append(_distinct(shingles(np.zeros(len(words)), words, width)[1]) if width else words)
-                if width:
-                    partitions.setdefault((width, len(sets[-1]).bit_length()), {})[len(sets) - 1] = sets[-1]
-        self.sizes = np.array([len(members) for members in sets], np.int64)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.shingles = np.concatenate([np.empty(0, np.uint64), *sets])
-        self.partitions = {}
-        for (width, size_class), members in partitions.items():
-            self.partitions.setdefault(width, []).append(_Partition(size_class, members, search))
-
-    def matches(self, texts: pa.Array) -> list[list[tuple]]:
-        """The items that each text contains."""
-        found = [[] for _ in range(len(texts))]
-        owners, words = hashed_words(texts)
-        for width, partitions in self.partitions.items():
-            for matches, hashes in zip(found, _by_text(*shingles(owners, words, width), len(texts))):
-                document = _distinct(hashes)
-                gaps = _gaps(document)
-                candidates = np.concatenate([partition.candidates(document, gaps) for partition in partitions])
-                if len(candidates):
-                    matches += self._verified(document, np.unique(candidates))
-        return found
-
-    def _verified(self, document: np.ndarray, items: np.ndarray) -> list[tuple]:
-        sizes = self.sizes[items]
-        wanted = self.shingles[ranges(self.starts[items], sizes)]
-        present = document[np.searchsorted(document, wanted).clip(max=len(document) - 1)] == wanted
-        shared = np.add.reduceat(present, np.cumsum(sizes) - sizes, dtype=np.int64)
-        contained = np.flatnonzero(shared / sizes >= self.threshold)
-        return [(self.item_ids[items[at]], int(shared[at]), int(sizes[at])) for at in contained]
-
-
-class _Partition:
-    """The items that have from ``2 ** (size_class - 1)`` to under ``2 ** size_class`` shingles.
+    """The rows, with all their columns, in which ``find_contamination`` finds no item. They are read twice."""
+    found = materialize(_matches(documents, document_key(), benchmark, search).select("key").distinct())
+    rows = packed(documents, key=document_key())
+    return unpacked(rows.join(beside_texts(found, found.count()), "key", "left_anti"), {})
+
+
+class _Partition(NamedTuple):
+    """The items that have from ``2 ** (size_class - 1)`` to under ``2 ** size_class`` shingles of ``width`` words."""
+
+    width: int
+    size_class: int
+    fewest_shingles: int
+
+    def bin_bits(self, document_shingles: int, search: ContainmentSearch) -> int:
+        """The leading bits that pick a bin, at the signature length for a document's size partition."""
+        upper_size = 1 << self.size_class
+        largest_union = (1 << document_shingles.bit_length()) + upper_size
+        return min(max(math.ceil(math.log2(largest_union * search.bins_per_shingle(upper_size // 2))), 1), 64)
+
+
+class _ShingleFilter:
+    """A Bloom filter of the items' shingles. Tasks set its bits, and only its bounded words are collected."""
+
+    def __init__(self, items: DataFrame, most_bytes: int):
+        wanted = min(4 * (items.agg(F.sum("item_shingles")).first()[0] or 0), most_bytes // 8)
+        self._words = np.zeros(1 << max(wanted, 1).bit_length() - 1, np.uint64)
+        word = F.shiftrightunsigned("shingle", _WORD_SHIFT).bitwiseAND(len(self._words) - 1)
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in _BIT_SHIFTS))
+        each = items.select(F.explode("shingles").alias("shingle"))
+        table = each.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).toArrow()
+        self._words[table["word"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
+
+    def passing(self, hashes: np.ndarray) -> np.ndarray:
+        """The indexes of the hashes that an item may have."""
+        words = self._words.take((hashes >> _WORD_SHIFT & len(self._words) - 1).view(np.int64))
+        likely = np.flatnonzero(words)
+        for shift in _BIT_SHIFTS:
+            likely = likely[(words[likely] >> (hashes[likely] >> shift & 63) & 1) == 1]
+        return likely
+
+
+def _matches(documents: DataFrame, key: Column, benchmark: DataFrame, search: ContainmentSearch) -> DataFrame:
+    """Every row of the documents, by its ``key``, with each item that it contains and their shingle counts."""
+    items = _items(benchmark, search)
+    partitions = [_Partition(*row) for row in items.groupBy("width", "size_class").min("item_shingles").collect()]
+    sift = text_function(partial(_suspects, search, partitions, _ShingleFilter(items, search.block_bytes)), _SUSPECT)
+    sifted = documents.select(key.alias("key"), sift("text").alias("found")).where(F.isnotnull("found"))
+    suspects = materialize(sifted.select(F.monotonically_increasing_id().alias("suspect"), "key", "found.*"))
+
+    shingle = F.explode("shingles").alias("shingle")
+    pairs = _join_evenly(_candidates(suspects, items), items, ["item"], "suspect")
+    wanted = pairs.select("suspect", "item", "item_id", "item_shingles", shingle)
+    shared = wanted.join(suspects.select("suspect", "key", shingle).hint("merge"), ["suspect", "shingle"])
+    counted = shared.groupBy("suspect", "key", "item", "item_id", "item_shingles").agg(
+        F.count("*").cast("int").alias("shared_shingles"), (F.count("*") / F.col("item_shingles")).alias("containment")
+    )
+    return counted.where(F.col("containment") >= search.threshold)
+
+
+def _items(benchmark: DataFrame, search: ContainmentSearch) -> DataFrame:
+    """Each different item that has a word, numbered as ``item``, with its partition and its shingles.
 
     Every hash is stored with its gap, so one table holds the items' signatures of all lengths.
     """
 
-    def __init__(self, size_class: int, members: dict[int, np.ndarray], search: ContainmentSearch):
-        self.upper_size = 1 << size_class
-        self.bins_per_shingle = search.bins_per_shingle(self.upper_size // 2)
-        hashes = np.concatenate(list(members.values()))
-        order = np.argsort(hashes)
-        self.table = HashSet(hashes[order])
-        self.gaps = np.concatenate([_gaps(member) for member in members.values()])[order]
-        self.items = np.repeat(np.array(list(members), np.int32), [len(member) for member in members.values()])[order]
-
-    def candidates(self, document: np.ndarray, gaps: np.ndarray) -> np.ndarray:
-        """The items that share a bin's minimum with the document, at the signature length for its size partition."""
-        largest_union = (1 << len(document).bit_length()) + self.upper_size
-        bin_bits = min(max(math.ceil(math.log2(largest_union * self.bins_per_shingle)), 1), 64)
-        bin_width = np.uint64(1 << 64 - bin_bits)
-        signature = document[gaps >= bin_width]
-        shared, firsts = self.table.find(signature)
-        if not len(shared):
-            return shared
-        entries = ranges(firsts, np.searchsorted(self.table.hashes, signature[shared], "right") - firsts)
-        return self.items[entries[self.gaps[entries] >= bin_width]]
+    def shingled(texts: pa.Array) -> Iterator[tuple]:
+        for words in _by_text(*hashed_words(texts), len(texts)):
+            width = min(search.shingle_words, len(words))
+            hashes = _distinct(shingles(np.zeros(len(words)), words, width)[1]) if width else words
+            yield width, len(hashes).bit_length(), hashes.view(np.int64), _gaps(hashes).view(np.int64)
+
+    items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
+    items = items.select("item_id", text_function(shingled, _ITEM)("text").alias("found")).where("found.width > 0")
+    numbered = items.select(F.monotonically_increasing_id().alias("item"), "item_id", "found.*")
+    return materialize(numbered.withColumn("item_shingles", F.size("shingles")))
+
+
+def _suspects(
+    search: ContainmentSearch, partitions: list[_Partition], known: _ShingleFilter, texts: pa.Array
+) -> list[tuple | None]:
+    """Of each text, the shingles that pass the filter, and those of them in its signature for each partition of items.
+
+    A text gets null if too few pass for it to contain any item.
+    """
+    found = [([], []) for _ in range(len(texts))]
+    words = hashed_words(texts)
+    for width in {partition.width for partition in partitions}:
+        owners, hashes = shingles(*words, width)
+        by_text = _by_text(owners, hashes, len(texts))
+        alike = [partition for partition in partitions if partition.width == width]
+        fewest = min(partition.fewest_shingles for partition in alike)
+        for row in np.flatnonzero(np.bincount(owners[known.passing(hashes)]) / fewest >= search.threshold):
+            document = _distinct(by_text[row])
+            passing = known.passing(document)
+            likely, gaps = document[passing].view(np.int64), _gaps(document)[passing]
+            kept, signatures = found[row]
+            kept.append(likely)
+            for partition in alike:
+                if len(likely) / partition.fewest_shingles >= search.threshold:
+                    bin_bits = partition.bin_bits(len(document), search)
+                    signatures.append((partition.size_class, bin_bits, likely[gaps >= np.uint64(1 << 64 - bin_bits)]))
+    return [(np.unique(np.concatenate(kept)), signatures) if signatures else None for kept, signatures in found]
+
+
+def _candidates(suspects: DataFrame, items: DataFrame) -> DataFrame:
+    """Each ``suspect`` and ``item`` that share a bin's minimum, at the signature length for their size partitions."""
+    signatures = suspects.select("suspect", F.inline("signatures"))
+    asked = signatures.select("suspect", "size_class", "bin_bits", F.explode("minima").alias("minimum"))
+    entries = F.arrays_zip(F.col("shingles").alias("minimum"), F.col("gaps").alias("gap"))
+    offered = items.select("item", "size_class", F.inline(entries))
+    met = _join_evenly(asked, offered, ["size_class", "minimum"], "suspect")
+    return materialize(met.where("shiftrightunsigned(gap, 64 - bin_bits) != 0").select("suspect", "item").distinct())
+
+
+def _join_evenly(rows: DataFrame, others: DataFrame, keys: list[str], spread: str) -> DataFrame:
+    """Join on keys that may repeat on both sides. A crowded key's rows are dealt into slices that each get its others.
+
+    The join is a merge, because the size of stored arrays says too little of their rows to allow a broadcast.
+    """
+    crowded = crowded_groups(rows.groupBy(*keys).agg(F.count("*").alias("members")), keys)
+    every_slice = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("slices", F.lit(1)) - 1))
+    repeated = others.join(crowded, keys, "left").withColumn("slice", every_slice).drop("slices")
+    return with_slice(rows, crowded, keys, [spread]).join(repeated.hint("merge"), [*keys, "slice"]).drop("slice")
 
 
 def _gaps(ascending: np.ndarray) -> np.ndarray:

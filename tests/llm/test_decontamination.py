@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from footfall.llm.decontamination import ContainmentSearch, drop_contaminated, find_contamination
 from footfall.llm.queries import benchmark_leaks
 from footfall.llm.queries_sql import BENCHMARK_LEAKS
@@ -37,6 +39,17 @@ def test_a_benchmark_in_several_blocks_gives_the_same_result(spark):
     assert tuples(drop_contaminated(documents, table(spark, items, ITEMS), blocks), "doc_id") == [(99,)]
 
 
+def test_a_large_benchmark_and_a_crowd_of_copies_take_one_pass_over_the_corpus(spark):
+    reads = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    items = [(number, f"{prose(8, 99)} {prose(20, number)}") for number in range(9)]
+    rows = [*items, *[(number, items[0][1]) for number in range(9, 600)]]
+    documents = table(spark, rows).withColumn("text", counting("text"))
+    found = find_contamination(documents, table(spark, items, ITEMS), ContainmentSearch(block_bytes=700))
+    assert sorted(tuples(found)) == [(number, number if number < 9 else 0, 24, 24, 1.0) for number in range(600)]
+    assert reads.value == len(rows)
+
+
 def test_odd_rows(spark):
     # The questions are made up.
     question = "What is the capital of the île, then?"
