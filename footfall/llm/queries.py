@@ -17,7 +17,7 @@ from footfall.llm.quality import score_quality
 from footfall.llm.secret_scan import BASE_RULES, scan_for_secrets
 from footfall.llm.simhash import near_duplicate_groups
 from footfall.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from footfall.llm.vector_search import top_k_inner_products
+from footfall.llm.vector_search import is_finite, top_k_inner_products
 from footfall.sources.scratch import materialize, scratch_folder
 
 TOXICITY_THRESHOLD = 0.7
@@ -56,10 +56,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def steps(component: Column) -> Column:
         scaled = component.cast("double") * 256
-        return F.when(F.abs(scaled) < float("inf"), F.floor(scaled))
+        too_large = F.raise_error(F.format_string("a component of vector %s does not fit a long", "vec_id"))
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(too_large)
 
     embeddings = read_table(spark, data_dir, "embeddings")
-    vectors = embeddings.select("vec_id", F.transform("embedding", steps).alias("vector"))
+    usable = F.isnotnull("vec_id") & is_finite("embedding")
+    vectors = embeddings.select("vec_id", F.when(usable, F.transform("embedding", steps)).alias("vector"))
     return top_k_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 

@@ -33,8 +33,10 @@ _TILE_QUERIES, _TILE_CANDIDATES = 256, 1024
 _VALUES_AT_ONCE = 1 << 20
 # Bounds are computed in floating point and widened by this share of the largest possible score, far beyond rounding.
 _SLACK = 1e-9
-# Up to these lengths no score, and no partial sum of one, overflows a long or a double.
-_LONGEST = {"long": 3e9, "double": 1e100}
+# Stands, with its sign, for every integer score of this size or more.
+_OVERFLOW = 2**63 - 1
+# The bounds need the square of every length as a double. Vectors of integers never come near this.
+_LONGEST = 1e150
 
 
 def top_k_inner_products(
@@ -46,16 +48,20 @@ def top_k_inner_products(
     Ties go to the lower ``vec_id``, and ``exclude_own`` leaves out candidates with the query's id. A task holds about
     ``block_values`` components of either side.
 
-    Rows take no part if their id or vector is null, a component is null or not finite, or they are so long that a score
-    could overflow. A short vector counts as padded with zeros. Rows equal in id and vector count once, and different
-    vectors under one id are separate queries or candidates. Other columns are ignored; an empty side gives no rows.
+    Rows take no part if their id or vector is null, or a component is null or not finite. A short vector counts as
+    padded with zeros. Rows equal in id and vector count once, and different vectors under one id are separate queries
+    or candidates. Other columns are ignored; an empty side gives no rows.
+
+    It is an error if one of the ``k`` best scores reaches the limits of a long, or if a vector is longer than 1e150.
     """
     elements = [side.schema["vector"].dataType.elementType for side in (queries, candidates)]
     kind = "long" if all(isinstance(element, IntegralType) for element in elements) else "double"
     queries, candidates = _stored(queries, kind), _stored(candidates, kind).withColumn("band", _band())
-    query_count, query_width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
     summary = [F.count("*").alias("rows"), F.max("length").alias("longest"), F.max(F.size("vector")).alias("width")]
+    query_count, longest_query, query_width = queries.agg(*summary).first()
     bands = sorted(candidates.groupBy("band").agg(*summary).collect(), reverse=True)
+    if max([longest_query or 0.0, *[band.longest for band in bands]]) > _LONGEST:
+        raise OverflowError(f"a vector is longer than {_LONGEST}; scale the vectors down")
     width = max(1, query_width or 0, *[band.width for band in bands])
     block_rows = max(block_values // width, 1)
     query_blocks = max(math.ceil(query_count / block_rows), 1)
@@ -72,9 +78,18 @@ def top_k_inner_products(
     cells = asked.groupBy("query_block", "block").cogroup(offered.groupBy("query_block", "block"))
     found = cells.applyInArrow(search_cell, f"query_id long, key long, vec_id long, score {kind}")
     best = first_rows(found, ["query_id", "key"], [F.desc("score"), "vec_id"], k)
+    if kind == "long":
+        fits = (F.col("position") > k) | (F.abs("score") < _OVERFLOW)
+        message = F.format_string("the score of query %d and vector %d does not fit a long", "query_id", "vec_id")
+        best = best.where(F.when(fits, True).otherwise(F.raise_error(message)))
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
+def is_finite(vector: str) -> Column:
+    """True if the vector and all its components are there and finite."""
+    return F.forall(vector, lambda value: F.abs(value.cast("double")) < math.inf)
+
+
 class _Layout:
     """The blocks of candidates: each band of lengths, from the longest down, has as many as its rows need."""
 
@@ -106,11 +121,11 @@ class _Layout:
 
 
 def _stored(vectors: DataFrame, kind: str) -> DataFrame:
-    """The different usable rows with their ``length``. A null component makes that null, and NaN is above any limit."""
+    """The different usable rows with their ``length``."""
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast(f"array<{kind}>"))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value))
-    measured = typed.withColumn("length", length)
-    return materialize(measured.where(F.isnotnull("vec_id") & (F.col("length") <= _LONGEST[kind])).distinct())
+    usable = typed.where(F.isnotnull("vec_id") & is_finite("vector"))
+    return materialize(usable.withColumn("length", length).distinct())
 
 
 def _longest(candidates: DataFrame, count: int) -> pa.Table:
@@ -234,6 +249,11 @@ class _Search:
         pairs = np.stack([asking, offered])
         pieces = np.array_split(pairs, len(asking) * len(self.basis) // _VALUES_AT_ONCE + 1, axis=1)
         scores = np.concatenate([np.vecdot(queries.values[left], tile.values[right]) for left, right in pieces])
+        if scores.dtype.kind == "i":
+            # A score can have wrapped around only if the two lengths allow it. Python's integers do not wrap.
+            for pair in np.flatnonzero(queries.lengths[asking] * tile.lengths[offered] * (1 + _SLACK) >= _OVERFLOW):
+                exact = queries.values[asking[pair]].astype(object) @ tile.values[offered[pair]].astype(object)
+                scores[pair] = max(-_OVERFLOW, min(exact, _OVERFLOW))
         kept = scores >= floors[asking]
         if self.exclude_own:
             kept &= queries.ids[asking] != tile.ids[offered]
@@ -245,5 +265,7 @@ class _Search:
         order = np.lexsort((ids, -scores, rows))
         place = _places(rows[order])
         last, kept = order[place == self.k - 1], order[place < self.k]
+        if scores.dtype.kind == "i":
+            last = last[scores[last] > -_OVERFLOW]  # The true score may be lower, so this is no floor.
         floors[rows[last]] = scores[last]
         return _Hits(rows[kept], ids[kept], scores[kept])

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from footfall.llm.queries import nearest_embeddings
 from footfall.llm.queries_sql import NEAREST_EMBEDDINGS
@@ -41,7 +42,7 @@ def test_copies_find_the_lowest_ids_but_their_own(spark):
 
 
 def test_odd_embeddings(spark, tmp_path):
-    unusable = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1e30, 1.0]]
+    unusable = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1e30, math.nan]]
     rows = [(0, [1.0, -0.001]), (1, [-1.0]), (2, []), (3, [0.5, 1.0, 9.0]), (3, [0.5, 1.0, 9.0]), (None, [9.0, 9.0])]
     rows += [(50 * number, vector) for number, vector in enumerate(unusable, 1)]
     embeddings = with_clashing_columns(table(spark, rows, "vec_id long, embedding array<float>"))
@@ -50,6 +51,22 @@ def test_odd_embeddings(spark, tmp_path):
     assert sorted(tuples(nearest_embeddings(spark, str(tmp_path)))) == expected
 
 
+def test_very_long_vectors_take_part_while_the_best_scores_fit(spark):
+    rows = [(0, [3, 1]), (1, [2**40 + 1, 0]), (2, [-(2**40), 0]), (3, [1, 2**40])]
+    vectors = table(spark, rows, "vec_id long, vector array<long>")
+    expected = [(0, 1, 1, 3 * 2**40 + 3), (0, 2, 3, 2**40 + 3), (1, 1, 0, 3 * 2**40 + 3), (1, 2, 3, 2**40 + 1)]
+    assert sorted(tuples(top_k_inner_products(vectors.where("vec_id < 2"), vectors, 2))) == expected
+    with pytest.raises(PySparkException, match="query 1 and vector 2 does not fit"):
+        top_k_inner_products(vectors.where("vec_id < 2"), vectors, 3).collect()
+
+
+def test_an_embedding_too_large_for_whole_steps_is_an_error(spark, tmp_path):
+    embeddings = table(spark, [(0, [1.0, 1.0]), (1, [1e30, 1.0])], "vec_id long, embedding array<float>")
+    embeddings.write.parquet(str(tmp_path / "embeddings.parquet"))
+    with pytest.raises(PySparkException, match="vector 1 does not fit"):
+        nearest_embeddings(spark, str(tmp_path)).collect()
+
+
 def test_an_empty_side_gives_no_rows_and_a_query_may_find_itself(spark):
     one, none = (table(spark, rows, "vec_id long, vector array<int>") for rows in ([(1, [2])], []))
     assert top_k_inner_products(one, none, 2).isEmpty() and top_k_inner_products(none, one, 2).isEmpty()
