@@ -2,11 +2,12 @@
 
 import hashlib
 import re
+import time
 
 import pytest
 
 from footfall.llm.queries import secret_findings
-from footfall.llm.secret_scan import Rule, scan_for_secrets
+from footfall.llm.secret_scan import DEFAULT_RULES, Rule, scan_for_secrets
 from footfall.session import BROADCAST_ROWS
 from tests.building import tuples
 from tests.comparing import assert_same_rows
@@ -84,6 +85,20 @@ def test_a_corpus_of_mostly_new_blobs_skips_the_known_and_the_copied(spark, conf
     assert spark.read.parquet(ledger).selectExpr("sum(size(versions))").first()[0] == 2 * 8
 
 
+def test_a_web_token_is_spanned_whole_however_long_its_header(spark, tmp_path):
+    tokens = [f"eyJ{header}.eyJ{'P' * 20}.{'S' * 20}" for header in ("H" * 8, "H" * 5000, f"{'H' * 600}eyJ{'H' * 20}")]
+    texts = [f"eyJ{'X' * 9} {token} eyJ{'X' * 9}.eyJ{'X' * 9}" for token in tokens]
+    found = scan_for_secrets(table(spark, enumerate(texts)), str(tmp_path / "ledger"))
+    expected = [(number, [("jwt", 13, 13 + len(token))]) for number, token in enumerate(tokens)]
+    assert sorted(tuples(found, "doc_id", "findings")) == expected
+
+
+def test_a_long_run_of_web_token_openings_is_read_once():
+    rule, started = next(rule for rule in DEFAULT_RULES if rule.kind == "jwt"), time.process_time()
+    assert rule.spans(f"{'eyJ' * 100_000}.{'eyJ' * 100_000}") == []
+    assert time.process_time() - started < 2
+
+
 def test_a_ledger_row_that_was_appended_twice_is_reported_once(spark, tmp_path):
     files, ledger = table(spark, [(1, "PIN1")]), str(tmp_path / "ledger")
     assert scan_for_secrets(table(spark, []), ledger).isEmpty()
