@@ -97,6 +97,8 @@ def test_every_telling_term_is_indexed_however_many_there_are(spark):
     examples = [(n, f"{passages[n % 150]} {n}" if n < 900 else f"no {n}") for n in range(5000)]
     model = fit_toxicity(table(spark, examples), table(spark, [(n, int(n < 900)) for n in range(5000)], LABELS))
     terms = {word[:letters] for passage in passages for word in passage.split() for letters in (4, 5, 6, 7)}
+    # The number that ends a toxic example is a term too, with the low weight of a single sighting.
+    terms |= {str(n) for n in range(900)}
     assert model.vocabulary.width == len(terms) + 1
     assert drop_toxic(table(spark, enumerate(passages)), model, 0.7).isEmpty()
 
