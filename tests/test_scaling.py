@@ -1,8 +1,16 @@
 """Large tables are neither shuffled whole nor held by one task, and the results stay the same."""
 
 import pyarrow.parquet as pq
+import pytest
 
+from footfall.operators.repeats import distinct_records
+from footfall.operators.sieve import sift
+from footfall.plans.updates import load_new_pages
+from footfall.session import BROADCAST_ROWS
 from footfall.sources.paged_endpoint import PAGE_SIZE, download
+from tests.building import tuples
+from tests.comparing import assert_same_rows
+from tests.measuring import measured
 
 ROWS = 40_000
 
@@ -14,3 +22,29 @@ def test_no_file_of_a_download_holds_several_full_pages(spark):
     log = download(spark, made_up_source, PAGE_SIZE, connections=1)
     assert log.count() == 6
     assert {pq.read_metadata(file).num_rows for file in log.inputFiles()} == {1}
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_a_sieve_misses_no_match_even_when_it_is_overfull(spark, configure, broadcast_rows):
+    configure({BROADCAST_ROWS: broadcast_rows})
+    rows = spark.range(ROWS).selectExpr("nullif(id, 1) AS id")
+    keys = rows.where("id % 20 = 0 OR id IS NULL")
+    candidates, others = sift(rows, keys)
+    assert set(tuples(keys)) <= set(tuples(candidates))
+    assert candidates.count() + others.count() == ROWS
+    assert broadcast_rows == 0 or candidates.count() < ROWS / 10
+
+
+def test_distinct_records_agree_with_distinct_on_null_extreme_and_crowded_ids(spark):
+    ids = [None, None, -(2**63), -(2**63), 2**63 - 1, 2**63 - 1, *[7] * 50, *range(300), *range(0, 300, 9)]
+    rows = spark.createDataFrame([*[(own, "a") for own in ids], (8, "b"), (None, "b")], "record_id long, day string")
+    assert_same_rows(tuples(distinct_records(rows)), tuples(rows.distinct()))
+
+
+def test_downloaded_records_are_appended_without_a_shuffle(spark, area):
+    def made_up_source(limit: int, offset: int) -> str:
+        return "\n".join(["record_id", *map(str, range(ROWS)[offset : offset + limit])])
+
+    with measured(spark) as cost:
+        assert load_new_pages(area, made_up_source, page_size=15_000, connections=4) == (0, True, ROWS)
+    assert 0 < cost.shuffled_rows < ROWS / 10
