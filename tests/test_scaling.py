@@ -2,11 +2,16 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from footfall.operators import records
 from footfall.operators.repeats import distinct_records
 from footfall.operators.sieve import sift
+from footfall.operators.tallies import fine_tally, tally
+from footfall.plans.inputs import read_readings
 from footfall.plans.updates import load_new_pages
-from footfall.session import BROADCAST_ROWS
+from footfall.schemas import RECORD
+from footfall.session import BROADCAST_ROWS, configured
 from footfall.sources.paged_endpoint import PAGE_SIZE, download
 from tests.building import tuples
 from tests.comparing import assert_same_rows
@@ -48,3 +53,53 @@ def test_downloaded_records_are_appended_without_a_shuffle(spark, area):
     with measured(spark) as cost:
         assert load_new_pages(area, made_up_source, page_size=15_000, connections=4) == (0, True, ROWS)
     assert 0 < cost.shuffled_rows < ROWS / 10
+
+
+@pytest.fixture(scope="module")
+def long_tables(spark, tmp_path_factory) -> str:
+    """Made-up readings of four sensors. One in 500 comes twice, and one in 100 is corrected later."""
+    folder = tmp_path_factory.mktemp("long")
+    hours = spark.range(ROWS, numPartitions=2).withColumn("hour", F.expr("id div 4 % 24"))
+    readings = hours.selectExpr(
+        "id AS record_id",
+        "format_string('%sT%02d:00:00.000', string(date'2020-01-01' + int(id div 96 % 50)), hour) AS date_time",
+        "'Monday' AS day",
+        "int(hour) AS time",
+        "id % 4 AS sensor_id",
+        "id % 5 AS hourly_counts",
+    ).to(RECORD)
+    readings.union(readings.where("record_id % 500 = 0")).write.parquet(str(folder / "hourly_readings.parquet"))
+    corrected = readings.where("record_id % 100 = 1").withColumn("hourly_counts", F.col("hourly_counts") + 1)
+    updates = corrected.selectExpr("record_id AS delivery_id", "timestamp_ntz'2022-11-08 00:00:00' AS received_at", "*")
+    updates.write.parquet(str(folder / "reading_updates.parquet"))
+    return str(folder)
+
+
+@pytest.fixture
+def long_dir(long_tables, configure) -> str:
+    """The long tables, treated as too large for Spark to broadcast any of them by itself."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    return long_tables
+
+
+def test_untouched_records_are_not_shuffled_when_others_are_replaced(spark, long_dir):
+    updates = spark.read.parquet(f"{long_dir}/reading_updates.parquet")
+    with measured(spark) as cost:
+        current = records.with_replaced(records.loaded_versions(read_readings(spark, long_dir)), updates)
+        assert current.agg(F.count("*"), F.count("delivery_id")).first() == (ROWS, ROWS / 100)
+    assert cost.shuffled_rows < ROWS / 2
+
+
+def test_a_setting_for_one_frame_leaves_the_session_as_it_is(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 3})
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    with configured(spark.range(5), setting, 7) as rows:
+        assert (spark.conf.get(setting), rows.sparkSession.conf.get(setting)) == ("0", "7")
+        assert (rows.count(), rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) == (5, "3")
+
+
+def test_a_fine_tally_equals_the_plain_one_across_chunks(spark, odd_dir, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    monkeypatch.setattr("footfall.operators.chunks.CHUNK_ROWS", 200)
+    readings, keys = read_readings(spark, odd_dir), ["sensor_id", "day", "time"]
+    assert_same_rows(tuples(fine_tally(readings, *keys)), tuples(tally(readings, *keys)))
