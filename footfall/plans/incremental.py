@@ -106,10 +106,10 @@ def upsert_readings(spark: SparkSession, data_dir: str, target: str | None = Non
     area, readings = StagingArea(spark, target), read_readings(spark, data_dir)
     table = record_table(area.path("current_readings"), DELIVERY, readings)
     if table.last_batch() is None and not table.parts():
-        table.replace(records.loaded_versions(readings), batch="full load")
+        table.replace(records.loaded_versions(readings), batch="full load", source=readings)
     deliveries = read_landed(spark, data_dir, "reading_updates")
     changes = records.signed_changes(table.read(table.parts_of(deliveries)), deliveries)
-    table.merge(materialize(records.new_versions(changes)), records.with_replaced)
+    table.merge(materialize(records.new_versions(changes), compact=True), records.with_replaced, in_place=True)
     return table.read().select(*RECORD.names, "delivery_id")
 
 

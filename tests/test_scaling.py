@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.jobs import JOBS
 from footfall.operators import records
 from footfall.operators.repeats import distinct_records
 from footfall.operators.sieve import sift
@@ -103,3 +104,9 @@ def test_a_fine_tally_equals_the_plain_one_across_chunks(spark, odd_dir, configu
     monkeypatch.setattr("footfall.operators.chunks.CHUNK_ROWS", 200)
     readings, keys = read_readings(spark, odd_dir), ["sensor_id", "day", "time"]
     assert_same_rows(tuples(fine_tally(readings, *keys)), tuples(tally(readings, *keys)))
+
+
+def test_an_upsert_shuffles_little_more_than_the_delivered_records(spark, long_dir):
+    with measured(spark) as cost:
+        assert JOBS["upsert_readings"](spark, long_dir).toArrow().num_rows == ROWS
+    assert cost.shuffled_rows < ROWS / 2
