@@ -4,16 +4,19 @@ Columns of a numeric type are *numeric*; all others are *categorical* and are re
 is null, NaN or infinite. Empty text is a value, text is compared exactly, and repeated rows count.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, NumericType
 
 from footfall.functions.arithmetic import finite, percent, total
 from footfall.functions.sketches import distinct_estimate, distinct_sketch, fingerprint, lane
+from footfall.operators.chunks import map_chunks, spread
 from footfall.operators.joins import union_all
 from footfall.operators.ordering import first_rows
 from footfall.operators.prepare import having
@@ -86,20 +89,7 @@ class Profile:
     def number_counts(self) -> DataFrame:
         """The ``row_count`` of every ``value`` of every numeric column; ``without_<n>`` of those rows lack a value in
         numeric column n. Doubles cannot tell large ids apart, so whole numbers keep their exact ``integer`` as well."""
-
-        def cell(name: str) -> Column:
-            integer, fraction = (F.col(name), F.lit(None)) if name in self.integral else (F.lit(None), F.col(name))
-            parts = integer.cast("long").alias("integer"), fraction.cast("double").alias("fraction")
-            return F.struct(F.lit(self.numeric.index(name)).alias("number"), *parts)
-
-        lacks = {f"without_{number}": F.isnull(name) for number, name in enumerate(self.numeric)}
-        in_row = F.array(*map(cell, self.numeric)).cast("array<struct<number: int, integer: long, fraction: double>>")
-        all_cells = self.plain.select(F.inline(in_row), *[flag.alias(name) for name, flag in lacks.items()])
-        value = F.coalesce("fraction", F.col("integer").cast("double"))
-        counted = all_cells.where(value.isNotNull()).groupBy("number", "integer", "fraction")
-        counted = counted.agg(F.count("*").alias("row_count"), *[F.count_if(name).alias(name) for name in lacks])
-        name = F.lit(self.numeric).cast("array<string>")[F.col("number")]
-        return counted.select(name.alias("column_name"), value.alias("value"), "integer", "row_count", *lacks)
+        return self._count_numbers()
 
     @cached_property
     def extents(self) -> dict[str, Extent]:
@@ -211,7 +201,8 @@ class Profile:
         """The lowest and the highest different values of each numeric column, with their frequencies."""
         value, integer = F.col("value"), F.col("integer")
         ends = F.stack(F.lit(2), F.lit("lowest"), value, integer, F.lit("highest"), -value, F.bitwise_not(integer))
-        sided = self.number_counts.select("column_name", value, "row_count", ends.alias("side", "inward", "exactly"))
+        counts = self.number_counts if "number_counts" in vars(self) else self._count_numbers(outermost=places)
+        sided = counts.select("column_name", value, "row_count", ends.alias("side", "inward", "exactly"))
         outermost = first_rows(sided, ["column_name", "side"], ["inward", "exactly"], places)
         return outermost.select("column_name", "side", "position", "value", "row_count")
 
@@ -267,6 +258,38 @@ class Profile:
             )
         )
 
+    def _count_numbers(self, outermost: int | None = None) -> DataFrame:
+        """The ``number_counts``, first of each chunk of rows and then over as many tasks as their values need.
+
+        One of a column's lowest or highest values is so in every chunk that holds it. Where only these are wanted, a
+        chunk passes on just its ``outermost`` values at each end, and the counts of all others are incomplete.
+        """
+        numeric, integral = self.numeric, self.integral
+        keys, counts = ["number", "integer", "fraction"], ["row_count", *[f"without_{n}" for n in range(len(numeric))]]
+
+        def count(chunk: pa.Table) -> Iterator[pa.RecordBatch]:
+            is_missing = [chunk[name].is_null().to_numpy() for name in numeric]
+            for number, name in enumerate(numeric):
+                # Adding zero makes -0.0 and 0.0 one value.
+                present = chunk[name].drop_null().to_numpy() + 0
+                values, rows = np.unique(present, return_counts=True)
+                lacking = [np.searchsorted(values, present[other[~is_missing[number]]]) for other in is_missing]
+                size = len(values)
+                integer = pa.array(values, pa.int64()) if name in integral else pa.nulls(size, pa.int64())
+                fraction = pa.nulls(size, pa.float64()) if name in integral else pa.array(values, pa.float64())
+                figures = [pa.array(own) for own in (rows, *[np.bincount(own, minlength=size) for own in lacking])]
+                columns = [pa.array(np.full(size, number, np.int32)), integer, fraction, *figures]
+                counted = pa.record_batch(columns, keys + counts)
+                is_cut = outermost is not None and 0 < 2 * outermost < size
+                yield from (counted[:outermost], counted[size - outermost :]) if is_cut else (counted,)
+
+        schema = ", ".join(["number int, integer long, fraction double", *[f"{name} long" for name in counts]])
+        partial = materialize(map_chunks(self.plain.select(*numeric or [F.lit(0)]), count, schema), compact=True)
+        counted = spread(partial, partial.count(), *keys).groupBy(*keys).agg(*[total(own).alias(own) for own in counts])
+        name = F.lit(numeric).cast("array<string>")[F.col("number")]
+        value = F.coalesce("fraction", F.col("integer").cast("double"))
+        return counted.select(name.alias("column_name"), value.alias("value"), "integer", *counts)
+
     def _missing_bits(self) -> list[Column]:
         """A row's missing cells as bits of a few whole numbers, which are much quicker to group by than flags."""
         names = self.table.columns

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from footfall.jobs import JOBS
 from footfall.operators import records
+from footfall.operators.profiling import Profile
 from footfall.operators.repeats import distinct_records
 from footfall.operators.sieve import sift
 from footfall.operators.tallies import fine_tally, tally
@@ -110,3 +111,12 @@ def test_an_upsert_shuffles_little_more_than_the_delivered_records(spark, long_d
     with measured(spark) as cost:
         assert JOBS["upsert_readings"](spark, long_dir).toArrow().num_rows == ROWS
     assert cost.shuffled_rows < ROWS / 2
+
+
+def test_only_the_ends_of_each_chunk_are_shuffled_for_the_extreme_values(spark):
+    numbers = spark.range(ROWS, numPartitions=3).selectExpr("id % 30000 AS whole", "if(id % 2 = 0, 0d, -0d) AS zero")
+    with measured(spark) as cost:
+        extremes = sorted(tuples(Profile(numbers).extreme_values(places=2), "column_name", "value", "row_count"))
+    assert extremes[:4] == [("whole", 0, 2), ("whole", 1, 2), ("whole", 29_998, 1), ("whole", 29_999, 1)]
+    assert extremes[4:] == [("zero", 0, ROWS)] * 2
+    assert cost.shuffled_rows < 200
