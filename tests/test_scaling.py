@@ -120,3 +120,12 @@ def test_only_the_ends_of_each_chunk_are_shuffled_for_the_extreme_values(spark):
     assert extremes[:4] == [("whole", 0, 2), ("whole", 1, 2), ("whole", 29_998, 1), ("whole", 29_999, 1)]
     assert extremes[4:] == [("zero", 0, ROWS)] * 2
     assert cost.shuffled_rows < 200
+
+
+def test_only_doubtful_records_of_two_loads_are_joined(spark, long_dir):
+    before = read_readings(spark, long_dir)
+    after = before.where("record_id != 500").withColumn("day", F.expr("if(record_id = 7, NULL, day)"))
+    with measured(spark) as cost:
+        found = sorted(tuples(records.differences(before, after), "record_id", "change_type", "rows_before"))
+    assert found == [(7, "changed", 1), (500, "withdrawn", 2)]
+    assert cost.shuffled_rows < ROWS / 2
