@@ -129,3 +129,9 @@ def test_only_doubtful_records_of_two_loads_are_joined(spark, long_dir):
         found = sorted(tuples(records.differences(before, after), "record_id", "change_type", "rows_before"))
     assert found == [(7, "changed", 1), (500, "withdrawn", 2)]
     assert cost.shuffled_rows < ROWS / 2
+
+
+def test_a_sample_is_drawn_without_shuffling_its_population(spark, long_dir):
+    with measured(spark) as cost:
+        assert JOBS["export_counts_sample"](spark, long_dir).toArrow().num_rows == 4 * 20
+    assert cost.shuffled_rows < ROWS / 2
