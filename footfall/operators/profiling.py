@@ -20,6 +20,7 @@ from footfall.operators.chunks import map_chunks, spread
 from footfall.operators.joins import union_all
 from footfall.operators.ordering import first_rows
 from footfall.operators.prepare import having
+from footfall.operators.sieve import with_candidates
 from footfall.session import side_by_side
 from footfall.sources.scratch import materialize
 
@@ -124,28 +125,21 @@ class Profile:
         Rows are matched by a 128-bit hash, so that the table itself is not shuffled. Even among ten trillion rows, the
         chance that any two different ones share it is below one in a trillion.
         """
-        # Spark's hash passes over nulls; the pattern tells where they are.
-        hashes = {f"_hash_{seed}": F.xxhash64(F.lit(seed), *self.table.columns) for seed in (1, 2)}
-        different = _frequencies(plain_values(self.table.withColumns(hashes)).select(*hashes, *self._missing_bits()))
-        figures = F.sum("row_count").alias("row_count"), F.count("*").alias("different_rows")
-        return self._patterns(different.groupBy(*different.columns[len(hashes) : -1]).agg(*figures))
+        return self._count_rows(self.table.withColumn("_may_repeat", F.lit(True)))
 
     def materialize(self) -> None:
         """Compute the frequency tables, the extents and the row count now and once, for reading many sections."""
 
-        def store_numbers() -> dict[str, Extent]:
-            self.number_counts = materialize(self.number_counts)
-            return self.extents
-
         def store_texts() -> None:
             self.text_counts = materialize(self.text_counts)
 
-        def store_rows() -> None:
-            self.row_counts = materialize(self.row_counts)
+        def store_numbers_and_rows() -> None:
+            self.number_counts = materialize(self.number_counts, compact=True)
+            self.row_counts = materialize(self._count_rows(self._with_possible_repeats()))
             self.missing_counts = self.row_counts.drop("different_rows")
             self.row_count = self.row_counts.agg(total("row_count")).first()[0]
 
-        side_by_side(self.table.sparkSession, lambda store: store(), [store_numbers, store_texts, store_rows])
+        side_by_side(self.table.sparkSession, lambda store: store(), [store_numbers_and_rows, store_texts])
 
     def overview(self) -> DataFrame:
         """One row with the table's size, its missing cells and its duplicate rows."""
@@ -290,6 +284,25 @@ class Profile:
         value = F.coalesce("fraction", F.col("integer").cast("double"))
         return counted.select(name.alias("column_name"), value.alias("value"), "integer", *counts)
 
+    def _with_possible_repeats(self) -> DataFrame:
+        """The table with ``_may_repeat``. A row can have a copy only if its most varied whole number occurs again."""
+        key = max((name for name in self.extents if name in self.integral), key=self.distinct_count, default=None)
+        if key is None:
+            return self.table.withColumn("_may_repeat", F.lit(True))
+        repeated = self.number_counts.where((F.col("column_name") == key) & (F.col("row_count") > 1))
+        flagged = with_candidates(self.table, repeated.select(F.col("integer").alias(key)), "_may_repeat")
+        return flagged.withColumn("_may_repeat", F.col("_may_repeat") | F.isnull(key))
+
+    def _count_rows(self, flagged: DataFrame) -> DataFrame:
+        """The ``row_counts``. Only rows with ``_may_repeat`` are hashed and matched; the others are just counted."""
+        # Spark's hash passes over nulls; the pattern tells where they are.
+        digests = [F.xxhash64(F.lit(seed), *self.table.columns) for seed in (1, 2)]
+        hashes = {f"_hash_{number}": F.when(F.col("_may_repeat"), digest) for number, digest in enumerate(digests)}
+        different = _frequencies(plain_values(flagged.withColumns(hashes)).select(*hashes, *self._missing_bits()))
+        kinds = F.when(F.isnull("_hash_0"), F.col("row_count")).otherwise(1)
+        figures = F.sum("row_count").alias("row_count"), total(kinds).alias("different_rows")
+        return self._patterns(different.groupBy(*different.columns[len(hashes) : -1]).agg(*figures))
+
     def _missing_bits(self) -> list[Column]:
         """A row's missing cells as bits of a few whole numbers, which are much quicker to group by than flags."""
         names = self.table.columns

@@ -135,3 +135,11 @@ def test_a_sample_is_drawn_without_shuffling_its_population(spark, long_dir):
     with measured(spark) as cost:
         assert JOBS["export_counts_sample"](spark, long_dir).toArrow().num_rows == 4 * 20
     assert cost.shuffled_rows < ROWS / 2
+
+
+def test_rows_with_an_id_of_their_own_are_not_shuffled_to_find_duplicates(spark, long_dir):
+    profile = Profile(read_readings(spark, long_dir).withColumn("record_id", F.nullif("record_id", F.lit(500))))
+    with measured(spark) as cost:
+        profile.materialize()
+    assert tuples(profile.overview(), "row_count", "duplicate_rows") == [(ROWS + ROWS / 500, ROWS / 500)]
+    assert cost.shuffled_rows < 1.5 * ROWS
