@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, NumericType
@@ -188,7 +189,9 @@ class Profile:
 
     def common_values(self, places: int = 10) -> DataFrame:
         """The most frequent values of each numeric column, which expose defaults and error codes."""
-        common = first_rows(self.number_counts, ["column_name"], [F.desc("row_count"), "value", "integer"], places)
+        order = [("row_count", "descending"), ("value", "ascending"), ("integer", "ascending")]
+        contenders = _contenders(self.number_counts, places, order)
+        common = first_rows(contenders, ["column_name"], [F.desc("row_count"), "value", "integer"], places)
         return self._with_pct(common.select("column_name", "position", "value", "row_count"))
 
     def extreme_values(self, places: int = 5) -> DataFrame:
@@ -390,6 +393,19 @@ def approximate_distinct_counts(table: DataFrame) -> DataFrame:
     )
 
 
+def _contenders(number_counts: DataFrame, places: int, *orders: Sequence[tuple[str, str]]) -> DataFrame:
+    """Of each chunk and column, the values on the first places in any of the orders, so that no task sorts them all."""
+
+    def lead(chunk: pa.Table) -> Iterator[pa.RecordBatch]:
+        for name in chunk["column_name"].unique():
+            own = chunk.filter(pc.equal(chunk["column_name"], name)).combine_chunks()
+            firsts = [pc.select_k_unstable(own, max(places, 1), order) for order in orders]
+            yield from own.take(pa.concat_arrays(firsts).unique()).to_batches()
+
+    counts = number_counts.select("column_name", "value", "integer", "row_count")
+    return map_chunks(counts, lead, "column_name string, value double, integer long, row_count long")
+
+
 def _for_each_of(columns: Sequence[str], counts: DataFrame) -> DataFrame:
     """The counts plus a blank row per column, so that a column without any value is reported as well."""
     return _with_blank(counts, F.explode(F.lit(list(columns)).cast("array<string>")).alias("column_name"))

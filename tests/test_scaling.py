@@ -143,3 +143,30 @@ def test_rows_with_an_id_of_their_own_are_not_shuffled_to_find_duplicates(spark,
         profile.materialize()
     assert tuples(profile.overview(), "row_count", "duplicate_rows") == [(ROWS + ROWS / 500, ROWS / 500)]
     assert cost.shuffled_rows < 1.5 * ROWS
+
+
+# Spark hands out memory in pages of 16 MB here, so equal work may differ by a page or two.
+MEMORY_SLACK_MB = 40
+
+
+@pytest.fixture
+def memory_growth(spark, monkeypatch):
+    """How many more MB a task holds for some work when one partition has a million ids instead of a tenth of that."""
+    monkeypatch.setattr("footfall.operators.chunks.CHUNK_ROWS", 50_000)
+
+    def growth(work) -> float:
+        with measured(spark) as small:
+            work(spark.range(100_000, numPartitions=1))
+        with measured(spark) as large:
+            work(spark.range(1_000_000, numPartitions=1))
+        return (large.task_memory - small.task_memory) / 1e6
+
+    return growth
+
+
+def test_common_values_take_no_more_memory_in_a_longer_partition(memory_growth):
+    def commonest(ids):
+        common = Profile(ids.selectExpr("if(id = 5, 99999, id) AS id")).common_values(places=2)
+        assert sorted(tuples(common, "position", "value", "row_count")) == [(1, 99_999, 2), (2, 0, 1)]
+
+    assert memory_growth(commonest) < MEMORY_SLACK_MB
