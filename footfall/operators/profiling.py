@@ -199,7 +199,9 @@ class Profile:
         value, integer = F.col("value"), F.col("integer")
         ends = F.stack(F.lit(2), F.lit("lowest"), value, integer, F.lit("highest"), -value, F.bitwise_not(integer))
         counts = self.number_counts if "number_counts" in vars(self) else self._count_numbers(outermost=places)
-        sided = counts.select("column_name", value, "row_count", ends.alias("side", "inward", "exactly"))
+        orders = [[("value", way), ("integer", way)] for way in ("ascending", "descending")]
+        contenders = _contenders(counts, places, *orders)
+        sided = contenders.select("column_name", value, "row_count", ends.alias("side", "inward", "exactly"))
         outermost = first_rows(sided, ["column_name", "side"], ["inward", "exactly"], places)
         return outermost.select("column_name", "side", "position", "value", "row_count")
 

@@ -170,3 +170,12 @@ def test_common_values_take_no_more_memory_in_a_longer_partition(memory_growth):
         assert sorted(tuples(common, "position", "value", "row_count")) == [(1, 99_999, 2), (2, 0, 1)]
 
     assert memory_growth(commonest) < MEMORY_SLACK_MB
+
+
+def test_extremes_of_stored_counts_take_no_more_memory_in_a_longer_partition(memory_growth):
+    def extremes(ids):
+        profile = Profile(ids)
+        profile.number_counts = ids.selectExpr("'id' column_name", "double(id) value", "id integer", "1L row_count")
+        assert sorted(tuples(profile.extreme_values(places=1), "value")) == [(0,), (ids.count() - 1,)]
+
+    assert memory_growth(extremes) < MEMORY_SLACK_MB
