@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from footfall.operators import records
 from footfall.operators.joins import union_all
 from footfall.operators.prepare import enrich_counts
+from footfall.operators.repeats import distinct_records
 from footfall.plans.inputs import FACT_TABLE, read_readings
 from footfall.schemas import DELIVERY, RECORD, only
 from footfall.sources.journal import Journal
@@ -68,18 +69,19 @@ class HourlyPattern:
         deliveries = deliveries.select(*self._DELIVERY.names)
         loaded = self._full_load.where(records.in_id_ranges(deliveries))
         known = union_all([loaded, self._delivered.read(self._delivered.parts_of(deliveries))])
-        changes = materialize(records.signed_changes(known, deliveries))
+        changes = materialize(records.signed_changes(known, deliveries), compact=True)
         if not changes.isEmpty():
             version = uuid4().hex
             self._tally.change(changes, version)
-            self._delivered.merge(records.new_versions(changes), records.with_replaced, version)
+            self._delivered.merge(records.new_versions(changes), records.with_replaced, version, in_place=True)
 
     def read(self) -> DataFrame:
         stored = self._tally.read().withColumnRenamed("row_count", "records")
         return stored.withColumn("avg_hourly_counts", F.try_divide("total_counts", "readings"))
 
     def _current_records(self) -> DataFrame:
-        return records.with_replaced(self._full_load.distinct(), self._delivered.read().select(*self._RECORD))
+        loaded, delivered = distinct_records(self._full_load), self._delivered.read().select(*self._RECORD)
+        return records.with_replaced(loaded, delivered) if self._delivered.parts() else loaded
 
 
 def incremental_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -179,3 +179,9 @@ def test_extremes_of_stored_counts_take_no_more_memory_in_a_longer_partition(mem
         assert sorted(tuples(profile.extreme_values(places=1), "value")) == [(0,), (ids.count() - 1,)]
 
     assert memory_growth(extremes) < MEMORY_SLACK_MB
+
+
+def test_the_hourly_pattern_is_kept_without_shuffling_the_full_load(spark, long_dir):
+    with measured(spark) as cost:
+        assert JOBS["maintain_hourly_pattern"](spark, long_dir).toArrow().num_rows == 4 * 24
+    assert cost.shuffled_rows < ROWS / 2
