@@ -34,12 +34,16 @@ def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 def correlations_of(profile: Profile, columns: Sequence[str]) -> DataFrame:
     """The ``correlations`` in one more scan, with the ranks and means from a profile's stored value counts."""
     spark = profile.table.sparkSession
-    most_broadcast = min(size_limit(spark, ROWS_PER_TASK), size_limit(spark, BROADCAST_ROWS))
+    most_broadcast = size_limit(spark, BROADCAST_ROWS)
+    few_values = min(size_limit(spark, ROWS_PER_TASK), most_broadcast)
     # The column with most values is joined first, while the rows are still narrow.
     widest_first = sorted(columns, key=profile.distinct_count, reverse=True)
     ranked = profile.plain.select(*columns)
     for name, ranks in zip(widest_first, side_by_side(spark, lambda name: _ranks(profile, name), widest_first)):
         is_small = profile.distinct_count(name) <= most_broadcast
+        if is_small and profile.distinct_count(name) > few_values:
+            # Sliced ranks take several stages, which must not count towards the time limit of a broadcast.
+            ranks = materialize(ranks)
         ranked = ranked.join(ranks.hint("broadcast" if is_small else "shuffle_hash"), name, "left")
 
     def centred(name: str, partner: str) -> list[Column]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from footfall.jobs import JOBS
 from footfall.operators import records
+from footfall.operators.associations import correlations
 from footfall.operators.profiling import Profile
 from footfall.operators.repeats import distinct_records
 from footfall.operators.sieve import sift
@@ -13,7 +14,7 @@ from footfall.operators.tallies import fine_tally, tally
 from footfall.plans.inputs import read_readings
 from footfall.plans.updates import load_new_pages
 from footfall.schemas import RECORD
-from footfall.session import BROADCAST_ROWS, configured
+from footfall.session import BROADCAST_ROWS, ROWS_PER_TASK, configured
 from footfall.sources.paged_endpoint import PAGE_SIZE, download
 from tests.building import tuples
 from tests.comparing import assert_same_rows
@@ -185,3 +186,11 @@ def test_the_hourly_pattern_is_kept_without_shuffling_the_full_load(spark, long_
     with measured(spark) as cost:
         assert JOBS["maintain_hourly_pattern"](spark, long_dir).toArrow().num_rows == 4 * 24
     assert cost.shuffled_rows < ROWS / 2
+
+
+def test_rows_are_not_shuffled_to_meet_sliced_ranks_that_can_be_broadcast(spark, configure):
+    configure({ROWS_PER_TASK: 500})
+    rows = spark.range(ROWS, numPartitions=2).selectExpr("id % 1000 AS x", "-(id % 1000 div 500) AS y")
+    with measured(spark) as cost:
+        assert correlations(rows, ["x", "y"]).first().spearman == pytest.approx(-(0.75**0.5), abs=1e-5)
+    assert cost.shuffled_rows < ROWS / 2
