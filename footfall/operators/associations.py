@@ -6,12 +6,13 @@ The work grows with the square of the number of columns, so the caller names the
 from collections.abc import Callable, Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.arithmetic import total
+from footfall.operators.chunks import spread
 from footfall.operators.joins import join_crowded, union_all
-from footfall.operators.ordering import running_totals
+from footfall.operators.ordering import cut_points, running_totals, slice_count, with_slice
 from footfall.operators.prepare import having
 from footfall.operators.profiling import Profile, plain_values
 from footfall.session import BROADCAST_ROWS, ROWS_PER_TASK, side_by_side, size_limit
@@ -20,6 +21,9 @@ from footfall.sources.scratch import materialize
 Pair = tuple[str, str]
 PairFields = Callable[[str, str], Mapping[str, Column]]
 
+# The share of different values from which a table of ranks would be about as long as the rows themselves.
+_ID_LIKE = 0.9
+
 
 def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's and Spearman's correlation for each pair of two or more numeric columns, from two scans.
@@ -27,7 +31,7 @@ def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     Tied values share the mean of their ranks, and a coefficient is null where one of the two columns is constant.
     """
     profile = Profile(table.select(*columns))
-    profile.number_counts = materialize(profile.number_counts)
+    profile.number_counts = materialize(profile.number_counts, compact=True)
     return correlations_of(profile, columns)
 
 
@@ -39,6 +43,8 @@ def correlations_of(profile: Profile, columns: Sequence[str]) -> DataFrame:
     # The column with most values is joined first, while the rows are still narrow.
     widest_first = sorted(columns, key=profile.distinct_count, reverse=True)
     ranked = profile.plain.select(*columns)
+    if columns and profile.distinct_count(widest_first[0]) > few_values and _is_id_like(profile, widest_first[0]):
+        ranked = _with_own_ranks(ranked, profile, widest_first.pop(0))
     for name, ranks in zip(widest_first, side_by_side(spark, lambda name: _ranks(profile, name), widest_first)):
         is_small = profile.distinct_count(name) <= most_broadcast
         if is_small and profile.distinct_count(name) > few_values:
@@ -134,6 +140,40 @@ def _is_complete(profile: Profile, name: str) -> bool:
     return name in profile.extents and profile.extents[name].is_complete
 
 
+def _is_id_like(profile: Profile, name: str) -> bool:
+    """Whether nearly every row has a value of its own, and no value has too many rows for one task."""
+    counts = profile.number_counts.where(F.col("column_name") == name)
+    rows, most = counts.agg(F.sum("row_count"), F.max("row_count")).first()
+    return profile.distinct_count(name) >= _ID_LIKE * rows and most <= size_limit(counts.sparkSession, ROWS_PER_TASK)
+
+
+def _with_own_ranks(rows: DataFrame, profile: Profile, name: str) -> DataFrame:
+    """The rows with the ``_ranks`` of a column, from one shuffle into slices of its range instead of a large join."""
+    partners = {_rank_name(profile, name, partner): partner for partner in rows.columns if partner != name}
+    counts = profile.number_counts.where(F.col("column_name") == name)
+    cuts = cut_points(counts, "value", slice_count(counts))
+    shared = [
+        F.sum(F.col("row_count") - F.col(f"without_{profile.numeric.index(partner)}")).alias(rank)
+        for rank, partner in partners.items()
+    ]
+    sizes = with_slice(counts, "value", cuts).groupBy("slice").agg(*shared)
+    starts = [(F.col(f"{rank}_upto") - F.col(rank) - F.col(f"{rank}_total") / 2).alias(rank) for rank in partners]
+    offsets = materialize(running_totals(sizes, [], "slice", list(partners), len(cuts) + 1).select("slice", *starts))
+
+    sliced = with_slice(rows.select(F.struct("*").alias("row"), F.col(name).alias("value")), "value", cuts)
+    # Rows without a value take no rank and may be many, so they are dealt over all slices.
+    dealt = F.when(F.isnull("value"), F.pmod(F.hash("row"), len(cuts) + 1)).otherwise(F.col("slice"))
+    row_count = max(extent.shared_rows[own] for own, extent in profile.extents.items())
+    sliced = spread(sliced.select("row.*", dealt.alias("_slice")), row_count, "_slice")
+
+    upto = Window.partitionBy("_slice").orderBy(F.asc_nulls_last(name))
+    ties = upto.rangeBetween(Window.currentRow, Window.currentRow)
+    places = {f"{rank}_within": F.count(own).over(upto) - F.count(own).over(ties) / 2 for rank, own in partners.items()}
+    placed = sliced.withColumns(places).join(F.broadcast(offsets.withColumnRenamed("slice", "_slice")), "_slice")
+    ranks = [F.when(F.isnotnull(name), F.col(rank) + F.col(f"{rank}_within")).alias(rank) for rank in partners]
+    return placed.select(*rows.columns, *ranks)
+
+
 def _ranks(profile: Profile, name: str) -> DataFrame:
     """For each value of a column, its mean rank among the rows that the column shares with each of the others.
 

@@ -34,7 +34,7 @@ def running_totals(
         return _windowed_totals(frame, keys, order, weights)
 
     frame = frame if is_stored else materialize(frame)
-    sliced = with_slice(frame, order, cut_points(frame, order, _slice_count(frame)))
+    sliced = with_slice(frame, order, cut_points(frame, order, slice_count(frame)))
     slice_keys = [*keys, "slice"]
     slice_sums = sliced.groupBy(*slice_keys).agg(*[F.sum(weight).alias(f"slice_{weight}") for weight in weights])
     across = materialize(_windowed_totals(slice_sums, keys, "slice", [f"slice_{weight}" for weight in weights]))
@@ -130,7 +130,7 @@ def _fits_one_task(frame: DataFrame, group_rows: int) -> bool:
     return group_rows <= size_limit(frame.sparkSession, ROWS_PER_TASK)
 
 
-def _slice_count(stored: DataFrame) -> int:
+def slice_count(stored: DataFrame) -> int:
     """A few slices for every task that will sort them, so that hashing spreads them evenly."""
     tasks_needed = math.ceil(stored.count() / size_limit(stored.sparkSession, ROWS_PER_TASK))
     return min(_SLICES_PER_TASK * tasks_needed, _MOST_SLICES)

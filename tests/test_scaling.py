@@ -194,3 +194,13 @@ def test_rows_are_not_shuffled_to_meet_sliced_ranks_that_can_be_broadcast(spark,
     with measured(spark) as cost:
         assert correlations(rows, ["x", "y"]).first().spearman == pytest.approx(-(0.75**0.5), abs=1e-5)
     assert cost.shuffled_rows < ROWS / 2
+
+
+def test_ids_with_ties_and_gaps_are_ranked_among_their_rows_without_a_join(spark, configure):
+    ids = "if(id % 97 = 0, NULL, id - int(id % 50 = 1)) AS x"
+    rows = spark.range(ROWS).selectExpr(ids, "if(id % 7 = 0, NULL, id div 900 + id % 13) AS y", "id div 777 % 9 AS z")
+    expected = tuples(correlations(rows, rows.columns))
+    configure({ROWS_PER_TASK: 5000, BROADCAST_ROWS: 5000})
+    with measured(spark) as cost:
+        assert_same_rows(tuples(correlations(rows, rows.columns)), expected)
+    assert cost.shuffled_rows < 2.5 * ROWS
