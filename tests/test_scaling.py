@@ -204,3 +204,9 @@ def test_ids_with_ties_and_gaps_are_ranked_among_their_rows_without_a_join(spark
     with measured(spark) as cost:
         assert_same_rows(tuples(correlations(rows, rows.columns)), expected)
     assert cost.shuffled_rows < 2.5 * ROWS
+
+
+def test_an_audit_shuffles_little_more_than_the_delivered_records(spark, long_dir):
+    with measured(spark) as cost:
+        assert JOBS["audit_incremental_load"](spark, long_dir).toArrow().num_rows == ROWS / 100
+    assert cost.shuffled_rows < ROWS / 2
