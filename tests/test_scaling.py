@@ -15,6 +15,7 @@ from footfall.plans.inputs import read_readings
 from footfall.plans.updates import load_new_pages
 from footfall.schemas import RECORD
 from footfall.session import BROADCAST_ROWS, ROWS_PER_TASK, configured
+from footfall.sources.csv_files import read_csv, write_csv
 from footfall.sources.paged_endpoint import PAGE_SIZE, download
 from tests.building import tuples
 from tests.comparing import assert_same_rows
@@ -210,3 +211,12 @@ def test_an_audit_shuffles_little_more_than_the_delivered_records(spark, long_di
     with measured(spark) as cost:
         assert JOBS["audit_incremental_load"](spark, long_dir).toArrow().num_rows == ROWS / 100
     assert cost.shuffled_rows < ROWS / 2
+
+
+def test_a_long_partition_is_exported_as_several_files(spark, configure, tmp_path):
+    configure({ROWS_PER_TASK: 100})
+    rows = spark.range(450, numPartitions=1).withColumn("note", F.lit("two\nlines"))
+    write_csv(rows, str(tmp_path / "rows"))
+    read_back = read_csv(spark, str(tmp_path / "rows"), rows.schema)
+    assert len(read_back.inputFiles()) == 5
+    assert_same_rows(tuples(read_back), tuples(rows))
