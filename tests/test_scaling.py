@@ -220,3 +220,10 @@ def test_a_long_partition_is_exported_as_several_files(spark, configure, tmp_pat
     read_back = read_csv(spark, str(tmp_path / "rows"), rows.schema)
     assert len(read_back.inputFiles()) == 5
     assert_same_rows(tuples(read_back), tuples(rows))
+
+
+def test_the_column_summary_takes_no_more_memory_in_a_longer_partition(memory_growth):
+    def summary(ids):
+        assert tuples(Profile(ids).column_summary(), "distinct_count", "min_value") == [(ids.count(), 0)]
+
+    assert memory_growth(summary) < MEMORY_SLACK_MB
