@@ -18,6 +18,7 @@ from footfall.functions.literals import number_lookup
 from footfall.functions.periods import DateRanges
 from footfall.operators.joins import join_crowded, look_up, with_location
 from footfall.operators.prepare import on_the_hour
+from footfall.operators.repeats import distinct_records
 from footfall.sources.scratch import materialize
 
 _RECENT_MONTHS = 3
@@ -141,10 +142,12 @@ def mean_absolute_errors(estimates: DataFrame, actual: str, estimated: str) -> D
 
 def _records(readings: DataFrame, *more: Column) -> DataFrame:
     """Each record with a sensor and a whole hour, once. Its ``slot`` is the hour of the day, plus 24 at weekends."""
-    records = on_the_hour(readings).select("record_id", "sensor_id", "hour_start", "hourly_counts", *more).distinct()
+    usable = on_the_hour(readings).select("record_id", "sensor_id", "hour_start", "hourly_counts", *more)
+    records = distinct_records(usable, among=readings)
     day = F.to_date("hour_start")
     slot = F.hour("hour_start") + F.when(F.weekday(day) >= 5, HOURS_PER_DAY).otherwise(0)
-    return materialize(records.withColumns({"calendar_date": day, "month": month_number(day), "slot": slot}))
+    placed = records.withColumns({"calendar_date": day, "month": month_number(day), "slot": slot})
+    return materialize(placed, compact=True)
 
 
 def _month_levels(records: DataFrame) -> dict[int, float]:

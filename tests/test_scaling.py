@@ -227,3 +227,10 @@ def test_the_column_summary_takes_no_more_memory_in_a_longer_partition(memory_gr
         assert tuples(Profile(ids).column_summary(), "distinct_count", "min_value") == [(ids.count(), 0)]
 
     assert memory_growth(summary) < MEMORY_SLACK_MB
+
+
+def test_imputation_drops_copies_without_shuffling_every_record(spark, long_tables):
+    with measured(spark) as cost:
+        ids = tuples(JOBS["impute_faulty_counts"](spark, long_tables), "record_id")
+    assert len(ids) == len(set(ids)) > 0
+    assert cost.shuffled_rows < ROWS / 2
