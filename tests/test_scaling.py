@@ -17,6 +17,7 @@ from footfall.schemas import RECORD
 from footfall.session import BROADCAST_ROWS, ROWS_PER_TASK, configured
 from footfall.sources.csv_files import read_csv, write_csv
 from footfall.sources.paged_endpoint import PAGE_SIZE, download
+from footfall.sources.running_tally import RunningTally
 from tests.building import tuples
 from tests.comparing import assert_same_rows
 from tests.measuring import measured
@@ -234,3 +235,12 @@ def test_imputation_drops_copies_without_shuffling_every_record(spark, long_tabl
         ids = tuples(JOBS["impute_faulty_counts"](spark, long_tables), "record_id")
     assert len(ids) == len(set(ids)) > 0
     assert cost.shuffled_rows < ROWS / 2
+
+
+def test_a_stored_tally_takes_no_more_memory_in_a_longer_partition(area, memory_growth):
+    def count(ids):
+        running = RunningTally(area, "by_sensor", "sensor_id long")
+        running.catch_up(str(ids.count()), lambda: ids.selectExpr("pmod(-id, 1000003) sensor_id", "2L hourly_counts"))
+        assert running.read().where("total_counts = 2").count() == ids.count()
+
+    assert memory_growth(count) < MEMORY_SLACK_MB
