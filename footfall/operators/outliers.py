@@ -7,6 +7,7 @@ from footfall.functions.dates import day_type
 from footfall.operators.joins import join_crowded, look_up
 from footfall.operators.ordering import distinct_values, exact_quantiles, histogram, with_median
 from footfall.operators.prepare import having
+from footfall.operators.repeats import distinct_records
 from footfall.sources.scratch import materialize
 
 _QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -67,7 +68,7 @@ def unusual_for_the_hour(readings: DataFrame, threshold: float = 8, min_records:
     group, count = ["sensor_id", "day_type", "time"], F.col("hourly_counts")
     usable = having(readings, "sensor_id", "day", "time", "hourly_counts")
     rows = usable.select("record_id", "sensor_id", day_type("day").alias("day_type"), "time", count)
-    frequencies = materialize(histogram(rows.distinct(), group, "hourly_counts"))
+    frequencies = materialize(histogram(distinct_records(rows, among=readings), group, "hourly_counts"), compact=True)
     group_rows = distinct_values(frequencies, "hourly_counts")
 
     centred = with_median(frequencies, group, "hourly_counts", group_rows)

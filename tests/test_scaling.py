@@ -244,3 +244,9 @@ def test_a_stored_tally_takes_no_more_memory_in_a_longer_partition(area, memory_
         assert running.read().where("total_counts = 2").count() == ids.count()
 
     assert memory_growth(count) < MEMORY_SLACK_MB
+
+
+def test_outliers_are_sought_without_shuffling_every_record_to_drop_copies(spark, long_tables):
+    with measured(spark) as cost:
+        assert JOBS["seasonal_outliers"](spark, long_tables).collect() == []
+    assert cost.shuffled_rows < ROWS / 2
