@@ -8,13 +8,19 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.functions.arithmetic import total
+from footfall.sources.scratch import materialize
+
 CHUNK_ROWS = 500_000
 
 _FEWEST_TASK_ROWS, _MOST_TASK_ROWS = CHUNK_ROWS // 10, 4 * CHUNK_ROWS
 # Up to this many partitions, Spark writes a shuffle as the rows come instead of sorting them in memory first.
 _UNSORTED_PARTITIONS = 200
+# A task gets many parcels, so that hashing spreads them evenly.
+_PARCEL_ROWS = CHUNK_ROWS // 20
 
 
 def map_chunks(
@@ -41,3 +47,33 @@ def spread(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
     for_all_cores = min(row_count / _FEWEST_TASK_ROWS, rows.sparkSession.sparkContext.defaultParallelism)
     for_memory = max(min(row_count / CHUNK_ROWS, _UNSORTED_PARTITIONS), row_count / _MOST_TASK_ROWS)
     return rows.repartition(math.ceil(max(for_all_cores, for_memory, 2)), *keys)
+
+
+def spread_chunks(
+    rows: DataFrame, summarise: Callable[[pa.Table], Iterable[pa.RecordBatch]], schema: StructType | str, *keys: str
+) -> DataFrame:
+    """The result of ``map_chunks``, ``spread`` by its keys, with no task sending more than a few chunks either.
+
+    In a wide shuffle a task buffers all that it sends. The summaries are therefore stored as small compressed parcels,
+    which take no more room in memory than on disk, and become rows only after they are dealt over enough tasks.
+    """
+
+    def pack(chunk: pa.Table) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        for summary in summarise(chunk):
+            for start in range(0, len(summary), _PARCEL_ROWS):
+                piece, parcel = summary.slice(start, _PARCEL_ROWS), pa.BufferOutputStream()
+                with pa.ipc.new_stream(parcel, piece.schema, options=options) as writer:
+                    writer.write_batch(piece)
+                yield pa.record_batch({"size": [len(piece)], "parcel": [parcel.getvalue().to_pybytes()]})
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcReadOptions(use_threads=False)
+        for batch in batches:
+            for parcel in batch["parcel"]:
+                yield from pa.ipc.open_stream(parcel.as_py(), options=options)
+
+    packed = map_chunks(rows, pack, "size long, parcel binary")
+    parcels = materialize(packed.withColumn("parcel_id", F.monotonically_increasing_id()))
+    row_count = parcels.agg(total("size")).first()[0]
+    return spread(spread(parcels, row_count, "parcel_id").mapInArrow(unpack, schema), row_count, *keys)

@@ -17,7 +17,7 @@ from pyspark.sql.types import FractionalType, IntegralType, NumericType
 
 from footfall.functions.arithmetic import finite, percent, total
 from footfall.functions.sketches import distinct_estimate, distinct_sketch, fingerprint, lane
-from footfall.operators.chunks import map_chunks, spread
+from footfall.operators.chunks import map_chunks, spread_chunks
 from footfall.operators.joins import union_all
 from footfall.operators.ordering import first_rows
 from footfall.operators.prepare import having
@@ -283,8 +283,8 @@ class Profile:
                 yield from (counted[:outermost], counted[size - outermost :]) if is_cut else (counted,)
 
         schema = ", ".join(["number int, integer long, fraction double", *[f"{name} long" for name in counts]])
-        partial = materialize(map_chunks(self.plain.select(*numeric or [F.lit(0)]), count, schema), compact=True)
-        counted = spread(partial, partial.count(), *keys).groupBy(*keys).agg(*[total(own).alias(own) for own in counts])
+        partial = spread_chunks(self.plain.select(*numeric or [F.lit(0)]), count, schema, *keys)
+        counted = partial.groupBy(*keys).agg(*[total(own).alias(own) for own in counts])
         name = F.lit(numeric).cast("array<string>")[F.col("number")]
         value = F.coalesce("fraction", F.col("integer").cast("double"))
         return counted.select(name.alias("column_name"), value.alias("value"), "integer", *counts)

@@ -230,6 +230,33 @@ def test_the_column_summary_takes_no_more_memory_in_a_longer_partition(memory_gr
     assert memory_growth(summary) < MEMORY_SLACK_MB
 
 
+def test_the_column_summary_takes_no_more_memory_once_spark_sorts_its_shuffle(spark, monkeypatch):
+    # The longer table then needs over 200 partitions, and for so many Spark buffers all the rows that a task sends.
+    monkeypatch.setattr("footfall.operators.chunks._MOST_TASK_ROWS", 14_500)
+
+    def task_mb(size: int) -> float:
+        with measured(spark) as cost:
+            summary = Profile(spark.range(-3, size - 3, numPartitions=1)).column_summary()
+            assert tuples(summary, "distinct_count", "negative_count", "max_value") == [(size, 3, size - 4)]
+        return cost.task_memory / 1e6
+
+    assert task_mb(3_000_000) - task_mb(100_000) < MEMORY_SLACK_MB
+
+
+def test_number_counts_are_exact_across_chunks_and_parcels(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    monkeypatch.setattr("footfall.operators.chunks.CHUNK_ROWS", 200)
+    monkeypatch.setattr("footfall.operators.chunks._PARCEL_ROWS", 7)
+    columns = f"{2**63 - 1} - nullif(id % 301, 5) AS whole", "nullif(id % 43, 1) / 4 - 3 AS part", "int(NULL) AS blank"
+    rows = spark.range(1500, numPartitions=3).selectExpr(*columns)
+    figures = F.count("*"), *[F.count_if(F.isnull(name)) for name in rows.columns]
+    counts = Profile(rows).number_counts
+    assert counts.count() == 300 + 42
+    for name, other_key in {"whole": "value", "part": "integer"}.items():
+        own = counts.where(F.col("column_name") == name).drop("column_name", other_key)
+        assert sorted(tuples(own)) == sorted(tuples(rows.dropna(subset=name).groupBy(name).agg(*figures)))
+
+
 def test_imputation_drops_copies_without_shuffling_every_record(spark, long_tables):
     with measured(spark) as cost:
         ids = tuples(JOBS["impute_faulty_counts"](spark, long_tables), "record_id")
