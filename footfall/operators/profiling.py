profile_missing_dendrogram: build the flags per pattern, not per row

Symptom: Counting the patterns of missing cells in 14.4 million readings took 1,550 CPU seconds a GB.
Evidence: The scan stage used 115 s of JVM CPU. Exploding the array of flags made Spark infer a filter on its size and push it into the scan, where the whole bit mask was rebuilt for every column of every row.
Fix: Explode the column positions and look the flags up in the counted patterns, so the scan has no filter. Results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4841 -> 238 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 218 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 27682 -> 537 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 4.49 GB, longest task 226 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 4680 -> 258 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 204 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -233,12 +233,15 @@ class Profile:
         The height is the least distance at which a chain of columns links the two, distance being ``differing_rows``.
         """
         width, names = len(self.table.columns), F.lit(self.table.columns)
+        # Exploding ``missing`` itself would make Spark test its size in the scan, and so build it for every row.
+        place = F.explode(F.lit(list(range(width))))
         flag_pairs = (
             _with_blank(self.missing_counts, F.array_repeat(F.lit(False), width).alias("missing"))
-            .select("*", F.posexplode("missing").alias("x", "x_missing"))
-            .select("*", F.posexplode("missing").alias("y", "y_missing"))
+            .withColumn("x", place)
+            .withColumn("y", place)
         )
-        x_missing, y_missing, rows = F.col("x_missing"), F.col("y_missing"), F.col("row_count")
+        missing, rows = F.col("missing"), F.col("row_count")
+        x_missing, y_missing = missing[F.col("x")], missing[F.col("y")]
         distances = flag_pairs.groupBy("x", "y").agg(
             total(F.when(x_missing != y_missing, rows)).alias("differing_rows"),
             total(F.when(x_missing & y_missing, rows)).alias("both_missing"),

@@ -66,6 +66,12 @@ def test_nothing_that_grows_is_broadcast_beyond_the_threshold(spark, sample_dir,
     assert "Broadcast" not in plan_of(JOBS[job](spark, sample_dir))
 
 
+def test_the_dendrogram_does_nothing_to_a_row_but_count_its_pattern(spark, sample_dir, plan_of):
+    plan = plan_of(JOBS["profile_missing_dendrogram"](spark, sample_dir))
+    assert len(fact_scans(plan)) == 1
+    assert not re.search("Condition.*getbit", plan)
+
+
 def counting_scans(table):
     """The table, and a function that tells how often it has been read since."""
     rows_read, size = table.sparkSession.sparkContext.accumulator(0), table.count()

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from footfall.jobs import JOBS
+from footfall.operators.profiling import Profile
 from footfall.plans.profiles import write_report
 from tests.building import delivery, fetch, reading, sensor, tuples, write_landed
 from tests.comparing import assert_same_rows
@@ -128,3 +129,11 @@ def test_a_busy_newcomer_raises_the_raw_mean_but_not_the_index(run):
     rows = [reading(number, f"{month}-05T08", count) for number, month, count in counts]
     index = sorted(tuples(run("network_traffic_index", hourly_readings=rows), "sensors", "raw_avg", "traffic_index"))
     assert index == [(1, 100.0, pytest.approx(100, abs=0.01)), (2, 150.0, pytest.approx(100, abs=0.01))]
+
+
+def test_the_dendrogram_counts_repeated_rows_and_non_finite_numbers_and_covers_an_empty_table(spark):
+    rows = [(None, float("nan"), ""), (None, float("nan"), ""), (1, float("inf"), "x"), (None, None, None)]
+    table = spark.createDataFrame(rows, "a long, b double, c string")
+    pairs = sorted(tuples(Profile(table).missing_dendrogram()))
+    assert pairs == [("a", "b", 1, 3, 1), ("a", "c", 2, 1, 2), ("b", "c", 3, 1, 2)]
+    assert sorted(tuples(Profile(table.limit(0)).missing_dendrogram())) == [(x, y, 0, 0, 0) for x, y, *_ in pairs]
