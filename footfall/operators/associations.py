refresh_with_restart: reuse the profile's figures instead of rescanning

Symptom: A refresh of 14.4 million readings read 351 million rows.
Evidence: The stored value counts are as long as the input, since they list every record id, and were scanned eleven times in full and five times in part. The staged facts were counted twice just to size a shuffle.
Fix: Sum up the value counts once, and keep a short table without the ids that occur once for the sections that do not need them. The tallies take the row count from the stored report. Results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4465 -> 4037 s, shuffle 5.46 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 10.08 -> 7.58 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 418 -> 418 MB; at 6 GB of input CPU 21564 -> 19137 s, shuffle 34.35 -> 34.34 GB, spill 8.55 -> 8.55 GB, read 67.03 -> 46.91 GB, longest task 89 -> 98 s, peak JVM execution memory of a task 2080 -> 1813 MB; with hot keys, at 1 GB of input CPU 3745 -> 3770 s, shuffle 5.27 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 10.77 -> 8.27 GB, longest task 29 -> 34 s, peak JVM execution memory of a task 451 -> 451 MB.

@@ -142,16 +142,15 @@ def _is_complete(profile: Profile, name: str) -> bool:
 
 def _is_id_like(profile: Profile, name: str) -> bool:
     """Whether nearly every row has a value of its own, and no value has too many rows for one task."""
-    counts = profile.number_counts.where(F.col("column_name") == name)
-    rows, most = counts.agg(F.sum("row_count"), F.max("row_count")).first()
-    return profile.distinct_count(name) >= _ID_LIKE * rows and most <= size_limit(counts.sparkSession, ROWS_PER_TASK)
+    extent, task_rows = profile.extents[name], size_limit(profile.table.sparkSession, ROWS_PER_TASK)
+    return extent.distinct >= _ID_LIKE * extent.shared_rows[name] and extent.most_rows <= task_rows
 
 
 def _with_own_ranks(rows: DataFrame, profile: Profile, name: str) -> DataFrame:
     """The rows with the ``_ranks`` of a column, from one shuffle into slices of its range instead of a large join."""
     partners = {_rank_name(profile, name, partner): partner for partner in rows.columns if partner != name}
-    counts = profile.number_counts.where(F.col("column_name") == name)
-    cuts = cut_points(counts, "value", slice_count(counts))
+    counts = profile.counts_of(name)
+    cuts = cut_points(counts, "value", slice_count(counts, profile.distinct_count(name)))
     shared = [
         F.sum(F.col("row_count") - F.col(f"without_{profile.numeric.index(partner)}")).alias(rank)
         for rank, partner in partners.items()
@@ -185,8 +184,7 @@ def _ranks(profile: Profile, name: str) -> DataFrame:
         if partner != name
     }
     exact = F.col("integer" if name in profile.integral else "value").cast(profile.plain.schema[name].dataType)
-    counts = profile.number_counts.where(F.col("column_name") == name)
-    counts = counts.select(exact.alias("exact"), *[rows.alias(rank) for rank, rows in shared.items()])
+    counts = profile.counts_of(name).select(exact.alias("exact"), *[rows.alias(rank) for rank, rows in shared.items()])
     group_rows = profile.distinct_count(name)
     ranks = [(F.col(f"{rank}_upto") - (F.col(rank) + F.col(f"{rank}_total")) / 2).alias(rank) for rank in shared]
     totals = running_totals(counts, [], "exact", list(shared), group_rows, is_stored=True)

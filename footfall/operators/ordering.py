@@ -130,9 +130,12 @@ def _fits_one_task(frame: DataFrame, group_rows: int) -> bool:
     return group_rows <= size_limit(frame.sparkSession, ROWS_PER_TASK)
 
 
-def slice_count(stored: DataFrame) -> int:
-    """A few slices for every task that will sort them, so that hashing spreads them evenly."""
-    tasks_needed = math.ceil(stored.count() / size_limit(stored.sparkSession, ROWS_PER_TASK))
+def slice_count(stored: DataFrame, row_count: int | None = None) -> int:
+    """A few slices for every task that will sort them, so that hashing spreads them evenly.
+
+    The rows are counted unless their ``row_count`` is given.
+    """
+    tasks_needed = math.ceil((row_count or stored.count()) / size_limit(stored.sparkSession, ROWS_PER_TASK))
     return min(_SLICES_PER_TASK * tasks_needed, _MOST_SLICES)
 
 

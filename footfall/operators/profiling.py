@@ -26,6 +26,8 @@ from footfall.session import side_by_side
 from footfall.sources.scratch import materialize
 
 _BITS_PER_WORD = 32
+_SHORTLISTED_PLACES = 10
+_VALUE_BUCKETS = 2 * _SHORTLISTED_PLACES
 _SUSPECT_TEXT = {
     "line_break_rows": r"[\n\r]",
     "control_rows": r"[\x00-\x1F\x7F]",
@@ -61,7 +63,7 @@ def cells(table: DataFrame, columns: Sequence[str], value_type: str) -> DataFram
 
 class Extent(NamedTuple):
     """A numeric column's range, its number of different values, whether it is filled in every row that holds a number,
-    and the number and its mean of the rows that it shares with each numeric column."""
+    the number and its mean of the rows that it shares with each numeric column, and the rows of its commonest value."""
 
     low: float
     high: float
@@ -69,6 +71,7 @@ class Extent(NamedTuple):
     is_complete: bool
     shared_rows: dict[str, int]
     means: dict[str, float | None]
+    most_rows: int
 
 
 class Profile:
@@ -82,6 +85,7 @@ class Profile:
         self.plain = plain_values(table)
         self.numeric = numeric_columns(table)
         self.integral = _columns_of(table, IntegralType)
+        self._shortlist: DataFrame | None = None
 
     @cached_property
     def row_count(self) -> int:
@@ -94,21 +98,43 @@ class Profile:
         return self._count_numbers()
 
     @cached_property
-    def extents(self) -> dict[str, Extent]:
-        """The extent of each numeric column that has a value."""
+    def number_figures(self) -> DataFrame:
+        """The ``number_counts`` summed up in a few hash buckets per column, for the extents and the column summary."""
         value, rows = F.col("value"), F.col("row_count")
         shared = [rows - F.col(f"without_{number}") for number in range(len(self.numeric))]
-        means = [F.try_divide(F.sum(value * both), F.sum(both)) for both in shared]
-        by_partner = [F.map_from_arrays(F.lit(self.numeric), F.array(*each)) for each in (map(F.sum, shared), means)]
-        figures = F.min(value), F.max(value), F.count("*"), *by_partner
-        columns = self.number_counts.groupBy("column_name").agg(*figures).collect() if self.numeric else []
-        with_gaps = {other for name, *_, both, _ in columns for other in self.numeric if both[other] < both[name]}
+        return self.number_counts.groupBy("column_name", F.pmod(F.hash(value), _VALUE_BUCKETS).alias("bucket")).agg(
+            F.sum(rows).alias("present"),
+            F.count("*").alias("distinct_count"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.sum(value * rows).alias("value_total"),
+            total(F.when(value < 0, rows)).alias("negatives"),
+            F.max(rows).alias("most_rows"),
+            F.count_if(rows == 1).alias("singles"),
+            *[F.sum(both).alias(f"shared_{number}") for number, both in enumerate(shared)],
+            *[F.sum(value * both).alias(f"shared_total_{number}") for number, both in enumerate(shared)],
+        )
+
+    @cached_property
+    def extents(self) -> dict[str, Extent]:
+        """The extent of each numeric column that has a value."""
+        shared = [F.sum(f"shared_{number}") for number in range(len(self.numeric))]
+        means = [F.try_divide(F.sum(f"shared_total_{number}"), both) for number, both in enumerate(shared)]
+        by_partner = [F.map_from_arrays(F.lit(self.numeric), F.array(*each)) for each in (shared, means)]
+        figures = F.min("min_value"), F.max("max_value"), F.sum("distinct_count"), *by_partner, F.max("most_rows")
+        columns = self.number_figures.groupBy("column_name").agg(*figures).collect() if self.numeric else []
+        with_gaps = {other for name, *_, both, _, _ in columns for other in self.numeric if both[other] < both[name]}
         return {name: Extent(*own[:3], name not in with_gaps, *own[3:]) for name, *own in columns}
 
     def distinct_count(self, name: str) -> int:
         """The number of different values of a numeric column."""
         return self.extents[name].distinct if name in self.extents else 0
 
+    def counts_of(self, name: str) -> DataFrame:
+        """The ``number_counts`` of one column, from the shortest table that holds them all."""
+        counts = self.number_counts if name == self._key() else self._shortlisted()
+        return counts.where(F.col("column_name") == name)
+
     @cached_property
     def text_counts(self) -> DataFrame:
         """The ``row_count`` of every ``value`` of every categorical column."""
@@ -136,6 +162,8 @@ class Profile:
 
         def store_numbers_and_rows() -> None:
             self.number_counts = materialize(self.number_counts, compact=True)
+            self.number_figures = materialize(self.number_figures)
+            self._store_shortlist()
             self.row_counts = materialize(self._count_rows(self._with_possible_repeats()))
             self.missing_counts = self.row_counts.drop("different_rows")
             self.row_count = self.row_counts.agg(total("row_count")).first()[0]
@@ -161,15 +189,16 @@ class Profile:
 
     def column_summary(self) -> DataFrame:
         """Per column: missing and exact distinct values and, if it is numeric, its range, mean and negatives."""
-        value, rows = F.col("value"), F.col("row_count")
-        counts = _for_each_of(self.table.columns, union_all([self.number_counts, self.text_counts.drop("value")]))
-        summed = counts.groupBy("column_name").agg(
-            total(rows).alias("present"),
-            F.count(rows).alias("distinct_count"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.try_divide(F.sum(value * rows), F.sum(rows)).alias("mean_value"),
-            total(F.when(value < 0, rows)).alias("negatives"),
+        rows = F.col("row_count")
+        texts = self.text_counts.select("column_name", rows.alias("present"), F.lit(1).alias("distinct_count"))
+        figures = _for_each_of(self.table.columns, union_all([self.number_figures, texts]))
+        summed = figures.groupBy("column_name").agg(
+            total("present").alias("present"),
+            total("distinct_count").alias("distinct_count"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.try_divide(F.sum("value_total"), F.sum("present")).alias("mean_value"),
+            total("negatives").alias("negatives"),
         )
         is_numeric = F.col("column_name").isin(numeric_columns(self.table))
         missing = rows - F.col("present")
@@ -190,7 +219,7 @@ class Profile:
     def common_values(self, places: int = 10) -> DataFrame:
         """The most frequent values of each numeric column, which expose defaults and error codes."""
         order = [("row_count", "descending"), ("value", "ascending"), ("integer", "ascending")]
-        contenders = _contenders(self.number_counts, places, order)
+        contenders = _contenders(self._shortlisted(places), places, order)
         common = first_rows(contenders, ["column_name"], [F.desc("row_count"), "value", "integer"], places)
         return self._with_pct(common.select("column_name", "position", "value", "row_count"))
 
@@ -198,7 +227,7 @@ class Profile:
         """The lowest and the highest different values of each numeric column, with their frequencies."""
         value, integer = F.col("value"), F.col("integer")
         ends = F.stack(F.lit(2), F.lit("lowest"), value, integer, F.lit("highest"), -value, F.bitwise_not(integer))
-        counts = self.number_counts if "number_counts" in vars(self) else self._count_numbers(outermost=places)
+        counts = self._shortlisted(places) if "number_counts" in vars(self) else self._count_numbers(outermost=places)
         orders = [[("value", way), ("integer", way)] for way in ("ascending", "descending")]
         contenders = _contenders(counts, places, *orders)
         sided = contenders.select("column_name", value, "row_count", ends.alias("side", "inward", "exactly"))
@@ -292,12 +321,37 @@ class Profile:
         value = F.coalesce("fraction", F.col("integer").cast("double"))
         return counted.select(name.alias("column_name"), value.alias("value"), "integer", *counts)
 
+    def _key(self) -> str | None:
+        """The column of whole numbers that has most different values."""
+        return max((name for name in self.extents if name in self.integral), key=self.distinct_count, default=None)
+
+    def _store_shortlist(self) -> None:
+        """If most ``number_counts`` are of keys that occur once, store the rest for the steps that need no more.
+
+        The lowest and highest keys stay. No other single key can be an extreme value, nor a common one, since the lower
+        of two equally common values comes first.
+        """
+        is_key, value = F.col("column_name") == self._key(), F.col("value")
+        buckets = self.number_figures.where(is_key).collect()
+        singles = sum(bucket.singles for bucket in buckets)
+        if len(buckets) < _SHORTLISTED_PLACES or 2 * singles <= sum(map(self.distinct_count, self.numeric)):
+            return
+        # Buckets share no value, so at least n keys lie at or beyond the n-th of their ends.
+        low = sorted(bucket.min_value for bucket in buckets)[_SHORTLISTED_PLACES - 1]
+        high = sorted(bucket.max_value for bucket in buckets)[-_SHORTLISTED_PLACES]
+        is_inner_single = is_key & (F.col("row_count") == 1) & (value > low) & (value < high)
+        self._shortlist = materialize(self.number_counts.where(~is_inner_single), compact=True)
+
+    def _shortlisted(self, places: int = 0) -> DataFrame:
+        """The ``number_counts``, maybe less the keys that occur once and are not within ``places`` of either end."""
+        return self.number_counts if self._shortlist is None or places > _SHORTLISTED_PLACES else self._shortlist
+
     def _with_possible_repeats(self) -> DataFrame:
         """The table with ``_may_repeat``. A row can have a copy only if its most varied whole number occurs again."""
-        key = max((name for name in self.extents if name in self.integral), key=self.distinct_count, default=None)
+        key = self._key()
         if key is None:
             return self.table.withColumn("_may_repeat", F.lit(True))
-        repeated = self.number_counts.where((F.col("column_name") == key) & (F.col("row_count") > 1))
+        repeated = self._shortlisted().where((F.col("column_name") == key) & (F.col("row_count") > 1))
         flagged = with_candidates(self.table, repeated.select(F.col("integer").alias(key)), "_may_repeat")
         return flagged.withColumn("_may_repeat", F.col("_may_repeat") | F.isnull(key))
 

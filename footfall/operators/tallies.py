@@ -29,11 +29,11 @@ def tally(counts: DataFrame, *keys: Column | str) -> DataFrame:
     return grouped.agg(*pooled_measures())
 
 
-def fine_tally(counts: DataFrame, *keys: str) -> DataFrame:
+def fine_tally(counts: DataFrame, *keys: str, row_count: int | None = None) -> DataFrame:
     """The ``tally`` of hourly counts by keys that leave a task nearly as many groups as rows, in bounded memory.
 
     Rows are summed a chunk at a time, and then shuffled by the first key, under which the groups must be few. Those
-    travel side by side and so compress well.
+    travel side by side and so compress well. A known ``row_count`` saves counting the rows to size that shuffle.
     """
     measures = ["row_count", "readings", "total_counts"]
 
@@ -47,7 +47,7 @@ def fine_tally(counts: DataFrame, *keys: str) -> DataFrame:
 
     schema = ", ".join([counts.select(*keys).schema.toDDL(), *[f"{name} long" for name in measures]])
     partial = map_chunks(counts.select(*keys, "hourly_counts"), add_up, schema)
-    return tally(spread(partial, counts.count(), keys[0]), *keys)
+    return tally(spread(partial, row_count or counts.count(), keys[0]), *keys)
 
 
 def pooled_measures() -> list[Column]:

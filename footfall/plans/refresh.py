@@ -111,7 +111,8 @@ class Refresh:
         """Run the unfinished tasks of both inputs, and then those of the named summaries."""
         finished = self.finished_tasks()
         side_by_side(self._area.spark, lambda tasks: self._run_in_order(tasks, finished), self._input_tasks())
-        self._summaries.stage([table for table in summaries if table not in finished], done=self._mark)
+        unfinished = [table for table in summaries if table not in finished]
+        self._summaries.stage(unfinished, done=self._mark, fact_rows=self._profiled_rows())
 
     def figures(self) -> DataFrame:
         """For each of the eight stored tables, its rows and the sum of its main measure, to check a run against."""
@@ -147,6 +148,11 @@ class Refresh:
             },
         ]
 
+    def _profiled_rows(self) -> int | None:
+        """The number of raw counts, and so of facts, as their stored report gives it."""
+        report = self._area.inner("counts_report")
+        return report.read("overview").first().row_count if report.is_complete("overview") else None
+
     def _run_in_order(self, tasks: Mapping[str, Callable[[], object]], finished: Collection[str]) -> None:
         for task, work in tasks.items():
             if task not in finished:

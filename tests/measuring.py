@@ -1,4 +1,4 @@
-"""Measure what the Spark jobs of a block shuffle and hold."""
+"""Measure what the Spark jobs of a block read, shuffle and hold."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Cost:
-    """The rows that all stages shuffled, and the most bytes that one task held."""
+    """The rows that all stages read and shuffled, and the most bytes that one task held."""
 
+    read_rows: int = 0
     shuffled_rows: int = 0
     task_memory: int = 0
 
@@ -28,5 +29,6 @@ def measured(spark: SparkSession) -> Iterator[Cost]:
     for stage in stages:
         tasks = store.taskList(stage.stageId, stage.currentAttemptId, max(stage.numTasks, 1))
         for metrics in (tasks.apply(number).taskMetrics().get() for number in range(tasks.size())):
+            cost.read_rows += metrics.inputMetrics().recordsRead()
             cost.shuffled_rows += metrics.shuffleWriteMetrics().recordsWritten()
             cost.task_memory = max(cost.task_memory, metrics.peakExecutionMemory())

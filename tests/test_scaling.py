@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 
 from footfall.jobs import JOBS
 from footfall.operators import records
-from footfall.operators.associations import correlations
+from footfall.operators.associations import correlations, correlations_of
 from footfall.operators.profiling import Profile
 from footfall.operators.repeats import distinct_records
 from footfall.operators.sieve import sift
 from footfall.operators.tallies import fine_tally, tally
 from footfall.plans.inputs import read_readings
 from footfall.plans.updates import load_new_pages
-from footfall.schemas import RECORD
+from footfall.schemas import RECORD, SENSOR
 from footfall.session import BROADCAST_ROWS, ROWS_PER_TASK, configured
 from footfall.sources.csv_files import read_csv, write_csv
 from footfall.sources.paged_endpoint import PAGE_SIZE, download
 from footfall.sources.running_tally import RunningTally
-from tests.building import tuples
+from tests.building import frame, sensor, tuples
 from tests.comparing import assert_same_rows
 from tests.measuring import measured
 
@@ -77,6 +77,7 @@ def long_tables(spark, tmp_path_factory) -> str:
     corrected = readings.where("record_id % 100 = 1").withColumn("hourly_counts", F.col("hourly_counts") + 1)
     updates = corrected.selectExpr("record_id AS delivery_id", "timestamp_ntz'2022-11-08 00:00:00' AS received_at", "*")
     updates.write.parquet(str(folder / "reading_updates.parquet"))
+    frame(spark, map(sensor, range(4)), SENSOR).write.parquet(str(folder / "sensor_locations.parquet"))
     return str(folder)
 
 
@@ -277,3 +278,25 @@ def test_outliers_are_sought_without_shuffling_every_record_to_drop_copies(spark
     with measured(spark) as cost:
         assert JOBS["seasonal_outliers"](spark, long_tables).collect() == []
     assert cost.shuffled_rows < ROWS / 2
+
+
+def test_a_refresh_reuses_its_figures_instead_of_reading_long_tables_again(spark, long_tables, configure):
+    configure({ROWS_PER_TASK: ROWS // 4})
+    with measured(spark) as cost:
+        stored = dict(tuples(JOBS["refresh_with_restart"](spark, long_tables), "table_name", "row_count"))
+    assert stored["pedestrian_per_hour"] == ROWS + ROWS / 500
+    # Six passes over the readings, five over their value counts and three over the staged facts.
+    assert cost.read_rows < 15 * ROWS
+
+
+@pytest.mark.parametrize("ids", ["nullif(if(id % 90 = 1, id - 1, id), 7)", f"{2**63 - 1} - id", "id div 2"])
+def test_a_stored_profile_agrees_with_a_fresh_one_on_null_repeated_and_extreme_ids(spark, ids):
+    table = spark.range(400, numPartitions=2).selectExpr(f"{ids} AS key", "nullif(id % 7, 3) - 2.5d AS part")
+    fresh, stored = Profile(table), Profile(table)
+    stored.materialize()
+    for places in (10, 40):
+        assert_same_rows(tuples(stored.common_values(places)), tuples(fresh.common_values(places)))
+        assert_same_rows(tuples(stored.extreme_values(places)), tuples(fresh.extreme_values(places)))
+    assert_same_rows(tuples(stored.column_summary()), tuples(fresh.column_summary()))
+    assert_same_rows(tuples(stored.overview()), tuples(fresh.overview()))
+    assert_same_rows(tuples(correlations_of(stored, table.columns)), tuples(correlations_of(fresh, table.columns)))
