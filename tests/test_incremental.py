@@ -20,7 +20,7 @@ from footfall.schemas import DELIVERY, RECORD, SNAPSHOT
 from footfall.sources.landed import read_landed
 from footfall.sources.record_table import record_table
 from tests.building import delivery, frame, reading, sensor, tuples, write_landed
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stopping import stopped_before_recording
 
 
@@ -70,6 +70,17 @@ def test_upserts_in_any_order_with_repeats_and_a_stop_give_the_same_table(spark,
     assert_matches_sql(table.read().select(*RECORD.names, "delivery_id"), UPSERT_READINGS, odd_dir)
 
 
+def test_an_upsert_collapses_copies_keeps_null_times_and_texts_and_refuses_null_ids(spark, tmp_path):
+    blanked = delivery(1, "2022-11-08T00:00", record(10, 2), sensor_name=None)
+    undated = [record(10, 3) | {"delivery_id": 2}, record(20, 3) | {"delivery_id": 3}]
+    loaded = [record(10), record(10), record(20), record(30), record(30)]
+    landed = write_landed(tmp_path, hourly_readings=loaded, reading_updates=[blanked, blanked, *undated])
+    current = tuples(upsert_readings(spark, landed), "record_id", "sensor_name", "hourly_counts", "delivery_id")
+    assert_same_rows(current, [(10, None, 2, 1), (20, "Dev1", 3, 3), (30, "Dev1", 1, None)])
+    with pytest.raises(ValueError):
+        upsert_readings(spark, write_landed(tmp_path / "without_id", reading_updates=[blanked | {"record_id": None}]))
+
+
 def test_a_correction_moves_its_record_and_removes_the_emptied_group(spark, area):
     pattern = HourlyPattern(area, frame(spark, [record(1, 5), record(1, 5)], RECORD))
     pattern.apply(deliveries_of(spark, record(1, 9, sensor_id=2), first_id=5))

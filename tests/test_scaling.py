@@ -18,6 +18,7 @@ from footfall.session import BROADCAST_ROWS, ROWS_PER_TASK, configured
 from footfall.sources.csv_files import read_csv, write_csv
 from footfall.sources.paged_endpoint import PAGE_SIZE, download
 from footfall.sources.running_tally import RunningTally
+from footfall.sources.scratch import materialize
 from tests.building import frame, sensor, tuples
 from tests.comparing import assert_same_rows
 from tests.measuring import measured
@@ -300,3 +301,27 @@ def test_a_stored_profile_agrees_with_a_fresh_one_on_null_repeated_and_extreme_i
     assert_same_rows(tuples(stored.column_summary()), tuples(fresh.column_summary()))
     assert_same_rows(tuples(stored.overview()), tuples(fresh.overview()))
     assert_same_rows(tuples(correlations_of(stored, table.columns)), tuples(correlations_of(fresh, table.columns)))
+
+
+def test_a_longer_delivery_is_merged_in_no_more_memory(memory_growth, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 1})
+
+    def merge(ids):
+        columns = "id AS record_id", "timestamp_ntz'2022-11-08' AS received_at", "repeat(string(id), 9) AS sensor_name"
+        stored, deliveries = (ids.selectExpr(*columns, f"{number}L AS delivery_id") for number in (1, 2))
+        versions = materialize(records.new_versions(records.signed_changes(stored, deliveries)))
+        assert tuples(records.with_replaced(stored, versions).groupBy("delivery_id").count()) == [(2, ids.count())]
+
+    assert memory_growth(merge) < MEMORY_SLACK_MB
+
+
+def test_a_record_that_is_delivered_very_often_is_reduced_before_the_shuffle(spark, configure):
+    configure({ROWS_PER_TASK: 1000})
+    columns = "if(id < 100, nullif(id, 5), 7) AS record_id", "timestamp_ntz'2022-11-08' received_at", "id delivery_id"
+    deliveries = spark.range(ROWS, numPartitions=4).selectExpr(*columns)
+    with measured(spark) as cost:
+        changes = records.signed_changes(deliveries.where("delivery_id < 99"), deliveries)
+        found = sorted(tuples(changes, "record_id", "sign", "delivery_id"))
+    assert found == [(7, -1, 7), (7, 1, ROWS - 1), (99, 1, 99)]
+    # The sieve shuffles every delivered id once.
+    assert cost.shuffled_rows < 1.1 * ROWS
